@@ -22,6 +22,7 @@ from loanprism.models.classifiers import (
 )
 from loanprism.models.evaluation import select_model
 from loanprism.models.features import LABEL, assemble_features, fit_encoders
+from loanprism.models.risk_model import RiskModel
 from loanprism.models.splitting import SEED, stratified_split
 from loanprism.models.thresholds import class_report
 
@@ -59,6 +60,10 @@ class Training:
         predicted = predict(self.models[self.winner], self.rows)
         return predicted.withColumn("prediction", predicted_class(F.col("probability")))
 
+    def risk_model(self) -> RiskModel:
+        """The winner with its encoders, ready to be saved."""
+        return RiskModel(self.encoders, self.models[self.winner])
+
 
 def train(loans: DataFrame, candidates: Mapping[str, Fit] | None = None, seed: int = SEED) -> Training:
     """Fit 'logistic', 'boosting' or (by default) both. The higher hold-out AUC wins, boosting on a tie."""

@@ -10,6 +10,7 @@ DataFrames, and the loan book fills them with its stored tables to create catalo
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loanprism.functions.measures import LOAN_TOTALS, MEASURES, SCORE_TOTALS
 from loanprism.functions.risk import IS_DEFAULT_SQL
@@ -100,26 +101,36 @@ def segment_kpis(loans: DataFrame, scores: DataFrame, keys: Sequence[str], names
     return _run(_summary_query(keys, names), loans, scores)
 
 
+def view(name: str, loans: DataFrame, scores: DataFrame) -> DataFrame:
+    return _run(VIEWS[name], loans, scores)
+
+
+def riskiest_first(rows: DataFrame) -> DataFrame:
+    """Sort a view by default rate, or the applicant detail by probability; ties go by the first column."""
+    risk = "default_rate_pct" if "default_rate_pct" in rows.columns else "default_probability"
+    return rows.orderBy(F.desc_nulls_last(risk), F.asc_nulls_last(rows.columns[0]))
+
+
 def portfolio_overview(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """The scored portfolio in one row. Without scores the count is 0 and the rest is null."""
-    return _run(VIEWS["vw_portfolio_overview"], loans, scores)
+    return view("vw_portfolio_overview", loans, scores)
 
 
 def risk_tier_summary(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """Loans, exposure, defaults and predicted probability per stored risk tier."""
-    return _run(VIEWS["vw_risk_tier_summary"], loans, scores)
+    return view("vw_risk_tier_summary", loans, scores)
 
 
 def default_by_purpose(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """Exposure with actual and predicted default rates per loan purpose."""
-    return _run(VIEWS["vw_default_by_purpose"], loans, scores)
+    return view("vw_default_by_purpose", loans, scores)
 
 
 def default_by_employment(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """Actual and predicted default rates per length of employment."""
-    return _run(VIEWS["vw_default_by_employment"], loans, scores)
+    return view("vw_default_by_employment", loans, scores)
 
 
 def applicant_detail(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """The rows of ``scored_loans`` under the applicant's own attribute names, for drill-down."""
-    return _run(VIEWS["vw_applicant_detail"], loans, scores)
+    return view("vw_applicant_detail", loans, scores)

@@ -13,6 +13,7 @@ from loanprism.schemas import APPLICANT_FIELDS, INTEGER_FIELDS
 
 _SHORT_INTEGER = "(?:-?[0-9]{1,9})?"
 _ANY_INTEGER = "(?:-?[0-9]+)?"
+_INTEGER_POSITIONS = {name: index for index, name in enumerate(APPLICANT_FIELDS) if name in INTEGER_FIELDS}
 
 
 def _has_layout(integer: str) -> Column:
@@ -39,9 +40,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def parse_strictly(lines: DataFrame) -> DataFrame:
     """Add the fields of every line, failing on a wrong field count or type. Any 32-bit integer is taken."""
-    message = F.concat(F.lit("malformed applicant line in "), "source_file", F.lit(": "), "line_text")
-    checked = F.when(_has_layout(_ANY_INTEGER), F.col("line_text")).otherwise(F.raise_error(message))
-    return with_fields(lines, checked)
+    text = F.col("line_text")
+    integers = [F.split(text, " ")[index] for index in _INTEGER_POSITIONS.values()]
+    all_fit = F.least(*[(field == "") | field.try_cast("int").isNotNull() for field in integers])
+    is_valid = F.when(is_well_formed(), True).when(_has_layout(_ANY_INTEGER), all_fit)
+    message = F.concat(F.lit("malformed applicant line in "), "source_file", F.lit(": "), text)
+    return with_fields(lines, F.when(is_valid, text).otherwise(F.raise_error(message)))
 
 
 def with_rejection_reason(malformed: DataFrame) -> DataFrame:
@@ -49,9 +53,7 @@ def with_rejection_reason(malformed: DataFrame) -> DataFrame:
     text, fields = F.col("line_text"), F.col("_fields")
     has_all_fields = F.size(fields) == len(APPLICANT_FIELDS)
     bad_integers = [
-        F.when(~fields[index].rlike(rf"\A{_SHORT_INTEGER}\z"), name)
-        for index, name in enumerate(APPLICANT_FIELDS)
-        if name in INTEGER_FIELDS
+        F.when(~fields[index].rlike(rf"\A{_SHORT_INTEGER}\z"), name) for name, index in _INTEGER_POSITIONS.items()
     ]
     findings = {
         "reason": F.when(F.size(fields) == 0, "blank").when(has_all_fields, "bad_integer").otherwise("field_count"),

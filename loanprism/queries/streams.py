@@ -10,7 +10,7 @@ from loanprism.schemas import CODED_FIELDS, LOANS
 from loanprism.sources.tables import read_table, read_tables, stream_table
 from loanprism.streaming import alerts, intake, summaries
 
-_FILLED_LOAN_COLUMNS = [name for name in LOANS.names if name in {"loan_id", "term", "loan_status", *LOAN_SOURCES}]
+FILLED_LOAN_COLUMNS = [name for name in LOANS.names if name in {"loan_id", "term", "loan_status", *LOAN_SOURCES}]
 
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     book = scratch_book(spark, data_dir)
     lines = stream_table(spark, data_dir, "applicant_lines")
     intake.load_lines(lines, read_table(spark, data_dir, "code_book"), book).awaitTermination()
-    return book.loans.select(_FILLED_LOAN_COLUMNS)
+    return book.loans.select(FILLED_LOAN_COLUMNS)
 
 
 STREAM_INGEST_LINES_SQL = f"""

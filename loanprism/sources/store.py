@@ -16,8 +16,9 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,17 @@ class StaleStoreError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    schema_json: dict[str, Any]
-    folders: Sequence[str]
+    schema: StructType
+    folders: Sequence[str] = ()
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromJson(self.schema_json)
+    def to_json(self, root: str) -> dict[str, Any]:
+        """The store's own folders are saved relative to its root, so that a store can be copied."""
+        return {"schema": self.schema.jsonValue(), "folders": [path.removeprefix(f"{root}/") for path in self.folders]}
+
+    @classmethod
+    def from_json(cls, saved: dict[str, Any], root: str) -> "Table":
+        folders = [path if urlsplit(path).scheme else f"{root}/{path}" for path in saved["folders"]]
+        return cls(StructType.fromJson(saved["schema"]), folders)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if self.folders:
@@ -58,7 +64,7 @@ class TableStore:
         self.root = filesystem.qualified(spark, root)
         self.schemas = dict(schemas or {})
         self.version = 0
-        self.tables = {name: Table(schema.jsonValue(), []) for name, schema in self.schemas.items()}
+        self.tables = {name: Table(schema) for name, schema in self.schemas.items()}
         self.marks: dict[str, Any] = {}
         if pointers := filesystem.matching(spark, f"{self.root}/_versions/*.json"):
             self._load(int(posixpath.basename(pointers[-1]).removesuffix(".json")))
@@ -99,12 +105,13 @@ class TableStore:
 
     def _load(self, version: int) -> None:
         saved = json.loads(filesystem.read_text(self.spark, self._pointer(version)))
-        self.tables = self.tables | {name: Table(**table) for name, table in saved["tables"].items()}
+        self.tables = self.tables | {name: Table.from_json(table, self.root) for name, table in saved["tables"].items()}
         self.marks = saved["marks"]
         self.version = version
 
     def _publish(self, change: "Change") -> None:
-        saved = {"tables": {name: asdict(table) for name, table in change.tables.items()}, "marks": change.marks}
+        tables = {name: table.to_json(self.root) for name, table in change.tables.items()}
+        saved = {"tables": tables, "marks": change.marks}
         try:
             filesystem.create_text(self.spark, self._pointer(change.version), json.dumps(saved))
         except FileExistsError as error:
@@ -131,7 +138,7 @@ class Change:
 
     def replace(self, name: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
         schema = self.store.schemas.get(name) or rows.drop(*audit).schema
-        self.tables[name] = Table(schema.jsonValue(), [])
+        self.tables[name] = Table(schema)
         return self.append(name, rows, audit)
 
     def append(self, name: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
@@ -150,8 +157,8 @@ class Change:
         """Add existing Parquet data to a table where it lies. It is read, never copied or changed."""
         table = self.tables[name]
         folders = [*table.folders, filesystem.qualified(self.store.spark, path)]
-        self.tables[name] = Table(table.schema_json, folders)
+        self.tables[name] = Table(table.schema, folders)
 
     def empty(self, name: str) -> None:
         """Leave a table with its schema and no rows."""
-        self.tables[name] = Table(self.tables[name].schema_json, [])
+        self.tables[name] = Table(self.tables[name].schema)

@@ -6,14 +6,20 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
 
 from loanprism.schemas import TABLES
+from loanprism.sources import filesystem
+from loanprism.sources.store import TableStore
 
 # A made-up applicant, as a well-formed line.
 GOOD_LINE = "A12 24 A32 A40 2500 A61 A73 3 A93 A101 2 A121 35 A143 A152 1 A173 1 A191 A201 1"
@@ -43,6 +49,13 @@ def table(spark: SparkSession, name: str, records: list[dict]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, records), TABLES[name])
 
 
+def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+    """Write a data folder and return its path."""
+    for name, records in tables.items():
+        pq.write_table(arrow_table(name, records), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, in a fixed order."""
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
@@ -101,6 +114,35 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def local_path(uri: str) -> Path:
+    return Path(uri.removeprefix("file:"))
+
+
+def reopened(store: TableStore) -> TableStore:
+    """The store as a job that starts now would find it."""
+    return type(store)(store.spark, store.root)
+
+
+@contextmanager
+def stopped_before_publishing(seen_as: type[Exception] = InterruptedError) -> Iterator[None]:
+    """Stop the job in the block when it has written its files but not yet made them visible."""
+    with mock.patch.object(filesystem, "create_text", side_effect=InterruptedError), pytest.raises(seen_as):
+        yield
+
+
+@contextmanager
+def stopped_after_publishing(seen_as: type[Exception]) -> Iterator[None]:
+    """Stop the stream in the block when a batch is visible but Spark has not yet recorded it as done."""
+    create_text = filesystem.create_text
+
+    def publish_and_stop(*arguments):
+        create_text(*arguments)
+        raise InterruptedError
+
+    with mock.patch.object(filesystem, "create_text", publish_and_stop), pytest.raises(seen_as):
+        yield
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.collect()
