@@ -4,15 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.operators.kpis import VIEWS
 from loanprism.schemas import LOANS, RISK_SCORES
-from loanprism.sources.store import Change, TableStore
+from loanprism.sources.buckets import Buckets, quoted
+from loanprism.sources.store import Change, Table, TableStore
 
 _NAMESPACE_MARK = "view_namespace"
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
 class LoanBook(TableStore):
     """A store with the tables ``loans`` and ``risk_scores``, which a reader always sees as a matching pair."""
 
@@ -27,41 +24,32 @@ class LoanBook(TableStore):
     def risk_scores(self) -> DataFrame:
         return self.read("risk_scores")
 
-    def adopt(self, **paths: str) -> None:
-        """Start tables from existing Parquet data, as copies that take no space until a job changes them."""
+    def bucket_loans(self, buckets: int, namespace: str) -> None:
+        """Keep the loans bucketed by id from now on, so that views and merges shuffle only the other side.
+
+        Scores are left alone: they are narrow, and one loan may hold too many of them for a bucket.
+        """
         with self.change() as change:
-            for name, path in paths.items():
-                change.empty(name)
-                change.link(name, path)
+            change.tables["loans"] = Table(LOANS, buckets=Buckets("loan_id", buckets, namespace))
+            change.append("loans", self.loans)
 
     def publish_views(self, namespace: str) -> None:
         """Create or replace the KPI views in a catalog namespace. From then on they follow every change."""
-        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quoted(namespace)} LOCATION {{at}}", at=f"{self.root}/_views")
-        if self.marks.get(_NAMESPACE_MARK) == namespace:
-            self._point_views()
-            return
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {{at}}", at=f"{self.root}/_views")
         with self.change() as change:
             change.marks[_NAMESPACE_MARK] = namespace
 
     def view(self, name: str) -> DataFrame:
         """Read a published view through the catalog."""
-        return self.spark.table(f"{_quoted(self.marks[_NAMESPACE_MARK])}.{name}")
+        return self.spark.table(f"{quoted(self.marks[_NAMESPACE_MARK])}.{name}")
 
     def _publish(self, change: Change) -> None:
-        super()._publish(change)
-        self._point_views()
-
-    def _point_views(self) -> None:
         """Each view names the folders of both tables, so it moves from one matching pair to the next."""
+        super()._publish(change)
         namespace = self.marks.get(_NAMESPACE_MARK)
         if namespace is None or not self.spark.catalog.databaseExists(namespace):
             return
-        relations = {"loans": self._relation("loans"), "scores": self._relation("risk_scores")}
+        loans, scores = (f"({self.tables[name].query(self.spark)})" for name in ("loans", "risk_scores"))
         for name, query in VIEWS.items():
-            self.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(namespace)}.{name} AS {query.format(**relations)}")
-
-    def _relation(self, name: str) -> str:
-        table = self.tables[name]
-        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
-        parts = [f"SELECT {', '.join(table.schema.names)} FROM parquet.{_quoted(path)}" for path in table.folders]
-        return f"({' UNION ALL '.join(parts) or f'SELECT {nulls} WHERE false'})"
+            definition = query.format(loans=loans, scores=scores)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {quoted(namespace)}.{name} AS {definition}")

@@ -1,9 +1,10 @@
 """Whether probabilities match observed default rates, and how to make them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,20 +35,38 @@ def calibration_by_band(predictions: DataFrame, groups: Sequence[str] = CANDIDAT
 
 
 def _pool_within(pools: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Within each key, merge neighbouring pools until their default rates strictly rise."""
+    """Within each key, merge neighbouring pools until their default rates strictly rise.
 
-    # Defined here so that it travels with the job, whether or not executors have this package.
-    def merge(table: pa.Table) -> pa.Table:
-        table = table.sort_by("low")
+    A task streams through its sorted rows, holding one batch and the pools of the key it has reached.
+    """
+
+    # These two are local so that they travel with the job, whether or not executors have this package.
+    def merge(table: pa.Table, starts_key: np.ndarray) -> tuple[pa.Table, np.ndarray]:
         defaults, rows = (np.append(0, table[name].to_numpy().cumsum()) for name in ("defaults", "rows"))
         edges = np.arange(len(table) + 1)
-        while not (rising := np.diff(np.diff(defaults[edges]) / np.diff(rows[edges])) > 0).all():
-            edges = edges[np.concatenate([[True], rising, [True]])]
+        while True:
+            rates = np.diff(defaults[edges]) / np.diff(rows[edges])
+            stays = (np.diff(rates) > 0) | starts_key[edges[1:-1]]
+            if stays.all():
+                break
+            edges = edges[np.concatenate([[True], stays, [True]])]
         first, last = table.take(edges[:-1]), table.take(edges[1:] - 1)
-        merged = {name: (last if name in ("high", "high_block") else first)[name] for name in table.column_names}
-        return pa.table(merged | {"defaults": np.diff(defaults[edges]), "rows": np.diff(rows[edges])})
-
-    return pools.groupBy(*keys).applyInArrow(merge, pools.schema)
+        ends = {name: (last if name in ("high", "high_block") else first)[name] for name in table.column_names}
+        sums = {"defaults": np.diff(defaults[edges]), "rows": np.diff(rows[edges])}
+        return pa.table(ends | sums, schema=table.schema), starts_key[edges[:-1]]
+
+    def merge_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            table = pa.Table.from_batches([*unfinished, batch])
+            changes = [pc.not_equal(table[key][1:], table[key][:-1]).to_numpy() for key in keys]
+            merged, starts_key = merge(table, np.append(True, np.any(changes, axis=0)))
+            last_key = np.flatnonzero(starts_key)[-1]
+            yield from merged[:last_key].to_batches()
+            unfinished = merged[last_key:].to_batches()
+        yield from unfinished
+
+    return pools.repartition(*keys).sortWithinPartitions(*keys, "low").mapInArrow(merge_batches, pools.schema)
 
 
 def _isotonic_pools(blocked_tallies: DataFrame, groups: Sequence[str], blocks: int) -> DataFrame:

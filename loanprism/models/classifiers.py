@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanprism import scratch
+from loanprism.models.binning import fit_bins
 from loanprism.models.features import LABEL, LOAN_FEATURES, FeatureSet
 from loanprism.models.splitting import SEED
-from loanprism.operators.ordering import quantile_buckets
 
 LOGISTIC = "logistic"
 BOOSTING = "boosting"
@@ -51,24 +51,37 @@ def _assembler(columns: list[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=columns, outputCol="features")
 
 
-def _weighted_profiles(train: DataFrame, columns: list[str]) -> tuple[DataFrame, int]:
-    """The distinct rows with their ``weight`` and feature vector, and the number of rows behind them."""
+def _training_set(train: DataFrame, columns: list[str], merge_gain: int) -> tuple[DataFrame, int]:
+    """Feature vectors with a ``weight``, and the number of rows behind them.
+
+    Equal rows are merged if that leaves at least ``merge_gain`` times fewer, which pays for the shuffle.
+    """
     # Without metadata, trees treat a column as an ordered number rather than as a set of categories.
-    numbers = [F.col(name).cast("double").alias(name, metadata={"ml_attr": {}}) for name in columns]
-    profiles = scratch.stage(train.select(LABEL, *numbers).groupBy(LABEL, *columns).agg(F.count("*").alias("weight")))
-    distinct, rows, lowest, highest = profiles.agg(F.count("*"), F.sum("weight"), F.min(LABEL), F.max(LABEL)).first()
+    plain = [F.col(name).cast("double").alias(name, metadata={"ml_attr": {}}) for name in columns]
+    numbers = train.select(LABEL, *plain)
+    rows, distinct, lowest, highest = numbers.agg(
+        F.count("*"), F.approx_count_distinct(F.xxhash64(*numbers.columns)), F.min(LABEL), F.max(LABEL)
+    ).first()
     if lowest == highest:
         raise SingleClassError("the training rows must hold both defaults and good loans")
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(distinct / _MIN_TASK_ROWS), cores), math.ceil(distinct / _MAX_TASK_ROWS))
-    return _assembler(columns).transform(profiles.repartition(tasks, LABEL, *columns)), rows
+    if rows < merge_gain * distinct:
+        return _assembler(columns).transform(numbers.withColumn("weight", F.lit(1))), rows
+
+    spark = train.sparkSession
+    scratch.ensure_checkpoint_folder(spark)
+    tasks = min(math.ceil(distinct / _MIN_TASK_ROWS), spark.sparkContext.defaultParallelism)
+    tasks = max(tasks, math.ceil(distinct / _MAX_TASK_ROWS))
+    profiles = numbers.groupBy(numbers.columns).agg(F.count("*").alias("weight"))
+    # MLlib samples its candidate splits by position, so a fixed layout makes the fit repeatable.
+    laid_out = profiles.repartition(tasks, *numbers.columns).sortWithinPartitions(numbers.columns)
+    return _assembler(columns).transform(laid_out.checkpoint()), rows
 
 
 def fit_logistic(
     train: DataFrame, features: FeatureSet = LOAN_FEATURES, penalty: float = 1.0, max_iterations: int = 1000
 ) -> PipelineModel:
     """Minimise the summed log loss plus ``penalty`` times half the sum of the squared, unscaled weights."""
-    profiles, rows = _weighted_profiles(train, features.names)
+    profiles, rows = _training_set(train, features.names, merge_gain=4)
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
     estimator = LogisticRegression(
         labelCol=LABEL,
@@ -87,12 +100,12 @@ def fit_boosting(
     """Fit gradient-boosted trees on log loss, without subsampling.
 
     MLlib splits numbers only at quantile bins. Binning them beforehand gives it the same choice and
-    lets loans that differ only slightly in amount share a weighted row.
+    lets loans that differ only slightly in amount share a weighted row. With one pass per tree level,
+    merging always pays.
     """
-    bins = {name: f"{name}_bin" for name in features.numeric}
-    binning = quantile_buckets(train, bins, settings.bins)
-    columns = [*features.categorical, *bins.values()]
-    profiles, _ = _weighted_profiles(binning.transform(train), columns)
+    binning = fit_bins(train, features.numeric, settings.bins)
+    columns = [*features.categorical, *binning.getOutputCols()]
+    profiles, _ = _training_set(binning.transform(train), columns, merge_gain=0)
     estimator = GBTClassifier(
         labelCol=LABEL,
         weightCol="weight",

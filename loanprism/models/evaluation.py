@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanprism import scratch
 from loanprism.functions.measures import summed
 from loanprism.functions.ratios import exact_product, fraction_digits
 from loanprism.functions.risk import is_probability
@@ -108,33 +109,51 @@ def stored_score_auc(loans: DataFrame, scores: DataFrame, dimensions: Sequence[s
     return _count_wins(tallies, groups, "default_probability").select(*groups, *CLASS_COUNTS, "auc")
 
 
+def _quantile_steps(predictions: DataFrame, groups: Sequence[str], steps: int) -> DataFrame:
+    """Cut each class into ``steps`` equal parts by rank, each with a ``floor`` and a ``ceiling`` on its values.
+
+    The sketch is off by less than one step, so the quantiles one step further out are safe limits.
+    """
+    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
+    sketches = predictions.groupBy(*groups, LABEL).agg(
+        F.count("*").alias("class_rows"), F.percentile_approx("probability", levels, 3 * steps).alias("quantiles")
+    )
+    quantiles = F.col("quantiles")
+
+    def limits(step: Column) -> Column:
+        floor, ceiling = quantiles[F.greatest(step - 2, F.lit(0))], quantiles[F.least(step + 1, F.lit(steps))]
+        return F.struct(floor.alias("floor"), ceiling.alias("ceiling"))
+
+    parts = F.transform(F.sequence(F.lit(1), F.lit(steps)), limits)
+    return sketches.select(*groups, LABEL, "class_rows", F.inline(parts))
+
+
 def auc_bounds(predictions: DataFrame, groups: Sequence[str] = CANDIDATE, steps: int = 1_500) -> DataFrame:
     """Bounds that enclose the AUC and lie at most 6/``steps`` apart, from one pass that shuffles no rows.
 
-    Each class is sketched as ``steps`` quantiles, accurate to less than one step. Moving the defaults
-    down the grid and the non-defaults up by that error can only lower the AUC, and the reverse can only
-    raise it. The grid is in ranks, so clusters and ties do not widen the bounds.
+    Putting every default at its floor and every non-default at its ceiling can only lower the AUC, and
+    the reverse can only raise it. The steps are in ranks, so clusters and ties do not widen the bounds.
     """
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketches = [
-        F.percentile_approx(F.when(F.col(LABEL) == label, F.col("probability")), levels, 3 * steps) for label in (0, 1)
-    ]
-    sketched = usable_predictions(predictions).groupBy(*groups).agg(F.struct(class_counts()).alias("exact"), F.array(sketches).alias("quantiles"))
-
-    step = F.col("step")
-    down, up = F.greatest(step - 2, F.lit(0)), F.least(step + 1, F.lit(steps))
-    moves = {("auc_low", 1): down, ("auc_low", 0): up, ("auc_high", 1): up, ("auc_high", 0): down}
-    stand_ins = [
-        F.struct(F.lit(bound).alias("bound"), F.lit(label).alias(LABEL), F.col("quantiles")[label][index].alias("probability"))
-        for (bound, label), index in moves.items()
+    parts = scratch.stage(_quantile_steps(usable_predictions(predictions), groups, steps))
+    is_default, floor, ceiling = F.col(LABEL) == 1, F.col("floor"), F.col("ceiling")
+    extremes = [
+        F.when(is_default, floor).otherwise(ceiling).alias("worst"),
+        F.when(is_default, ceiling).otherwise(floor).alias("best"),
     ]
-    moved = sketched.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(steps)))).select(
-        *groups, "exact", F.inline(F.array(stand_ins))
-    )
-    keys = [*groups, "exact", "bound"]
+    cases = [*groups, "extreme"]
+    moved = parts.unpivot([*groups, LABEL], extremes, "extreme", "probability")
+    aucs = _count_wins(tally(moved, cases), cases, "probability").select(*groups, "auc")
+
+    def class_size(is_in_class: Column) -> Column:
+        return F.zeroifnull(F.max(F.when(is_in_class, F.col("class_rows"))))
+
     return (
-        _count_wins(tally(moved.where(F.isnotnull("probability")), keys), keys, "probability")
-        .groupBy(*groups, "exact")
-        .agg(F.min("auc").alias("auc_low"), F.max("auc").alias("auc_high"))
-        .select(*groups, "exact.*", "auc_low", "auc_high")
+        parts.unionByName(aucs, allowMissingColumns=True)
+        .groupBy(*groups)
+        .agg(
+            class_size(is_default).alias("defaults"),
+            class_size(~is_default).alias("non_defaults"),
+            F.min("auc").alias("auc_low"),
+            F.max("auc").alias("auc_high"),
+        )
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loanprism import scratch
 from loanprism.models.classifiers import BoostingSettings, first_trees, fit_boosting, fit_side_by_side, predict
 from loanprism.models.evaluation import roc_auc
-from loanprism.models.features import LABEL, LOAN_FEATURES, FeatureSet, encode, fit_encoders
+from loanprism.models.features import LABEL, LOAN_FEATURES, PROTECTED_FIELDS, FeatureSet, encode, fit_encoders
 from loanprism.models.splitting import stratified_folds, stratified_split
 from loanprism.models.training import standard_candidates, training_rows
 from loanprism.operators.attributes import with_known_outcome
@@ -24,9 +24,6 @@ from loanprism.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-# Attributes that reveal sex, age or origin, which a lending decision must not rest on.
-PROTECTED_FIELDS = ("personal_status", "age", "foreign_worker")
-
 NARROW_FEATURES = FeatureSet(
     categorical=tuple(LOAN_SOURCES[name] for name in LOAN_FEATURES.categorical),
     numeric=tuple(LOAN_SOURCES[name] for name in LOAN_FEATURES.numeric),
@@ -116,13 +113,14 @@ def tune_boosting(
         held_out = change.replace("tuning_predictions", by_setting(test))
 
     likelihood = F.when(F.col(LABEL) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    losses = by_setting(train).groupBy(setting).agg(F.count("*").alias("train_rows"), F.avg(-F.log(likelihood)).alias("loss"))
+    log_loss = F.avg(-F.log(likelihood)).alias("train_log_loss")
+    losses = by_setting(train).groupBy(setting).agg(F.count("*").alias("train_rows"), log_loss)
     ranking = Window.orderBy(F.desc_nulls_last("auc"), "trees", "depth")
     return losses.join(roc_auc(held_out, setting), setting).select(
         *setting,
         "train_rows",
         (F.col("defaults") + F.col("non_defaults")).alias("test_rows"),
-        F.col("loss").alias("train_log_loss"),
+        "train_log_loss",
         F.col("auc").alias("test_auc"),
         (F.row_number().over(ranking) == 1).alias("is_best"),
     )

@@ -16,6 +16,9 @@ from loanprism.operators.ordering import number_rows
 LABEL = "is_default"
 MISSING_CATEGORY = "None"
 
+# Attributes that reveal sex, age or origin, which a lending decision must not rest on.
+PROTECTED_FIELDS = ("personal_status", "age", "foreign_worker")
+
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -66,7 +69,8 @@ def assemble_features(loans: DataFrame, encoders: DataFrame) -> DataFrame:
     )
 
 
-def applicant_features(applicants: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Coded applicants as the loan features that a model expects, not yet encoded."""
+def applicant_features(applicants: DataFrame, code_book: DataFrame, *keep: str) -> DataFrame:
+    """Coded applicants as their id, the loan features that a model expects (not yet encoded) and ``keep``."""
     decoded = decode_categories(applicants, code_book, [LOAN_SOURCES[name] for name in LOAN_FEATURES.categorical])
-    return decoded.select("applicant_id", *[F.col(LOAN_SOURCES[name]).alias(name) for name in LOAN_FEATURES.names])
+    features = [F.col(LOAN_SOURCES[name]).alias(name) for name in LOAN_FEATURES.names]
+    return decoded.select("applicant_id", *features, *keep)

@@ -77,8 +77,8 @@ def roc_curve(predictions: DataFrame, groups: Sequence[str] = CANDIDATE) -> Data
         )
     )
     widest = curve.groupBy(*groups).agg(F.max_by("point", F.struct("gap", -F.col("point"))).alias("widest"))
-    marked = curve.join(widest, list(groups)).withColumn("is_widest_gap", F.col("point") == F.col("widest"))
-    return marked.drop("gap", "widest")
+    marked = curve.join(scratch.stage(widest), list(groups))
+    return marked.withColumn("is_widest_gap", F.col("point") == F.col("widest")).drop("gap", "widest")
 
 
 def cheapest_cutoff(
@@ -112,5 +112,6 @@ def cheapest_cutoff(
         threshold_tallies(predictions, groups)
         .groupBy(*groups)
         .agg(F.least(F.min(refuse_from_here), refuse_nobody).alias("best"), F.sum(cost_at_half).alias("cost_at_half"))
-        .select(*groups, "best.cutoff", "best.accepted_defaults", "best.refused_good", "best.total_cost", "cost_at_half")
+        .select(*groups, "best.*", "cost_at_half")
+        .select(*groups, "cutoff", "accepted_defaults", "refused_good", "total_cost", "cost_at_half")
     )

@@ -86,5 +86,7 @@ def train(loans: DataFrame, candidates: Mapping[str, Fit] | None = None, seed: i
 
     for line in reports:
         log.info("hold-out report: %s", line.asDict())
-    log.info("hold-out ROC-AUC: %s; selected %s", aucs, winner)
+    for name, auc in aucs.items():
+        log.info("hold-out ROC-AUC of %s: %s", name, "undefined" if auc is None else f"{auc:.4f}")
+    log.info("selected %s", winner)
     return Training(encoders, rows, models, aucs, reports, winner)

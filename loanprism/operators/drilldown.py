@@ -6,7 +6,8 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanprism.operators.kpis import applicant_detail, segment_kpis
+from loanprism import scratch
+from loanprism.operators.kpis import applicant_detail, scored_loans, segment_kpis
 from loanprism.operators.segments import usable_scores
 
 
@@ -37,15 +38,21 @@ def probability_by_credit_history(loans: DataFrame, scores: DataFrame, slicers:
     return by_history.withColumnRenamed("sub_grade", "credit_history")
 
 
-def top_risk_applicants(loans: DataFrame, scores: DataFrame, places: int = 10) -> DataFrame:
-    """The scored applicants with the highest default probability; a loan scored twice may take two places."""
+def top_risk_applicants(loans: DataFrame, scores: DataFrame, places: int = 10, spare: int = 90) -> DataFrame:
+    """The scored applicants with the highest default probability; a loan scored twice may take two places.
+
+    The order depends on the scores alone, so the top ones (with some to ``spare``) are picked without a
+    shuffle and looked up in the loans. Only if too few of them have a loan are the whole tables joined.
+    """
     order = [
         F.desc_nulls_last("default_probability"),
         F.asc("loan_id"),
         F.desc_nulls_last("scored_at"),
         F.asc_nulls_last("risk_tier"),
     ]
-    top = applicant_detail(loans, scores).orderBy(order).limit(places)
+    leaders = scratch.stage(scores.orderBy(order).limit(places + spare))
+    are_enough = scored_loans(loans, leaders).count() >= places
+    top = applicant_detail(loans, leaders if are_enough else scores).orderBy(order).limit(places)
     return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
 
 

@@ -8,6 +8,7 @@ one row per task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanprism import scratch
 from loanprism.functions.risk import CHARGED_OFF, FULLY_PAID, TIERS
 from loanprism.schemas import RISK_SCORES
 
@@ -39,6 +40,22 @@ def is_valid_update() -> Column:
     return F.isnotnull("changed_at") & is_status
 
 
+def _with_is_booked(per_loan: DataFrame, loans: DataFrame) -> DataFrame:
+    """Flag the rows of an aggregate per loan whose loan is in the book.
+
+    A semi or anti join could be moved below the aggregate, where a hot loan is still whole. The hint is
+    there because Spark underestimates one column of a wide table and would broadcast millions of ids.
+    """
+    ids = loans.select("loan_id", F.lit(True).alias("is_booked")).hint("merge")
+    return per_loan.join(ids, "loan_id", "left").fillna(False, "is_booked")
+
+
+def _of_unknown_loans(rows: DataFrame, loans: DataFrame) -> DataFrame:
+    """Only distinct ids are shuffled against the loans. The unknown ones are usually few enough to broadcast."""
+    unknown_ids = _with_is_booked(rows.select("loan_id").distinct(), loans).where(~F.col("is_booked"))
+    return rows.join(scratch.stage(unknown_ids), "loan_id", "left_semi").select(rows.columns)
+
+
 def _all_scores(scores: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored and fed scores together; the stored ones have no ``score_id``."""
     return feed.unionByName(scores, allowMissingColumns=True)
@@ -49,20 +66,19 @@ def latest_scores(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataF
 
     Nulls sort first, so a row without a time is the oldest, and on equal times the feed beats the store.
     """
-    winners = (
+    per_loan = (
         _all_scores(scores, feed)
         .groupBy("loan_id")
         .agg(F.max(score_event()).alias("winner"), F.bool_or(F.isnull("score_id")).alias("was_stored"))
-        .join(loans, "loan_id", "left_semi")
-        .select("loan_id", "winner.*", "was_stored")
     )
+    winners = _with_is_booked(per_loan, loans).where("is_booked").select("loan_id", "winner.*", "was_stored")
     change = F.when(F.isnull("score_id"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return winners.select(*RISK_SCORES.names, change.alias("change"))
 
 
 def orphan_scores(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataFrame:
     """The distinct stored and fed scores whose loan is not in the book."""
-    return _all_scores(scores, feed).join(loans, "loan_id", "left_anti").distinct()
+    return _of_unknown_loans(_all_scores(scores, feed), loans).distinct()
 
 
 def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -81,5 +97,5 @@ def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
 def rejected_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """The distinct updates that cannot be applied, with the reason: 'invalid' or 'unknown_loan'."""
     invalid = updates.where(~is_valid_update()).withColumn("reason", F.lit("invalid"))
-    unknown = updates.where(is_valid_update()).join(loans, "loan_id", "left_anti")
+    unknown = _of_unknown_loans(updates.where(is_valid_update()), loans)
     return invalid.unionByName(unknown.withColumn("reason", F.lit("unknown_loan"))).distinct()

@@ -2,10 +2,13 @@
 
 A plain window sorts a whole group in one task. These helpers cut the order into blocks of similar
 size, work inside the blocks in parallel, and pass one summary row per block to the blocks after it.
+
+A numeric order is cut at its quantiles, which costs one narrow scan and leaves the plan lazy. Any other
+order is cut by range partitioning, whose result has to be staged.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -25,25 +28,21 @@ MAX_VALUE_BLOCKS = 16_384
 _POSITION_MASK = (1 << 33) - 1
 
 
-def quantile_buckets(frame: DataFrame, outputs: Mapping[str, str], buckets: int) -> Bucketizer:
-    """Fit about equally full, ordered buckets; ``outputs`` maps numeric columns to bucket columns."""
-    cuts = [step / buckets for step in range(1, buckets)]
-    quantiles = frame.approxQuantile(list(outputs), cuts, 0.25 / buckets)
-    splits = [[-math.inf, *sorted({edge + 0.0 for edge in edges} or {0.0}), math.inf] for edges in quantiles]
-    return Bucketizer(splitsArray=splits, inputCols=list(outputs), outputCols=list(outputs.values()))
-
-
 def value_blocks(frame: DataFrame, column: str) -> Bucketizer:
     """Fit a transformer that adds ``BLOCK``, which never falls as ``column`` rises.
 
     Equal values share a block, so aggregate ties into one row before working block by block.
     """
-    return quantile_buckets(frame, {column: BLOCK}, value_block_count(frame.sparkSession))
+    blocks = value_block_count(frame.sparkSession)
+    quantiles = frame.approxQuantile(column, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
+    # Adding zero turns -0.0, which the bucket search would sort below 0.0, into 0.0.
+    edges = sorted({quantile + 0.0 for quantile in quantiles} or {0.0})
+    return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol=BLOCK)
 
 
 def value_block_count(spark: SparkSession) -> int:
     """Several blocks per shuffle partition, so that hashing them fills the partitions evenly."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_VALUE_BLOCKS)
+    return min(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_VALUE_BLOCKS)
 
 
 def running_totals(
@@ -79,6 +78,13 @@ def _range_blocks(frame: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return scratch.stage(ordered.withColumns({BLOCK: F.spark_partition_id(), _POSITION: position}))
 
 
+def _total_before_block(blocks: DataFrame, amount: Column) -> Column:
+    """The sum of ``amount`` over all earlier blocks. One number per block is collected."""
+    totals = dict(blocks.groupBy(BLOCK).agg(F.sum(amount)).collect())
+    before = accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0)
+    return F.lit(list(before))[F.col(BLOCK)]
+
+
 def number_rows(
     frame: DataFrame, name: str, order_by: Sequence[str | Column], group_by: Sequence[str] = ()
 ) -> DataFrame:
@@ -87,9 +93,7 @@ def number_rows(
     With ``group_by``, whose columns may not be null, the count starts anew in every group.
     """
     blocks = _range_blocks(frame, [*group_by, *order_by])
-    sizes = dict(blocks.groupBy(BLOCK).count().collect())
-    starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
-    number = F.lit(list(starts))[F.col(BLOCK)] + F.col(_POSITION)
+    number = _total_before_block(blocks, F.lit(1)) + F.col(_POSITION) + 1
     numbered = blocks.select(*frame.columns, number.alias(name))
     if not group_by:
         return numbered
@@ -98,6 +102,25 @@ def number_rows(
     return numbered.join(firsts, list(group_by)).select(*frame.columns, within_group.alias(name))
 
 
+def total_before(frame: DataFrame, amount: str, name: str, order_by: Sequence[str]) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows. ``order_by`` must leave no ties."""
+    blocks = _range_blocks(frame, order_by)
+    in_block = F.sum(amount).over(Window.partitionBy(BLOCK).orderBy(_POSITION)) - F.col(amount)
+    return blocks.select(*frame.columns, (_total_before_block(blocks, F.col(amount)) + in_block).alias(name))
+
+
+def number_by_id(blocked: DataFrame, name: str, id_column: str, first_by: Sequence[str] = ()) -> DataFrame:
+    """``number_rows`` for large tables, ordered by the non-null ``first_by`` columns and then a unique id.
+
+    ``blocked`` carries the ``value_blocks`` of the id. Its rows are shuffled once and never staged.
+    """
+    rows = blocked.withColumnRenamed(BLOCK, "_id_block")
+    cell = [*first_by, "_id_block"]
+    starts = total_before(rows.groupBy(cell).count(), "count", "_start", cell).drop("count")
+    number = F.col("_start") + F.row_number().over(Window.partitionBy(cell).orderBy(id_column))
+    return rows.join(starts, cell).withColumn(name, number).drop("_id_block", "_start")
+
+
 def previous_value(
     frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:

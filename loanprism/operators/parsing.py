@@ -8,7 +8,7 @@ optional minus. Empty fields are null. Codes are not checked here.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanprism.operators.ordering import running_totals, value_blocks
+from loanprism.operators.ordering import number_by_id, running_totals, value_blocks
 from loanprism.schemas import APPLICANT_FIELDS, INTEGER_FIELDS
 
 _SHORT_INTEGER = "(?:-?[0-9]{1,9})?"
@@ -26,26 +26,35 @@ def is_well_formed() -> Column:
     return _has_layout(_SHORT_INTEGER)
 
 
-def with_fields(lines: DataFrame, text: Column) -> DataFrame:
-    """Add the 21 typed fields of a well-formed ``text``. They are null where it is."""
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add the 21 typed fields of a well-formed ``line_text``. They are null where it is."""
     fields = {name: F.col("_fields")[index] for index, name in enumerate(APPLICANT_FIELDS)}
     typed = {name: F.when(field != "", field).cast(APPLICANT_FIELDS[name]) for name, field in fields.items()}
-    return lines.withColumn("_fields", F.split(text, " ")).withColumns(typed).drop("_fields")
+    return lines.withColumn("_fields", F.split("line_text", " ")).withColumns(typed).drop("_fields")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Keep the well-formed lines and add their fields."""
-    return with_fields(lines.where(is_well_formed()), F.col("line_text"))
+    return with_fields(lines.where(is_well_formed()))
 
 
-def parse_strictly(lines: DataFrame) -> DataFrame:
-    """Add the fields of every line, failing on a wrong field count or type. Any 32-bit integer is taken."""
+def parse_in_file_order(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` with a ``member_id`` that counts them by file name and line id.
+
+    Lines are numbered first, as they are a quarter of the size of their fields in a shuffle.
+    """
+    accepted = value_blocks(lines, "line_id").transform(lines.where(is_well_formed()))
+    return with_fields(number_by_id(accepted, "member_id", "line_id", first_by=["source_file"]))
+
+
+def checked_line() -> Column:
+    """``line_text``, failing the job on a wrong field count or type. Any 32-bit integer is accepted."""
     text = F.col("line_text")
-    integers = [F.split(text, " ")[index] for index in _INTEGER_POSITIONS.values()]
-    all_fit = F.least(*[(field == "") | field.try_cast("int").isNotNull() for field in integers])
+    integers = F.filter(F.split(text, " "), lambda field, at: at.isin(*_INTEGER_POSITIONS.values()) & (field != ""))
+    all_fit = F.forall(integers, lambda field: field.try_cast("int").isNotNull())
     is_valid = F.when(is_well_formed(), True).when(_has_layout(_ANY_INTEGER), all_fit)
     message = F.concat(F.lit("malformed applicant line in "), "source_file", F.lit(": "), text)
-    return with_fields(lines, F.when(is_valid, text).otherwise(F.raise_error(message)))
+    return F.when(is_valid, text).otherwise(F.raise_error(message))
 
 
 def with_rejection_reason(malformed: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Data-quality figures for applicants before a load, and for the loans table after it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,8 +57,17 @@ def value_ranges(frame: DataFrame, columns: Sequence[str] = NUMERIC_ATTRIBUTES)
     return frame.agg(F.array(ranges).alias("ranges")).select(F.inline("ranges"))
 
 
-def table_shape(frame: DataFrame) -> DataFrame:
-    return frame.agg(F.count("*").alias("row_count"), F.lit(len(frame.columns)).alias("column_count"))
+def table_shapes(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The number of rows and columns of each table."""
+    shapes = [
+        frame.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.lit(len(frame.columns)).alias("column_count"),
+        )
+        for name, frame in tables.items()
+    ]
+    return reduce(DataFrame.union, shapes)
 
 
 def verify_load(loans: DataFrame) -> DataFrame:
@@ -92,10 +102,10 @@ def file_quality(lines: DataFrame, code_book: DataFrame) -> DataFrame:
     Lines are first grouped by file and text, which spreads a bulk file over all tasks, finds the
     repeats and leaves each distinct text to be parsed once. A file's rejected lines form one group.
     """
-    texts = lines.groupBy("source_file", F.when(is_well_formed(), F.col("line_text")).alias("text")).agg(
+    texts = lines.groupBy("source_file", F.when(is_well_formed(), F.col("line_text")).alias("line_text")).agg(
         F.count("*").alias("copies"), F.min("received_at").alias("received_at")
     )
-    records = recode_target(_unknown_codes_only(with_fields(texts, F.col("text")), code_book))
+    records = recode_target(_unknown_codes_only(with_fields(texts), code_book))
     copies = F.col("copies")
 
     def lines_where(condition: Column) -> Column:
@@ -104,8 +114,8 @@ def file_quality(lines: DataFrame, code_book: DataFrame) -> DataFrame:
     return records.groupBy("source_file").agg(
         F.min("received_at").alias("first_received_at"),
         F.sum(copies).alias("total_lines"),
-        lines_where(F.isnull("text")).alias("rejected_lines"),
-        (lines_where(F.isnotnull("text")) - F.count("text")).alias("repeated_lines"),
+        lines_where(F.isnull("line_text")).alias("rejected_lines"),
+        (lines_where(F.isnotnull("line_text")) - F.count("line_text")).alias("repeated_lines"),
         lines_where(F.coalesce(*CODED_FIELDS).isNotNull()).alias("unknown_code_lines"),
         F.try_divide(F.sum(copies * F.col("is_default")), lines_where(F.isnotnull("is_default"))).alias(
             "default_rate"

@@ -4,15 +4,14 @@ import logging
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanprism.book import LoanBook
 from loanprism.operators.decoding import DECODED_FIELDS, conform_loans, decode
-from loanprism.operators.ordering import number_rows
-from loanprism.operators.parsing import parse_lines, rejected_lines
+from loanprism.operators.ordering import number_by_id, value_blocks
+from loanprism.operators.parsing import parse_in_file_order, parse_lines, rejected_lines
 from loanprism.operators.profiling import missing_counts, profile_figures, verify_load
-from loanprism.schemas import APPLICANT_FIELDS
 from loanprism.sources.store import Change, TableStore
 
 log = logging.getLogger(__name__)
@@ -39,13 +38,13 @@ class LoadReport:
     rejected_lines: int = 0
 
 
-def _replace_loans(change: Change, decoded: DataFrame, id_column: str, name: str | None, rejected: int) -> LoadReport:
-    """Replace all loans and discard all scores, which belong to the old loans."""
+def _replace_loans(change: Change, decoded: DataFrame, loans: DataFrame, name: str | None, rejected: int) -> LoadReport:
+    """Replace all loans with those made from the ``decoded`` applicants, and discard the old loans' scores."""
     profile = decoded.agg(*profile_figures(), missing_counts(DECODED_FIELDS).alias("missing")).first().asDict()
     missing = profile.pop("missing")
 
     change.empty("risk_scores")
-    stored = verify_load(change.replace("loans", conform_loans(decoded, F.col(id_column)))).first()
+    stored = verify_load(change.replace("loans", loans)).first()
     if stored.total_loans != profile["total_rows"]:
         raise LoadError(f"{profile['total_rows']} applicants gave {stored.total_loans} stored loans")
     change.marks |= {LOAD_MARK: name, SCORED_MARK: False, _APPENDED_MARK: []}
@@ -60,11 +59,10 @@ def ingest_lines(book: LoanBook, lines: DataFrame, code_book: DataFrame, load_na
 
     A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order.
     """
-    records = parse_lines(lines).select("source_file", "line_id", *APPLICANT_FIELDS)
-    numbered = number_rows(records, "member_id", order_by=["source_file", "line_id"])
+    loans = conform_loans(decode(parse_in_file_order(lines), code_book), F.col("line_id"))
     with book.change() as change:
         rejected = change.replace(QUARANTINE, rejected_lines(lines)).count()
-        return _replace_loans(change, decode(numbered, code_book), "line_id", load_name, rejected)
+        return _replace_loans(change, decode(parse_lines(lines), code_book), loans, load_name, rejected)
 
 
 def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -73,16 +71,18 @@ def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:
         return change.replace(QUARANTINE, rejected_lines(lines))
 
 
-def _numbered_applicants(applicants: DataFrame, code_book: DataFrame) -> DataFrame:
-    return decode(number_rows(applicants, "member_id", order_by=["applicant_id"]), code_book)
+def _as_loans(applicants: DataFrame, code_book: DataFrame, loan_id: Column) -> DataFrame:
+    blocked = value_blocks(applicants, "applicant_id").transform(applicants)
+    return conform_loans(decode(number_by_id(blocked, "member_id", "applicant_id"), code_book), loan_id)
 
 
 def reload_applicants(
     book: LoanBook, applicants: DataFrame, code_book: DataFrame, load_name: str | None = None
 ) -> LoadReport:
     """Reload the book from typed applicant records, whose ids become the loan ids."""
+    loans = _as_loans(applicants, code_book, F.col("applicant_id"))
     with book.change() as change:
-        return _replace_loans(change, _numbered_applicants(applicants, code_book), "applicant_id", load_name, 0)
+        return _replace_loans(change, decode(applicants, code_book), loans, load_name, rejected=0)
 
 
 def append_applicants(
@@ -98,10 +98,10 @@ def append_applicants(
         return book.loans.limit(0)
 
     loans_before, highest_id = book.loans.agg(F.count("*"), F.max("loan_id")).first()
-    decoded = _numbered_applicants(applicants, code_book)
+    loans = _as_loans(applicants, code_book, F.col("member_id") + (highest_id or 0))
     with book.change() as change:
-        appended = change.append("loans", conform_loans(decoded, F.col("member_id") + (highest_id or 0)))
-        growth, batch_rows = change.read("loans").count() - loans_before, decoded.count()
+        appended = change.append("loans", loans)
+        growth, batch_rows = change.read("loans").count() - loans_before, applicants.count()
         if growth != batch_rows:
             raise LoadError(f"{batch_rows} applicants grew the loans table by {growth} rows")
         if batch_name is not None:

@@ -65,8 +65,8 @@ def train_and_score(
     """
     training = train(book.loans, candidates)
     is_test = F.col("is_test")
-    split = training.rows.agg(F.avg(LABEL), F.count_if(~is_test), F.count_if(is_test)).first()
-    log.info("default rate %.4f; %d training rows and %d test rows", *split)
+    split = training.rows.agg(100 * F.avg(LABEL), F.count_if(~is_test), F.count_if(is_test)).first()
+    log.info("default rate %.1f%%; %d training rows and %d test rows", *split)
     return training, _replace_scores(book, training.predictions(), scored_at)
 
 

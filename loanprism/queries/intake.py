@@ -6,7 +6,7 @@ from loanprism.operators import decoding, parsing, profiling
 from loanprism.plans import ingest
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, scratch_store
-from loanprism.schemas import APPLICANT_FIELDS, CODED_FIELDS, NUMERIC_ATTRIBUTES
+from loanprism.schemas import APPLICANT_FIELDS, CODED_FIELDS, NUMERIC_ATTRIBUTES, TABLES
 from loanprism.sources.tables import read_table, read_tables
 
 
@@ -156,6 +156,21 @@ APPEND_APPLICANTS_TO_LOANS_SQL = f"""
 """
 
 
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table in the data folder, as the quickest check that a delivery is complete."""
+    return profiling.table_shapes({name: read_table(spark, data_dir, name) for name in TABLES})
+
+
+TABLE_SHAPES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS table_name, count(*) AS row_count,
+           CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS column_count
+    FROM {name}
+    """
+    for name in TABLES
+)
+
+
 def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, defaults and default rate of the stored loans, to compare with what was delivered."""
     return profiling.verify_load(read_table(spark, data_dir, "loans"))

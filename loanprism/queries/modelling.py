@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loanprism import scratch
 from loanprism.functions.risk import default_flag
@@ -12,6 +13,7 @@ from loanprism.models.training import standard_candidates, train, training_rows
 from loanprism.plans import end_to_end, scoring
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, scratch_store, unique_name
+from loanprism.sources.literals import literal_table
 from loanprism.sources.tables import read_table, read_tables
 
 
@@ -74,7 +76,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
         weights = classifiers.logistic_weights(classifiers.fit_logistic(rows))
     except SingleClassError:
         weights = {}
-    return spark.createDataFrame(list(weights.items()), "feature string, weight double")
+    return literal_table(spark, weights.items(), StructType.fromDDL("feature string, weight double"))
 
 
 def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Which applicant attributes go with default."""
+"""Which applicant attributes go with default, and with a high score."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanprism.models import fairness
 from loanprism.operators import attributes
 from loanprism.queries import sql_fragments as sql
 from loanprism.schemas import CODED_FIELDS
@@ -67,3 +68,27 @@ DEFAULT_RATE_BY_NUMERIC_DECILE_SQL = f"""
            count(*) AS total_applicants, {sql.DEFAULTS} AS total_defaults, {sql.DEFAULT_RATE} AS default_rate_pct
     FROM placed GROUP BY attribute_name, decile
 """
+
+
+def high_risk_by_protected_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair-lending check: whether the approved scorecard rates some ages, sexes or origins High more often."""
+    return fairness.high_risk_by_protected_group(
+        *read_tables(spark, data_dir, "applicants", "code_book", "saved_model")
+    )
+
+
+HIGH_RISK_BY_PROTECTED_GROUP_SQL = f"""
+    WITH scored AS (
+        SELECT personal_status, foreign_worker, is_default, CAST(p >= 0.5 AS INTEGER) AS is_high,
+               CASE WHEN age >= 62 THEN '62 or older' WHEN age >= 25 THEN '25 to 61'
+                    WHEN age < 25 THEN 'under 25' END AS age
+        FROM {sql.decoded("applicants")}
+        JOIN {sql.scorecard_probabilities(sql.as_loans("applicants", "applicant_id", "NULL"))}
+          ON loan_id = applicant_id)
+    SELECT attribute_name, protected_group, count(*) AS total_applicants, CAST(sum(is_high) AS BIGINT) AS rated_high,
+           avg(is_high) AS high_rate, avg(is_default) AS default_rate,
+           avg(is_high) FILTER (is_default = 0) AS false_alarm_rate,
+           avg(is_high) / (SELECT nullif(avg(is_high), 0) FROM scored) AS rate_ratio
+    FROM {sql.stacked("scored", ("personal_status", "age", "foreign_worker"), "attribute_name", "protected_group")}
+    GROUP BY attribute_name, protected_group
+"""

@@ -14,7 +14,6 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanprism.session import runs_on_one_machine
 from loanprism.sources.filesystem import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -31,7 +30,7 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 
 
 def _local_folder(spark: SparkSession) -> str:
-    if not runs_on_one_machine(spark):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.mkdtemp(prefix="loanprism-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

@@ -3,38 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanprism.operators.ordering import number_rows
-from loanprism.operators.parsing import parse_strictly
+from loanprism import scratch
+from loanprism.operators.ordering import total_before
+from loanprism.operators.parsing import checked_line, with_fields
 from loanprism.schemas import APPLICANT_FIELDS, APPLICANT_LINES
 
+_SPLIT = ["source_file", "split_start"]
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     # The scan reports paths as URIs, in which a plus sign stands for itself.
     file_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return spark.read.text(path).select(
         file_path.alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
         F.col("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("line_text"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("scan_position"),
     )
 
 
-def _number_in_file_order(lines: DataFrame, name: str) -> DataFrame:
-    """A large file is scanned in many splits; within one split, the scan position rises line by line."""
-    return number_rows(lines, name, order_by=["source_file", "split_start", "scan_position"])
+def _with_line_ids(scanned: DataFrame) -> DataFrame:
+    """Number lines without sorting them: a file is scanned in splits, and only the splits need ordering.
+
+    Scan positions are consecutive within a split, but differ from scan to scan, so they are staged.
+    """
+    lines = scratch.stage(scanned.withColumn("position", F.monotonically_increasing_id()))
+    splits = lines.groupBy(_SPLIT).agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
+    starts = total_before(splits, "lines", "lines_before", _SPLIT)
+    line_id = F.col("lines_before") + F.col("position") - F.col("first_position") + 1
+    return lines.join(starts, _SPLIT).withColumn("line_id", line_id)
 
 
 def read_applicant_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a file, folder or glob as unparsed lines, with ``line_id`` counting from 1 in file order."""
-    return _number_in_file_order(_scan(spark, path), "line_id").select(APPLICANT_LINES.names)
+    return _with_line_ids(_scan(spark, path)).select(APPLICANT_LINES.names)
 
 
 def read_applicants(spark: SparkSession, path: str) -> DataFrame:
     """Read typed records, with ``member_id`` counting from 1 by file name and position in the file.
 
     A line with the wrong number of fields, or a non-integer in an integer field, fails the read. To
-    set such lines aside instead, pass ``read_applicant_lines`` to the ingest job.
+    set such lines aside instead, pass ``read_applicant_lines`` to the ingest job. Spark's CSV reader is
+    not used because it silently skips a line whose fields are all empty.
     """
-    records = parse_strictly(_scan(spark, path)).drop("line_text", "received_at")
-    return _number_in_file_order(records, "member_id").select("member_id", *APPLICANT_FIELDS)
+    lines = _with_line_ids(_scan(spark, path).withColumn("line_text", checked_line()))
+    return with_fields(lines).select(F.col("line_id").alias("member_id"), *APPLICANT_FIELDS)

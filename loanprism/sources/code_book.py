@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.schemas import CODE_BOOK
+from loanprism.sources.literals import literal_table
 
 # The label of every code of the 13 coded applicant attributes. Labels are group keys in reports and
 # their sort order sets the models' encoding, so their spelling matters.
@@ -72,4 +73,4 @@ def standard_code_book(spark: SparkSession) -> DataFrame:
     entries = [
         (code, attribute, label) for attribute, labels in STANDARD_CODES.items() for code, label in labels.items()
     ]
-    return spark.createDataFrame(entries, CODE_BOOK)
+    return literal_table(spark, entries, CODE_BOOK)

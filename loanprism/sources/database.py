@@ -2,13 +2,16 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from loanprism.session import runs_on_one_machine
+from loanprism import scratch
+from loanprism.sources.literals import literal_table
 
 BATCH_ROWS = 200
+URL_SETTING = "spark.loanprism.jdbc.url"
 
 
 @dataclass(frozen=True)
@@ -21,15 +24,23 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def embedded(cls, spark: SparkSession, name: str) -> "Database":
-        """An in-memory Derby database inside Spark's own process, for trials in local mode."""
-        if not runs_on_one_machine(spark):
-            raise RuntimeError("executors on other machines cannot reach an embedded database; give a JDBC URL")
-        return cls(spark, f"jdbc:derby:memory:{name};create=true")
+    def embedded(cls, spark: SparkSession) -> "Database":
+        """A new Derby database inside Spark's own process, kept in the scratch folder, for trials in local mode."""
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise RuntimeError(f"other processes cannot reach an embedded database; put a JDBC URL in {URL_SETTING}")
+        folder = urlsplit(scratch.new_folder(spark, "database")).path
+        spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true", connections=4)
+
+    @classmethod
+    def of_session(cls, spark: SparkSession) -> "Database":
+        """The database that the session's ``URL_SETTING`` names, or else an embedded one."""
+        url = spark.conf.get(URL_SETTING, None)
+        return cls(spark, url) if url else cls.embedded(spark)
 
     def create_table(self, name: str, schema: StructType) -> None:
         """Create an empty table unless one of that name exists."""
-        self._write(self.spark.createDataFrame([], schema).limit(0), name, "ignore")
+        self._write(literal_table(self.spark, [], schema), name, "ignore")
 
     def append(self, name: str, rows: DataFrame, batch_rows: int = BATCH_ROWS) -> None:
         """Insert rows by column name. Each task sends batches of ``batch_rows`` in one transaction."""

@@ -16,7 +16,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from loanprism.functions.columns import conformed
 from loanprism.sources import filesystem
+from loanprism.sources.buckets import Buckets, quoted
 
 
 class StaleStoreError(RuntimeError):
@@ -36,20 +37,33 @@ class StaleStoreError(RuntimeError):
 class Table:
     schema: StructType
     folders: Sequence[str] = ()
+    buckets: Buckets | None = None
 
     def to_json(self, root: str) -> dict[str, Any]:
         """The store's own folders are saved relative to its root, so that a store can be copied."""
-        return {"schema": self.schema.jsonValue(), "folders": [path.removeprefix(f"{root}/") for path in self.folders]}
+        folders = [path.removeprefix(f"{root}/") for path in self.folders]
+        return {"schema": self.schema.jsonValue(), "folders": folders, "buckets": self.buckets and asdict(self.buckets)}
 
     @classmethod
     def from_json(cls, saved: dict[str, Any], root: str) -> "Table":
         folders = [path if urlsplit(path).scheme else f"{root}/{path}" for path in saved["folders"]]
-        return cls(StructType.fromJson(saved["schema"]), folders)
+        return cls(StructType.fromJson(saved["schema"]), folders, saved["buckets"] and Buckets(**saved["buckets"]))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if self.folders:
+        if self.folders and not self.buckets:
             return spark.read.schema(self.schema).parquet(*self.folders)
-        return spark.range(0).limit(0).select(conformed([], self.schema))
+        return spark.sql(self.query(spark))
+
+    def query(self, spark: SparkSession) -> str:
+        """SQL text that reads the table, for use in a catalog view."""
+        if not self.folders:
+            nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
+            return f"SELECT {', '.join(nulls)} WHERE false"
+        parts = [
+            self.buckets.catalog_table(spark, path, self.schema) if self.buckets else f"parquet.{quoted(path)}"
+            for path in self.folders
+        ]
+        return " UNION ALL ".join(f"SELECT {', '.join(self.schema.names)} FROM {part}" for part in parts)
 
 
 class TableStore:
@@ -90,6 +104,12 @@ class TableStore:
         yield change
         self._publish(change)
 
+    def adopt(self, **paths: str) -> None:
+        """Fill declared tables with existing Parquet data, which is read where it lies and never changed."""
+        with self.change() as change:
+            for name, path in paths.items():
+                change.tables[name] = Table(self.schemas[name], [filesystem.qualified(self.spark, path)])
+
     def compact(self, name: str) -> None:
         """Rewrite a table that grew by many appends as one folder."""
         with self.change() as change:
@@ -137,8 +157,10 @@ class Change:
         return self.tables[name].read(self.store.spark)
 
     def replace(self, name: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
-        schema = self.store.schemas.get(name) or rows.drop(*audit).schema
-        self.tables[name] = Table(schema)
+        if name in self.store.schemas:
+            self.empty(name)
+        else:
+            self.tables[name] = Table(rows.drop(*audit).schema)
         return self.append(name, rows, audit)
 
     def append(self, name: str, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
@@ -149,16 +171,14 @@ class Change:
             raise ValueError(f"table {name} has no column {', '.join(unknown)}")
         rows = rows.select(*conformed(rows.columns, table.schema), *audit)
         folder = f"{self.store.root}/{name}/{self.version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        self.link(name, folder)
+        if table.buckets:
+            table.buckets.write(rows, folder)
+        else:
+            rows.write.parquet(folder)
+        self.tables[name] = Table(table.schema, [*table.folders, folder], table.buckets)
         return self.store.spark.read.schema(rows.schema).parquet(folder)
 
-    def link(self, name: str, path: str) -> None:
-        """Add existing Parquet data to a table where it lies. It is read, never copied or changed."""
-        table = self.tables[name]
-        folders = [*table.folders, filesystem.qualified(self.store.spark, path)]
-        self.tables[name] = Table(table.schema, folders)
-
     def empty(self, name: str) -> None:
-        """Leave a table with its schema and no rows."""
-        self.tables[name] = Table(self.tables[name].schema)
+        """Leave a table with its schema and layout but no rows."""
+        table = self.tables[name]
+        self.tables[name] = Table(table.schema, buckets=table.buckets)

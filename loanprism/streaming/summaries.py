@@ -53,7 +53,9 @@ def _add_to_totals(change: Change, table: str, key: str, totals: Sequence[str],
     return change.replace(table, rows.groupBy(key).agg(*summed(*totals)).where(F.col("loan_rows") > 0))
 
 
-def track_tier_summary(feed: DataFrame, loans: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_tier_summary(
+    feed: DataFrame, loans: DataFrame, store: TableStore, every: str | None = None
+) -> StreamingQuery:
     """Keep a summary per risk tier in which every watched loan counts once, under its latest score."""
 
     def update(batch: DataFrame, change: Change) -> None:
@@ -69,27 +71,23 @@ def track_tier_summary(feed: DataFrame, loans: DataFrame, store: TableStore, eve
     return start_stream(feed, store, TIER_SUMMARY, update, every)
 
 
+def _status_differences(moves: DataFrame, loans: DataFrame) -> DataFrame:
+    """The totals by which status ``moves`` change the book: an update counts in place of the booked status."""
+    sign = F.col("sign")
+    moved = moves.withColumnRenamed("loan_status", "reported").join(loans, "loan_id")
+    swap = F.stack(F.lit(2), "reported", sign, sign, "loan_status", -sign, F.lit(0))
+    swapped = moved.select("purpose", "loan_amount", swap.alias("loan_status", "times", "updated_loans"))
+    return with_loan_totals(swapped, F.col("times"))
+
+
 def track_default_by_purpose(
     updates: DataFrame, loans: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the defaults per purpose of all loans, each under its latest valid update or else its own status."""
-    totals_kept = ("loan_rows", "updated_loans", "default_rows", "defaulted_amount_sum")
-    booked = loans.select("loan_id", "purpose", "loan_amount", F.col("loan_status").alias("booked_status"))
 
-    def counted(rows: DataFrame, status: str, times: Column, updated: Column) -> DataFrame:
-        rows = rows.withColumns({"loan_status": F.col(status), "updated_loans": updated})
-        return with_loan_totals(rows, times).select("purpose", *totals_kept)
-
-    def update(batch: DataFrame, change: Change) -> None:
-        sign = F.col("sign")
-        moves = _advance(change, "latest_statuses", batch.where(is_valid_update()), status_event())
-        # While an update is in force, it counts in place of the booked status.
-        swap = F.stack(F.lit(2), "loan_status", sign, sign, "booked_status", -sign, F.lit(0))
-        swapped = moves.join(booked, "loan_id").select("purpose", "loan_amount", swap.alias("status", "times", "updated"))
-        differences = counted(swapped, "status", F.col("times"), F.col("updated"))
-        if "purpose_totals" not in change.tables:
-            differences = differences.unionByName(counted(booked, "booked_status", F.lit(1), F.lit(0)))
-        totals = _add_to_totals(change, "purpose_totals", "purpose", totals_kept, differences)
+    def add(differences: DataFrame, change: Change) -> None:
+        kept = ("loan_rows", "updated_loans", "default_rows", "defaulted_amount_sum")
+        totals = _add_to_totals(change, "purpose_totals", "purpose", kept, differences)
         summary = totals.groupBy("purpose").agg(
             *measures("total_loans"),
             *summed("updated_loans"),
@@ -99,4 +97,11 @@ def track_default_by_purpose(
         )
         change.replace(PURPOSE_SUMMARY, summary)
 
+    def update(batch: DataFrame, change: Change) -> None:
+        moves = _advance(change, "latest_statuses", batch.where(is_valid_update()), status_event())
+        add(_status_differences(moves, loans), change)
+
+    if PURPOSE_SUMMARY not in store:
+        with store.change() as opening:
+            add(with_loan_totals(loans).withColumn("updated_loans", F.lit(0)), opening)
     return start_stream(updates, store, PURPOSE_SUMMARY, update, every)

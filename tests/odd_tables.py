@@ -108,8 +108,8 @@ def build(seed: int = 7) -> dict[str, list[dict]]:
     weights += [("grade", name, random.gauss(0, 1)) for name in STANDARD_CODES["checking_status"].values()]
     return {
         "applicant_lines": [
-            {"line_id": line_id, "source_file": random.choice(files), "received_at": day(line_id % 5), "line_text": text}
-            for line_id, text in zip(random.sample(range(-50, 5000), 400), random.choices(texts, k=400))
+            {"line_id": at, "source_file": random.choice(files), "received_at": day(at % 5), "line_text": text}
+            for at, text in zip(random.sample(range(-50, 5000), 400), random.choices(texts, k=400))
         ],
         "applicants": [
             {"applicant_id": applicant_id, "submitted_at": random.choice(INSTANTS), **applicant()}

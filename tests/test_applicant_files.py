@@ -31,7 +31,7 @@ def test_each_line_is_either_parsed_or_rejected_for_its_first_fault(spark):
         for number, text in enumerate([*accepted, *rejected], start=1)
     ]
     lines = table(spark, "applicant_lines", records)
-    assert [amount for _, amount in rows(parsing.parse_lines(lines), "line_id", "credit_amount")] == [*accepted.values()]
+    assert dict(rows(parsing.parse_lines(lines), "line_text", "credit_amount")) == accepted
     assert rows(parsing.rejected_lines(lines), "line_no", "line_text", "reason", "field_count", "bad_field") == [
         (number, text, *finding) for number, (text, finding) in enumerate(rejected.items(), start=len(accepted) + 1)
     ]
@@ -56,7 +56,8 @@ def test_a_record_of_empty_fields_and_a_ten_digit_integer_are_read(spark, tmp_pa
 @pytest.mark.parametrize("line", [GOOD_LINE[:20], f"{GOOD_LINE} 1", with_amount("many"), with_amount(2**31), ""])
 def test_a_malformed_line_fails_the_strict_read(spark, tmp_path, line, ansi):
     (tmp_path / "f").write_text(f"{GOOD_LINE}\n{line}\n")
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}), pytest.raises(PySparkException, match="malformed applicant"):
+    fails = pytest.raises(PySparkException, match="malformed applicant")
+    with settings(spark, {"spark.sql.ansi.enabled": ansi}), fails:
         read_applicants(spark, str(tmp_path))
 
 

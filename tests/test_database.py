@@ -7,7 +7,6 @@ import pytest
 
 from loanprism.plans import export
 from loanprism.plans.ingest import LoadError
-from loanprism.queries.workspace import unique_name
 from loanprism.sources.database import Database
 from loanprism.sources.tables import read_portfolio
 from tests.support import rows, table
@@ -15,7 +14,7 @@ from tests.support import rows, table
 
 @pytest.fixture
 def database(spark) -> Database:
-    embedded = Database.embedded(spark, unique_name())
+    embedded = Database.embedded(spark)
     export.create_tables(embedded)
     return embedded
 
@@ -67,4 +66,4 @@ def test_rows_that_a_retried_task_sent_twice_do_not_stay(spark, odd_dir, databas
 
 def test_a_cluster_may_not_use_an_embedded_database():
     with pytest.raises(RuntimeError, match="JDBC URL"):
-        Database.embedded(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")), "unused")
+        Database.embedded(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))

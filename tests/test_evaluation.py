@@ -8,7 +8,7 @@ import pytest
 from loanprism.models import calibration, comparison, evaluation
 from loanprism.queries import validation
 from tests import brute_force
-from tests.support import data_dir, rows, table
+from tests.support import data_dir, rows, settings, table
 
 CANDIDATE = ["run_id", "model_name"]
 
@@ -24,7 +24,8 @@ def folder(request) -> str:
 
 
 def test_auc_is_the_share_of_correctly_ranked_pairs(spark, folder):
-    expected = {key: brute_force.auc(part.is_default, part.probability) for key, part in usable(folder).groupby(CANDIDATE)}
+    candidates = usable(folder).groupby(CANDIDATE)
+    expected = {key: brute_force.auc(part.is_default, part.probability) for key, part in candidates}
     actual = {(row.run_id, row.model_name): row.auc for row in validation.roc_auc(spark, folder).collect()}
     assert actual == pytest.approx(expected, abs=1e-14)
 
@@ -123,13 +124,14 @@ def test_recalibration_is_the_isotonic_fit(spark, folder):
 
 
 @pytest.mark.parametrize("trend", [lambda p: p, lambda p: 1 - p, lambda p: np.where(p < 0.7, p, 0)])
-def test_pools_merge_across_blocks_and_levels(spark, monkeypatch, trend):
+def test_pools_merge_across_batches_blocks_and_levels(spark, monkeypatch, trend):
     monkeypatch.setattr(calibration, "_FAN_IN", 4)
     random = np.random.default_rng(3)
     probability = random.random(400)
     outcome = (random.random(400) < trend(probability)).astype(int)
     predictions = spark.createDataFrame(pa.table({"probability": probability, "is_default": outcome}))
-    result = rows(calibration.recalibrate(predictions, groups=[]), "probability", "calibrated_probability")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        result = rows(calibration.recalibrate(predictions, groups=[]), "probability", "calibrated_probability")
     assert len(result) == 400
     assert dict(result) == pytest.approx(brute_force.isotonic(outcome, probability), abs=1e-14)
 

@@ -55,7 +55,9 @@ def test_percentages_round_half_away_from_zero(spark, part, whole, expected):
     assert evaluate(spark, ratios.percent(f"{part}L", f"{whole}L")) == (expected and Decimal(expected),)
 
 
-@pytest.mark.parametrize(("part", "expected"), [(0, "0.0%"), (1, "0.0%"), (3, "0.2%"), (540, "27.0%"), (2000, "100.0%")])
+@pytest.mark.parametrize(
+    ("part", "expected"), [(0, "0.0%"), (1, "0.0%"), (3, "0.2%"), (540, "27.0%"), (2000, "100.0%")]
+)
 def test_displayed_percentages_round_half_to_even(spark, part, expected):
     assert evaluate(spark, ratios.percent_text(f"{part}L", "2000L")) == (expected,)
 

@@ -67,7 +67,9 @@ def test_a_stopped_job_changes_nothing_and_a_repeated_one_nothing_more(filled_bo
 
 
 def test_ingest_reports_what_it_loaded_and_what_it_set_aside(spark, book, code_book):
-    texts = [GOOD_LINE, GOOD_LINE[:-1] + "2", GOOD_LINE.replace("A40", "A47").replace(" 35 ", " 71 ")[:-1] + "3", "junk"]
+    # Made-up lines: a good loan, a default, one with an unknown purpose and outcome, and a corrupted one.
+    undecodable = GOOD_LINE.replace("A40", "A47").replace(" 35 ", " 71 ")[:-1] + "3"
+    texts = [GOOD_LINE, GOOD_LINE[:-1] + "2", undecodable, "junk"]
     lines = [{"line_id": number, "source_file": "f", "line_text": text} for number, text in enumerate(texts)]
     report = ingest.ingest_lines(book, table(spark, "applicant_lines", lines), code_book)
     assert (report.profile["total_rows"], report.rejected_lines) == (3, 1)
@@ -111,7 +113,8 @@ def test_stored_scores_come_from_the_model_with_the_better_hold_out_auc(spark, s
     ((winner, logistic, boosting),) = set(zip(result.model_name, result.auc_logistic, result.auc_boosting))
     assert winner == ("boosting" if boosting >= logistic else "logistic")
     test = result[result.is_test]
-    assert brute_force.auc(test.is_default, test.default_probability) == pytest.approx(max(logistic, boosting), abs=1e-3)
+    stored_auc = brute_force.auc(test.is_default, test.default_probability)
+    assert stored_auc == pytest.approx(max(logistic, boosting), abs=1e-3)
     limits = {"Low": (0, 0.25), "Medium": (0.25, 0.5), "High": (0.5, 1)}
     assert all(part.between(*limits[tier]).all() for tier, part in result.groupby("risk_tier").default_probability)
 
@@ -153,7 +156,8 @@ def test_published_views_follow_the_book(spark, filled_book, odd):
     def assert_views_are_current():
         book = reopened(filled_book)
         for name in kpis.VIEWS:
-            assert rows(spark.sql(f"SELECT * FROM {namespace}.{name}")) == rows(kpis.view(name, book.loans, book.risk_scores))
+            published = spark.sql(f"SELECT * FROM {namespace}.{name}")
+            assert rows(published) == rows(kpis.view(name, book.loans, book.risk_scores))
 
     first = rows(reporting.publish_kpi_views(filled_book, namespace))
     assert rows(reporting.publish_kpi_views(filled_book, namespace)) == first

@@ -30,6 +30,18 @@ def test_numbers_start_anew_in_every_group(events):
     assert rows(ordering.number_rows(events, "n", ["key"], ["group"])) == rows(expected)
 
 
+@pytest.mark.parametrize("first_by", [[], ["group"]])
+def test_numbering_by_id_crosses_blocks_and_groups(events, first_by):
+    expected = events.withColumn("n", F.row_number().over(Window.orderBy(*first_by, "key")))
+    blocked = ordering.value_blocks(events, "key").transform(events)
+    assert rows(ordering.number_by_id(blocked, "n", "key", first_by), *expected.columns) == rows(expected)
+
+
+def test_the_total_before_a_row_crosses_blocks(events):
+    expected = events.withColumn("before", F.sum("amount").over(Window.orderBy("group", "key")) - F.col("amount"))
+    assert rows(ordering.total_before(events, "amount", "before", ["group", "key"])) == rows(expected)
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_running_totals_cross_blocks(events, descending):
     order = Window.partitionBy("group").orderBy(F.desc("key") if descending else "key")

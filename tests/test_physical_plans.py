@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from loanprism.operators import kpis
+from loanprism.operators import feeds, kpis
+from loanprism.plans import ingest, merging, scoring
 from loanprism.queries import intake, portfolio, reports, risk_factors, trends, upkeep, validation
-from loanprism.sources.tables import read_table
-from tests.support import final_plan, settings
+from loanprism.queries.workspace import unique_name
+from loanprism.schemas import LOANS
+from loanprism.sources.tables import read_table, read_tables
+from tests.support import assert_matches_sql, final_plan, reopened, rows, settings
 
 
 @pytest.fixture(autouse=True)
@@ -34,8 +37,28 @@ def test_a_view_reads_only_its_columns_and_shuffles_each_table_once(spark, small
     assert plan.count("Exchange hashpartitioning(loan_id") == 2
 
 
+def test_bucketed_loans_are_never_shuffled_again(spark, book, small_dir):
+    namespace = unique_name()
+    book.adopt(loans=f"{small_dir}/loans.parquet", risk_scores=f"{small_dir}/risk_scores.parquet")
+    book.bucket_loans(8, namespace)
+    assert_matches_sql(kpis.applicant_detail(book.loans, book.risk_scores), portfolio.APPLICANT_DETAIL_SQL, small_dir)
+    merging.merge_status_updates(book, read_table(spark, small_dir, "status_updates"))
+    ingest.append_applicants(book, *read_tables(spark, small_dir, "applicants", "code_book"))
+    scoring.score_unscored(book, read_table(spark, small_dir, "saved_model"))
+
+    # A later job may start with a catalog that knows none of the folders.
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    book = reopened(book)
+    book.publish_views(namespace)
+    plain_loans = spark.read.schema(LOANS).parquet(*book.tables["loans"].folders)
+    for detail in (book.view("vw_applicant_detail"), kpis.applicant_detail(book.loans, book.risk_scores)):
+        assert final_plan(detail).count("Exchange") == 1
+        assert rows(detail) == rows(kpis.applicant_detail(plain_loans, book.risk_scores))
+
+
 def test_slicers_reach_both_scans(spark, small_dir):
-    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", final_plan(reports.slice_applicants(spark, small_dir))))
+    plan = final_plan(reports.slice_applicants(spark, small_dir))
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
     assert "In(risk_tier" in pushed and "In(purpose" in pushed
 
 
@@ -64,6 +87,14 @@ def test_nothing_is_broadcast_crossed_or_gathered_in_one_task(spark, small_dir,
     assert not re.search("Broadcast|Cartesian|SinglePartition", final_plan(query(spark, small_dir)))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
+def test_a_feed_is_reduced_per_loan_before_it_is_shuffled(spark, small_dir, broadcast_bytes):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = final_plan(feeds.latest_scores(*read_tables(spark, small_dir, "risk_scores", "score_feed", "loans")))
+    between_scan_and_reduction = plan[plan.index("partial_max") : plan.index("score_feed.parquet")]
+    assert "Exchange" not in between_scan_and_reduction
+
+
 @pytest.mark.parametrize("join", [kpis.applicant_detail, kpis.loans_and_scores])
 def test_a_loan_with_a_third_of_the_scores_is_split_over_tasks(spark, small_dir, join):
     scores = spark.range(90_000, numPartitions=8).selectExpr(

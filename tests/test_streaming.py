@@ -1,7 +1,7 @@
 """The streams must be right after every batch, whatever the order of arrival, and across stops."""
 
-from dataclasses import dataclass
 from collections.abc import Callable
+from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -99,7 +99,8 @@ class Inbox:
         """Start the job afresh, let it take one file per batch, and return what it has stored."""
         spark = self.book.spark
         stream = stream_table(spark, self.folder, self.job.source, batch_bytes=1)
-        self.job.start(stream, *read_tables(spark, self.folder, *self.job.static), reopened(self.book)).awaitTermination()
+        static = read_tables(spark, self.folder, *self.job.static)
+        self.job.start(stream, *static, reopened(self.book)).awaitTermination()
         return self.job.result(reopened(self.book))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanprism.models import classifiers, experiments
+from loanprism.models.binning import fit_bins
 from loanprism.models.classifiers import BoostingSettings, SingleClassError
 from loanprism.models.features import LOAN_FEATURES
 from loanprism.models.risk_model import RiskModel
@@ -87,6 +88,15 @@ def test_trees_treat_codes_as_ordered_and_the_first_ones_are_a_shorter_fit(spark
     assert from_cut == pytest.approx(from_fit)
 
 
+def test_bins_are_even_keep_rare_values_and_ignore_the_layout(spark):
+    frame = spark.range(50_000).selectExpr("exp(id / 4000) - 3 AS amount", "int(id = 7) AS rare", "5 AS constant")
+    binning = fit_bins(frame, frame.columns, 16)
+    assert fit_bins(frame.repartition(3), frame.columns, 16).getSplitsArray() == binning.getSplitsArray()
+    sizes = {name: rows(binning.transform(frame).groupBy(f"{name}_bin").count(), "count") for name in frame.columns}
+    assert len(sizes["amount"]) == 16 and all(2_000 < size < 5_000 for (size,) in sizes["amount"])
+    assert (sizes["rare"], sizes["constant"]) == ([(1,), (49_999,)], [(50_000,)])
+
+
 @pytest.mark.parametrize("fit", [classifiers.fit_logistic, classifiers.fit_boosting])
 @pytest.mark.parametrize("kept", ["is_default = 0", "is_default = 1", "false"])
 def test_training_needs_both_classes(spark, odd_dir, fit, kept):
@@ -107,7 +117,8 @@ def test_new_applicants_are_scored_as_loans_would_be(spark, folder):
     is_scored = expected[NAMES].notna().all(axis=1)
 
     result = modelling.score_new_applicants(spark, folder).toPandas().set_index("applicant_id").sort_index()
-    assert list(result.outcome) == list(np.select([is_scored, lacks_number], ["scored", "missing_number"], "unseen_label"))
+    outcomes = np.select([is_scored, lacks_number], ["scored", "missing_number"], "unseen_label")
+    assert list(result.outcome) == list(outcomes)
     assert result[~is_scored][["probability", "risk_tier"]].isna().all(axis=None)
     scored = result[is_scored]
     assert np.abs(scored.probability - exact_probabilities(complete_features(folder), expected[is_scored])).max() < 1e-4
