@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.operators.kpis import VIEWS
-from loanprism.schemas import LOANS, RISK_SCORES
+from loanprism.schemas import LOANS, TABLES
 from loanprism.sources.buckets import Buckets, quoted
 from loanprism.sources.store import Change, Table, TableStore
 
@@ -11,10 +11,13 @@ _NAMESPACE_MARK = "view_namespace"
 
 
 class LoanBook(TableStore):
-    """A store with the tables ``loans`` and ``risk_scores``, which a reader always sees as a matching pair."""
+    """A store with the tables ``loans`` and ``risk_scores``, which a reader always sees as a matching pair.
+
+    ``holdout_predictions`` keeps what the candidate models of every training run predicted.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {"loans": LOANS, "risk_scores": RISK_SCORES})
+        super().__init__(spark, root, {name: TABLES[name] for name in ("loans", "risk_scores", "holdout_predictions")})
 
     @property
     def loans(self) -> DataFrame:
@@ -24,6 +27,10 @@ class LoanBook(TableStore):
     def risk_scores(self) -> DataFrame:
         return self.read("risk_scores")
 
+    @property
+    def holdout_predictions(self) -> DataFrame:
+        return self.read("holdout_predictions")
+
     def bucket_loans(self, buckets: int, namespace: str) -> None:
         """Keep the loans bucketed by id from now on, so that views and merges shuffle only the other side.
 

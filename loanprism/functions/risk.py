@@ -41,6 +41,10 @@ def is_probability(value: Column) -> Column:
     return value.between(0, 1)
 
 
+def from_log_odds(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def risk_tier(probability: Column, medium_from: float = MEDIUM_FROM, high_from: float = HIGH_FROM) -> Column:
     """The tier of an unrounded probability. An unknown one (null or NaN) is treated as high risk."""
     return F.when(probability < medium_from, LOW).when(probability < high_from, MEDIUM).otherwise(HIGH)

@@ -13,15 +13,16 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanprism import scratch
+from loanprism.functions.risk import from_log_odds
 from loanprism.models.binning import fit_bins
-from loanprism.models.features import LABEL, LOAN_FEATURES, FeatureSet
+from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES, FeatureSet
 from loanprism.models.splitting import SEED
 
 LOGISTIC = "logistic"
@@ -135,11 +136,19 @@ def fit_side_by_side(spark: SparkSession, fits: Mapping[Key, Callable[[], Pipeli
 
 
 def predict(model: PipelineModel, frame: DataFrame, name: str = "probability") -> DataFrame:
-    """Add the probability of default to complete, encoded rows. No row moves."""
+    """Add the probability of default to complete, encoded rows. No row moves.
+
+    A logistic model is applied as plain arithmetic, which saves building a vector for every row.
+    """
+    if isinstance(model.stages[-1], LogisticRegressionModel):
+        weights = logistic_weights(model)
+        intercept = F.lit(weights.pop(INTERCEPT))
+        terms = (F.col(feature).cast("double") * weight for feature, weight in weights.items())
+        return frame.withColumn(name, from_log_odds(sum(terms, intercept)))
     return model.transform(frame).select(*frame.columns, vector_to_array("probability")[1].alias(name))
 
 
 def logistic_weights(model: PipelineModel) -> dict[str, float]:
     """The intercept, and each feature's weight on the log-odds of default per unscaled unit."""
     assembler, regression = model.stages
-    return {"intercept": regression.intercept, **dict(zip(assembler.getInputCols(), regression.coefficients.tolist()))}
+    return {INTERCEPT: regression.intercept, **dict(zip(assembler.getInputCols(), regression.coefficients.tolist()))}

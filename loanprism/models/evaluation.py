@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loanprism import scratch
 from loanprism.functions.measures import summed
-from loanprism.functions.ratios import exact_product, fraction_digits
+from loanprism.functions.ratios import even_levels, exact_product, fraction_digits
 from loanprism.functions.risk import is_probability
 from loanprism.models.classifiers import BOOSTING, LOGISTIC
 from loanprism.models.features import LABEL
@@ -114,9 +114,9 @@ def _quantile_steps(predictions: DataFrame, groups: Sequence[str], steps: int) -
 
     The sketch is off by less than one step, so the quantiles one step further out are safe limits.
     """
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
     sketches = predictions.groupBy(*groups, LABEL).agg(
-        F.count("*").alias("class_rows"), F.percentile_approx("probability", levels, 3 * steps).alias("quantiles")
+        F.count("*").alias("class_rows"),
+        F.percentile_approx("probability", even_levels(steps), 3 * steps).alias("quantiles"),
     )
     quantiles = F.col("quantiles")
 

@@ -7,12 +7,10 @@ text value. A null or unlisted text value adds nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanprism.functions.risk import HIGH_FROM
-from loanprism.models.features import LOAN_FEATURES
+from loanprism.functions.risk import HIGH_FROM, from_log_odds
+from loanprism.models.features import INTERCEPT, LOAN_FEATURES
 from loanprism.operators.lookup import translate
 
-INTERCEPT = "intercept"
-
 _TERMS = {name: f"{name}_term" for name in LOAN_FEATURES.names}
 
 
@@ -26,7 +24,7 @@ def _with_terms(frame: DataFrame, scorecard: DataFrame) -> DataFrame:
         | {_TERMS[name]: F.col(name).cast("double") * weights.get(name, 0.0) for name in LOAN_FEATURES.numeric}
     )
     log_odds = sum(map(F.col, _TERMS.values()), F.lit(weights.get(INTERCEPT, 0.0)))
-    return terms.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
+    return terms.withColumn("probability", from_log_odds(log_odds))
 
 
 def apply_scorecard(frame: DataFrame, scorecard: DataFrame) -> DataFrame:

@@ -45,12 +45,14 @@ def training_rows(loans: DataFrame) -> tuple[DataFrame, DataFrame]:
 class Training:
     """Candidates fitted on the same 80% of the loans, and how they did on the other 20%.
 
-    The one hold-out both picks the winner and grades it, so the winner's AUC is slightly optimistic.
+    ``held_out`` has every candidate's probability for those 20%. The one hold-out both picks the winner
+    and grades it, so the winner's AUC is slightly optimistic.
     """
 
     encoders: DataFrame
     rows: DataFrame
     models: Mapping[str, PipelineModel]
+    held_out: DataFrame
     aucs: Mapping[str, float | None]
     class_reports: list[Row]
     winner: str
@@ -73,14 +75,14 @@ def train(loans: DataFrame, candidates: Mapping[str, Fit] | None = None, seed: i
     fits = {name: partial(fit, rows.where(~F.col("is_test"))) for name, fit in candidates.items()}
     models = fit_side_by_side(loans.sparkSession, fits)
 
-    held_out = [
-        predict(model, rows.where("is_test")).select(F.lit(name).alias("model_name"), "probability", LABEL)
+    per_model = [
+        predict(model, rows.where("is_test")).select("loan_id", F.lit(name).alias("model_name"), "probability", LABEL)
         for name, model in models.items()
     ]
-    predictions = scratch.stage(reduce(DataFrame.unionByName, held_out))
-    verdict = select_model(predictions, runs=()).first()
+    held_out = scratch.stage(reduce(DataFrame.unionByName, per_model))
+    verdict = select_model(held_out, runs=()).first()
     aucs = {name: verdict[f"auc_{name}"] for name in models}
-    reports = class_report(predictions, ["model_name"]).collect()
+    reports = class_report(held_out, ["model_name"]).collect()
     # A hold-out with one class ranks nothing, which is a tie.
     winner = verdict.selected_model or (BOOSTING if BOOSTING in models else LOGISTIC)
 
@@ -89,4 +91,4 @@ def train(loans: DataFrame, candidates: Mapping[str, Fit] | None = None, seed: i
     for name, auc in aucs.items():
         log.info("hold-out ROC-AUC of %s: %s", name, "undefined" if auc is None else f"{auc:.4f}")
     log.info("selected %s", winner)
-    return Training(encoders, rows, models, aucs, reports, winner)
+    return Training(encoders, rows, models, held_out, aucs, reports, winner)

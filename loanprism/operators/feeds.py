@@ -82,7 +82,10 @@ def orphan_scores(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataF
 
 
 def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
-    """All loans with the status of their latest valid update, followed by ``STATUS_AUDIT_COLUMNS``."""
+    """All loans with the status of their latest valid update, followed by ``STATUS_AUDIT_COLUMNS``.
+
+    The latest updates are staged so that Spark knows their size: while they are few, no loan is shuffled.
+    """
     latest = updates.where(is_valid_update()).groupBy("loan_id").agg(F.max(status_event()).alias("update"))
     status = F.coalesce("update.loan_status", "loan_status")
     outcome = {
@@ -91,7 +94,7 @@ def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
         "changed_at": F.col("update.changed_at"),
         "is_changed": ~status.eqNullSafe(F.col("loan_status")),
     }
-    return loans.join(latest, "loan_id", "left").withColumns(outcome).drop("update")
+    return loans.join(scratch.stage(latest), "loan_id", "left").withColumns(outcome).drop("update")
 
 
 def rejected_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:

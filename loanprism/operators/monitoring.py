@@ -38,7 +38,8 @@ def outcomes_with_prior_score(updates: DataFrame, feed: DataFrame) -> DataFrame:
     """Each valid update with the ``risk_tier`` and ``default_probability`` its loan held strictly before.
 
     Outcomes and scores are merged into one timeline per loan instead of being paired, so the work
-    stays linear for a loan with many of both. At one instant, outcomes come before scores.
+    stays linear for a loan with many of both. At one instant, outcomes come before scores. A repeated
+    score changes no match, so the feed is not deduplicated.
     """
     outcomes = updates.where(is_valid_update()).select(
         "loan_id",
@@ -54,10 +55,13 @@ def outcomes_with_prior_score(updates: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("score_id").alias("event_id"),
         F.struct("risk_tier", "default_probability").alias("score"),
     )
-    timeline = outcomes.unionByName(scores, allowMissingColumns=True).distinct()
-    matched = previous_value(timeline, "score", "held", ["loan_id"], ["instant", "is_score", "event_id"])
-    return matched.where(~F.col("is_score")).select(
-        F.col("event_id").alias("update_id"), "loan_id", "loan_status", F.col("instant").alias("changed_at"), "held.*"
+    timeline = outcomes.unionByName(scores, allowMissingColumns=True)
+    return (
+        previous_value(timeline, "score", "held", ["loan_id"], ["instant", "is_score", "event_id"])
+        .where(~F.col("is_score"))
+        .withColumnsRenamed({"event_id": "update_id", "instant": "changed_at"})
+        .select("update_id", "loan_id", "loan_status", "changed_at", "held.*")
+        .distinct()
     )
 
 

@@ -8,26 +8,41 @@ order is cut by range partitioning, whose result has to be staged.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanprism import scratch
 from loanprism.functions.measures import summed
+from loanprism.functions.ratios import even_levels
 
 BLOCK = "_block"
+_RANGE = "_range"
 _POSITION = "_position"
 
 # Bounds the size of the quantile sketch that cuts blocks; it does not limit the rows in them.
 MAX_VALUE_BLOCKS = 16_384
 
+# One task sorts a group of this size faster than it could be cut into blocks.
+ONE_TASK_ROWS = 50_000
+
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def value_block_count(spark: SparkSession) -> int:
+    """Several blocks per shuffle partition, so that hashing them fills the partitions evenly."""
+    return min(8 * _shuffle_partitions(spark), MAX_VALUE_BLOCKS)
+
+
 def value_blocks(frame: DataFrame, column: str) -> Bucketizer:
     """Fit a transformer that adds ``BLOCK``, which never falls as ``column`` rises.
 
@@ -40,11 +55,6 @@ def value_blocks(frame: DataFrame, column: str) -> Bucketizer:
     return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol=BLOCK)
 
 
-def value_block_count(spark: SparkSession) -> int:
-    """Several blocks per shuffle partition, so that hashing them fills the partitions evenly."""
-    return min(8 * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_VALUE_BLOCKS)
-
-
 def running_totals(
     blocked: DataFrame, amounts: Sequence[str], group_by: Sequence[str], order_by: str, descending: bool = False
 ) -> DataFrame:
@@ -62,27 +72,31 @@ def running_totals(
         .agg(*summed(*amounts))
         .select(
             *cell,
-            *[(F.sum(name).over(up_to_block) - F.col(name)).alias(f"{name}_so_far") for name in amounts],
+            *[(F.sum(name).over(up_to_block) - F.col(name)).alias(f"_{name}_before") for name in amounts],
             *[F.sum(name).over(group).alias(f"{name}_overall") for name in amounts],
         )
     )
     up_to_row = Window.partitionBy(cell).orderBy(direction(order_by)).rowsBetween(Window.unboundedPreceding, 0)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(up_to_row) for name in amounts}
-    return blocked.join(offsets, cell).withColumns(so_far).drop(BLOCK)
+    return (
+        blocked.withColumns({f"{name}_so_far": F.sum(name).over(up_to_row) for name in amounts})
+        .join(offsets, cell)
+        .withColumns({f"{name}_so_far": F.col(f"{name}_so_far") + F.col(f"_{name}_before") for name in amounts})
+        .drop(BLOCK, *[f"_{name}_before" for name in amounts])
+    )
 
 
-def _range_blocks(frame: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
+def _sorted_ranges(frame: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     """Sort into range partitions and stage the result, because the ranges are sampled anew on every run."""
     ordered = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return scratch.stage(ordered.withColumns({BLOCK: F.spark_partition_id(), _POSITION: position}))
+    return scratch.stage(ordered.withColumns({_RANGE: F.spark_partition_id(), _POSITION: position}))
 
 
-def _total_before_block(blocks: DataFrame, amount: Column) -> Column:
-    """The sum of ``amount`` over all earlier blocks. One number per block is collected."""
-    totals = dict(blocks.groupBy(BLOCK).agg(F.sum(amount)).collect())
-    before = accumulate((totals.get(block, 0) for block in range(max(totals, default=0))), initial=0)
-    return F.lit(list(before))[F.col(BLOCK)]
+def _total_before_range(ranges: DataFrame, amount: Column) -> Column:
+    """The sum of ``amount`` over all earlier ranges. One number per range is collected."""
+    totals = dict(ranges.groupBy(_RANGE).agg(F.sum(amount)).collect())
+    before = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return F.lit(list(before))[F.col(_RANGE)]
 
 
 def number_rows(
@@ -92,9 +106,9 @@ def number_rows(
 
     With ``group_by``, whose columns may not be null, the count starts anew in every group.
     """
-    blocks = _range_blocks(frame, [*group_by, *order_by])
-    number = _total_before_block(blocks, F.lit(1)) + F.col(_POSITION) + 1
-    numbered = blocks.select(*frame.columns, number.alias(name))
+    ranges = _sorted_ranges(frame, [*group_by, *order_by])
+    number = _total_before_range(ranges, F.lit(1)) + F.col(_POSITION) + 1
+    numbered = ranges.select(*frame.columns, number.alias(name))
     if not group_by:
         return numbered
     firsts = numbered.groupBy(*group_by).agg(F.min(name).alias("_first"))
@@ -104,45 +118,79 @@ def number_rows(
 
 def total_before(frame: DataFrame, amount: str, name: str, order_by: Sequence[str]) -> DataFrame:
     """Add the sum of ``amount`` over all earlier rows. ``order_by`` must leave no ties."""
-    blocks = _range_blocks(frame, order_by)
-    in_block = F.sum(amount).over(Window.partitionBy(BLOCK).orderBy(_POSITION)) - F.col(amount)
-    return blocks.select(*frame.columns, (_total_before_block(blocks, F.col(amount)) + in_block).alias(name))
+    ranges = _sorted_ranges(frame, order_by)
+    in_range = F.sum(amount).over(Window.partitionBy(_RANGE).orderBy(_POSITION)) - F.col(amount)
+    return ranges.select(*frame.columns, (_total_before_range(ranges, F.col(amount)) + in_range).alias(name))
 
 
-def number_by_id(blocked: DataFrame, name: str, id_column: str, first_by: Sequence[str] = ()) -> DataFrame:
+def number_by_id(
+    blocked: DataFrame, name: str, id_column: str, first_by: Sequence[str] = (), tally: DataFrame | None = None
+) -> DataFrame:
     """``number_rows`` for large tables, ordered by the non-null ``first_by`` columns and then a unique id.
 
-    ``blocked`` carries the ``value_blocks`` of the id. Its rows are shuffled once and never staged.
+    ``blocked`` carries the ``value_blocks`` of the id. Its rows are counted, then shuffled once, and never
+    staged. Where counting them is costly, pass a ``tally`` whose ``rows`` add up to the same counts per
+    ``first_by`` and block.
+    """
+    cell = [*first_by, BLOCK]
+    tally = blocked.withColumn("rows", F.lit(1)) if tally is None else tally
+    starts = total_before(tally.groupBy(cell).agg(*summed("rows")), "rows", "_start", cell).drop("rows")
+    in_cell = blocked.withColumn(name, F.row_number().over(Window.partitionBy(cell).orderBy(id_column)))
+    return in_cell.join(starts, cell).withColumn(name, F.col("_start") + F.col(name)).drop(BLOCK, "_start")
+
+
+def crowded_groups(frame: DataFrame, group_by: Sequence[str]) -> Column | None:
+    """A condition that holds for the groups that would fill several blocks, or None if there are none.
+
+    Such a group takes up neighbouring quantiles of the groups' hashes, which one narrow scan finds.
     """
-    rows = blocked.withColumnRenamed(BLOCK, "_id_block")
-    cell = [*first_by, "_id_block"]
-    starts = total_before(rows.groupBy(cell).count(), "count", "_start", cell).drop("count")
-    number = F.col("_start") + F.row_number().over(Window.partitionBy(cell).orderBy(id_column))
-    return rows.join(starts, cell).withColumn(name, number).drop("_id_block", "_start")
+    blocks = value_block_count(frame.sparkSession)
+    group = F.hash(*group_by)
+    rows, quantiles = frame.agg(F.count("*"), F.percentile_approx(group, even_levels(blocks), 4 * blocks)).first()
+    crowded = [key for key, hits in Counter(quantiles).items() if (hits - 1) * rows / blocks > ONE_TASK_ROWS]
+    return group.isin(crowded) if crowded else None
 
 
 def previous_value(
     frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of the group. ``order_by`` must leave no ties.
+    """Add the last non-null ``value`` among the earlier rows of the group. Rows that tie must be copies.
 
     This is ``lag`` where every row has a value, and an as-of join over a union where only one side has.
+    Ordinary groups take one shuffle, and only crowded ones are cut into ranges. ``frame`` is scanned
+    several times, so it should be stored tables or a cheap view of them.
     """
-    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = _range_blocks(frame, [*group_by, *order_by])
+    if not group_by:
+        return _previous_across_ranges(frame, value, name, group_by, order_by)
+    previous = F.last(value, ignorenulls=True).over(_earlier_rows().partitionBy(*group_by).orderBy(*order_by))
+    is_crowded = crowded_groups(frame, group_by)
+    if is_crowded is None:
+        return frame.withColumn(name, previous)
+    in_ranges = _previous_across_ranges(frame.where(is_crowded), value, name, group_by, order_by)
+    return frame.where(~is_crowded).withColumn(name, previous).unionByName(in_ranges)
+
+
+def _earlier_rows() -> WindowSpec:
+    return Window.rowsBetween(Window.unboundedPreceding, -1)
 
-    # Each block is seeded with the last value before it. The seed reaches only rows of its own group.
+
+def _previous_across_ranges(
+    frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
+) -> DataFrame:
+    """Each range is seeded with the last value before it. The seed reaches only rows of its own group."""
+    ranges = _sorted_ranges(frame, [*group_by, *order_by])
     last_filled = F.max_by(F.struct(*group_by, value), F.when(F.col(value).isNotNull(), F.col(_POSITION)))
     seeds = (
-        blocks.groupBy(BLOCK)
+        ranges.groupBy(_RANGE)
         .agg(last_filled.alias("last"))
-        .select(BLOCK, F.last("last", ignorenulls=True).over(earlier.orderBy(BLOCK)).alias("seed"))
-        .select(BLOCK, "seed.*", F.lit(-1).alias(_POSITION))
+        .select(_RANGE, F.last("last", ignorenulls=True).over(_earlier_rows().orderBy(_RANGE)).alias("seed"))
+        .select(_RANGE, "seed.*", F.lit(-1).alias(_POSITION))
     )
-    within_block = earlier.partitionBy(BLOCK, *group_by).orderBy(_POSITION)
+    within_range = _earlier_rows().partitionBy(_RANGE, *group_by).orderBy(_POSITION)
     return (
-        blocks.unionByName(seeds, allowMissingColumns=True)
-        .withColumn(name, F.last(value, ignorenulls=True).over(within_block))
+        ranges.unionByName(seeds, allowMissingColumns=True)
+        .repartitionById(_shuffle_partitions(frame.sparkSession), _RANGE)
+        .withColumn(name, F.last(value, ignorenulls=True).over(within_range))
         .where(F.col(_POSITION) >= 0)
-        .drop(BLOCK, _POSITION)
+        .drop(_RANGE, _POSITION)
     )

@@ -5,6 +5,7 @@ exactly the 21 applicant fields and each integer field is empty or one to nine A
 optional minus. Empty fields are null. Codes are not checked here.
 """
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,13 +39,22 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines.where(is_well_formed()))
 
 
-def parse_in_file_order(lines: DataFrame) -> DataFrame:
+def line_blocks(lines: DataFrame) -> Bucketizer:
+    """The ranges of line ids in which lines are counted, so that a bulk file is spread over many tasks."""
+    return value_blocks(lines, "line_id")
+
+
+def parse_in_file_order(lines: DataFrame, rejected: DataFrame, blocks: Bucketizer) -> DataFrame:
     """``parse_lines`` with a ``member_id`` that counts them by file name and line id.
 
-    Lines are numbered first, as they are a quarter of the size of their fields in a shuffle.
+    Lines are numbered first, as they are a quarter of the size of their fields in a shuffle. They are
+    counted as all lines less the ``rejected`` ones, for which no text has to be read.
     """
-    accepted = value_blocks(lines, "line_id").transform(lines.where(is_well_formed()))
-    return with_fields(number_by_id(accepted, "member_id", "line_id", first_by=["source_file"]))
+    counted, taken_out = (
+        part.select("source_file", "line_id", F.lit(sign).alias("rows")) for part, sign in ((lines, 1), (rejected, -1))
+    )
+    accepted, tally = blocks.transform(lines.where(is_well_formed())), blocks.transform(counted.union(taken_out))
+    return with_fields(number_by_id(accepted, "member_id", "line_id", ["source_file"], tally))
 
 
 def checked_line() -> Column:
@@ -73,11 +83,11 @@ def with_rejection_reason(malformed: DataFrame) -> DataFrame:
     return malformed.withColumn("_fields", split).withColumns(findings).drop("_fields")
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
+def rejected_lines(lines: DataFrame, blocks: Bucketizer | None = None) -> DataFrame:
     """The lines that are not well formed, uncut, with their place in their file and the reason.
 
     Every line has to be counted to find those places, but only the rejected ones carry their text
-    through the shuffle, and a bulk file is counted in many blocks.
+    through the shuffle.
     """
     flagged = lines.withColumn("is_rejected", ~is_well_formed()).select(
         "line_id",
@@ -86,7 +96,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
         F.when(F.col("is_rejected"), F.col("line_text")).alias("line_text"),
         F.lit(1).alias("lines"),
     )
-    blocked = value_blocks(lines, "line_id").transform(flagged)
+    blocked = (blocks or line_blocks(lines)).transform(flagged)
     rejected = running_totals(blocked, ["lines"], ["source_file"], "line_id").where("is_rejected")
     return with_rejection_reason(rejected.withColumnRenamed("lines_so_far", "line_no")).select(
         "line_id", "source_file", "line_no", "reason", "field_count", "bad_field", "line_text"

@@ -1,16 +1,18 @@
 """Jobs that turn applicants into stored loans."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanprism.book import LoanBook
 from loanprism.operators.decoding import DECODED_FIELDS, conform_loans, decode
 from loanprism.operators.ordering import number_by_id, value_blocks
-from loanprism.operators.parsing import parse_in_file_order, parse_lines, rejected_lines
+from loanprism.operators.parsing import line_blocks, parse_in_file_order, rejected_lines
 from loanprism.operators.profiling import missing_counts, profile_figures, verify_load
 from loanprism.sources.store import Change, TableStore
 
@@ -38,31 +40,46 @@ class LoadReport:
     rejected_lines: int = 0
 
 
-def _replace_loans(change: Change, decoded: DataFrame, loans: DataFrame, name: str | None, rejected: int) -> LoadReport:
-    """Replace all loans with those made from the ``decoded`` applicants, and discard the old loans' scores."""
-    profile = decoded.agg(*profile_figures(), missing_counts(DECODED_FIELDS).alias("missing")).first().asDict()
-    missing = profile.pop("missing")
+def _replace_loans(change: Change, decoded: DataFrame, id_column: str, delivered: int, rejected: int = 0) -> LoadReport:
+    """Replace all loans with those made from the ``decoded`` applicants, and discard the old loans' scores.
 
+    The profile is taken while the loans are written, so the applicants are parsed and decoded only once.
+    """
+    figures = [*profile_figures(), missing_counts(DECODED_FIELDS).alias("missing")]
+    observation = Observation()
+    observed = decoded.select(id_column, "member_id", *DECODED_FIELDS).observe(observation, *figures)
     change.empty("risk_scores")
-    stored = verify_load(change.replace("loans", loans)).first()
-    if stored.total_loans != profile["total_rows"]:
-        raise LoadError(f"{profile['total_rows']} applicants gave {stored.total_loans} stored loans")
-    change.marks |= {LOAD_MARK: name, SCORED_MARK: False, _APPENDED_MARK: []}
-
+    stored = verify_load(change.replace("loans", conform_loans(observed, F.col(id_column)))).first()
+    if stored.total_loans + rejected != delivered:
+        raise LoadError(f"{delivered} records gave {stored.total_loans} stored loans and {rejected} rejects")
+
+    profile = dict(observation.get)
+    # A task that runs again after its executor was lost can be observed twice.
+    if profile.get("total_rows") != stored.total_loans:
+        profile = decoded.agg(*figures).first().asDict()
+    missing = profile.pop("missing")
     report = LoadReport(profile, missing, stored.asDict(), rejected)
     log.info("%s", report)
     return report
 
 
+@contextmanager
+def _full_load(book: LoanBook, name: str | None) -> Iterator[Change]:
+    with book.change() as change:
+        change.marks |= {LOAD_MARK: name, SCORED_MARK: False, _APPENDED_MARK: []}
+        yield change
+
+
 def ingest_lines(book: LoanBook, lines: DataFrame, code_book: DataFrame, load_name: str | None = None) -> LoadReport:
     """Reload the book from raw applicant lines, setting the malformed ones aside.
 
     A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order.
     """
-    loans = conform_loans(decode(parse_in_file_order(lines), code_book), F.col("line_id"))
-    with book.change() as change:
-        rejected = change.replace(QUARANTINE, rejected_lines(lines)).count()
-        return _replace_loans(change, decode(parse_lines(lines), code_book), loans, load_name, rejected)
+    blocks = line_blocks(lines)
+    with _full_load(book, load_name) as change:
+        rejected = change.replace(QUARANTINE, rejected_lines(lines, blocks))
+        decoded = decode(parse_in_file_order(lines, rejected, blocks), code_book)
+        return _replace_loans(change, decoded, "line_id", lines.count(), rejected.count())
 
 
 def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -71,18 +88,17 @@ def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:
         return change.replace(QUARANTINE, rejected_lines(lines))
 
 
-def _as_loans(applicants: DataFrame, code_book: DataFrame, loan_id: Column) -> DataFrame:
-    blocked = value_blocks(applicants, "applicant_id").transform(applicants)
-    return conform_loans(decode(number_by_id(blocked, "member_id", "applicant_id"), code_book), loan_id)
+def _decode_in_id_order(applicants: DataFrame, code_book: DataFrame) -> DataFrame:
+    blocked = value_blocks(applicants, "applicant_id").transform(applicants.drop("submitted_at"))
+    return decode(number_by_id(blocked, "member_id", "applicant_id"), code_book)
 
 
 def reload_applicants(
     book: LoanBook, applicants: DataFrame, code_book: DataFrame, load_name: str | None = None
 ) -> LoadReport:
     """Reload the book from typed applicant records, whose ids become the loan ids."""
-    loans = _as_loans(applicants, code_book, F.col("applicant_id"))
-    with book.change() as change:
-        return _replace_loans(change, decode(applicants, code_book), loans, load_name, rejected=0)
+    with _full_load(book, load_name) as change:
+        return _replace_loans(change, _decode_in_id_order(applicants, code_book), "applicant_id", applicants.count())
 
 
 def append_applicants(
@@ -98,7 +114,7 @@ def append_applicants(
         return book.loans.limit(0)
 
     loans_before, highest_id = book.loans.agg(F.count("*"), F.max("loan_id")).first()
-    loans = _as_loans(applicants, code_book, F.col("member_id") + (highest_id or 0))
+    loans = conform_loans(_decode_in_id_order(applicants, code_book), F.col("member_id") + (highest_id or 0))
     with book.change() as change:
         appended = change.append("loans", loans)
         growth, batch_rows = change.read("loans").count() - loans_before, applicants.count()

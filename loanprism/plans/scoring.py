@@ -1,8 +1,8 @@
 """Jobs that give the stored loans their risk scores. None of them changes a loan."""
 
 import logging
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, Row
@@ -16,7 +16,8 @@ from loanprism.models.scorecard import apply_scorecard
 from loanprism.models.training import Fit, Training, train
 from loanprism.operators.kpis import unscored_loans
 from loanprism.operators.score_checks import tier_distribution, verify_scores
-from loanprism.plans.ingest import SCORED_MARK
+from loanprism.plans.ingest import SCORED_MARK, LoadError
+from loanprism.sources.store import Change
 
 log = logging.getLogger(__name__)
 
@@ -25,34 +26,39 @@ UNSCORABLE = "unscorable_loans"
 
 @dataclass(frozen=True)
 class ScoringReport:
-    """The stored scores as read back: loans per tier, and predicted against actual defaults."""
+    """The stored scores as read back, with the loans per tier and predicted against actual defaults."""
 
+    scores: DataFrame = field(repr=False)
     unscorable_loans: int
     tier_counts: dict[str, int]
     tier_check: list[Row]
 
 
-def build_scores(predictions: DataFrame, scored_at: datetime | None = None) -> DataFrame:
+def build_scores(predictions: DataFrame, scored_at: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Rows for ``risk_scores`` from each loan's unrounded ``probability``, all stamped with one time."""
     stamp = F.lit(scored_at or datetime.now(UTC)).alias("scored_at")
-    return predictions.select("loan_id", *score_columns(F.col("probability")), stamp)
+    return predictions.select("loan_id", *score_columns(F.col("probability")), stamp, *keep)
 
 
 def _unscorable(loans: DataFrame) -> DataFrame:
     return loans.where(~LOAN_FEATURES.is_complete()).select("loan_id", *LOAN_FEATURES.numeric)
 
 
-def _replace_scores(book: LoanBook, predictions: DataFrame, scored_at: datetime | None) -> ScoringReport:
-    with book.change() as change:
-        set_aside = change.replace(UNSCORABLE, _unscorable(book.loans))
-        change.replace("risk_scores", build_scores(predictions, scored_at))
-        change.marks[SCORED_MARK] = True
+def _replace_scores(change: Change, scores: DataFrame, audit: Sequence[str] = ()) -> ScoringReport:
+    """Replace all scores, and fail before anyone sees them unless each loan is scored once or set aside."""
+    loans = change.read("loans")
+    stored = change.replace("risk_scores", scores, audit)
     report = ScoringReport(
-        unscorable_loans=set_aside.count(),
-        tier_counts={tier.risk_tier: tier.total_scores for tier in tier_distribution(book.risk_scores).collect()},
-        tier_check=verify_scores(book.loans, book.risk_scores).collect(),
+        scores=stored,
+        unscorable_loans=change.replace(UNSCORABLE, _unscorable(loans)).count(),
+        tier_counts={tier.risk_tier: tier.total_scores for tier in tier_distribution(stored).collect()},
+        tier_check=verify_scores(loans, stored).collect(),
     )
     log.info("%s", report)
+    scored, expected = sum(tier.total_loans for tier in report.tier_check), loans.count() - report.unscorable_loans
+    if scored != expected:
+        raise LoadError(f"{expected} complete loans pair with {scored} scores; is every loan_id unique?")
+    change.marks[SCORED_MARK] = True
     return report
 
 
@@ -61,18 +67,25 @@ def train_and_score(
 ) -> tuple[Training, ScoringReport]:
     """Train the candidates on the stored loans and replace all scores with those of the better one.
 
-    The winner is not refitted, and it scores its training rows too. Loans that lack a number are set aside.
+    The winner is not refitted, and it scores its training rows too; the report's scores say which loans
+    were held out. Loans that lack a number are set aside. The candidates' hold-out predictions are added
+    to the book under a new ``run_id``, so that the run can be studied later without training again.
     """
     training = train(book.loans, candidates)
     is_test = F.col("is_test")
     split = training.rows.agg(100 * F.avg(LABEL), F.count_if(~is_test), F.count_if(is_test)).first()
     log.info("default rate %.1f%%; %d training rows and %d test rows", *split)
-    return training, _replace_scores(book, training.predictions(), scored_at)
+    scores = build_scores(training.predictions(), scored_at, keep=["is_test"])
+    with book.change() as change:
+        change.append("holdout_predictions", training.held_out.withColumn("run_id", F.lit(change.version)))
+        return training, _replace_scores(change, scores, audit=["is_test"])
 
 
 def rescore(book: LoanBook, scorecard: DataFrame, scored_at: datetime | None = None) -> ScoringReport:
     """Replace all scores with those of an approved scorecard, without training."""
-    return _replace_scores(book, apply_scorecard(book.loans.where(LOAN_FEATURES.is_complete()), scorecard), scored_at)
+    predictions = apply_scorecard(book.loans.where(LOAN_FEATURES.is_complete()), scorecard)
+    with book.change() as change:
+        return _replace_scores(change, build_scores(predictions, scored_at))
 
 
 def score_unscored(book: LoanBook, scorecard: DataFrame, scored_at: datetime | None = None) -> tuple[DataFrame, int]:

@@ -86,9 +86,8 @@ def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame
 
 def train_and_score_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scoring job on a copy of the loans, and return the stored scores with the models' verdict."""
-    book = scratch_book(spark, data_dir, "loans")
-    training, _ = scoring.train_and_score(book)
-    return book.risk_scores.join(training.rows, "loan_id").select(
+    training, report = scoring.train_and_score(scratch_book(spark, data_dir, "loans"))
+    return report.scores.select(
         "loan_id",
         "is_test",
         "default_probability",

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from loanprism import scratch
 from loanprism.functions.risk import HIGH
 from loanprism.operators.feeds import score_event, tiered_scores
 from loanprism.operators.ordering import previous_value
@@ -19,32 +20,29 @@ ALERTS = "alerts"
 SCORE_HISTORY = "score_history"
 
 
-def _neighbourhood(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The scores that arrivals can affect: per loan, all from its earliest arrival on, and one before.
+def _affected_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The known scores that arrivals can affect: per loan, all from its earliest arrival on, and one before.
 
-    The earlier history of a loan collapses into that one row before the shuffle, so the cost of a batch
-    follows its size and lateness, not the length of the history.
+    The earlier history of a loan collapses into that one row inside each task, so what is sorted follows
+    the size and lateness of a batch, not the length of the history.
     """
-    since = arrivals.groupBy("loan_id").agg(F.min("scored_at").alias("since"))
-    known = history.join(since, "loan_id").withColumns(
-        {"slot": F.when(F.col("scored_at") >= F.col("since"), F.col("score_id")), "is_new": F.lit(False)}
-    )
-    new = arrivals.withColumns({"slot": F.col("score_id"), "is_new": F.lit(True)})
-    return (
-        new.unionByName(known.drop("since"))
-        .groupBy("loan_id", "slot")
-        .agg(F.max(score_event()).alias("event"), F.bool_and("is_new").alias("is_new"))
-        .select("loan_id", "event.*", "is_new")
-    )
+    since = scratch.stage(arrivals.groupBy("loan_id").agg(F.min("scored_at").alias("since")))
+    slot = F.when(F.col("scored_at") >= F.col("since"), F.col("score_id"))
+    latest = history.join(since, "loan_id").groupBy("loan_id", slot).agg(F.max(score_event()).alias("event"))
+    return scratch.stage(latest.select("loan_id", "event.*"))
 
 
 def _revisions(scores: DataFrame) -> DataFrame:
-    """A verdict on each High score that is new, or whose predecessor is."""
-    with_step = scores.withColumn("step", F.struct("risk_tier", "default_probability", "is_new"))
-    sequence = previous_value(with_step, "step", "previous", ["loan_id"], ["scored_at", "score_id"])
+    """A verdict on each High score that is new, or whose predecessor is.
+
+    Copies of a score sort next to each other, a known one first. Only the first of them is judged.
+    """
+    with_step = scores.withColumn("step", F.struct("score_id", "risk_tier", "default_probability", "is_new"))
+    sequence = previous_value(with_step, "step", "previous", ["loan_id"], ["scored_at", "score_id", "is_new"])
+    is_first_copy = F.col("previous.score_id") != F.col("score_id")
     is_raised = F.col("previous.risk_tier") != HIGH
     is_revision = F.when(F.col("is_new"), is_raised).otherwise(F.col("previous.is_new"))
-    return sequence.where((F.col("risk_tier") == HIGH) & is_revision).select(
+    return sequence.where((F.col("risk_tier") == HIGH) & is_first_copy & is_revision).select(
         "score_id",
         "loan_id",
         "scored_at",
@@ -70,8 +68,10 @@ def track_high_risk_alerts(feed: DataFrame, store: TableStore, every: str | None
 
     def update(batch: DataFrame, change: Change) -> None:
         arrivals = change.append(SCORE_HISTORY, tiered_scores(batch))
-        history = store.read(SCORE_HISTORY) if SCORE_HISTORY in store else arrivals.limit(0)
-        revisions = _revisions(_neighbourhood(history, arrivals))
-        append_changes(change, ALERTS, revisions.withColumn("revision", F.lit(change.version)), _in_force)
+        scores = arrivals.withColumn("is_new", F.lit(True))
+        if SCORE_HISTORY in store:
+            known = _affected_history(store.read(SCORE_HISTORY), arrivals)
+            scores = scores.unionByName(known.withColumn("is_new", F.lit(False)))
+        append_changes(change, ALERTS, _revisions(scores).withColumn("revision", F.lit(change.version)), _in_force)
 
     return start_stream(feed, store, ALERTS, update, every)

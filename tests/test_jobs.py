@@ -4,9 +4,11 @@ import logging
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from loanprism.models.classifiers import BoostingSettings
+from loanprism.models.evaluation import select_model
 from loanprism.models.training import standard_candidates
 from loanprism.operators import kpis
 from loanprism.plans import end_to_end, ingest, merging, reporting, scoring
@@ -66,7 +68,10 @@ def test_a_stopped_job_changes_nothing_and_a_repeated_one_nothing_more(filled_bo
         assert after[0] == before[0]
 
 
-def test_ingest_reports_what_it_loaded_and_what_it_set_aside(spark, book, code_book):
+@pytest.mark.parametrize("is_observed_twice", [False, True])
+def test_ingest_reports_what_it_loaded_and_what_it_set_aside(spark, book, code_book, monkeypatch, is_observed_twice):
+    if is_observed_twice:
+        monkeypatch.setattr(Observation, "get", {"total_rows": 6})
     # Made-up lines: a good loan, a default, one with an unknown purpose and outcome, and a corrupted one.
     undecodable = GOOD_LINE.replace("A40", "A47").replace(" 35 ", " 71 ")[:-1] + "3"
     texts = [GOOD_LINE, GOOD_LINE[:-1] + "2", undecodable, "junk"]
@@ -107,6 +112,23 @@ def test_the_scoring_job_scores_complete_loans_once_and_reports(filled_book, cap
     assert all(topic in caplog.text for topic in ("test rows", "ROC-AUC", "weighted avg", "tier_counts"))
 
 
+def test_every_training_run_can_be_judged_again_from_the_book(filled_book):
+    runs = [JOBS["train"](filled_book, None) for _ in range(2)]
+    verdicts = [(training.aucs["logistic"], training.aucs["boosting"], training.winner) for training, _ in runs]
+    assert [verdict[1:] for verdict in rows(select_model(filled_book.holdout_predictions))] == verdicts
+    held_out = filled_book.holdout_predictions.select("loan_id").distinct()
+    assert rows(held_out) == rows(runs[0][1].scores.where("is_test"), "loan_id")
+
+
+def test_scores_that_would_count_a_loan_twice_are_not_published(filled_book, odd):
+    with filled_book.change() as change:
+        change.append("loans", filled_book.loans.where("loan_id < 1010"))
+    before = contents(filled_book)
+    with pytest.raises(ingest.LoadError, match="unique"):
+        JOBS["rescore"](filled_book, odd)
+    assert contents(filled_book) == before
+
+
 def test_stored_scores_come_from_the_model_with_the_better_hold_out_auc(spark, small_dir):
     loans = read_table(spark, small_dir, "loans").selectExpr("loan_id", f"{sql.IS_DEFAULT} AS is_default")
     result = modelling.train_and_score_loans(spark, small_dir).join(loans, "loan_id").toPandas()

@@ -54,10 +54,18 @@ def test_running_totals_cross_blocks(events, descending):
 
 
 @pytest.mark.parametrize("value", ["amount", "rare"])
-def test_previous_values_cross_blocks_but_not_groups(events, value):
-    earlier = Window.partitionBy("group").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+@pytest.mark.parametrize("group_by", [["group"], ["parity"], []], ids=["one crowded", "all crowded", "no groups"])
+def test_previous_values_cross_blocks_but_not_groups(events, value, group_by):
+    events = events.withColumn("parity", F.col("group") % 2)
+    earlier = Window.partitionBy(*group_by).orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
     expected = events.withColumn("previous", F.last(value, ignorenulls=True).over(earlier))
-    assert rows(ordering.previous_value(events, value, "previous", ["group"], ["key"])) == rows(expected)
+    assert rows(ordering.previous_value(events, value, "previous", group_by, ["key"])) == rows(expected)
+
+
+def test_only_groups_that_are_too_large_for_a_task_count_as_crowded(events):
+    assert rows(events.where(ordering.crowded_groups(events, ["group"])).select("group").distinct()) == [(20,)]
+    assert ordering.crowded_groups(events, ["key"]) is None
+    assert ordering.crowded_groups(events.limit(0), ["group"]) is None
 
 
 def test_value_blocks_stay_even_when_values_cluster(spark):

@@ -95,6 +95,15 @@ def test_a_feed_is_reduced_per_loan_before_it_is_shuffled(spark, small_dir, broa
     assert "Exchange" not in between_scan_and_reduction
 
 
+def test_many_updates_of_few_loans_move_no_loan(spark, small_dir):
+    updates = spark.range(1_000_000).selectExpr(
+        "id AS update_id", "1000 + id % 9 AS loan_id", "'Charged Off' AS loan_status", "now() AS changed_at"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1 << 20}):
+        plan = final_plan(feeds.apply_status_updates(read_table(spark, small_dir, "loans"), updates))
+    assert "hashpartitioning" not in plan
+
+
 @pytest.mark.parametrize("join", [kpis.applicant_detail, kpis.loans_and_scores])
 def test_a_loan_with_a_third_of_the_scores_is_split_over_tasks(spark, small_dir, join):
     scores = spark.range(90_000, numPartitions=8).selectExpr(
