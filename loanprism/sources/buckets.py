@@ -1,6 +1,8 @@
 """A bucketed layout for a stored table, with which joins on its key no longer shuffle it."""
 
 import hashlib
+import posixpath
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ def quoted(identifier: str) -> str:
 
 @dataclass(frozen=True)
 class Buckets:
-    """Spark knows a layout only through its catalog, so each folder gets an external table in ``namespace``."""
+    """Spark knows a layout only through its catalog, so the files are reached by external tables in ``namespace``."""
 
     key: str
     count: int
@@ -21,16 +23,28 @@ class Buckets:
 
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write one sorted file per bucket."""
+        name = self._name(rows.sparkSession, "writing", [folder])
         writer = rows.repartition(self.count, self.key).write.bucketBy(self.count, self.key).sortBy(self.key)
-        writer.saveAsTable(self._name(rows.sparkSession, folder), format="parquet", path=folder)
-
-    def catalog_table(self, spark: SparkSession, folder: str, schema: StructType) -> str:
-        """The name under which to read a folder, which is registered first if this catalog does not know it."""
-        name = self._name(spark, folder)
-        layout = f"USING parquet CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}) {layout} LOCATION {{at}}", at=folder)
+        writer.saveAsTable(name, format="parquet", path=folder)
+        rows.sparkSession.sql(f"DROP TABLE {name}")
+
+    def catalog_table(self, spark: SparkSession, folders: Sequence[str], schema: StructType) -> str:
+        """The name under which to read some folders, which are registered first if this catalog lacks them.
+
+        They become partitions of one table, because a union of bucketed tables would be shuffled again.
+        """
+        name = self._name(spark, "buckets", folders)
+        spark.sql(
+            f"""
+            CREATE TABLE IF NOT EXISTS {name} ({schema.toDDL()}, folder INT) USING parquet PARTITIONED BY (folder)
+            CLUSTERED BY ({self.key}) SORTED BY ({self.key}) INTO {self.count} BUCKETS LOCATION {{at}}
+            """,
+            at=posixpath.dirname(folders[0]),
+        )
+        for index, folder in enumerate(folders):
+            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS PARTITION (folder = {index}) LOCATION {{at}}", at=folder)
         return name
 
-    def _name(self, spark: SparkSession, folder: str) -> str:
+    def _name(self, spark: SparkSession, role: str, folders: Sequence[str]) -> str:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(self.namespace)}")
-        return f"{quoted(self.namespace)}.buckets_{hashlib.sha256(folder.encode()).hexdigest()[:32]}"
+        return f"{quoted(self.namespace)}.{role}_{hashlib.sha256(' '.join(folders).encode()).hexdigest()[:32]}"

@@ -59,10 +59,10 @@ class Table:
         if not self.folders:
             nulls = (f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema)
             return f"SELECT {', '.join(nulls)} WHERE false"
-        parts = [
-            self.buckets.catalog_table(spark, path, self.schema) if self.buckets else f"parquet.{quoted(path)}"
-            for path in self.folders
-        ]
+        if self.buckets:
+            parts = [self.buckets.catalog_table(spark, self.folders, self.schema)]
+        else:
+            parts = [f"parquet.{quoted(path)}" for path in self.folders]
         return " UNION ALL ".join(f"SELECT {', '.join(self.schema.names)} FROM {part}" for part in parts)
 
 
