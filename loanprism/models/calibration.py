@@ -12,7 +12,8 @@ from loanprism import scratch
 from loanprism.functions.risk import probability_band
 from loanprism.models.evaluation import CANDIDATE, tally, usable_predictions
 from loanprism.models.features import LABEL
-from loanprism.operators.ordering import BLOCK, value_block_count, value_blocks
+from loanprism.operators.ordering import BLOCK, value_blocks
+from loanprism.operators.skew import block_count
 
 # How many neighbouring blocks one task pools together at each level.
 _FAN_IN = 128
@@ -99,7 +100,7 @@ def recalibrate(predictions: DataFrame, groups: Sequence[str] = CANDIDATE) -> Da
     """
     usable = usable_predictions(predictions)
     blocks = value_blocks(usable, "probability")
-    pools = _isotonic_pools(blocks.transform(tally(usable, groups)), groups, value_block_count(usable.sparkSession))
+    pools = _isotonic_pools(blocks.transform(tally(usable, groups)), groups, block_count(usable.sparkSession))
     steps = pools.select(
         *groups,
         F.explode(F.sequence("low_block", "high_block")).alias(BLOCK),

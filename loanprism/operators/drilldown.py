@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanprism import scratch
-from loanprism.operators.kpis import applicant_detail, scored_loans, segment_kpis
+from loanprism.operators.kpis import applicant_detail, segment_kpis, view
 from loanprism.operators.segments import usable_scores
 
 
@@ -51,8 +51,8 @@ def top_risk_applicants(loans: DataFrame, scores: DataFrame, places: int = 10, s
         F.asc_nulls_last("risk_tier"),
     ]
     leaders = scratch.stage(scores.orderBy(order).limit(places + spare))
-    are_enough = scored_loans(loans, leaders).count() >= places
-    top = applicant_detail(loans, leaders if are_enough else scores).orderBy(order).limit(places)
+    shortlist = view("vw_applicant_detail", loans, leaders)
+    top = (shortlist if shortlist.count() >= places else applicant_detail(loans, scores)).orderBy(order).limit(places)
     return top.select(F.row_number().over(Window.orderBy(order)).alias("place"), "*")
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from loanprism.functions.measures import LOAN_TOTALS, MEASURES, SCORE_TOTALS
 from loanprism.functions.risk import IS_DEFAULT_SQL
+from loanprism.operators.skew import join_one_to_many
 from loanprism.schemas import RISK_SCORES
 
 OVERVIEW_MEASURES = (
@@ -43,12 +44,11 @@ def _summary_query(keys: Sequence[str], names: Sequence[str]) -> str:
     return f"SELECT {_select_list(keys, figures)} FROM ({_totals_query(keys)}) GROUP BY ALL"
 
 
-_DETAIL_QUERY = f"""
-    SELECT loan_id, loan_amount, term, installment, grade AS checking_status, sub_grade AS credit_history,
-           employment_length, home_ownership, purpose, open_accounts AS existing_credits, loan_status,
-           {IS_DEFAULT_SQL} AS is_default, default_probability,
-           CAST(100 * default_probability AS DECIMAL(5, 2)) AS default_prob_pct, risk_tier, scored_at
-    FROM {{loans}} JOIN {{scores}} USING (loan_id)
+_DETAIL_COLUMNS = f"""
+    loan_id, loan_amount, term, installment, grade AS checking_status, sub_grade AS credit_history,
+    employment_length, home_ownership, purpose, open_accounts AS existing_credits, loan_status,
+    {IS_DEFAULT_SQL} AS is_default, default_probability,
+    CAST(100 * default_probability AS DECIMAL(5, 2)) AS default_prob_pct, risk_tier, scored_at
 """
 
 VIEWS = {
@@ -58,7 +58,7 @@ VIEWS = {
     ),
     "vw_default_by_purpose": _summary_query(["purpose"], ["total_loans", "total_exposure", *RISK_MEASURES]),
     "vw_default_by_employment": _summary_query(["employment_length"], ["total_loans", *RISK_MEASURES]),
-    "vw_applicant_detail": _DETAIL_QUERY,
+    "vw_applicant_detail": f"SELECT {_DETAIL_COLUMNS} FROM {{loans}} JOIN {{scores}} USING (loan_id)",
 }
 
 
@@ -69,10 +69,10 @@ def _run(query: str, loans: DataFrame, scores: DataFrame) -> DataFrame:
 def scored_loans(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per loan and score row.
 
-    Both sides grow together, so neither is broadcast. If one loan holds a large part of the scores,
-    adaptive execution splits its partition. To aggregate, start from ``scored_totals`` instead.
+    Both sides grow together, so they are shuffled, except for the loans that hold a large part of the
+    scores. To aggregate, start from ``scored_totals`` instead.
     """
-    return loans.join(scores, "loan_id")
+    return join_one_to_many(loans, scores, "loan_id")
 
 
 def loans_and_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
@@ -132,5 +132,8 @@ def default_by_employment(loans: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def applicant_detail(loans: DataFrame, scores: DataFrame) -> DataFrame:
-    """The rows of ``scored_loans`` under the applicant's own attribute names, for drill-down."""
-    return view("vw_applicant_detail", loans, scores)
+    """The rows of ``scored_loans`` under the applicant's own attribute names, for drill-down.
+
+    The view of that name gives the same rows, but has to leave a hot loan to adaptive execution.
+    """
+    return loans.sparkSession.sql(f"SELECT {_DETAIL_COLUMNS} FROM {{pairs}}", pairs=scored_loans(loans, scores))

@@ -8,47 +8,31 @@ order is cut by range partitioning, whose result has to be staged.
 """
 
 import math
-from collections import Counter
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from loanprism import scratch
 from loanprism.functions.measures import summed
-from loanprism.functions.ratios import even_levels
+from loanprism.operators.skew import block_count, hot_keys, shuffle_partitions
 
 BLOCK = "_block"
 _RANGE = "_range"
 _POSITION = "_position"
 
-# Bounds the size of the quantile sketch that cuts blocks; it does not limit the rows in them.
-MAX_VALUE_BLOCKS = 16_384
-
-# One task sorts a group of this size faster than it could be cut into blocks.
-ONE_TASK_ROWS = 50_000
-
 # monotonically_increasing_id() counts the rows of a partition in its lowest 33 bits.
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def value_block_count(spark: SparkSession) -> int:
-    """Several blocks per shuffle partition, so that hashing them fills the partitions evenly."""
-    return min(8 * _shuffle_partitions(spark), MAX_VALUE_BLOCKS)
-
-
 def value_blocks(frame: DataFrame, column: str) -> Bucketizer:
     """Fit a transformer that adds ``BLOCK``, which never falls as ``column`` rises.
 
     Equal values share a block, so aggregate ties into one row before working block by block.
     """
-    blocks = value_block_count(frame.sparkSession)
+    blocks = block_count(frame.sparkSession)
     quantiles = frame.approxQuantile(column, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
     # Adding zero turns -0.0, which the bucket search would sort below 0.0, into 0.0.
     edges = sorted({quantile + 0.0 for quantile in quantiles} or {0.0})
@@ -139,35 +123,24 @@ def number_by_id(
     return in_cell.join(starts, cell).withColumn(name, F.col("_start") + F.col(name)).drop(BLOCK, "_start")
 
 
-def crowded_groups(frame: DataFrame, group_by: Sequence[str]) -> Column | None:
-    """A condition that holds for the groups that would fill several blocks, or None if there are none.
-
-    Such a group takes up neighbouring quantiles of the groups' hashes, which one narrow scan finds.
-    """
-    blocks = value_block_count(frame.sparkSession)
-    group = F.hash(*group_by)
-    rows, quantiles = frame.agg(F.count("*"), F.percentile_approx(group, even_levels(blocks), 4 * blocks)).first()
-    crowded = [key for key, hits in Counter(quantiles).items() if (hits - 1) * rows / blocks > ONE_TASK_ROWS]
-    return group.isin(crowded) if crowded else None
-
-
 def previous_value(
     frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of the group. Rows that tie must be copies.
 
     This is ``lag`` where every row has a value, and an as-of join over a union where only one side has.
-    Ordinary groups take one shuffle, and only crowded ones are cut into ranges. ``frame`` is scanned
+    Ordinary groups take one shuffle, and only hot ones are cut into ranges. ``frame`` is scanned
     several times, so it should be stored tables or a cheap view of them.
     """
     if not group_by:
         return _previous_across_ranges(frame, value, name, group_by, order_by)
     previous = F.last(value, ignorenulls=True).over(_earlier_rows().partitionBy(*group_by).orderBy(*order_by))
-    is_crowded = crowded_groups(frame, group_by)
-    if is_crowded is None:
+    group = F.hash(*group_by)
+    hot = hot_keys(frame, group)
+    if not hot:
         return frame.withColumn(name, previous)
-    in_ranges = _previous_across_ranges(frame.where(is_crowded), value, name, group_by, order_by)
-    return frame.where(~is_crowded).withColumn(name, previous).unionByName(in_ranges)
+    in_ranges = _previous_across_ranges(frame.where(group.isin(hot)), value, name, group_by, order_by)
+    return frame.where(~group.isin(hot)).withColumn(name, previous).unionByName(in_ranges)
 
 
 def _earlier_rows() -> WindowSpec:
@@ -189,7 +162,7 @@ def _previous_across_ranges(
     within_range = _earlier_rows().partitionBy(_RANGE, *group_by).orderBy(_POSITION)
     return (
         ranges.unionByName(seeds, allowMissingColumns=True)
-        .repartitionById(_shuffle_partitions(frame.sparkSession), _RANGE)
+        .repartitionById(shuffle_partitions(frame.sparkSession), _RANGE)
         .withColumn(name, F.last(value, ignorenulls=True).over(within_range))
         .where(F.col(_POSITION) >= 0)
         .drop(_RANGE, _POSITION)

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from loanprism.book import LoanBook
-from loanprism.operators import ordering
+from loanprism.operators import skew
 from loanprism.schemas import TABLES
 from loanprism.session import build_session
 from loanprism.sources.store import TableStore
@@ -34,7 +34,7 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(autouse=True)
 def small_tasks(monkeypatch):
     """The hot loans of the small test tables count as too large for one task, as they would in a real book."""
-    monkeypatch.setattr(ordering, "ONE_TASK_ROWS", 50)
+    monkeypatch.setattr(skew, "ONE_TASK_ROWS", 50)
 
 
 @pytest.fixture(scope="session")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from loanprism.operators import ordering
+from loanprism.operators import ordering, skew
 from tests.support import rows, settings
 
 
@@ -54,7 +54,7 @@ def test_running_totals_cross_blocks(events, descending):
 
 
 @pytest.mark.parametrize("value", ["amount", "rare"])
-@pytest.mark.parametrize("group_by", [["group"], ["parity"], []], ids=["one crowded", "all crowded", "no groups"])
+@pytest.mark.parametrize("group_by", [["group"], ["parity"], []], ids=["one hot", "all hot", "no groups"])
 def test_previous_values_cross_blocks_but_not_groups(events, value, group_by):
     events = events.withColumn("parity", F.col("group") % 2)
     earlier = Window.partitionBy(*group_by).orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,13 +62,7 @@ def test_previous_values_cross_blocks_but_not_groups(events, value, group_by):
     assert rows(ordering.previous_value(events, value, "previous", group_by, ["key"])) == rows(expected)
 
 
-def test_only_groups_that_are_too_large_for_a_task_count_as_crowded(events):
-    assert rows(events.where(ordering.crowded_groups(events, ["group"])).select("group").distinct()) == [(20,)]
-    assert ordering.crowded_groups(events, ["key"]) is None
-    assert ordering.crowded_groups(events.limit(0), ["group"]) is None
-
-
 def test_value_blocks_stay_even_when_values_cluster(spark):
     clustered = spark.range(20_000).selectExpr("IF(id % 10 = 0, id / 20000, 0.3 + id * 1e-13) AS value")
     blocks = ordering.value_blocks(clustered, "value").transform(clustered).groupBy(ordering.BLOCK).count()
-    assert blocks.agg(F.max("count")).first()[0] < 2 * 20_000 / ordering.value_block_count(spark)
+    assert blocks.agg(F.max("count")).first()[0] < 2 * 20_000 / skew.block_count(spark)

@@ -1,6 +1,7 @@
 """The plans must have the shape that holds up on a large, skewed book."""
 
 import re
+from functools import partial
 
 import pytest
 
@@ -104,7 +105,7 @@ def test_many_updates_of_few_loans_move_no_loan(spark, small_dir):
     assert "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("join", [kpis.applicant_detail, kpis.loans_and_scores])
+@pytest.mark.parametrize("join", [partial(kpis.view, "vw_applicant_detail"), kpis.loans_and_scores])
 def test_a_loan_with_a_third_of_the_scores_is_split_over_tasks(spark, small_dir, join):
     scores = spark.range(90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 1003, id) AS loan_id",
