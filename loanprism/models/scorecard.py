@@ -1,4 +1,4 @@
-"""Scoring with an approved logistic scorecard, given as rows of (feature, category, weight).
+"""Fitting and applying a logistic scorecard, which is a table of (feature, category, weight).
 
 The log-odds of default are the intercept, plus each number times its weight, plus the weight of each
 text value. A null or unlisted text value adds nothing.
@@ -7,13 +7,35 @@ text value. A null or unlisted text value adds nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanprism.functions.risk import HIGH_FROM, from_log_odds
-from loanprism.models.features import INTERCEPT, LOAN_FEATURES
+from loanprism.functions.risk import HIGH_FROM, default_flag, from_log_odds
+from loanprism.models.classifiers import fit_logistic, logistic_weights
+from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES, FeatureSet
 from loanprism.operators.lookup import translate
+from loanprism.schemas import SAVED_MODEL
+from loanprism.sources.literals import literal_table
 
 _TERMS = {name: f"{name}_term" for name in LOAN_FEATURES.names}
 
 
+def fit_scorecard(loans: DataFrame, min_share: float = 0.005) -> DataFrame:
+    """Fit a scorecard on all complete loans, with a weight for each label that ``min_share`` of them have.
+
+    Unlike the standard logistic model, it does not treat the alphabetical order of labels as a scale.
+    The share bounds the size of the scorecard, however many hand-written labels the book holds.
+    """
+    complete = loans.where(LOAN_FEATURES.is_complete())
+    values = complete.unpivot([], list(LOAN_FEATURES.categorical), "feature", "category").dropna()
+    common = values.groupBy("feature", "category").count().where(F.col("count") >= min_share * complete.count())
+    labels = sorted(common.drop("count").collect())
+
+    flags = {f"has_{index}": F.col(feature).eqNullSafe(category) for index, (feature, category) in enumerate(labels)}
+    features = FeatureSet(categorical=tuple(flags), numeric=LOAN_FEATURES.numeric)
+    weights = logistic_weights(fit_logistic(complete.withColumns(flags | {LABEL: default_flag()}), features))
+    entries = [(name, None, weights[name]) for name in (INTERCEPT, *LOAN_FEATURES.numeric)]
+    entries += [(*label, weights[flag]) for label, flag in zip(labels, flags)]
+    return literal_table(loans.sparkSession, entries, SAVED_MODEL)
+
+
 def _with_terms(frame: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Add what each feature adds to the log-odds, and the resulting ``probability``."""
     per_unit = scorecard.where(F.col("feature").isin(INTERCEPT, *LOAN_FEATURES.numeric))

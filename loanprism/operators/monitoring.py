@@ -1,5 +1,7 @@
 """How scores behave over time: movement between tiers, and their record against later outcomes."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +36,8 @@ def tier_migration(feed: DataFrame, loans: DataFrame) -> DataFrame:
     return moves.withColumn("share", F.col("total_loans") / F.sum("total_loans").over(same_origin))
 
 
-def outcomes_with_prior_score(updates: DataFrame, feed: DataFrame) -> DataFrame:
-    """Each valid update with the ``risk_tier`` and ``default_probability`` its loan held strictly before.
+def outcomes_with_prior_score(updates: DataFrame, feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each valid update with some ``columns`` of the score that its loan held strictly before.
 
     Outcomes and scores are merged into one timeline per loan instead of being paired, so the work
     stays linear for a loan with many of both. At one instant, outcomes come before scores. A repeated
@@ -53,7 +55,7 @@ def outcomes_with_prior_score(updates: DataFrame, feed: DataFrame) -> DataFrame:
         F.col("scored_at").alias("instant"),
         F.lit(True).alias("is_score"),
         F.col("score_id").alias("event_id"),
-        F.struct("risk_tier", "default_probability").alias("score"),
+        F.struct(*columns).alias("score"),
     )
     timeline = outcomes.unionByName(scores, allowMissingColumns=True)
     return (
@@ -69,7 +71,7 @@ def backtest_tiers(updates: DataFrame, feed: DataFrame) -> DataFrame:
     """Actual against predicted default rate per tier held before the outcome; no score is the null tier."""
     probability = F.col("default_probability")
     return (
-        outcomes_with_prior_score(updates, feed)
+        outcomes_with_prior_score(updates, feed, ["risk_tier", "default_probability"])
         .withColumn("is_default", default_flag())
         .withColumn("usable", F.when(is_probability(probability), probability.cast("decimal(8,4)")))
         .groupBy("risk_tier")

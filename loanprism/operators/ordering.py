@@ -124,7 +124,7 @@ def number_by_id(
 
 
 def previous_value(
-    frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
+    frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str | Column]
 ) -> DataFrame:
     """Add the last non-null ``value`` among the earlier rows of the group. Rows that tie must be copies.
 
@@ -148,7 +148,7 @@ def _earlier_rows() -> WindowSpec:
 
 
 def _previous_across_ranges(
-    frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str]
+    frame: DataFrame, value: str, name: str, group_by: Sequence[str], order_by: Sequence[str | Column]
 ) -> DataFrame:
     """Each range is seeded with the last value before it. The seed reaches only rows of its own group."""
     ranges = _sorted_ranges(frame, [*group_by, *order_by])

@@ -11,7 +11,7 @@ from loanprism.functions.measures import measures, with_loan_totals
 from loanprism.functions.ratios import percent_text
 from loanprism.operators.decoding import decode, decode_categories, recode_target
 from loanprism.operators.parsing import is_well_formed, with_fields
-from loanprism.schemas import CODED_FIELDS, NUMERIC_ATTRIBUTES
+from loanprism.schemas import APPLICANT_FIELDS, CODED_FIELDS, NUMERIC_ATTRIBUTES
 
 RANGE_FIELDS = ("age", "credit_amount")
 
@@ -96,6 +96,22 @@ def unknown_codes(applicants: DataFrame, code_book: DataFrame) -> DataFrame:
     )
 
 
+def resubmissions(applicants: DataFrame) -> DataFrame:
+    """One row per record that came in under several ids, with the exposure that its repeats would add."""
+    return (
+        applicants.groupBy(*APPLICANT_FIELDS)
+        .agg(
+            F.min("applicant_id").alias("first_applicant_id"),
+            F.count("*").alias("submissions"),
+            F.min("submitted_at").alias("first_submitted_at"),
+            F.max("submitted_at").alias("last_submitted_at"),
+            ((F.count("*") - 1) * F.col("credit_amount")).alias("excess_exposure"),
+        )
+        .where(F.col("submissions") > 1)
+        .drop(*APPLICANT_FIELDS)
+    )
+
+
 def file_quality(lines: DataFrame, code_book: DataFrame) -> DataFrame:
     """Per delivered file: its rejected, repeated and undecodable lines, and its default rate.
 

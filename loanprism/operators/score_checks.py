@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanprism.functions.measures import measure, measures
 from loanprism.functions.risk import HIGH, HIGH_FROM, LOW, MEDIUM, MEDIUM_FROM, TIERS, default_flag, is_probability
-from loanprism.operators.kpis import segment_kpis
+from loanprism.operators.kpis import scored_totals, segment_kpis
+from loanprism.operators.segments import usable_scores
 
 
 def _place_tiers(tiers: DataFrame, figure: str) -> DataFrame:
@@ -25,6 +27,25 @@ def verify_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
     return _place_tiers(tiers.withColumnRenamed("total_defaults", "actual_defaults"), "avg_default_prob_pct")
 
 
+def tier_surprise(loans: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per tier, by how many standard deviations the defaults exceed what the stored probabilities predict.
+
+    Defaults are taken to be independent. Beyond about 3, in either direction, chance is no explanation.
+    """
+    probability = F.col("default_probability").cast("double")
+    expected = F.sum(F.col("loan_rows") * probability)
+    deviation = F.sqrt(F.sum(F.col("loan_rows") * probability * (1 - probability)))
+    return (
+        scored_totals(loans, usable_scores(scores), ["risk_tier", "default_probability"])
+        .groupBy("risk_tier")
+        .agg(
+            *measures("total_loans", "total_defaults"),
+            expected.alias("expected_defaults"),
+            F.try_divide(measure("total_defaults") - expected, deviation).alias("z_score"),
+        )
+    )
+
+
 def audit_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """One row per loan and problem that silently distorts the KPI views, with the score rows affected.
 

@@ -99,6 +99,19 @@ UNKNOWN_CODES_SQL = f"""
 """
 
 
+def resubmitted_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The applications that were filed more than once, and would be booked as several loans."""
+    return profiling.resubmissions(read_table(spark, data_dir, "applicants"))
+
+
+RESUBMITTED_APPLICANTS_SQL = f"""
+    SELECT min(applicant_id) AS first_applicant_id, count(*) AS submissions,
+           min(submitted_at) AS first_submitted_at, max(submitted_at) AS last_submitted_at,
+           CAST(sum(credit_amount) - credit_amount AS BIGINT) AS excess_exposure
+    FROM applicants GROUP BY {", ".join(APPLICANT_FIELDS)} HAVING count(*) > 1
+"""
+
+
 def file_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered file's rejected, repeated and undecodable lines, to spot a bad delivery before loading."""
     return profiling.file_quality(*read_tables(spark, data_dir, "applicant_lines", "code_book"))

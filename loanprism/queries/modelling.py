@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from loanprism import scratch
 from loanprism.functions.risk import default_flag
-from loanprism.models import classifiers, experiments, features, splitting
+from loanprism.models import classifiers, experiments, features, scorecard, splitting
 from loanprism.models.classifiers import BOOSTING, LOGISTIC, SingleClassError
 from loanprism.models.risk_model import RiskModel
 from loanprism.models.training import standard_candidates, train, training_rows
@@ -79,6 +79,11 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return literal_table(spark, weights.items(), StructType.fromDDL("feature string, weight double"))
 
 
+def fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new scorecard from the whole book, with one readable weight per label, ready to be approved."""
+    return scorecard.fit_scorecard(read_table(spark, data_dir, "loans"))
+
+
 def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features in the order in which the boosting model relies on them."""
     return experiments.feature_importance(read_table(spark, data_dir, "loans"))

@@ -1,12 +1,14 @@
 """The KPI views of the scored portfolio, and comparisons between its segments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from loanprism.operators import kpis, segments
+from loanprism.operators import kpis, policy, segments
 from loanprism.plans import reporting
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, unique_name
-from loanprism.sources.tables import read_portfolio
+from loanprism.sources.tables import read_portfolio, read_table
 
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +76,20 @@ APPLICANT_DETAIL_SQL = f"""
 """
 
 
+def segment_kpis(spark: SparkSession, data_dir: str, keys: Sequence[str] = ("grade", "home_ownership")) -> DataFrame:
+    """The views' figures for segments that have no view: by default, checking status crossed with housing."""
+    figures = ["total_loans", "total_exposure", *kpis.RISK_MEASURES]
+    return kpis.segment_kpis(*read_portfolio(spark, data_dir), keys, figures)
+
+
+SEGMENT_KPIS_SQL = f"""
+    SELECT grade, home_ownership, count(*) AS total_loans, {sql.EXPOSURE} AS total_exposure,
+           {sql.DEFAULTS} AS total_defaults, {sql.DEFAULT_RATE} AS default_rate_pct,
+           {sql.MEAN_PROBABILITY} AS avg_default_prob_pct
+    FROM {sql.PAIRS} GROUP BY grade, home_ownership
+"""
+
+
 def publish_kpi_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the five KPI views in a catalog namespace, and read each back to check that they agree."""
     return reporting.publish_kpi_views(scratch_book(spark, data_dir, "loans", "risk_scores"), unique_name())
@@ -165,6 +181,41 @@ RISK_DECILE_GAINS_SQL = f"""
 """
 
 
+def approval_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trade-off between lending more and defaulting more, as the approval limit rises in steps of 0.05."""
+    return policy.approval_curve(*read_portfolio(spark, data_dir))
+
+
+APPROVAL_CURVE_SQL = f"""
+    WITH usable AS (SELECT * FROM {sql.PAIRS} WHERE default_probability BETWEEN 0 AND 1),
+    limits AS (SELECT CAST(step * 0.05 AS DECIMAL(5, 4)) AS max_probability FROM range(1, 21) steps(step))
+    SELECT max_probability, count(*) AS approved_loans, count(*) / (SELECT count(*) FROM usable) AS approved_share,
+           {sql.EXPOSURE} AS approved_exposure, {sql.DEFAULTS} AS approved_defaults,
+           CAST(sum(CASE WHEN is_default = 1 THEN loan_amount ELSE 0 END) AS DECIMAL(22, 2))
+               AS approved_defaulted_amount,
+           {sql.DEFAULT_RATE} AS default_rate_pct
+    FROM usable JOIN limits ON default_probability <= max_probability GROUP BY max_probability
+    QUALIFY max_probability = min(max_probability) OVER (PARTITION BY count(*))
+"""
+
+
+def exposure_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The purposes in which a few large loans make up much of the exposure."""
+    return policy.exposure_concentration(read_table(spark, data_dir, "loans"))
+
+
+EXPOSURE_CONCENTRATION_SQL = """
+    WITH ranked AS (
+        SELECT purpose, CAST(loan_amount AS DOUBLE) AS amount,
+               row_number() OVER (PARTITION BY purpose ORDER BY loan_amount) AS place
+        FROM loans WHERE loan_amount > 0)
+    SELECT purpose, count(*) AS total_loans, max(amount) / sum(amount) AS largest_share,
+           pow(sum(amount), 2) / sum(amount * amount) AS effective_loans,
+           (2 * sum(place * amount) / sum(amount) - count(*) - 1) / count(*) AS gini
+    FROM ranked GROUP BY purpose
+"""
+
+
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of loan amounts per tier, which a mean hides."""
     return segments.amount_quantiles(*read_portfolio(spark, data_dir))

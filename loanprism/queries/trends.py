@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.models.features import LOAN_FEATURES
-from loanprism.operators import drift, monitoring
+from loanprism.operators import drift, histories, monitoring
 from loanprism.queries import sql_fragments as sql
 from loanprism.sources.tables import read_table, read_tables
 
@@ -99,6 +99,61 @@ BACKTEST_TIERS_AT_OUTCOME_SQL = f"""
 """
 
 
+def tier_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each watched loan held each tier, so that a report can be rebuilt for any past date."""
+    return histories.tier_spells(read_table(spark, data_dir, "score_feed"))
+
+
+TIER_SPELLS_SQL = f"""
+    WITH changes AS (
+        SELECT loan_id, score_id,
+               lag(risk_tier) OVER (PARTITION BY loan_id ORDER BY scored_at, score_id) AS previous_tier,
+               risk_tier, scored_at AS valid_from
+        FROM {sql.TIERED_FEED} QUALIFY previous_tier IS DISTINCT FROM risk_tier)
+    SELECT *, lead(valid_from) OVER (PARTITION BY loan_id ORDER BY valid_from, score_id) AS valid_to FROM changes
+"""
+
+
+def default_warning_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many defaults the High tier announced, and how many days it left the lender to act."""
+    return histories.warning_times(*read_tables(spark, data_dir, "status_updates", "score_feed"))
+
+
+DEFAULT_WARNING_TIMES_SQL = f"""
+    WITH defaults AS (
+        SELECT loan_id, min(changed_at) AS defaulted_at
+        FROM {sql.VALID_UPDATES} WHERE loan_status = 'Charged Off' GROUP BY loan_id),
+    held AS (
+        SELECT risk_tier, (epoch_us(defaulted_at) - epoch_us(valid_from)) // 86400000000 AS days
+        FROM defaults LEFT JOIN ({TIER_SPELLS_SQL}) spells
+          ON spells.loan_id = defaults.loan_id AND valid_from < defaulted_at
+         AND (valid_to IS NULL OR valid_to >= defaulted_at))
+    SELECT risk_tier,
+           CASE WHEN risk_tier = 'High' THEN
+               CASE WHEN days >= 90 THEN 90 WHEN days >= 30 THEN 30 WHEN days >= 7 THEN 7 ELSE 0 END
+           END AS warned_days,
+           count(*) AS defaulted_loans, count(*) / (SELECT count(*) FROM defaults) AS share
+    FROM held GROUP BY risk_tier, warned_days
+"""
+
+
+def monthly_outcome_reversals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often reported outcomes are overturned, which shows how far the training labels can be trusted."""
+    return histories.outcome_reversals(read_table(spark, data_dir, "status_updates"))
+
+
+MONTHLY_OUTCOME_REVERSALS_SQL = f"""
+    WITH steps AS (
+        SELECT *, loan_status <> lag(loan_status) OVER (PARTITION BY loan_id ORDER BY changed_at, update_id) AS turned
+        FROM {sql.VALID_UPDATES})
+    SELECT {sql.utc("month", "changed_at")} AS month, count(*) AS total_updates,
+           count(*) FILTER (turned AND loan_status = 'Fully Paid') AS cures,
+           count(*) FILTER (turned AND loan_status = 'Charged Off') AS relapses,
+           {sql.percent("cures + relapses", "total_updates")} AS reversal_rate_pct
+    FROM steps GROUP BY month
+"""
+
+
 def approx_rescored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different loans were scored into each tier, per month and up to that month."""
     return monitoring.rescored_loans(read_table(spark, data_dir, "score_feed"))

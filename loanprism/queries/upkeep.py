@@ -45,6 +45,19 @@ VERIFY_SCORES_SQL = f"""
 """
 
 
+def tier_default_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a tier's gap between predicted and actual defaults is more than chance."""
+    return score_checks.tier_surprise(*read_portfolio(spark, data_dir))
+
+
+TIER_DEFAULT_SURPRISE_SQL = f"""
+    SELECT risk_tier, count(*) AS total_loans, {sql.DEFAULTS} AS total_defaults, sum(p) AS expected_defaults,
+           sum(is_default - p) / nullif(sqrt(sum(p * (1 - p))), 0) AS z_score
+    FROM (SELECT *, CAST(default_probability AS DOUBLE) AS p FROM {sql.PAIRS})
+    WHERE p BETWEEN 0 AND 1 GROUP BY risk_tier
+"""
+
+
 def audit_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unscored loans and the orphaned, repeated or impossible scores that distort the KPI views."""
     return score_checks.audit_scores(*read_portfolio(spark, data_dir))

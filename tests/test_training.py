@@ -10,8 +10,10 @@ from loanprism.models.binning import fit_bins
 from loanprism.models.classifiers import BoostingSettings, SingleClassError
 from loanprism.models.features import LOAN_FEATURES
 from loanprism.models.risk_model import RiskModel
+from loanprism.models.scorecard import apply_scorecard
 from loanprism.models.training import training_rows
 from loanprism.queries import intake, modelling
+from loanprism.queries import sql_fragments as sql
 from loanprism.sources.tables import read_table
 from tests import brute_force
 from tests.support import data_dir, rows, run_sql
@@ -65,6 +67,18 @@ def test_logistic_predictions_rest_on_the_training_rows_only(spark, folder):
     assert list(result.test_auc.unique()) == pytest.approx([brute_force.auc(test.is_default, test.probability)])
 
 
+def test_a_fitted_scorecard_scores_like_the_exact_model_with_one_flag_per_common_label(spark, folder):
+    book = run_sql(f"SELECT *, {sql.IS_DEFAULT} AS is_default FROM loans WHERE {sql.IS_COMPLETE}", folder).to_pandas()
+    flags = pd.get_dummies(book[list(LOAN_FEATURES.categorical)])
+    design = pd.concat([flags.loc[:, flags.mean() >= 0.005], book[list(LOAN_FEATURES.numeric)]], axis=1)
+    exact = brute_force.logistic_probabilities(design, brute_force.logistic_weights(design, book.is_default))
+
+    fitted = modelling.fit_scorecard(spark, folder)
+    scored = dict(rows(apply_scorecard(read_table(spark, folder, "loans"), fitted), "loan_id", "probability"))
+    assert fitted.count() == 1 + design.shape[1]
+    assert np.abs(book.loan_id.map(scored) - exact).max() < 1e-4
+
+
 def test_standard_boosting_ranks_well_and_is_calibrated(spark, medium_dir):
     features = complete_features(medium_dir)
     result = modelling.fit_boosting(spark, medium_dir).toPandas().merge(features, validate="one_to_one")
