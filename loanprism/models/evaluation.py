@@ -30,6 +30,10 @@ def usable_predictions(predictions: DataFrame) -> DataFrame:
     return predictions.where(is_probability(F.col("probability")) & F.col(LABEL).isin(0, 1))
 
 
+def latest_run(predictions: DataFrame) -> DataFrame:
+    return predictions.where(F.col("run_id") == F.lit(predictions.agg(F.max("run_id")).first()[0]))
+
+
 def class_counts() -> list[Column]:
     return [F.count_if(F.col(LABEL) == 1).alias("defaults"), F.count_if(F.col(LABEL) == 0).alias("non_defaults")]
 

@@ -64,7 +64,8 @@ def _replace_loans(change: Change, decoded: DataFrame, id_column: str, delivered
 
 
 @contextmanager
-def _full_load(book: LoanBook, name: str | None) -> Iterator[Change]:
+def full_load(book: LoanBook, name: str | None) -> Iterator[Change]:
+    """A change that replaces all loans, and with them the book's record of what was loaded and scored."""
     with book.change() as change:
         change.marks |= {LOAD_MARK: name, SCORED_MARK: False, _APPENDED_MARK: []}
         yield change
@@ -76,7 +77,7 @@ def ingest_lines(book: LoanBook, lines: DataFrame, code_book: DataFrame, load_na
     A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order.
     """
     blocks = line_blocks(lines)
-    with _full_load(book, load_name) as change:
+    with full_load(book, load_name) as change:
         rejected = change.replace(QUARANTINE, rejected_lines(lines, blocks))
         decoded = decode(parse_in_file_order(lines, rejected, blocks), code_book)
         return _replace_loans(change, decoded, "line_id", lines.count(), rejected.count())
@@ -97,7 +98,7 @@ def reload_applicants(
     book: LoanBook, applicants: DataFrame, code_book: DataFrame, load_name: str | None = None
 ) -> LoadReport:
     """Reload the book from typed applicant records, whose ids become the loan ids."""
-    with _full_load(book, load_name) as change:
+    with full_load(book, load_name) as change:
         return _replace_loans(change, _decode_in_id_order(applicants, code_book), "applicant_id", applicants.count())
 
 

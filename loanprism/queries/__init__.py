@@ -5,3 +5,22 @@ Queries never change ``data_dir``: those that run a job do so on a store in the
 A constant named ``*_SQL`` states the result of the query above it in plain DuckDB SQL, over views
 named after the tables. The test suite holds each query to its statement.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("intake", "portfolio", "reports", "risk_factors", "modelling", "validation", "upkeep", "trends", "streams")
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries, which are the public functions of the topic modules."""
+    modules = [importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -2,23 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanprism.book import LoanBook
 from loanprism.operators.decoding import LOAN_SOURCES
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.upkeep import MERGE_STATUS_UPDATES_SQL
-from loanprism.queries.workspace import scratch_book, scratch_store
+from loanprism.queries.workspace import scratch_book
 from loanprism.schemas import CODED_FIELDS, LOANS
-from loanprism.sources.tables import read_table, read_tables, stream_table
 from loanprism.streaming import alerts, intake, summaries
+from loanprism.streaming.jobs import STREAMS
 
 FILLED_LOAN_COLUMNS = [name for name in LOANS.names if name in {"loan_id", "term", "loan_status", *LOAN_SOURCES}]
 
 
+def _caught_up(spark: SparkSession, data_dir: str, stream: str) -> LoanBook:
+    book = scratch_book(spark, data_dir)
+    STREAMS[stream].start(data_dir, book).awaitTermination()
+    return book
+
+
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load applicant lines into an empty loan book as they arrive, instead of by a full reload."""
-    book = scratch_book(spark, data_dir)
-    lines = stream_table(spark, data_dir, "applicant_lines")
-    intake.load_lines(lines, read_table(spark, data_dir, "code_book"), book).awaitTermination()
-    return book.loans.select(FILLED_LOAN_COLUMNS)
+    return _caught_up(spark, data_dir, "loans").loans.select(FILLED_LOAN_COLUMNS)
 
 
 STREAM_INGEST_LINES_SQL = f"""
@@ -30,11 +34,7 @@ STREAM_INGEST_LINES_SQL = f"""
 
 def stream_score_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each applicant a probability and tier from the approved scorecard on arrival."""
-    store = scratch_store(spark)
-    applicants = stream_table(spark, data_dir, "applicants")
-    code_book, scorecard = read_tables(spark, data_dir, "code_book", "saved_model")
-    intake.score_applicants(applicants, code_book, scorecard, store).awaitTermination()
-    return store.read(intake.APPLICANT_SCORES)
+    return _caught_up(spark, data_dir, "applicant-scores").read(intake.APPLICANT_SCORES)
 
 
 STREAM_SCORE_APPLICANTS_SQL = f"""
@@ -48,10 +48,7 @@ STREAM_SCORE_APPLICANTS_SQL = f"""
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the intake checks current per day as applicants arrive, however late."""
-    store = scratch_store(spark)
-    applicants = stream_table(spark, data_dir, "applicants")
-    intake.track_daily_intake(applicants, read_table(spark, data_dir, "code_book"), store).awaitTermination()
-    return store.read(intake.DAILY_INTAKE)
+    return _caught_up(spark, data_dir, "daily-intake").read(intake.DAILY_INTAKE)
 
 
 STREAM_DAILY_INTAKE_SQL = f"""
@@ -65,10 +62,7 @@ STREAM_DAILY_INTAKE_SQL = f"""
 
 def stream_tier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the tier summary of the watched loans live as new scores move them between tiers."""
-    store = scratch_store(spark)
-    feed = stream_table(spark, data_dir, "score_feed")
-    summaries.track_tier_summary(feed, read_table(spark, data_dir, "loans"), store).awaitTermination()
-    return store.read(summaries.TIER_SUMMARY)
+    return _caught_up(spark, data_dir, "tier-summary").read(summaries.TIER_SUMMARY)
 
 
 STREAM_TIER_SUMMARY_SQL = f"""
@@ -83,10 +77,7 @@ STREAM_TIER_SUMMARY_SQL = f"""
 
 def stream_default_by_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the defaults per purpose live as outcomes and corrections arrive."""
-    store = scratch_store(spark)
-    updates = stream_table(spark, data_dir, "status_updates")
-    summaries.track_default_by_purpose(updates, read_table(spark, data_dir, "loans"), store).awaitTermination()
-    return store.read(summaries.PURPOSE_SUMMARY)
+    return _caught_up(spark, data_dir, "purpose-summary").read(summaries.PURPOSE_SUMMARY)
 
 
 STREAM_DEFAULT_BY_PURPOSE_SQL = f"""
@@ -100,9 +91,7 @@ STREAM_DEFAULT_BY_PURPOSE_SQL = f"""
 
 def stream_high_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert whenever a new score moves a loan up into the High tier."""
-    store = scratch_store(spark)
-    alerts.track_high_risk_alerts(stream_table(spark, data_dir, "score_feed"), store).awaitTermination()
-    return alerts.current_alerts(store)
+    return alerts.current_alerts(_caught_up(spark, data_dir, "alerts"))
 
 
 STREAM_HIGH_RISK_ALERTS_SQL = f"""

@@ -39,12 +39,12 @@ def read_applicant_lines(spark: SparkSession, path: str) -> DataFrame:
     return _with_line_ids(_scan(spark, path)).select(APPLICANT_LINES.names)
 
 
-def read_applicants(spark: SparkSession, path: str) -> DataFrame:
-    """Read typed records, with ``member_id`` counting from 1 by file name and position in the file.
+def read_applicants(spark: SparkSession, path: str, id_column: str = "member_id") -> DataFrame:
+    """Read typed records, with ``id_column`` counting from 1 by file name and position in the file.
 
     A line with the wrong number of fields, or a non-integer in an integer field, fails the read. To
     set such lines aside instead, pass ``read_applicant_lines`` to the ingest job. Spark's CSV reader is
     not used because it silently skips a line whose fields are all empty.
     """
     lines = _with_line_ids(_scan(spark, path).withColumn("line_text", checked_line()))
-    return with_fields(lines).select(F.col("line_id").alias("member_id"), *APPLICANT_FIELDS)
+    return with_fields(lines).select(F.col("line_id").alias(id_column), *APPLICANT_FIELDS)

@@ -5,11 +5,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from loanprism.plans import export
+from loanprism.plans import export, scoring
 from loanprism.plans.ingest import LoadError
 from loanprism.sources.database import Database
-from loanprism.sources.tables import read_portfolio
-from tests.support import rows, table
+from loanprism.sources.tables import read_portfolio, read_table
+from tests.support import reopened, rows, table
 
 
 @pytest.fixture
@@ -64,6 +64,31 @@ def test_rows_that_a_retried_task_sent_twice_do_not_stay(spark, odd_dir, databas
     assert rows(export.read_book(database)[0]) == rows(loans)
 
 
+def test_a_book_can_be_imported_and_its_new_scores_sent_back(spark, odd_dir, database, book):
+    loans, scores = read_portfolio(spark, odd_dir)
+    export.export_book(loans, scores, database)
+    export.import_book(book, database)
+    assert (rows(book.loans), rows(book.risk_scores)) == (rows(loans), rows(scores))
+
+    scoring.rescore(book, read_table(spark, odd_dir, "saved_model"))
+    export.export_scores(book.risk_scores, database)
+    assert [rows(stored) for stored in export.read_book(database)] == [rows(loans), rows(book.risk_scores)]
+
+
+def test_an_import_from_a_database_that_changes_meanwhile_stores_nothing(spark, odd_dir, database, book, monkeypatch):
+    export.export_book(*read_portfolio(spark, odd_dir), database)
+    check = export.check_in_database
+
+    def delete_and_check(changing):
+        changing.execute("DELETE FROM risk_scores")
+        return check(changing)
+
+    monkeypatch.setattr(export, "check_in_database", delete_and_check)
+    with pytest.raises(LoadError):
+        export.import_book(book, database)
+    assert reopened(book).loans.isEmpty()
+
+
 def test_a_cluster_may_not_use_an_embedded_database():
     with pytest.raises(RuntimeError, match="JDBC URL"):
         Database.embedded(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))

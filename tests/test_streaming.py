@@ -1,7 +1,5 @@
 """The streams must be right after every batch, whatever the order of arrival, and across stops."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
@@ -9,13 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from loanprism import scratch
 from loanprism.queries import streams
 from loanprism.sources.store import TableStore
-from loanprism.sources.tables import read_tables, stream_table
 from loanprism.streaming import alerts, intake, sink, summaries
+from loanprism.streaming.jobs import STREAMS
 from tests import odd_tables
 from tests.support import (
     arrow_table,
@@ -29,66 +26,26 @@ from tests.support import (
     write_tables,
 )
 
-
-@dataclass
-class Job:
-    start: Callable[..., StreamingQuery]
-    source: str
-    static: tuple[str, ...]
-    result: Callable[[TableStore], DataFrame]
-    statement: str
-
-
-JOBS = {
-    "loans": Job(
-        intake.load_lines,
-        "applicant_lines",
-        ("code_book",),
-        lambda book: book.loans.select(streams.FILLED_LOAN_COLUMNS),
-        streams.STREAM_INGEST_LINES_SQL,
-    ),
-    "scores": Job(
-        intake.score_applicants,
-        "applicants",
-        ("code_book", "saved_model"),
-        lambda store: store.read(intake.APPLICANT_SCORES),
-        streams.STREAM_SCORE_APPLICANTS_SQL,
-    ),
-    "daily intake": Job(
-        intake.track_daily_intake,
-        "applicants",
-        ("code_book",),
-        lambda store: store.read(intake.DAILY_INTAKE),
-        streams.STREAM_DAILY_INTAKE_SQL,
-    ),
-    "tier summary": Job(
-        summaries.track_tier_summary,
-        "score_feed",
-        ("loans",),
-        lambda store: store.read(summaries.TIER_SUMMARY),
-        streams.STREAM_TIER_SUMMARY_SQL,
-    ),
-    "purpose summary": Job(
-        summaries.track_default_by_purpose,
-        "status_updates",
-        ("loans",),
-        lambda store: store.read(summaries.PURPOSE_SUMMARY),
-        streams.STREAM_DEFAULT_BY_PURPOSE_SQL,
-    ),
-    "alerts": Job(
-        alerts.track_high_risk_alerts, "score_feed", (), alerts.current_alerts, streams.STREAM_HIGH_RISK_ALERTS_SQL
-    ),
+# How to read what each stream stores, and the statement that this must match.
+RESULTS = {
+    "loans": (lambda book: book.loans.select(streams.FILLED_LOAN_COLUMNS), streams.STREAM_INGEST_LINES_SQL),
+    "applicant-scores": (lambda store: store.read(intake.APPLICANT_SCORES), streams.STREAM_SCORE_APPLICANTS_SQL),
+    "daily-intake": (lambda store: store.read(intake.DAILY_INTAKE), streams.STREAM_DAILY_INTAKE_SQL),
+    "tier-summary": (lambda store: store.read(summaries.TIER_SUMMARY), streams.STREAM_TIER_SUMMARY_SQL),
+    "purpose-summary": (lambda store: store.read(summaries.PURPOSE_SUMMARY), streams.STREAM_DEFAULT_BY_PURPOSE_SQL),
+    "alerts": (alerts.current_alerts, streams.STREAM_HIGH_RISK_ALERTS_SQL),
 }
 
 
 class Inbox:
     """A data folder in which the source table of a job arrives file by file."""
 
-    def __init__(self, folder: Path, job: Job, book: TableStore):
-        self.job, self.book = job, book
+    def __init__(self, folder: Path, stream: str, book: TableStore):
+        self.job, self.book = STREAMS[stream], book
+        self.result, self.statement = RESULTS[stream]
         self.tables = odd_tables.build()
-        self.folder = write_tables(folder, {name: self.tables[name] for name in job.static})
-        self.arrivals = folder / f"{job.source}.parquet"
+        self.folder = write_tables(folder, {name: self.tables[name] for name in self.job.static})
+        self.arrivals = folder / f"{self.job.source}.parquet"
         self.arrivals.mkdir()
 
     def deliver(self, records: list[dict]) -> None:
@@ -97,36 +54,32 @@ class Inbox:
 
     def catch_up(self) -> DataFrame:
         """Start the job afresh, let it take one file per batch, and return what it has stored."""
-        spark = self.book.spark
-        stream = stream_table(spark, self.folder, self.job.source, batch_bytes=1)
-        static = read_tables(spark, self.folder, *self.job.static)
-        self.job.start(stream, *static, reopened(self.book)).awaitTermination()
-        return self.job.result(reopened(self.book))
+        self.job.start(self.folder, reopened(self.book), batch_bytes=1).awaitTermination()
+        return self.result(reopened(self.book))
 
 
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_neither_loses_nor_doubles_rows(book, tmp_path, monkeypatch, name):
     monkeypatch.setattr(sink, "FOLD_AFTER", 3)
-    job = JOBS[name]
-    inbox = Inbox(tmp_path, job, book)
-    files = np.array_split(inbox.tables[job.source], 5)
+    inbox = Inbox(tmp_path, name, book)
+    files = np.array_split(inbox.tables[inbox.job.source], 5)
 
     inbox.deliver(files[0])
-    assert_matches_sql(inbox.catch_up(), job.statement, inbox.folder)
+    assert_matches_sql(inbox.catch_up(), inbox.statement, inbox.folder)
 
     for records, stop in ((files[1], stopped_before_publishing), (files[2], stopped_after_publishing)):
         inbox.deliver(records)
         with stop(StreamingQueryException):
             inbox.catch_up()
-        assert_matches_sql(inbox.catch_up(), job.statement, inbox.folder)
+        assert_matches_sql(inbox.catch_up(), inbox.statement, inbox.folder)
 
     for records in (files[3], [], files[4]):
         inbox.deliver(records)
-    assert_matches_sql(inbox.catch_up(), job.statement, inbox.folder)
+    assert_matches_sql(inbox.catch_up(), inbox.statement, inbox.folder)
 
 
 def test_every_streamed_line_is_either_a_loan_or_set_aside(book, tmp_path):
-    inbox = Inbox(tmp_path, JOBS["loans"], book)
+    inbox = Inbox(tmp_path, "loans", book)
     lines = inbox.tables["applicant_lines"]
     inbox.deliver(lines)
     ids = inbox.catch_up().select("loan_id").union(reopened(book).read(intake.STREAM_QUARANTINE).select("line_id"))
@@ -134,7 +87,7 @@ def test_every_streamed_line_is_either_a_loan_or_set_aside(book, tmp_path):
 
 
 def test_a_late_score_can_change_withdraw_and_restore_an_alert(spark, book, tmp_path):
-    inbox = Inbox(tmp_path, JOBS["alerts"], book)
+    inbox = Inbox(tmp_path, "alerts", book)
     scratch_folder = local_path(scratch.ensure_checkpoint_folder(spark))
     folders_before = set(scratch_folder.iterdir())
 
@@ -151,7 +104,7 @@ def test_a_late_score_can_change_withdraw_and_restore_an_alert(spark, book, tmp_
 
 
 def test_a_tier_that_loses_its_loans_or_their_amounts_shows_it(book, tmp_path):
-    inbox = Inbox(tmp_path, JOBS["tier summary"], book)
+    inbox = Inbox(tmp_path, "tier-summary", book)
     write_tables(tmp_path, {"loans": [{"loan_id": 1, "loan_amount": 100}, {"loan_id": 2}]})
 
     def summary_after(at, tiers):
