@@ -47,11 +47,6 @@ def decile(rows_before: str, rows: str) -> Column:
     return F.expr(f"CAST(1 + 10 * ({rows_before}) DIV ({rows}) AS INT)")
 
 
-def even_levels(steps: int) -> Column:
-    """The array 0, 1/steps, ..., 1, for asking a quantile sketch for parts of equal size."""
-    return F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-
-
 def smoothed_share(count: Column, total: Column, categories: Column) -> Column:
     """A category's share after adding half a row to every category, so that it is never 0."""
     return (count + 0.5) / (total + 0.5 * categories)

@@ -119,6 +119,14 @@ def fit_boosting(
     return PipelineModel([binning, _assembler(columns), estimator.fit(profiles)])
 
 
+def merge_alike(boosting: PipelineModel, rows: DataFrame) -> DataFrame:
+    """One row with a ``weight`` for all rows of a class that the trees cannot tell apart, to be predicted once."""
+    binning, assembler, _ = boosting.stages
+    stand_ins = [F.min(name).alias(name) for name in binning.getInputCols()]
+    alike = binning.transform(rows).groupBy(LABEL, *assembler.getInputCols())
+    return alike.agg(*stand_ins, F.count("*").alias("weight")).drop(*binning.getOutputCols())
+
+
 def first_trees(spark: SparkSession, boosting: PipelineModel, trees: int) -> PipelineModel:
     """The model that boosting had reached after ``trees`` trees, without fitting it again."""
     *preparation, ensemble = boosting.stages

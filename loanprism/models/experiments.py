@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanprism import scratch
-from loanprism.models.classifiers import BoostingSettings, first_trees, fit_boosting, fit_side_by_side, predict
+from loanprism.models.classifiers import (
+    BoostingSettings,
+    first_trees,
+    fit_boosting,
+    fit_side_by_side,
+    merge_alike,
+    predict,
+)
 from loanprism.models.evaluation import roc_auc
 from loanprism.models.features import LABEL, LOAN_FEATURES, PROTECTED_FIELDS, FeatureSet, encode, fit_encoders
 from loanprism.models.splitting import stratified_folds, stratified_split
@@ -97,24 +104,22 @@ def tune_boosting(
         depth: partial(fit_boosting, train, settings=replace(boosting, depth=depth, trees=max(tree_counts)))
         for depth in depths
     }
-    models = {
-        f"{depth}_{trees}": first_trees(spark, largest, trees)
-        for depth, largest in fit_side_by_side(spark, fits).items()
-        for trees in tree_counts
-    }
+    largest = fit_side_by_side(spark, fits)
+    models = {f"{depth}_{size}": first_trees(spark, largest[depth], size) for depth in depths for size in tree_counts}
     setting = ["depth", "trees"]
 
-    def by_setting(part: DataFrame) -> DataFrame:
-        keep = ["loan_id", LABEL]
+    def by_setting(part: DataFrame, *keep: str) -> DataFrame:
         numbers = [F.split("model_name", "_")[index].cast("int").alias(name) for index, name in enumerate(setting)]
         return _by_model(_predict_each(models, part, keep), list(models), keep).select(*numbers, *keep, "probability")
 
     with store.change() as change:
-        held_out = change.replace("tuning_predictions", by_setting(test))
+        held_out = change.replace("tuning_predictions", by_setting(test, "loan_id", LABEL))
 
+    # All depths were fitted on the same bins.
+    fitted = by_setting(merge_alike(largest[depths[0]], train), "weight", LABEL)
     likelihood = F.when(F.col(LABEL) == 1, F.col("probability")).otherwise(1 - F.col("probability"))
-    log_loss = F.avg(-F.log(likelihood)).alias("train_log_loss")
-    losses = by_setting(train).groupBy(setting).agg(F.count("*").alias("train_rows"), log_loss)
+    log_loss = -F.sum(F.col("weight") * F.log(likelihood)) / F.sum("weight")
+    losses = fitted.groupBy(setting).agg(F.sum("weight").alias("train_rows"), log_loss.alias("train_log_loss"))
     ranking = Window.orderBy(F.desc_nulls_last("auc"), "trees", "depth")
     return losses.join(roc_auc(held_out, setting), setting).select(
         *setting,

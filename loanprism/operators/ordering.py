@@ -3,8 +3,8 @@
 A plain window sorts a whole group in one task. These helpers cut the order into blocks of similar
 size, work inside the blocks in parallel, and pass one summary row per block to the blocks after it.
 
-A numeric order is cut at its quantiles, which costs one narrow scan and leaves the plan lazy. Any other
-order is cut by range partitioning, whose result has to be staged.
+A numeric order is cut at the quantiles of a sample, which leaves the plan lazy. Any other order is cut by
+range partitioning, whose result has to be staged.
 """
 
 import math
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from loanprism import scratch
 from loanprism.functions.measures import summed
-from loanprism.operators.skew import block_count, hot_keys, shuffle_partitions
+from loanprism.operators.skew import block_count, hot_keys, sample_values, shuffle_partitions
 
 BLOCK = "_block"
 _RANGE = "_range"
@@ -32,10 +32,10 @@ def value_blocks(frame: DataFrame, column: str) -> Bucketizer:
 
     Equal values share a block, so aggregate ties into one row before working block by block.
     """
-    blocks = block_count(frame.sparkSession)
-    quantiles = frame.approxQuantile(column, [step / blocks for step in range(1, blocks)], 0.25 / blocks)
+    sample = sample_values(frame, F.col(column).cast("double"), frame.count())
+    quantiles = sample[:: max(1, math.ceil(len(sample) / block_count(frame.sparkSession)))][1:]
     # Adding zero turns -0.0, which the bucket search would sort below 0.0, into 0.0.
-    edges = sorted({quantile + 0.0 for quantile in quantiles} or {0.0})
+    edges = sorted({quantile + 0.0 for quantile in quantiles.tolist()} or {0.0})
     return Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol=BLOCK)
 
 

@@ -1,14 +1,15 @@
-"""Hot keys: values that hold so many rows that the one task they hash to would hold up the job."""
+"""Sharing rows out evenly, also when one key holds so many that its task would hold up the job.
 
-from collections import Counter
+How to share them out is decided from a sample of bounded size. The sample never affects a result.
+"""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanprism.functions.ratios import even_levels
-
-# Bounds the size of the quantile sketches that cut tables into blocks; it does not limit the rows in them.
+# Together these bound a sample at about a million values. They do not limit the rows in a block.
 MAX_BLOCKS = 16_384
+_DRAWS_PER_BLOCK = 64
 
 # One task is done with this many rows sooner than they could be shared out.
 ONE_TASK_ROWS = 50_000
@@ -23,14 +24,23 @@ def block_count(spark: SparkSession) -> int:
     return min(8 * shuffle_partitions(spark), MAX_BLOCKS)
 
 
-def hot_keys(frame: DataFrame, key: Column) -> list[int]:
-    """The values of an integer ``key`` that would fill several blocks, of which there are at most half as many.
+def sample_values(frame: DataFrame, value: Column, rows: int) -> np.ndarray:
+    """The non-null values of a few random rows per block, in order. ``rows`` is the size of ``frame``.
 
-    Such a value takes up neighbouring quantiles, which one narrow scan finds without a shuffle.
+    A quantile sketch as fine as the blocks would need no count, but takes megabytes from every task.
     """
-    blocks = block_count(frame.sparkSession)
-    rows, quantiles = frame.agg(F.count("*"), F.percentile_approx(key, even_levels(blocks), 4 * blocks)).first()
-    return [value for value, hits in Counter(quantiles).items() if (hits - 1) * rows / blocks > ONE_TASK_ROWS]
+    share = min(1.0, _DRAWS_PER_BLOCK * block_count(frame.sparkSession) / max(rows, 1))
+    return np.sort(frame.sample(share, seed=0).select(value).toArrow()[0].drop_null().to_numpy())
+
+
+def hot_keys(frame: DataFrame, key: Column) -> list[int]:
+    """The values of an integer ``key`` that would fill two blocks or more, so at most ``MAX_BLOCKS / 2``."""
+    rows = frame.count()
+    if rows <= ONE_TASK_ROWS:
+        return []
+    keys, draws = np.unique(sample_values(frame, key, rows), return_counts=True)
+    hot_share = max(2 / block_count(frame.sparkSession), ONE_TASK_ROWS / rows)
+    return keys[draws > hot_share * draws.sum()].tolist()
 
 
 def join_one_to_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:

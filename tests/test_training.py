@@ -102,6 +102,15 @@ def test_trees_treat_codes_as_ordered_and_the_first_ones_are_a_shorter_fit(spark
     assert from_cut == pytest.approx(from_fit)
 
 
+def test_merged_rows_get_the_predictions_of_the_rows_they_stand_for(loans):
+    _, train = training_rows(loans)
+    model = classifiers.fit_boosting(train, settings=BoostingSettings(trees=3, bins=4))
+    merged = classifiers.merge_alike(model, train)
+    few, many = (classifiers.predict(model, part).groupBy("is_default", "probability") for part in (merged, train))
+    assert rows(few.sum("weight")) == rows(many.count())
+    assert merged.count() < 0.9 * train.count()
+
+
 def test_bins_are_even_keep_rare_values_and_ignore_the_layout(spark):
     frame = spark.range(50_000).selectExpr("exp(id / 4000) - 3 AS amount", "int(id = 7) AS rare", "5 AS constant")
     binning = fit_bins(frame, frame.columns, 16)
