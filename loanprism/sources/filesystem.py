@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files under a folder."""
+    files, location = resolve(spark, path)
+    return files.getContentSummary(location).getLength()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """List the paths that match a glob pattern, in name order."""
     files, location = resolve(spark, pattern)

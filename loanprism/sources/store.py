@@ -27,6 +27,8 @@ from loanprism.functions.columns import conformed
 from loanprism.sources import filesystem
 from loanprism.sources.buckets import Buckets, quoted
 
+SMALL_FOLDER_BYTES = 1 << 30
+
 
 class StaleStoreError(RuntimeError):
     """Another job changed the store after this one opened it."""
@@ -109,10 +111,11 @@ class TableStore:
             for name, path in paths.items():
                 change.tables[name] = Table(self.schemas[name], [filesystem.qualified(self.spark, path)])
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that grew by many appends as one folder."""
+    def compact(self) -> None:
+        """Merge the small folders of every table."""
         with self.change() as change:
-            change.replace(name, self.read(name))
+            for name in self.tables:
+                change.compact(name)
 
     def unused_folders(self) -> list[str]:
         """Folders outside this version: superseded, abandoned or still being written by a running job."""
@@ -177,6 +180,15 @@ class Change:
         self.tables[name] = Table(table.schema, [*table.folders, folder], table.buckets)
         return self.store.spark.read.schema(rows.schema).parquet(folder)
 
+    def compact(self, name: str) -> None:
+        """Rewrite the small folders that appends have left as one. The bulk of a large table is not touched."""
+        spark, table = self.store.spark, self.tables[name]
+        small = [path for path in table.folders if filesystem.size(spark, path) < SMALL_FOLDER_BYTES]
+        if len(small) > 1:
+            large = [path for path in table.folders if path not in small]
+            self.tables[name] = Table(table.schema, large, table.buckets)
+            self.append(name, spark.read.schema(table.schema).parquet(*small))
+
     def empty(self, name: str) -> None:
         """Leave a table with its schema and layout but no rows."""
         table = self.tables[name]

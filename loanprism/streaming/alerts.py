@@ -14,7 +14,7 @@ from loanprism.functions.risk import HIGH
 from loanprism.operators.feeds import score_event, tiered_scores
 from loanprism.operators.ordering import previous_value
 from loanprism.sources.store import Change, TableStore
-from loanprism.streaming.sink import append_changes, start_stream
+from loanprism.streaming.sink import append_changes, append_rows, start_stream
 
 ALERTS = "alerts"
 SCORE_HISTORY = "score_history"
@@ -67,7 +67,7 @@ def track_high_risk_alerts(feed: DataFrame, store: TableStore, every: str | None
     """Keep the alerts of a score feed current."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        arrivals = change.append(SCORE_HISTORY, tiered_scores(batch))
+        arrivals = append_rows(change, SCORE_HISTORY, tiered_scores(batch))
         scores = arrivals.withColumn("is_new", F.lit(True))
         if SCORE_HISTORY in store:
             known = _affected_history(store.read(SCORE_HISTORY), arrivals)

@@ -12,7 +12,7 @@ from loanprism.operators.decoding import conform_loans, decode
 from loanprism.operators.parsing import is_well_formed, parse_lines, with_rejection_reason
 from loanprism.operators.profiling import daily_intake
 from loanprism.sources.store import Change, TableStore
-from loanprism.streaming.sink import start_stream
+from loanprism.streaming.sink import append_rows, start_stream
 
 STREAM_QUARANTINE = "rejected_stream_lines"
 APPLICANT_SCORES = "applicant_scores"
@@ -26,8 +26,8 @@ def load_lines(lines: DataFrame, code_book: DataFrame, book: LoanBook, every: st
     """
 
     def load(batch: DataFrame, change: Change) -> None:
-        change.append("loans", conform_loans(decode(parse_lines(batch), code_book), F.col("line_id")))
-        change.append(STREAM_QUARANTINE, with_rejection_reason(batch.where(~is_well_formed())))
+        append_rows(change, "loans", conform_loans(decode(parse_lines(batch), code_book), F.col("line_id")))
+        append_rows(change, STREAM_QUARANTINE, with_rejection_reason(batch.where(~is_well_formed())))
 
     return start_stream(lines, book, "load_lines", load, every)
 
@@ -42,7 +42,11 @@ def score_applicants(
         round_probability(probability).alias("default_probability"),
         F.when(probability.isNotNull(), risk_tier(probability)).alias("risk_tier"),
     )
-    return start_stream(scores, store, APPLICANT_SCORES, lambda rows, to: to.append(APPLICANT_SCORES, rows), every)
+
+    def keep(batch: DataFrame, change: Change) -> None:
+        append_rows(change, APPLICANT_SCORES, batch)
+
+    return start_stream(scores, store, APPLICANT_SCORES, keep, every)
 
 
 def track_daily_intake(

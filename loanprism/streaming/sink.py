@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanprism import scratch
 from loanprism.sources.store import Change, TableStore
 
-# A table of changes is folded into its current rows once it has this many folders.
+# A table is tidied up whenever batches have added this many folders to it.
 FOLD_AFTER = 64
 
 
@@ -41,6 +41,13 @@ def start_stream(
     return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_streams/{name}")
 
 
+def append_rows(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Append to a table that keeps all rows, merging its small folders now and then so that they do not pile up."""
+    if table in change.tables and len(change.tables[table].folders) % FOLD_AFTER == 0:
+        change.compact(table)
+    return change.append(table, rows)
+
+
 def append_changes(
     change: Change, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], audit: tuple[str, ...] = ()
 ) -> DataFrame:

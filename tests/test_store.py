@@ -57,12 +57,23 @@ def test_compaction_keeps_the_rows(spark, store):
     for start in range(3):
         with store.change() as change:
             change.append("a", spark.range(start, start + 1))
-    store.compact("a")
+    store.compact()
     assert rows(store.read("a")) == [(0,), (1,), (2,)]
     assert len(store.tables["a"].folders) == 1
     assert len(store.unused_folders()) == 3
 
 
+def test_compaction_leaves_large_folders_alone(spark, store, monkeypatch):
+    monkeypatch.setattr("loanprism.sources.store.SMALL_FOLDER_BYTES", 100_000)
+    for size in (1, 200_000, 2):
+        with store.change() as change:
+            change.append("a", spark.range(size))
+    large = store.tables["a"].folders[1]
+    store.compact()
+    assert store.read("a").count() == 200_003
+    assert len(store.tables["a"].folders) == 2 and large in store.tables["a"].folders
+
+
 def test_a_store_can_be_copied_to_another_folder(spark, store, tmp_path):
     with store.change() as change:
         change.replace("a", spark.range(2))

@@ -76,6 +76,7 @@ def test_a_stream_neither_loses_nor_doubles_rows(book, tmp_path, monkeypatch, na
     for records in (files[3], [], files[4]):
         inbox.deliver(records)
     assert_matches_sql(inbox.catch_up(), inbox.statement, inbox.folder)
+    assert all(len(table.folders) <= sink.FOLD_AFTER for table in reopened(book).tables.values())
 
 
 def test_every_streamed_line_is_either_a_loan_or_set_aside(book, tmp_path):
