@@ -19,6 +19,14 @@ class LoanBook(TableStore):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, {name: TABLES[name] for name in ("loans", "risk_scores", "holdout_predictions")})
 
+    @classmethod
+    def existing(cls, spark: SparkSession, root: str) -> "LoanBook":
+        """Open a book that a job has written to, so that a mistyped folder does not pass for an empty book."""
+        book = cls(spark, root)
+        if book.version == 0:
+            raise FileNotFoundError(f"there is no loan book in {book.root}")
+        return book
+
     @property
     def loans(self) -> DataFrame:
         return self.read("loans")

@@ -1,7 +1,7 @@
 """From raw applicant lines to published KPI views in one call."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
@@ -16,7 +16,7 @@ log = logging.getLogger(__name__)
 
 def ingest_score_and_publish(
     book: LoanBook,
-    lines: DataFrame,
+    read_lines: Callable[[], DataFrame],
     code_book: DataFrame,
     load_name: str,
     namespace: str,
@@ -25,10 +25,11 @@ def ingest_score_and_publish(
     """Ingest, train and score, publish the views, and return the check of each view.
 
     The stages meet only in the book, which records with its tables what is finished. Calling again with
-    the same ``load_name`` resumes at the unfinished stage; a new name starts a new load.
+    the same ``load_name`` resumes at the unfinished stage, without reading lines that are already
+    loaded. A new name starts a new load.
     """
     if book.marks.get(LOAD_MARK) != load_name:
-        ingest_lines(book, lines, code_book, load_name)
+        ingest_lines(book, read_lines(), code_book, load_name)
     if not book.marks[SCORED_MARK]:
         train_and_score(book, candidates)
     checks = publish_kpi_views(book, namespace).collect()

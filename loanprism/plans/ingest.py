@@ -74,13 +74,17 @@ def full_load(book: LoanBook, name: str | None) -> Iterator[Change]:
 def ingest_lines(book: LoanBook, lines: DataFrame, code_book: DataFrame, load_name: str | None = None) -> LoadReport:
     """Reload the book from raw applicant lines, setting the malformed ones aside.
 
-    A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order.
+    A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order. A
+    delivery without any such line is taken for a mistake rather than allowed to empty a filled book.
     """
     blocks = line_blocks(lines)
     with full_load(book, load_name) as change:
         rejected = change.replace(QUARANTINE, rejected_lines(lines, blocks))
+        delivered, set_aside = lines.count(), rejected.count()
+        if delivered == set_aside and not book.loans.isEmpty():
+            raise LoadError(f"none of the {delivered} lines can be loaded, so the book is left as it is")
         decoded = decode(parse_in_file_order(lines, rejected, blocks), code_book)
-        return _replace_loans(change, decoded, "line_id", lines.count(), rejected.count())
+        return _replace_loans(change, decoded, "line_id", delivered, set_aside)
 
 
 def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def ingest_score_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw lines to published views in a new book, and return defaults and predictions by purpose."""
     book = scratch_book(spark, data_dir)
     lines, code_book = read_tables(spark, data_dir, "applicant_lines", "code_book")
-    end_to_end.ingest_score_and_publish(book, lines, code_book, load_name=data_dir, namespace=unique_name())
+    end_to_end.ingest_score_and_publish(book, lambda: lines, code_book, load_name=data_dir, namespace=unique_name())
     return book.view("vw_default_by_purpose")
 
 

@@ -84,6 +84,14 @@ def test_ingest_reports_what_it_loaded_and_what_it_set_aside(spark, book, code_b
     assert rows(book.read(ingest.QUARANTINE), "line_no", "line_text") == [(4, "junk")]
 
 
+@pytest.mark.parametrize("kept", ["false", "line_text LIKE '%,%'"], ids=["no lines", "wrong separator"])
+def test_a_delivery_without_a_loadable_line_does_not_empty_the_book(filled_book, odd, kept):
+    before = contents(filled_book)
+    with pytest.raises(ingest.LoadError, match="left as it is"):
+        ingest.ingest_lines(filled_book, odd("applicant_lines").where(kept), odd("code_book"))
+    assert contents(filled_book) == before
+
+
 def test_appending_keeps_earlier_loans_and_unique_ids(filled_book, odd):
     earlier = rows(filled_book.loans)
     for _ in range(2):
@@ -206,7 +214,8 @@ def test_a_full_run_resumes_at_the_unfinished_stage(book, odd):
     namespace = unique_name()
 
     def run(lines, candidates, load_name="june"):
-        end_to_end.ingest_score_and_publish(reopened(book), lines, odd("code_book"), load_name, namespace, candidates)
+        codes = odd("code_book")
+        end_to_end.ingest_score_and_publish(reopened(book), lambda: lines, codes, load_name, namespace, candidates)
 
     def fail(_):
         raise InterruptedError
