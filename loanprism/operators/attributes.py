@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loanprism.functions.measures import summed
 from loanprism.functions.ratios import decile, divergence, percent, smoothed_share
-from loanprism.operators.decoding import decode_categories, recode_target
+from loanprism.operators.decoding import recode_target
 from loanprism.operators.ordering import BLOCK, running_totals
 from loanprism.schemas import CODED_FIELDS
 
@@ -27,12 +27,18 @@ def _with_default_rate(counts: DataFrame) -> DataFrame:
 
 
 def default_rate_by_label(applicants: DataFrame, code_book: DataFrame) -> DataFrame:
-    """Default rate and exposure for every label of every coded attribute; undecodable codes are null."""
+    """Default rate and exposure for every label of every coded attribute; undecodable codes are null.
+
+    Applicants are summed per raw code, so that only those sums have to be decoded.
+    """
     return _with_default_rate(
-        decode_categories(with_known_outcome(applicants), code_book)
-        .unpivot(["is_default", "credit_amount"], list(CODED_FIELDS), "attribute_name", "label")
-        .groupBy("attribute_name", "label")
+        with_known_outcome(applicants)
+        .unpivot(["is_default", "credit_amount"], list(CODED_FIELDS), "attribute_name", "code")
+        .groupBy("attribute_name", "code")
         .agg(*_outcome_counts(), F.sum("credit_amount").alias("total_exposure"))
+        .join(code_book, ["attribute_name", "code"], "left")
+        .groupBy("attribute_name", "label")
+        .agg(*summed("total_applicants", "total_defaults", "total_exposure"))
     )
 
 

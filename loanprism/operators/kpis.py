@@ -78,9 +78,10 @@ def scored_loans(loans: DataFrame, scores: DataFrame) -> DataFrame:
 def loans_and_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """``scored_loans`` plus the unscored loans and the scores without a loan, padded with nulls.
 
-    It is written as a left join and an anti join because Spark cannot split a hot key in a full join.
+    It is written as a right join and an anti join because a hot key cannot be split in a full join.
     """
-    return scores.join(loans, "loan_id", "left").unionByName(unscored_loans(loans, scores), allowMissingColumns=True)
+    all_scores = join_one_to_many(loans, scores, "loan_id", "right")
+    return all_scores.unionByName(unscored_loans(loans, scores), allowMissingColumns=True)
 
 
 def unscored_loans(loans: DataFrame, scores: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 How to share them out is decided from a sample of bounded size. The sample never affects a result.
 """
 
+from typing import Literal
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +45,14 @@ def hot_keys(frame: DataFrame, key: Column) -> list[int]:
     return keys[draws > hot_share * draws.sum()].tolist()
 
 
-def join_one_to_many(one: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """An inner join on an integer ``key`` that is unique in ``one`` and may be hot in ``many``.
+def join_one_to_many(one: DataFrame, many: DataFrame, key: str, how: Literal["inner", "right"] = "inner") -> DataFrame:
+    """Join on an integer ``key`` that is unique in ``one`` and may be hot in ``many``.
 
     The rows of hot keys stay where they are. Their partners, one row per hot key, are broadcast to them.
     """
     hot = hot_keys(many, F.col(key))
     if not hot:
-        return one.join(many, key)
+        return one.join(many, key, how)
     is_hot = F.col(key).isin(hot)
-    in_place = F.broadcast(one.where(is_hot)).join(many.where(is_hot), key)
-    return one.join(many.where(~is_hot), key).unionByName(in_place)
+    in_place = F.broadcast(one.where(is_hot)).join(many.where(is_hot), key, how)
+    return one.join(many.where(~is_hot | F.isnull(key)), key, how).unionByName(in_place)

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanprism.sources.filesystem import resolve
+from loanprism.sources.filesystem import qualified, resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,9 +23,10 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """Return the application's checkpoint folder, setting it up on first use."""
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    context, shared = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if current is None or (shared and not current.startswith(qualified(spark, shared))):
+        context.setCheckpointDir(shared or _local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -1,7 +1,6 @@
 """The plans must have the shape that holds up on a large, skewed book."""
 
 import re
-from functools import partial
 
 import pytest
 
@@ -105,8 +104,7 @@ def test_many_updates_of_few_loans_move_no_loan(spark, small_dir):
     assert "hashpartitioning" not in plan
 
 
-@pytest.mark.parametrize("join", [partial(kpis.view, "vw_applicant_detail"), kpis.loans_and_scores])
-def test_a_loan_with_a_third_of_the_scores_is_split_over_tasks(spark, small_dir, join):
+def test_the_detail_view_lets_a_loan_with_a_third_of_the_scores_be_split_over_tasks(spark, small_dir):
     scores = spark.range(90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 1003, id) AS loan_id",
         "CAST(rand(1) AS DECIMAL(5, 4)) AS default_probability",
@@ -119,4 +117,5 @@ def test_a_loan_with_a_third_of_the_scores_is_split_over_tasks(spark, small_dir,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
     }
     with settings(spark, small_partitions):
-        assert "skew=true" in final_plan(join(read_table(spark, small_dir, "loans"), scores))
+        plan = final_plan(kpis.view("vw_applicant_detail", read_table(spark, small_dir, "loans"), scores))
+    assert "skew=true" in plan

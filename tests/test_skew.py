@@ -24,13 +24,15 @@ def test_only_keys_that_are_too_large_for_a_task_are_hot(many, monkeypatch):
 
 
 @pytest.mark.parametrize("offset", [0, 2**62], ids=["small keys", "keys that a double cannot hold"])
-def test_joining_around_hot_keys_equals_a_plain_join(spark, many, offset):
+@pytest.mark.parametrize("how", ["inner", "right"])
+def test_joining_around_hot_keys_equals_a_plain_join(spark, many, offset, how):
     many = many.withColumn("key", F.col("key") + offset)
     one = spark.range(5_000).select((F.col("id") + offset).alias("key"), F.hex("id").alias("name"))
-    assert rows(skew.join_one_to_many(one, many, "key")) == rows(one.join(many, "key"))
+    assert rows(skew.join_one_to_many(one, many, "key", how)) == rows(one.join(many, "key", how))
 
 
-def test_copies_of_one_score_are_spread_without_adaptive_execution(spark, small_dir):
+@pytest.mark.parametrize("join", [kpis.applicant_detail, kpis.loans_and_scores])
+def test_copies_of_one_score_are_spread_without_adaptive_execution(spark, small_dir, join):
     scores = spark.range(3_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 1003, 1001 + id % 1000) AS loan_id",
         "0.5 AS default_probability",
@@ -38,7 +40,7 @@ def test_copies_of_one_score_are_spread_without_adaptive_execution(spark, small_
         "timestamp_seconds(0) AS scored_at",
     )
     with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
-        detail = kpis.applicant_detail(read_table(spark, small_dir, "loans"), scores)
+        detail = join(read_table(spark, small_dir, "loans"), scores)
         per_task = [size for (size,) in rows(detail.groupBy(F.spark_partition_id()).count(), "count")]
     assert detail.where("loan_id = 1003").count() >= 1_000
     assert max(per_task) < 400

@@ -82,7 +82,8 @@ def test_a_store_can_be_copied_to_another_folder(spark, store, tmp_path):
     assert copied.count() == 2 and all("/copy/" in file for file in copied.inputFiles())
 
 
-def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
+def test_scratch_folders_lie_in_the_configured_shared_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
     assert local_path(scratch.new_folder(spark, "x")).is_relative_to(Path(spark.conf.get("spark.checkpoint.dir")))
 
 
