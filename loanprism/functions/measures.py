@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanprism.functions.ratios import percent_sql
-from loanprism.functions.risk import IS_DEFAULT_SQL
+from loanprism.functions.risk import default_flag
 
 # Aggregates over the score rows of a loan. A loan counts once for each of them.
 SCORE_TOTALS = {
@@ -18,12 +18,12 @@ SCORE_TOTALS = {
     "probability_sum": "sum(CAST(default_probability AS DECIMAL(8, 4)))",
 }
 
-# What a loan adds when it counts `loan_rows` times.
+# What a loan with its `is_default` flag adds when it counts `loan_rows` times.
 LOAN_TOTALS = {
     "amount_rows": "IF(loan_amount IS NULL, 0, loan_rows)",
     "amount_sum": "loan_rows * loan_amount",
-    "default_rows": f"loan_rows * {IS_DEFAULT_SQL}",
-    "defaulted_amount_sum": f"IF({IS_DEFAULT_SQL} = 1, loan_rows * loan_amount, 0)",
+    "default_rows": "loan_rows * is_default",
+    "defaulted_amount_sum": "IF(is_default = 1, loan_rows * loan_amount, 0)",
 }
 
 TOTALS = (*SCORE_TOTALS, *LOAN_TOTALS)
@@ -56,5 +56,6 @@ def summed(*names: str) -> list[Column]:
 
 def with_loan_totals(loans: DataFrame, times: Column | None = None) -> DataFrame:
     """Add the totals of loans that each count ``times`` times: once by default, -1 to take one out."""
-    counted = loans.withColumn("loan_rows", (F.lit(1) if times is None else times).cast("long"))
+    loan_rows = (F.lit(1) if times is None else times).cast("long")
+    counted = loans.withColumns({"loan_rows": loan_rows, "is_default": default_flag()})
     return counted.withColumns({name: F.expr(total) for name, total in LOAN_TOTALS.items()})

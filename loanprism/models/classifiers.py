@@ -119,11 +119,11 @@ def fit_boosting(
     return PipelineModel([binning, _assembler(columns), estimator.fit(profiles)])
 
 
-def merge_alike(boosting: PipelineModel, rows: DataFrame) -> DataFrame:
-    """One row with a ``weight`` for all rows of a class that the trees cannot tell apart, to be predicted once."""
+def merge_alike(boosting: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
+    """Per class and ``keep``, one row with a ``weight`` for all rows that the trees cannot tell apart."""
     binning, assembler, _ = boosting.stages
     stand_ins = [F.min(name).alias(name) for name in binning.getInputCols()]
-    alike = binning.transform(rows).groupBy(LABEL, *assembler.getInputCols())
+    alike = binning.transform(rows).groupBy(LABEL, *keep, *assembler.getInputCols())
     return alike.agg(*stand_ins, F.count("*").alias("weight")).drop(*binning.getOutputCols())
 
 

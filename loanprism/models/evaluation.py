@@ -34,13 +34,11 @@ def latest_run(predictions: DataFrame) -> DataFrame:
     return predictions.where(F.col("run_id") == F.lit(predictions.agg(F.max("run_id")).first()[0]))
 
 
-def class_counts() -> list[Column]:
-    return [F.count_if(F.col(LABEL) == 1).alias("defaults"), F.count_if(F.col(LABEL) == 0).alias("non_defaults")]
-
-
 def tally(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The defaults and non-defaults at each distinct probability."""
-    return predictions.groupBy(*groups, "probability").agg(*class_counts())
+    """The defaults and non-defaults at each distinct probability. A row with a ``weight`` counts that often."""
+    rows, label = F.col("weight") if "weight" in predictions.columns else F.lit(1), F.col(LABEL)
+    counts = [F.sum(rows * label).alias("defaults"), F.sum(rows * (1 - label)).alias("non_defaults")]
+    return predictions.groupBy(*groups, "probability").agg(*counts)
 
 
 def _blocked_tallies(predictions: DataFrame, groups: Sequence[str]) -> DataFrame:

@@ -150,7 +150,8 @@ def feature_importance(loans: DataFrame, boosting: BoostingSettings = BoostingSe
             for name in names
         }
     )
-    predictions = scratch.stage(predict(model, variants).select("feature", LABEL, "probability"))
+    predicted = predict(model, merge_alike(model, variants, "feature"))
+    predictions = scratch.stage(predicted.select("feature", LABEL, "probability", "weight"))
 
     everything = Window.partitionBy()
     full_auc = F.max(F.when(F.col("feature") == _UNSHUFFLED, F.col("auc"))).over(everything)

@@ -36,7 +36,9 @@ def _select_list(keys: Sequence[str], expressions: dict[str, str]) -> str:
 def _totals_query(keys: Sequence[str]) -> str:
     per_loan = ["loan_id", *(key for key in keys if key in RISK_SCORES.names)]
     scores = f"SELECT {_select_list(per_loan, SCORE_TOTALS)} FROM {{scores}} GROUP BY ALL"
-    return f"SELECT {_select_list(['*'], LOAN_TOTALS)} FROM {{loans}} JOIN ({scores}) USING (loan_id)"
+    # The flag is set before the join, so that the status text is not shuffled.
+    loans = f"SELECT *, {IS_DEFAULT_SQL} AS is_default FROM {{loans}}"
+    return f"SELECT {_select_list(['*'], LOAN_TOTALS)} FROM ({loans}) JOIN ({scores}) USING (loan_id)"
 
 
 def _summary_query(keys: Sequence[str], names: Sequence[str]) -> str:

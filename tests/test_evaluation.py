@@ -30,6 +30,12 @@ def test_auc_is_the_share_of_correctly_ranked_pairs(spark, folder):
     assert actual == pytest.approx(expected, abs=1e-14)
 
 
+def test_a_weighted_row_counts_like_that_many_copies(spark, odd_dir):
+    predictions = spark.read.parquet(f"{odd_dir}/holdout_predictions.parquet").drop("loan_id")
+    weighted = predictions.groupBy(predictions.columns).count().withColumnRenamed("count", "weight")
+    assert rows(evaluation.roc_auc(weighted)) == rows(evaluation.roc_auc(predictions))
+
+
 def assert_bounds_enclose(bounds, exact):
     assert [row[:-2] for row in bounds] == [row[:-1] for row in exact]
     for (*_, low, high), (*_, auc) in zip(bounds, exact):
