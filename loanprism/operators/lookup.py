@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from loanprism import scratch
+
 # Literal maps are searched entry by entry, so beyond this size a join is the faster way.
 INLINE_ENTRIES = 512
 
@@ -22,6 +24,8 @@ def translate(frame: DataFrame, entries: DataFrame, columns: Sequence[str], suff
         value_type = entries.schema["value"].dataType
         return frame.withColumns({name + suffix: _inline_lookup(head, name).cast(value_type) for name in columns})
 
+    # Once Spark knows their true size, it broadcasts the entries for as long as they are small enough.
+    entries = scratch.stage(entries)
     for name in columns:
         own = entries.where(F.col("column") == name).select("key", "value").toDF("_key", "_value")
         matched = frame.join(own, F.col(name) == F.col("_key"), "left")

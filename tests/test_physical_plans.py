@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanprism.models import features
 from loanprism.operators import feeds, kpis
 from loanprism.plans import ingest, merging, scoring
 from loanprism.queries import intake, portfolio, reports, risk_factors, trends, upkeep, validation
@@ -104,6 +106,14 @@ def test_many_updates_of_few_loans_move_no_loan(spark, small_dir):
     assert "hashpartitioning" not in plan
 
 
+def test_a_thousand_hand_written_purposes_are_encoded_without_moving_a_loan(spark, small_dir):
+    loans = read_table(spark, small_dir, "loans").withColumn("purpose", F.concat(F.lit("remark "), "loan_id"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 100_000}):
+        encoded = features.assemble_features(loans, features.fit_encoders(loans))
+        assert "hashpartitioning" not in final_plan(encoded)
+    assert rows(encoded, "purpose") == [(code,) for code in range(loans.count())]
+
+
 def test_the_detail_view_lets_a_loan_with_a_third_of_the_scores_be_split_over_tasks(spark, small_dir):
     scores = spark.range(90_000, numPartitions=8).selectExpr(
         "IF(id % 3 = 0, 1003, id) AS loan_id",

@@ -49,8 +49,10 @@ class Inbox:
         self.arrivals.mkdir()
 
     def deliver(self, records: list[dict]) -> None:
-        name = f"{len(list(self.arrivals.iterdir()))}.parquet"
-        pq.write_table(arrow_table(self.job.source, list(records)), self.arrivals / name)
+        """A file is moved in whole, so that a running stream never sees it half written."""
+        draft = self.arrivals.with_name("draft")
+        pq.write_table(arrow_table(self.job.source, list(records)), draft)
+        draft.rename(self.arrivals / f"{len(list(self.arrivals.iterdir()))}.parquet")
 
     def catch_up(self) -> DataFrame:
         """Start the job afresh, let it take one file per batch, and return what it has stored."""
@@ -79,6 +81,21 @@ def test_a_stream_neither_loses_nor_doubles_rows(book, tmp_path, monkeypatch, na
     assert all(len(table.folders) <= sink.FOLD_AFTER for table in reopened(book).tables.values())
 
 
+def test_a_running_stream_picks_up_new_files_and_works_on_after_other_jobs(book, tmp_path):
+    inbox = Inbox(tmp_path, "loans", book)
+    running = inbox.job.start(inbox.folder, reopened(book), every="200 milliseconds")
+    try:
+        for records in np.array_split(inbox.tables["applicant_lines"], 3):
+            inbox.deliver(records)
+            # The first wait can end on a trigger that listed the folder just before the file came.
+            for _ in range(2):
+                running.processAllAvailable()
+            reopened(book).compact()
+            assert_matches_sql(inbox.result(reopened(book)), inbox.statement, inbox.folder)
+    finally:
+        running.stop()
+
+
 def test_every_streamed_line_is_either_a_loan_or_set_aside(book, tmp_path):
     inbox = Inbox(tmp_path, "loans", book)
     lines = inbox.tables["applicant_lines"]
