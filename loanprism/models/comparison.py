@@ -9,6 +9,7 @@ from loanprism.functions.risk import is_probability, risk_tier
 from loanprism.models.classifiers import BOOSTING, LOGISTIC
 from loanprism.models.evaluation import threshold_tallies, usable_predictions
 from loanprism.models.features import LABEL
+from loanprism.operators.skew import hot_size
 
 MODELS = (LOGISTIC, BOOSTING)
 
@@ -47,10 +48,28 @@ def _placements(paired: DataFrame) -> DataFrame:
         "run_id",
         "model_name",
         "probability",
+        (F.col("defaults") + F.col("non_defaults")).alias("tied"),
         F.array(2 * F.col("defaults_so_far") - F.col("defaults"), 2 * below + F.col("non_defaults")).alias("by_class"),
     )
 
 
+def _with_placement(pairs: DataFrame, placements: DataFrame, model: str, hot_from: float) -> DataFrame:
+    """Add ``<model>_placement`` to the distinct pairs of probabilities.
+
+    The few probabilities that more than ``hot_from`` loans share are looked up by broadcast. Their rows pass
+    through the join with the rest under negative keys, which match nothing and differ from row to row.
+    """
+    own = placements.where(F.col("model_name") == model)
+    hot = own.where(F.col("tied") > hot_from).select("run_id", "probability", "by_class").toDF("run_id", model, "hot")
+    unmatched = -1 - F.abs(F.hash(*MODELS).cast("double"))
+    return (
+        pairs.join(F.broadcast(hot), ["run_id", model], "left")
+        .withColumn("probability", F.when(F.isnull("hot"), F.col(model)).otherwise(unmatched))
+        .join(own, ["run_id", "probability"], "left")
+        .select(*pairs.columns, F.coalesce("hot", "by_class")[F.col(LABEL)].alias(f"{model}_placement"))
+    )
+
+
 def auc_difference(predictions: DataFrame, min_class_size: int = 10) -> DataFrame:
     """Boosting's AUC minus logistic's per run, with its standard error and 95% interval.
 
@@ -62,10 +81,10 @@ def auc_difference(predictions: DataFrame, min_class_size: int = 10) -> DataFram
     placements = scratch.stage(_placements(paired))
 
     loans = paired.groupBy("run_id", LABEL, *MODELS).agg(F.count("*").alias("loans"))
+    hot_from = hot_size(paired.sparkSession, paired.count())
     for model in MODELS:
-        own = placements.where(F.col("model_name") == model).drop("model_name")
-        loans = loans.join(own.toDF("run_id", model, f"{model}_placements"), ["run_id", model])
-    gain = F.col(f"{BOOSTING}_placements")[F.col(LABEL)] - F.col(f"{LOGISTIC}_placements")[F.col(LABEL)]
+        loans = _with_placement(loans, placements, model, hot_from)
+    gain = F.col(f"{BOOSTING}_placement") - F.col(f"{LOGISTIC}_placement")
 
     def moments(label: int):
         weight = F.when(F.col(LABEL) == label, F.col("loans"))

@@ -35,14 +35,18 @@ def sample_values(frame: DataFrame, value: Column, rows: int) -> np.ndarray:
     return np.sort(frame.sample(share, seed=0).select(value).toArrow()[0].drop_null().to_numpy())
 
 
+def hot_size(spark: SparkSession, rows: int) -> float:
+    """A key is hot if it holds more than this many of ``rows``, which fewer than ``MAX_BLOCKS / 2`` keys can."""
+    return max(2 * rows / block_count(spark), ONE_TASK_ROWS)
+
+
 def hot_keys(frame: DataFrame, key: Column) -> list[int]:
-    """The values of an integer ``key`` that would fill two blocks or more, so at most ``MAX_BLOCKS / 2``."""
+    """The hot values of an integer ``key``."""
     rows = frame.count()
     if rows <= ONE_TASK_ROWS:
         return []
     keys, draws = np.unique(sample_values(frame, key, rows), return_counts=True)
-    hot_share = max(2 / block_count(frame.sparkSession), ONE_TASK_ROWS / rows)
-    return keys[draws > hot_share * draws.sum()].tolist()
+    return keys[draws > draws.sum() * hot_size(frame.sparkSession, rows) / rows].tolist()
 
 
 def join_one_to_many(one: DataFrame, many: DataFrame, key: str, how: Literal["inner", "right"] = "inner") -> DataFrame:

@@ -148,3 +148,22 @@ def test_each_calibrated_value_is_the_default_rate_of_its_loans(spark):
     rates = merged.groupby([*CANDIDATE, "calibrated_probability"]).is_default.transform("mean")
     assert np.allclose(rates, merged.calibrated_probability, rtol=0, atol=1e-14)
     assert merged.sort_values("probability").groupby(CANDIDATE).calibrated_probability.is_monotonic_increasing.all()
+
+
+def test_the_auc_difference_is_exact_when_each_model_ties_a_different_third_of_the_loans(spark):
+    random = np.random.default_rng(3)
+    labels, third = random.integers(0, 2, 600), np.arange(600) % 3
+    models = {
+        "logistic": np.where(third == 0, 0.0, random.beta(2 + labels, 3)),
+        "boosting": np.where(third == 1, 0.25, random.beta(2 + 2 * labels, 3)),
+    }
+    records = [
+        {"loan_id": at, "run_id": 1, "model_name": name, "probability": probability, "is_default": labels[at]}
+        for name, probabilities in models.items()
+        for at, probability in enumerate(probabilities)
+    ]
+    (result,) = comparison.auc_difference(table(spark, "holdout_predictions", records)).collect()
+    logistic, boosting = (brute_force.pair_outcomes(labels, probabilities) for probabilities in models.values())
+    assert result.total_loans == 600
+    assert result.auc_difference == pytest.approx((boosting - logistic).mean(), abs=1e-12)
+    assert result.standard_error == pytest.approx(brute_force.bootstrap_deviation(boosting - logistic), rel=0.01)
