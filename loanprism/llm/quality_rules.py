@@ -23,7 +23,7 @@ MAX_REPEAT_PERCENT = 20
 def rate_documents(
     docs: DataFrame,
     trusted_ids: DataFrame,
-    min_log_ratio: float = -0.1,
+    margin: float = 0.1,
     buckets: int = 1 << 16,
     prior_per_bucket: float = 4.0,
 ) -> DataFrame:
@@ -32,7 +32,7 @@ def rate_documents(
     ``n_words`` and ``word_chars`` count words and their code points, ``n_symbols`` the ``SYMBOLS``, ``n_dup_lines``
     the lines with a word that equal an earlier line, and ``n_repeat_words`` the words in five-word windows that the
     text holds more than once. A text fails the base rules with fewer than ten words or over a fifth of them repeated.
-    It is kept if it passes them and scores at least ``min_log_ratio``.
+    It is kept if it passes them and scores at most ``margin`` below what unseen trusted text would.
 
     The trusted multinomial is that of the documents whose ``doc_id`` is in ``trusted_ids``. It is smoothed towards the
     corpus by ``prior_per_bucket`` counts per bucket, so without trusted documents every score is 0.
@@ -41,7 +41,7 @@ def rate_documents(
     null ids are counted and returned as they came. Other columns are ignored, and an empty table gives an empty result.
     """
     text, count = or_empty("text"), F.col("n_words")
-    ratios = _log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets, prior_per_bucket * buckets)
+    ratios, trusted_score = _log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets, prior_per_bucket * buckets)
     split = docs.select("doc_id", "text", words(text).alias("words"), ratios.scalar().alias("ratios"))
     total = F.aggregate(_ngram_buckets(F.col("words"), buckets), F.lit(0.0), lambda sum_, at: sum_ + F.col("ratios")[at])
     measured = split.select(
@@ -54,7 +54,7 @@ def rate_documents(
         (total / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("log_ratio"),
     )
     failed = (count < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * count)
-    kept = ~failed & (F.col("log_ratio") >= min_log_ratio)
+    kept = ~failed & (F.col("log_ratio") >= trusted_score - margin)
     return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
@@ -65,8 +65,11 @@ def _ngram_buckets(tokens: Column, buckets: int) -> Column:
     return let(tokens, lambda bound: F.concat(F.transform(bound, lambda word: bucket(word)), sliding(bound, 2, bucket)))
 
 
-def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, prior: float) -> DataFrame:
-    """One row with an array of every bucket's log-ratio. Its size is fixed by ``buckets``."""
+def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, prior: float) -> tuple[DataFrame, float]:
+    """One row with an array of the log-ratios of all ``buckets``, and the score to expect of unseen trusted text.
+
+    Sparse counts favour the very texts that were counted. So for that score, each n-gram is left out of its own count.
+    """
     trusted = Lookup.of(trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
     counts = scratch.stage(
         trusted.join(docs, "doc_id", "left")
@@ -74,12 +77,19 @@ def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, prior: fl
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
     )
-    all_raw, all_trusted = counts.agg(F.sum("raw"), F.sum("trusted")).first()
-    raw_share = F.col("raw") / F.lit(all_raw)
-    trusted_share = (F.col("trusted") + prior * raw_share) / (F.lit(all_trusted) + prior)
-    ratio = F.coalesce(F.log(trusted_share / raw_share), F.lit(0.0))
+    all_raw, all_trusted = map(F.lit, counts.agg(F.sum("raw"), F.sum("trusted")).first())
+
+    def log_ratio(trusted_count: Column) -> Column:
+        raw_share = F.col("raw") / all_raw
+        return F.coalesce(F.log((trusted_count / raw_share + prior) / (all_trusted + prior)), F.lit(0.0))
+
+    count = F.col("trusted")
+    # Decimals add up alike in any order, so the threshold does not depend on the partitions.
+    left_out = (count / all_trusted * log_ratio(count - 1)).cast("decimal(24,18)")
+    trusted_score = counts.where(count > 0).agg(F.sum(left_out)).first()[0] or 0
     every_bucket = docs.sparkSession.range(buckets).toDF("bucket").join(counts, "bucket", "left")
-    return every_bucket.agg(F.sort_array(F.collect_list(F.struct("bucket", ratio.alias("ratio"))))["ratio"])
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", log_ratio(count).alias("ratio"))))
+    return every_bucket.agg(in_order["ratio"]), float(trusted_score)
 
 
 def _duplicate_lines(text: Column) -> Column:
