@@ -37,7 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES)
     tokenizer = _load_byte_level(docs.sparkSession, tokenizer_path)
     added = {token.content.encode(): index for index, token in tokenizer.get_added_tokens_decoder().items()}
     split = partial(_split_words, added=[token.decode() for token in added])
-    return encode_by_words(docs, split, tokenizer, partial(_encode_word, added), chunk_bytes)
+    return encode_by_words(docs, tokenizer, partial(_encode_word, added), split, chunk_bytes)
 
 
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:

@@ -33,7 +33,6 @@ from loanprism import scratch
 from loanprism.llm import bpe
 from loanprism.llm.arrays import offsets_of
 from loanprism.llm.chunks import cut_chunks
-from loanprism.llm.corpus import words
 from loanprism.llm.files import claim_folder, reading, writing
 from loanprism.llm.word_table import encode_by_words, load_tokenizer
 from loanprism.operators.ordering import BLOCK, value_blocks
@@ -110,7 +109,7 @@ def _encode(docs: DataFrame, tokenizer: Tokenizer, path: str) -> DataFrame:
     probe = "It's  a\ttest,\n12 (three)\r\n.\x0bx\x0cy "
     by_word = [token for word in probe.encode().split() for token in _encode_word(tokenizer, word)]
     if by_word == tokenizer.encode(probe, add_special_tokens=False).ids:
-        return encode_by_words(docs, words, tokenizer, _encode_word)
+        return encode_by_words(docs, tokenizer, _encode_word)
     return bpe.encode(docs, path)
 
 

@@ -3,9 +3,11 @@
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import filterfalse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,21 +58,20 @@ def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
 
 def encode_by_words(
     docs: DataFrame,
-    split: Callable[[Column], Column],
     tokenizer: Tokenizer,
     encode_word: WordEncoder,
+    split: Callable[[Column], Column] | None = None,
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
-    """Give each row's ``doc_id`` with the ``ids`` of the words that ``split`` finds in its text.
+    """Give each row's ``doc_id`` with the ``ids`` of its words, which by default are cut at ASCII white space.
 
     A chunk keeps, for each word position, the slot of that word among its distinct words. These go to the word
     table, which is partitioned by word, and the ids that come back are put in place by position.
     """
     spark, text = docs.sparkSession, or_empty("text")
     buckets, shared = shuffle_partitions(spark), spark.sparkContext.broadcast(tokenizer)
-    split_docs = docs.select(
-        F.col("doc_id").cast("long"), F.octet_length(text).alias("bytes"), split(text).alias("words")
-    )
+    content = split(text).alias("words") if split else text.alias("text")
+    split_docs = docs.select(F.col("doc_id").cast("long"), F.octet_length(text).alias("bytes"), content)
     layouts = stage_chunks(
         split_docs.mapInArrow(
             lambda batches: (_lay_out(*chunk, buckets) for chunk in cut_chunks(batches, chunk_bytes)), _LAYOUT_DDL
@@ -85,7 +86,8 @@ def encode_by_words(
 
 
 def _lay_out(chunk: int, docs: pa.Table, bucket_count: int) -> pa.RecordBatch:
-    words = docs["words"].combine_chunks()
+    # Arrow splits at white space far faster than a pattern does. It leaves an empty word at a blank end of a text.
+    words = (docs["words"] if "words" in docs.column_names else pc.ascii_split_whitespace(docs["text"])).combine_chunks()
     coded = words.flatten().dictionary_encode()
     slots = coded.indices.to_numpy()
     # Frequent words get the low slots, which compress best.
@@ -116,9 +118,8 @@ def _answer(encode: Callable[[bytes], list[int]], requests: Iterable[pa.RecordBa
             if len(table) > MAX_TABLE_WORDS:
                 table.clear()
             words = zstandard.decompress(packed.as_py()).split(_WORD_END)
-            for word in words:
-                if word not in table:
-                    table[word] = array("I", [*(token + 1 for token in encode(word)), 0]).tobytes()
+            for word in filterfalse(table.__contains__, words):
+                table[word] = array("I", [token + 1 for token in encode(word)] + [0]).tobytes()
             answers.append(zstandard.compress(b"".join(map(table.get, words))))
         yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
 
