@@ -48,7 +48,7 @@ _RECORDS = pa.schema(
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` and ``length`` of the ``.warc`` and ``.warc.gz`` files in a folder, whose bytes are not read."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return listing.select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"), "length")
+    return listing.select("path", "length")
 
 
 def read_records(archives: DataFrame, range_bytes: int = RANGE_BYTES, skip_damaged: bool = False) -> DataFrame:
