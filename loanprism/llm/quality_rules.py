@@ -35,7 +35,7 @@ def rate_documents(
     It is kept if it passes them and scores at most ``margin`` below what unseen trusted text would.
 
     The trusted multinomial is that of the documents whose ``doc_id`` is in ``trusted_ids``. It is smoothed towards the
-    corpus by ``prior_per_bucket`` counts per bucket, so without trusted documents every score is 0.
+    corpus by ``prior_per_bucket`` counts per bucket, but at most halfway. Without trusted documents every score is 0.
 
     A null or empty text has counts and a score of 0, and fails. Texts of any length are read whole. Repeated rows and
     null ids are counted and returned as they came. Other columns are ignored, and an empty table gives an empty result.
@@ -65,7 +65,7 @@ def _ngram_buckets(tokens: Column, buckets: int) -> Column:
     return let(tokens, lambda bound: F.concat(F.transform(bound, lambda word: bucket(word)), sliding(bound, 2, bucket)))
 
 
-def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, prior: float) -> tuple[DataFrame, float]:
+def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, max_prior: float) -> tuple[DataFrame, float]:
     """One row with an array of the log-ratios of all ``buckets``, and the score to expect of unseen trusted text.
 
     Sparse counts favour the very texts that were counted. So for that score, each n-gram is left out of its own count.
@@ -77,7 +77,8 @@ def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, prior: fl
         .groupBy("bucket")
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
     )
-    all_raw, all_trusted = map(F.lit, counts.agg(F.sum("raw"), F.sum("trusted")).first())
+    all_raw, all_trusted = (total or 0 for total in counts.agg(F.sum("raw"), F.sum("trusted")).first())
+    prior = max(min(max_prior, all_trusted), 1)
 
     def log_ratio(trusted_count: Column) -> Column:
         raw_share = F.col("raw") / all_raw
