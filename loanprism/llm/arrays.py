@@ -63,3 +63,15 @@ def pack_numbers(numbers: np.ndarray) -> bytes:
 def unpack_numbers(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
     return np.frombuffer(planes.T.tobytes(), "<u4")
+
+
+def in_bursts(batches: Iterable[pa.RecordBatch], burst_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same batches, each held back until ``burst_bytes`` have gathered or no more are coming."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= burst_bytes:
+            yield from held
+            held, size = [], 0
+    yield from held

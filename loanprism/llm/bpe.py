@@ -2,7 +2,7 @@
 
 import json
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache, partial
 
 import numpy as np
@@ -10,8 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
+from loanprism import scratch
+from loanprism.llm.arrays import in_bursts
 from loanprism.llm.corpus import words
 from loanprism.llm.word_table import CHUNK_BYTES, encode_by_words, load_tokenizer
 
@@ -24,7 +27,11 @@ _CHARACTER_OF_BYTE = {byte: chr(byte) for byte in _PRINTABLE} | {
 # Unicode's White_Space characters.
 _SPACES = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 
-_TOKENS_AT_ONCE = 200_000
+# Ids are joined to their pieces in rows of this many, because a row costs far more than a lookup.
+_IDS_PER_ROW = 8
+
+# Decoded texts go back to Spark in bursts of this size, so that the two do not keep writing to each other at once.
+_BURST_BYTES = 32 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -40,17 +47,26 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES)
     return encode_by_words(docs, tokenizer, partial(_encode_word, added), split, chunk_bytes)
 
 
-def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Give ``doc_id``, ``ids`` and the decoded ``text`` for every row, by joining each id to its piece.
+def decode(encoded: DataFrame, tokenizer_path: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Give the columns to ``keep`` and the ``text`` of every row's ``ids``, by joining each id to its piece.
 
     Special tokens are spelt out, unknown and null ids add nothing, and bytes that are no UTF-8 become U+FFFD. A null
     array counts as empty. Odd rows and other columns are treated as in ``encode``.
     """
-    spark = encoded.sparkSession
-    # The table has one row per vocabulary entry. Broadcasting it keeps a row's tokens together and in order.
+    spark, position = encoded.sparkSession, F.col("position")
+    last = F.greatest(F.size("ids") - 1, F.lit(0))
+    stretches = encoded.select(F.struct(*keep).alias("kept"), "ids").withColumn(
+        "position", F.explode(F.sequence(F.lit(0), last, F.lit(_IDS_PER_ROW)))
+    )
+    # The table has one row per vocabulary entry. Broadcasting it keeps a document's rows together and in order.
     pieces = F.broadcast(piece_table(spark, _load_byte_level(spark, tokenizer_path)))
-    tokens = encoded.select(F.col("doc_id").cast("long"), F.posexplode_outer("ids").alias("position", "id"))
-    return tokens.join(pieces, "id", "left").mapInArrow(_join_pieces, "doc_id long, ids array<int>, text string")
+    for place in range(_IDS_PER_ROW):
+        with_id = stretches.withColumn("id", F.get("ids", position + place))
+        stretches = with_id.join(pieces.withColumnRenamed("piece", f"piece_{place}"), "id", "left")
+    joined = F.concat(*[F.coalesce(f"piece_{place}", F.lit(b"")) for place in range(_IDS_PER_ROW)])
+    parts = stretches.select(F.when(position == 0, F.col("kept")).alias("kept"), joined.alias("bytes"))
+    schema = StructType([*encoded.select(*keep).schema, StructField("text", StringType())])
+    return parts.mapInArrow(lambda batches: in_bursts(_documents(batches), _BURST_BYTES), schema)
 
 
 def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
@@ -58,7 +74,8 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     byte_of = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
     pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
-    return spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    table = spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
+    return scratch.stage(table.coalesce(1))
 
 
 def _load_byte_level(spark: SparkSession, path: str) -> Tokenizer:
@@ -114,33 +131,24 @@ def _encode_word(added: dict[bytes, int], tokenizer: Tokenizer, word: bytes) ->
     return [token.id for token in tokenizer.model.tokenize(word.decode("latin-1").translate(_CHARACTER_OF_BYTE))]
 
 
-def _join_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Gather token rows until there are enough to be worth a step, and hold back the unfinished document."""
-    held, count = [], 0
+def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the rows of each document together. The first of them has its ``kept`` columns."""
+    unfinished = []
     for batch in batches:
-        if count >= _TOKENS_AT_ONCE and len(starts := _document_starts(batch)):
-            yield _documents(pa.concat_batches([*held, batch[: starts[0]]]))
-            held, count, batch = [], 0, batch[starts[0] :]
-        held.append(batch)
-        count += len(batch)
-    if count:
-        yield _documents(pa.concat_batches(held))
-
-
-def _document_starts(tokens: pa.RecordBatch) -> np.ndarray:
-    return np.flatnonzero(tokens["position"].fill_null(0).to_numpy() == 0)
-
-
-def _documents(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    bounds = np.append(_document_starts(tokens), len(tokens))
-    joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens["piece"].fill_null(b"")), b"")
-    # A document without ids is a single row without a position.
-    is_token = tokens["position"].is_valid()
-    id_bounds = np.append(0, np.cumsum(is_token))[bounds]
-    return pa.record_batch(
-        {
-            "doc_id": tokens["doc_id"].take(bounds[:-1]),
-            "ids": pa.ListArray.from_arrays(id_bounds, tokens["id"].filter(is_token).cast(pa.int32())),
-            "text": pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string()),
-        }
-    )
+        if len(starts := _document_starts(batch)):
+            yield _whole_documents(pa.concat_batches([*unfinished, batch[: starts[-1]]]))
+            unfinished, batch = [], batch[starts[-1] :]
+        unfinished.append(batch)
+    if unfinished:
+        yield _whole_documents(pa.concat_batches(unfinished))
+
+
+def _document_starts(parts: pa.RecordBatch) -> np.ndarray:
+    return np.flatnonzero(parts["kept"].is_valid())
+
+
+def _whole_documents(parts: pa.RecordBatch) -> pa.RecordBatch:
+    starts = _document_starts(parts)
+    joined = pc.binary_join(pa.ListArray.from_arrays(np.append(starts, len(parts)), parts["bytes"]), b"")
+    texts = pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+    return pa.RecordBatch.from_struct_array(parts["kept"].take(starts)).append_column("text", texts)

@@ -54,12 +54,14 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again."""
     path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(read_documents(spark, data_dir), path), path).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+    encoded = bpe.encode(read_documents(spark, data_dir), path).withColumns(
+        {
+            "n_tokens": F.size("ids").cast("long"),
+            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
+        }
     )
+    decoded = bpe.decode(encoded, path, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
 
 
 def rule_based_quality(spark: SparkSession, data_dir: str) -> DataFrame:
