@@ -35,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row's ``doc_id``, ``n_tokens``, byte-level BPE ``ids``, and a digest of the text that they decode to."""
     path = queries.tokenizer_path(queries.BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs, path), path).select(
+    return bpe.decode(bpe.encode(docs, path), path, keep=["doc_id", "ids"]).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
     )
 
