@@ -7,40 +7,29 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Values are first counted on a logarithmic grid with steps of 0.4%. Amounts below ten billion, of either
-# sign, fall into fewer than 12,000 of its cells.
-_GRID_STEPS = 256
+from loanprism import scratch
+from loanprism.operators.ordering import running_totals, value_blocks
 
 
 def fit_bins(frame: DataFrame, columns: Sequence[str], bins: int) -> Bucketizer:
-    """Fit a transformer that adds ``<column>_bin``, with at most ``bins`` about equally full bins per column.
+    """Fit a transformer that adds ``<column>_bin``, with at most ``bins`` bins per column.
 
-    The edges come from exact counts, so unlike those of a quantile sketch they do not depend on how the
-    rows are partitioned.
+    While there is room, every distinct value has a bin of its own, however rare it is or close to the next. Beyond
+    that the edges are exact quantiles, which unlike those of a sketch do not depend on how the rows are partitioned.
     """
-    value = F.col("value")
-    cells = (
-        frame.unpivot([], [F.col(name).cast("double").alias(name) for name in columns], "feature", "value")
-        .groupBy("feature", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _GRID_STEPS))
-        .agg(F.min(value).alias("lowest"), F.count("*").alias("rows"))
+    numbers = frame.unpivot([], [F.col(name).cast("double").alias(name) for name in columns], "feature", "value")
+    counts = F.count("*").alias("uses"), F.lit(1).alias("kinds")
+    tallies = scratch.stage(numbers.groupBy("feature", "value").agg(*counts))
+    own_or_quantile = f"IF(kinds_overall <= {bins}, kinds_so_far, (uses_so_far - uses) * {bins} DIV uses_overall)"
+    starts = (
+        running_totals(value_blocks(tallies, "value").transform(tallies), ["uses", "kinds"], ["feature"], "value")
+        .groupBy("feature", F.expr(own_or_quantile))
+        .agg(F.min("value").alias("lowest"))
         .collect()
     )
-    histograms = [sorted((cell.lowest, cell.rows) for cell in cells if cell.feature == name) for name in columns]
+    edges = [sorted(start.lowest for start in starts if start.feature == name)[1:] for name in columns]
     return Bucketizer(
-        splitsArray=[[-math.inf, *(_edges(histogram, bins) or [0.0]), math.inf] for histogram in histograms],
+        splitsArray=[[-math.inf, *(inner or [0.0]), math.inf] for inner in edges],
         inputCols=list(columns),
         outputCols=[f"{name}_bin" for name in columns],
     )
-
-
-def _edges(histogram: Sequence[tuple[float, int]], bins: int) -> list[float]:
-    """The lowest value of every bin but the first. While there is room, even a rare value gets its own."""
-    if len(histogram) <= bins:
-        return [lowest for lowest, _ in histogram[1:]]
-    total = sum(rows for _, rows in histogram)
-    starts: dict[int, float] = {}
-    below = 0
-    for lowest, rows in histogram:
-        starts.setdefault(below * bins // total, lowest)
-        below += rows
-    return list(starts.values())[1:]

@@ -6,15 +6,16 @@ profiles, however many loans share them.
 """
 
 import math
-from collections.abc import Callable, Hashable, Mapping
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import TypeVar
 
+import numpy as np
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +54,7 @@ def _assembler(columns: list[str]) -> VectorAssembler:
 
 
 def _training_set(train: DataFrame, columns: list[str], merge_gain: int) -> tuple[DataFrame, int]:
-    """Feature vectors with a ``weight``, and the number of rows behind them.
+    """The label and the ``columns`` as doubles with a ``weight``, and the number of rows behind them.
 
     Equal rows are merged if that leaves at least ``merge_gain`` times fewer, which pays for the shuffle.
     """
@@ -66,7 +67,7 @@ def _training_set(train: DataFrame, columns: list[str], merge_gain: int) -> tupl
     if lowest == highest:
         raise SingleClassError("the training rows must hold both defaults and good loans")
     if rows < merge_gain * distinct:
-        return _assembler(columns).transform(numbers.withColumn("weight", F.lit(1))), rows
+        return numbers.withColumn("weight", F.lit(1)), rows
 
     spark = train.sparkSession
     scratch.ensure_checkpoint_folder(spark)
@@ -75,16 +76,12 @@ def _training_set(train: DataFrame, columns: list[str], merge_gain: int) -> tupl
     profiles = numbers.groupBy(numbers.columns).agg(F.count("*").alias("weight"))
     # MLlib samples its candidate splits by position, so a fixed layout makes the fit repeatable.
     laid_out = profiles.repartition(tasks, *numbers.columns).sortWithinPartitions(numbers.columns)
-    return _assembler(columns).transform(laid_out.checkpoint()), rows
+    return laid_out.checkpoint(), rows
 
 
-def fit_logistic(
-    train: DataFrame, features: FeatureSet = LOAN_FEATURES, penalty: float = 1.0, max_iterations: int = 1000
-) -> PipelineModel:
-    """Minimise the summed log loss plus ``penalty`` times half the sum of the squared, unscaled weights."""
-    profiles, rows = _training_set(train, features.names, merge_gain=4)
+def _logistic(penalty: float, rows: int, max_iterations: int) -> LogisticRegression:
     # MLlib minimises the mean loss, so the penalty is divided by the number of rows.
-    estimator = LogisticRegression(
+    return LogisticRegression(
         labelCol=LABEL,
         weightCol="weight",
         regParam=penalty / rows,
@@ -92,7 +89,33 @@ def fit_logistic(
         maxIter=max_iterations,
         tol=1e-12,
     )
-    return PipelineModel([_assembler(features.names), estimator.fit(profiles)])
+
+
+def fit_logistic(
+    train: DataFrame, features: FeatureSet = LOAN_FEATURES, penalty: float = 1.0, max_iterations: int = 1000
+) -> PipelineModel:
+    """Minimise the summed log loss plus ``penalty`` times half the sum of the squared, unscaled weights."""
+    profiles, rows = _training_set(train, features.names, merge_gain=4)
+    assembler = _assembler(features.names)
+    return PipelineModel([assembler, _logistic(penalty, rows, max_iterations).fit(assembler.transform(profiles))])
+
+
+def fit_one_hot_logistic(
+    train: DataFrame, codes: Mapping[str, int], numeric: Sequence[str], penalty: float = 1.0, max_iterations: int = 1000
+) -> tuple[float, np.ndarray]:
+    """``fit_logistic`` with a weight for every code, where ``codes`` says how many each coded column has.
+
+    Return the intercept, and the weights of the numbers followed by those of each column's codes. A null code adds
+    nothing. The vectors are sparse, so a row costs the same however many codes there are.
+    """
+    profiles, rows = _training_set(train.fillna(dict(codes)) if codes else train, [*numeric, *codes], merge_gain=4)
+    for name, count in codes.items():
+        # Null has become the last code, which the encoder drops. The metadata spares it a pass to count the codes.
+        profiles = profiles.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": count + 1}})
+        profiles = OneHotEncoder(inputCol=name, outputCol=f"{name}_flags").fit(profiles).transform(profiles)
+    vectors = _assembler([*numeric, *(f"{name}_flags" for name in codes)]).transform(profiles)
+    model = _logistic(penalty, rows, max_iterations).fit(vectors)
+    return model.intercept, model.coefficients.toArray()
 
 
 def fit_boosting(
@@ -100,9 +123,9 @@ def fit_boosting(
 ) -> PipelineModel:
     """Fit gradient-boosted trees on log loss, without subsampling.
 
-    MLlib splits numbers only at quantile bins. Binning them beforehand gives it the same choice and
-    lets loans that differ only slightly in amount share a weighted row. With one pass per tree level,
-    merging always pays.
+    MLlib splits a number between any two of its values if it has at most ``bins`` of them, and otherwise at
+    that many quantiles. Binning by this rule beforehand lets the loans of a bin share a weighted row. With
+    one pass per tree level, merging always pays.
     """
     binning = fit_bins(train, features.numeric, settings.bins)
     columns = [*features.categorical, *binning.getOutputCols()]
@@ -116,7 +139,8 @@ def fit_boosting(
         maxBins=settings.bins,
         seed=settings.seed,
     )
-    return PipelineModel([binning, _assembler(columns), estimator.fit(profiles)])
+    assembler = _assembler(columns)
+    return PipelineModel([binning, assembler, estimator.fit(assembler.transform(profiles))])
 
 
 def merge_alike(boosting: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:

@@ -4,36 +4,44 @@ The log-odds of default are the intercept, plus each number times its weight, pl
 text value. A null or unlisted text value adds nothing.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanprism.functions.risk import HIGH_FROM, default_flag, from_log_odds
-from loanprism.models.classifiers import fit_logistic, logistic_weights
-from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES, FeatureSet
+from loanprism.models.classifiers import fit_one_hot_logistic
+from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES
 from loanprism.operators.lookup import translate
+from loanprism.operators.ordering import number_rows
 from loanprism.schemas import SAVED_MODEL
 from loanprism.sources.literals import literal_table
 
 _TERMS = {name: f"{name}_term" for name in LOAN_FEATURES.names}
 
 
-def fit_scorecard(loans: DataFrame, min_share: float = 0.005) -> DataFrame:
-    """Fit a scorecard on all complete loans, with a weight for each label that ``min_share`` of them have.
+def fit_scorecard(loans: DataFrame, penalty: float = 1.0) -> DataFrame:
+    """Fit a scorecard on all complete loans, with a weight for every label that one of them has.
 
-    Unlike the standard logistic model, it does not treat the alphabetical order of labels as a scale.
-    The share bounds the size of the scorecard, however many hand-written labels the book holds.
+    Unlike the standard logistic model, it does not treat the alphabetical order of labels as a scale. It minimises
+    the summed log loss plus ``penalty`` times half the sum of the squared weights, the intercept aside. The penalty
+    keeps the weight of a label with few loans small.
     """
-    complete = loans.where(LOAN_FEATURES.is_complete())
-    values = complete.unpivot([], list(LOAN_FEATURES.categorical), "feature", "category").dropna()
-    common = values.groupBy("feature", "category").count().where(F.col("count") >= min_share * complete.count())
-    labels = sorted(common.drop("count").collect())
+    texts, numbers = LOAN_FEATURES.categorical, LOAN_FEATURES.numeric
+    complete = loans.where(LOAN_FEATURES.is_complete()).withColumn(LABEL, default_flag())
+    values = complete.unpivot([], list(texts), "feature", "category").dropna().distinct()
+    labels = number_rows(values, "code", ["category"], ["feature"]).withColumn("code", F.col("code") - 1)
+    counts = dict(sorted(labels.groupBy("feature").count().collect()))
+    intercept, weights = fit_one_hot_logistic(translate(complete, labels, texts), counts, numbers, penalty)
 
-    flags = {f"has_{index}": F.col(feature).eqNullSafe(category) for index, (feature, category) in enumerate(labels)}
-    features = FeatureSet(categorical=tuple(flags), numeric=LOAN_FEATURES.numeric)
-    weights = logistic_weights(fit_logistic(complete.withColumns(flags | {LABEL: default_flag()}), features))
-    entries = [(name, None, weights[name]) for name in (INTERCEPT, *LOAN_FEATURES.numeric)]
-    entries += [(*label, weights[flag]) for label, flag in zip(labels, flags)]
-    return literal_table(loans.sparkSession, entries, SAVED_MODEL)
+    by_code = {
+        "feature": pa.array(np.repeat(list(counts), list(counts.values())).tolist(), pa.string()),
+        "code": pa.array([code for count in counts.values() for code in range(count)], pa.int64()),
+        "weight": weights[len(numbers) :],
+    }
+    per_label = labels.join(loans.sparkSession.createDataFrame(pa.table(by_code)), ["feature", "code"]).drop("code")
+    per_unit = [(INTERCEPT, None, intercept), *((name, None, weight) for name, weight in zip(numbers, weights))]
+    return literal_table(loans.sparkSession, per_unit, SAVED_MODEL).unionByName(per_label)
 
 
 def _with_terms(frame: DataFrame, scorecard: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from loanprism.models.binning import fit_bins
 from loanprism.models.classifiers import BoostingSettings, SingleClassError
 from loanprism.models.features import LOAN_FEATURES
 from loanprism.models.risk_model import RiskModel
-from loanprism.models.scorecard import apply_scorecard
+from loanprism.models.scorecard import apply_scorecard, fit_scorecard
 from loanprism.models.training import training_rows
 from loanprism.queries import intake, modelling
 from loanprism.queries import sql_fragments as sql
@@ -67,10 +67,10 @@ def test_logistic_predictions_rest_on_the_training_rows_only(spark, folder):
     assert list(result.test_auc.unique()) == pytest.approx([brute_force.auc(test.is_default, test.probability)])
 
 
-def test_a_fitted_scorecard_scores_like_the_exact_model_with_one_flag_per_common_label(spark, folder):
+def test_a_fitted_scorecard_scores_like_the_exact_model_with_one_flag_per_label(spark, folder):
     book = run_sql(f"SELECT *, {sql.IS_DEFAULT} AS is_default FROM loans WHERE {sql.IS_COMPLETE}", folder).to_pandas()
     flags = pd.get_dummies(book[list(LOAN_FEATURES.categorical)])
-    design = pd.concat([flags.loc[:, flags.mean() >= 0.005], book[list(LOAN_FEATURES.numeric)]], axis=1)
+    design = pd.concat([flags, book[list(LOAN_FEATURES.numeric)]], axis=1)
     exact = brute_force.logistic_probabilities(design, brute_force.logistic_weights(design, book.is_default))
 
     fitted = modelling.fit_scorecard(spark, folder)
@@ -79,6 +79,25 @@ def test_a_fitted_scorecard_scores_like_the_exact_model_with_one_flag_per_common
     assert np.abs(book.loan_id.map(scored) - exact).max() < 1e-4
 
 
+def test_a_rare_label_that_always_defaults_gets_a_weight_and_scores_high(loans):
+    is_planted = F.col("member_id") % 250 == 0
+    planted = loans.withColumns(
+        {
+            "purpose": F.when(is_planted, "rare").otherwise(F.col("purpose")),
+            "loan_status": F.when(is_planted, "Charged Off").otherwise(F.col("loan_status")),
+        }
+    )
+    rare = apply_scorecard(planted.where(is_planted), fit_scorecard(planted))
+    assert 30 <= rare.count() <= 45 and rare.agg(F.avg("probability")).first()[0] > 0.85
+
+
+def test_trees_part_two_amounts_that_are_nearly_equal(loans):
+    is_default = F.col("is_default") == 1
+    train = training_rows(loans)[1].withColumn("loan_amount", F.when(is_default, 10_040).otherwise(10_010))
+    predicted = classifiers.predict(classifiers.fit_boosting(train, settings=BoostingSettings(trees=2)), train)
+    assert predicted.where((F.col("probability") > 0.5) != is_default).isEmpty()
+
+
 def test_standard_boosting_ranks_well_and_is_calibrated(spark, medium_dir):
     features = complete_features(medium_dir)
     result = modelling.fit_boosting(spark, medium_dir).toPandas().merge(features, validate="one_to_one")
@@ -116,7 +135,7 @@ def test_bins_are_even_keep_rare_values_and_ignore_the_layout(spark):
     binning = fit_bins(frame, frame.columns, 16)
     assert fit_bins(frame.repartition(3), frame.columns, 16).getSplitsArray() == binning.getSplitsArray()
     sizes = {name: rows(binning.transform(frame).groupBy(f"{name}_bin").count(), "count") for name in frame.columns}
-    assert len(sizes["amount"]) == 16 and all(2_000 < size < 5_000 for (size,) in sizes["amount"])
+    assert len(sizes["amount"]) == 16 and all(size == 3_125 for (size,) in sizes["amount"])
     assert (sizes["rare"], sizes["constant"]) == ([(1,), (49_999,)], [(50_000,)])
 
 
