@@ -111,51 +111,37 @@ def stored_score_auc(loans: DataFrame, scores: DataFrame, dimensions: Sequence[s
     return _count_wins(tallies, groups, "default_probability").select(*groups, *CLASS_COUNTS, "auc")
 
 
-def _quantile_steps(predictions: DataFrame, groups: Sequence[str], steps: int) -> DataFrame:
-    """Cut each class into ``steps`` equal parts by rank, each with a ``floor`` and a ``ceiling`` on its values.
-
-    The sketch is off by less than one step, so the quantiles one step further out are safe limits.
-    """
-    levels = F.expr(f"array({', '.join(f'{step / steps}D' for step in range(steps + 1))})")
-    sketches = predictions.groupBy(*groups, LABEL).agg(
-        F.count("*").alias("class_rows"), F.percentile_approx("probability", levels, 3 * steps).alias("quantiles")
-    )
-    quantiles = F.col("quantiles")
-
-    def limits(step: Column) -> Column:
-        floor, ceiling = quantiles[F.greatest(step - 2, F.lit(0))], quantiles[F.least(step + 1, F.lit(steps))]
-        return F.struct(floor.alias("floor"), ceiling.alias("ceiling"))
-
-    parts = F.transform(F.sequence(F.lit(1), F.lit(steps)), limits)
-    return sketches.select(*groups, LABEL, "class_rows", F.inline(parts))
-
-
-def auc_bounds(predictions: DataFrame, groups: Sequence[str] = CANDIDATE, steps: int = 1_500) -> DataFrame:
-    """Bounds that enclose the AUC and lie at most 6/``steps`` apart, from one pass that shuffles no rows.
-
-    Putting every default at its floor and every non-default at its ceiling can only lower the AUC, and
-    the reverse can only raise it. The steps are in ranks, so clusters and ties do not widen the bounds.
+def auc_bounds(
+    predictions: DataFrame, groups: Sequence[str] = CANDIDATE, max_gap: float = 0.005, cells: int = 4_096
+) -> DataFrame:
+    """Bounds that enclose the AUC and lie at most ``max_gap`` apart, as a rule from one pass that shuffles no rows.
+
+    The classes are counted in fixed ``cells``, which are finer near 0. Only the pairs inside a cell are undecided,
+    and not even those if the cell holds a single value. A model whose probabilities crowd into so few cells that
+    too many pairs stay undecided is ranked exactly instead.
     """
-    parts = scratch.stage(_quantile_steps(usable_predictions(predictions), groups, steps))
-    is_default, floor, ceiling = F.col(LABEL) == 1, F.col("floor"), F.col("ceiling")
-    extremes = [
-        F.when(is_default, floor).otherwise(ceiling).alias("worst"),
-        F.when(is_default, ceiling).otherwise(floor).alias("best"),
-    ]
-    cases = [*groups, "extreme"]
-    moved = parts.unpivot([*groups, LABEL], extremes, "extreme", "probability")
-    aucs = _count_wins(tally(moved, cases), cases, "probability").select(*groups, "auc")
-
-    def class_size(is_in_class: Column) -> Column:
-        return F.zeroifnull(F.max(F.when(is_in_class, F.col("class_rows"))))
-
-    return (
-        parts.unionByName(aucs, allowMissingColumns=True)
-        .groupBy(*groups)
+    probability, label = F.col("probability"), F.col(LABEL)
+    counts = (
+        usable_predictions(predictions)
+        .groupBy(*groups, F.floor(F.sqrt(probability) * cells).alias("cell"))
         .agg(
-            class_size(is_default).alias("defaults"),
-            class_size(~is_default).alias("non_defaults"),
-            F.min("auc").alias("auc_low"),
-            F.max("auc").alias("auc_high"),
+            F.sum(label).alias("defaults"),
+            F.sum(1 - label).alias("non_defaults"),
+            (F.min(probability) == F.max(probability)).cast("int").alias("is_tie"),
         )
     )
+    defaults, non_defaults, is_tie = F.col("defaults"), F.col("non_defaults"), F.col("is_tie")
+    below = F.sum(non_defaults).over(Window.partitionBy(*groups).orderBy("cell")) - non_defaults
+
+    def auc(half_wins_inside: Column) -> Column:
+        half_wins = F.sum(exact_product(defaults, 2 * F.col("below") + half_wins_inside * non_defaults))
+        half_pairs = exact_product(F.sum(defaults), 2 * F.sum(non_defaults))
+        return F.try_divide(half_wins.cast("double"), half_pairs.cast("double"))
+
+    limits = [auc(is_tie).alias("auc_low"), auc(2 - is_tie).alias("auc_high")]
+    bounds = scratch.stage(counts.withColumn("below", below).groupBy(*groups).agg(*summed(*CLASS_COUNTS), *limits))
+    is_wide = F.coalesce(F.col("auc_high") - F.col("auc_low") > max_gap, F.lit(False))
+    if bounds.where(is_wide).isEmpty():
+        return bounds
+    crowded = predictions.join(bounds.where(is_wide), list(groups), "left_semi") if groups else predictions
+    return bounds.where(~is_wide).union(roc_auc(crowded, groups).select("*", "auc"))
