@@ -1,5 +1,6 @@
 """Small-file access on whatever file system a path names (local, HDFS or an object store)."""
 
+import os
 import uuid
 
 from py4j.java_gateway import JavaObject
@@ -44,7 +45,11 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears whole or not at all. Raise ``FileExistsError`` if it is already there."""
+    """Create a file that appears whole or not at all. Raise ``FileExistsError`` if it is already there.
+
+    Of two writers that race, exactly one wins on HDFS and on POSIX file systems. An object store that renames by
+    copying gives no such promise.
+    """
     files, location = resolve(spark, path)
     draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = files.create(draft, False)
@@ -52,5 +57,11 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-    if files.exists(location) or not files.rename(draft, location):
-        raise FileExistsError(path)
+    try:
+        # A POSIX rename would overwrite the winner's file, whereas a link fails.
+        if location.toUri().getScheme() == "file":
+            os.link(draft.toUri().getPath(), location.toUri().getPath())
+        elif files.exists(location) or not files.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        files.delete(draft, False)

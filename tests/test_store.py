@@ -1,5 +1,7 @@
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -98,3 +100,21 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.ensure_checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_of_writers_that_race_exactly_one_wins(store):
+    writers, start = 6, Barrier(6)
+
+    def write(name: int) -> int | None:
+        try:
+            with reopened(store).change() as change:
+                change.marks["winner"] = name
+                start.wait()
+        except StaleStoreError:
+            return None
+        return name
+
+    with ThreadPoolExecutor(writers) as pool:
+        for _ in range(10):
+            winners = [name for name in pool.map(write, range(writers)) if name is not None]
+            assert winners == [reopened(store).marks["winner"]]
