@@ -80,7 +80,7 @@ def _mix_stability(arrivals: DataFrame, book: DataFrame) -> DataFrame:
         .groupBy("feature", "month")
         .agg(
             F.sum("applicants").alias("total_applicants"),
-            *[F.sum(actual[name] - F.zeroifnull(if_empty[name])).alias(name) for name in actual],
+            *[F.sum(actual[name] - F.nvl2("loans", if_empty[name], F.lit(0))).alias(name) for name in actual],
         )
     )
     total = {name: F.col(name) + F.zeroifnull(f"base_{name}") for name in actual}
