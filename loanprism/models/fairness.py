@@ -9,14 +9,18 @@ from loanprism.models.scorecard import apply_scorecard
 from loanprism.operators.decoding import decode_categories
 from loanprism.schemas import CODED_FIELDS
 
+# The ages at which someone can take out a loan. Any other is a slip or a placeholder.
+POSSIBLE_AGES = (18, 120)
+
 
 def high_risk_by_protected_group(applicants: DataFrame, code_book: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Per protected group of the scorable applicants: how often it is rated High, and how often wrongly.
 
     ``rate_ratio`` sets the group's High rate against that of all applicants. ``false_alarm_rate`` is the
-    High rate among the group's members who went on to repay. An unknown value forms the null group.
+    High rate among the group's members who went on to repay. Unknown values and impossible ages form the
+    null group.
     """
-    age = F.col("age")
+    age = F.when(F.col("age").between(*POSSIBLE_AGES), F.col("age"))
     age_group = F.when(age < 25, "under 25").when(age < 62, "25 to 61").when(age >= 62, "62 or older")
     coded = [name for name in PROTECTED_FIELDS if name in CODED_FIELDS]
     grouped = decode_categories(applicants, code_book, coded).withColumn("age", age_group)

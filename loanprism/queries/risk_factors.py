@@ -80,8 +80,8 @@ def high_risk_by_protected_group(spark: SparkSession, data_dir: str) -> DataFram
 HIGH_RISK_BY_PROTECTED_GROUP_SQL = f"""
     WITH scored AS (
         SELECT personal_status, foreign_worker, is_default, CAST(p >= 0.5 AS INTEGER) AS is_high,
-               CASE WHEN age >= 62 THEN '62 or older' WHEN age >= 25 THEN '25 to 61'
-                    WHEN age < 25 THEN 'under 25' END AS age
+               CASE WHEN age BETWEEN 62 AND 120 THEN '62 or older' WHEN age BETWEEN 25 AND 61 THEN '25 to 61'
+                    WHEN age BETWEEN 18 AND 24 THEN 'under 25' END AS age
         FROM {sql.decoded("applicants")}
         JOIN {sql.scorecard_probabilities(sql.as_loans("applicants", "applicant_id", "NULL"))}
           ON loan_id = applicant_id)
