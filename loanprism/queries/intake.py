@@ -7,7 +7,7 @@ from loanprism.plans import ingest
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, scratch_store
 from loanprism.schemas import APPLICANT_FIELDS, CODED_FIELDS, NUMERIC_ATTRIBUTES, TABLES
-from loanprism.sources.tables import read_table, read_tables
+from loanprism.sources.tables import read_as_delivered, read_table, read_tables
 
 
 def parse_applicant_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,7 +171,7 @@ APPEND_APPLICANTS_TO_LOANS_SQL = f"""
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of every table in the data folder, as the quickest check that a delivery is complete."""
-    return profiling.table_shapes({name: read_table(spark, data_dir, name) for name in TABLES})
+    return profiling.table_shapes({name: read_as_delivered(spark, data_dir, name) for name in TABLES})
 
 
 TABLE_SHAPES_SQL = " UNION ALL ".join(

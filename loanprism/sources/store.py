@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from loanprism.functions.columns import conformed
 from loanprism.sources import filesystem
 from loanprism.sources.buckets import Buckets, quoted
+from loanprism.sources.tables import require_columns
 
 SMALL_FOLDER_BYTES = 1 << 30
 
@@ -109,6 +110,7 @@ class TableStore:
         """Fill declared tables with existing Parquet data, which is read where it lies and never changed."""
         with self.change() as change:
             for name, path in paths.items():
+                require_columns(self.spark, path, self.schemas[name])
                 change.tables[name] = Table(self.schemas[name], [filesystem.qualified(self.spark, path)])
 
     def compact(self) -> None:

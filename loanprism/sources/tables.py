@@ -1,18 +1,41 @@
 """The input tables of a data folder, each a Parquet file or folder named ``<table>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from loanprism.schemas import TABLES
 
 DEFAULT_BATCH_BYTES = 64 << 30
 
 
+class MissingColumnsError(ValueError):
+    """A delivered table lacks some of its declared columns."""
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table with the columns that its files have."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
+def require_columns(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail if Parquet data lacks a column of ``schema``, which Spark would silently fill with nulls."""
+    delivered = {column.lower() for column in spark.read.parquet(path).columns}
+    if absent := [column for column in schema.names if column not in delivered]:
+        raise MissingColumnsError(f"{path} lacks the columns {', '.join(absent)}")
+
+
+def read_declared(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet data as the named table, all of whose columns it must have."""
+    require_columns(spark, path, TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    return read_declared(spark, table_path(data_dir, name), name)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -25,9 +48,10 @@ def read_portfolio(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
-    """Read a table's files as a stream, working off a backlog in batches of about ``batch_bytes``."""
+    """Read a table's files as a stream, working off a backlog in batches of about ``batch_bytes``, or in one."""
     # The file source takes a single file only when it is named by a glob pattern.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(TABLES[name]).options(**limit).parquet(pattern)
