@@ -50,35 +50,40 @@ def _with_is_booked(per_loan: DataFrame, loans: DataFrame) -> DataFrame:
     return per_loan.join(ids, "loan_id", "left").fillna(False, "is_booked")
 
 
-def _of_unknown_loans(rows: DataFrame, loans: DataFrame) -> DataFrame:
-    """Only distinct ids are shuffled against the loans. The unknown ones are usually few enough to broadcast."""
-    unknown_ids = _with_is_booked(rows.select("loan_id").distinct(), loans).where(~F.col("is_booked"))
-    return rows.join(scratch.stage(unknown_ids), "loan_id", "left_semi").select(rows.columns)
+def _of_unknown_loans(rows: DataFrame, flagged: DataFrame) -> DataFrame:
+    """The rows whose loan is not flagged ``is_booked``. Their ids are usually few enough to broadcast."""
+    unknown_ids = scratch.stage(flagged.where(~F.col("is_booked")).select("loan_id"))
+    return rows.join(unknown_ids, "loan_id", "left_semi").select(rows.columns)
 
 
-def _all_scores(scores: DataFrame, feed: DataFrame) -> DataFrame:
+def all_scores(scores: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored and fed scores together; the stored ones have no ``score_id``."""
     return feed.unionByName(scores, allowMissingColumns=True)
 
 
-def latest_scores(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataFrame:
-    """The latest score of each known loan, and whether it was 'kept', 'updated' or 'inserted'.
+def score_standings(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataFrame:
+    """Per scored loan: its latest score as ``winner``, whether it ``was_stored`` and whether it ``is_booked``.
 
     Nulls sort first, so a row without a time is the oldest, and on equal times the feed beats the store.
     """
     per_loan = (
-        _all_scores(scores, feed)
+        all_scores(scores, feed)
         .groupBy("loan_id")
         .agg(F.max(score_event()).alias("winner"), F.bool_or(F.isnull("score_id")).alias("was_stored"))
     )
-    winners = _with_is_booked(per_loan, loans).where("is_booked").select("loan_id", "winner.*", "was_stored")
+    return _with_is_booked(per_loan, loans)
+
+
+def latest_scores(standings: DataFrame) -> DataFrame:
+    """The latest score of each known loan, and whether it was 'kept', 'updated' or 'inserted'."""
+    winners = standings.where("is_booked").select("loan_id", "winner.*", "was_stored")
     change = F.when(F.isnull("score_id"), "kept").when(F.col("was_stored"), "updated").otherwise("inserted")
     return winners.select(*RISK_SCORES.names, change.alias("change"))
 
 
-def orphan_scores(scores: DataFrame, feed: DataFrame, loans: DataFrame) -> DataFrame:
+def orphan_scores(scores: DataFrame, feed: DataFrame, standings: DataFrame) -> DataFrame:
     """The distinct stored and fed scores whose loan is not in the book."""
-    return _of_unknown_loans(_all_scores(scores, feed), loans).distinct()
+    return _of_unknown_loans(all_scores(scores, feed), standings).distinct()
 
 
 def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
@@ -100,5 +105,7 @@ def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
 def rejected_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """The distinct updates that cannot be applied, with the reason: 'invalid' or 'unknown_loan'."""
     invalid = updates.where(~is_valid_update()).withColumn("reason", F.lit("invalid"))
-    unknown = _of_unknown_loans(updates.where(is_valid_update()), loans)
+    valid = updates.where(is_valid_update())
+    # Only distinct ids are shuffled against the loans.
+    unknown = _of_unknown_loans(valid, _with_is_booked(valid.select("loan_id").distinct(), loans))
     return invalid.unionByName(unknown.withColumn("reason", F.lit("unknown_loan"))).distinct()

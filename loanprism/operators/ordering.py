@@ -107,18 +107,13 @@ def total_before(frame: DataFrame, amount: str, name: str, order_by: Sequence[st
     return ranges.select(*frame.columns, (_total_before_range(ranges, F.col(amount)) + in_range).alias(name))
 
 
-def number_by_id(
-    blocked: DataFrame, name: str, id_column: str, first_by: Sequence[str] = (), tally: DataFrame | None = None
-) -> DataFrame:
+def number_by_id(blocked: DataFrame, name: str, id_column: str, first_by: Sequence[str] = ()) -> DataFrame:
     """``number_rows`` for large tables, ordered by the non-null ``first_by`` columns and then a unique id.
 
-    ``blocked`` carries the ``value_blocks`` of the id. Its rows are counted, then shuffled once, and never
-    staged. Where counting them is costly, pass a ``tally`` whose ``rows`` add up to the same counts per
-    ``first_by`` and block.
+    ``blocked`` carries the ``value_blocks`` of the id. Its rows are counted, then shuffled once, and never staged.
     """
     cell = [*first_by, BLOCK]
-    tally = blocked.withColumn("rows", F.lit(1)) if tally is None else tally
-    starts = total_before(tally.groupBy(cell).agg(*summed("rows")), "rows", "_start", cell).drop("rows")
+    starts = total_before(blocked.groupBy(cell).count(), "count", "_start", cell).drop("count")
     in_cell = blocked.withColumn(name, F.row_number().over(Window.partitionBy(cell).orderBy(id_column)))
     return in_cell.join(starts, cell).withColumn(name, F.col("_start") + F.col(name)).drop(BLOCK, "_start")
 

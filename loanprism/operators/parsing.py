@@ -5,11 +5,11 @@ exactly the 21 applicant fields and each integer field is empty or one to nine A
 optional minus. Empty fields are null. Codes are not checked here.
 """
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanprism.operators.ordering import number_by_id, running_totals, value_blocks
+from loanprism import scratch
+from loanprism.operators.ordering import BLOCK, total_before, value_blocks
 from loanprism.schemas import APPLICANT_FIELDS, INTEGER_FIELDS
 
 _SHORT_INTEGER = "(?:-?[0-9]{1,9})?"
@@ -39,22 +39,42 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_fields(lines.where(is_well_formed()))
 
 
-def line_blocks(lines: DataFrame) -> Bucketizer:
-    """The ranges of line ids in which lines are counted, so that a bulk file is spread over many tasks."""
-    return value_blocks(lines, "line_id")
+def place_lines(lines: DataFrame, keep_accepted_text: bool = True) -> DataFrame:
+    """Give every line its ``line_no`` in its file, and count the accepted ones by file name and id as ``member_id``.
 
-
-def parse_in_file_order(lines: DataFrame, rejected: DataFrame, blocks: Bucketizer) -> DataFrame:
-    """``parse_lines`` with a ``member_id`` that counts them by file name and line id.
-
-    Lines are numbered first, as they are a quarter of the size of their fields in a shuffle. They are
-    counted as all lines less the ``rejected`` ones, for which no text has to be read.
+    A malformed line ``is_rejected`` and has its text as ``rejected_text``, so that the rejects can be read without the
+    bulk. The texts are read and matched once, and shuffled once, in blocks that spread a bulk file over many tasks.
+    They are split into fields only afterwards, as a line is a quarter of the size of its fields.
     """
-    counted, taken_out = (
-        part.select("source_file", "line_id", F.lit(sign).alias("rows")) for part, sign in ((lines, 1), (rejected, -1))
+    cell, is_rejected = ["source_file", BLOCK], F.col("is_rejected")
+    texts = {
+        "line_text": F.when(~is_rejected & F.lit(keep_accepted_text), F.col("line_text")),
+        "rejected_text": F.when(is_rejected, F.col("line_text")),
+    }
+    flagged = lines.select("line_id", "source_file", "line_text", (~is_well_formed()).alias("is_rejected"))
+    so_far = Window.partitionBy(cell).orderBy("line_id").rowsBetween(Window.unboundedPreceding, 0)
+    in_cells = scratch.stage(
+        value_blocks(lines, "line_id")
+        .transform(flagged.withColumns(texts))
+        .withColumns({"line_no": F.count("*").over(so_far), "member_id": F.count_if(~is_rejected).over(so_far)})
     )
-    accepted, tally = blocks.transform(lines.where(is_well_formed())), blocks.transform(counted.union(taken_out))
-    return with_fields(number_by_id(accepted, "member_id", "line_id", ["source_file"], tally))
+
+    sizes = in_cells.groupBy(cell).agg(F.max("line_no").alias("lines"), F.max("member_id").alias("members"))
+    lines_before = F.sum("lines").over(Window.partitionBy("source_file").orderBy(BLOCK)) - F.col("lines")
+    starts = total_before(sizes.withColumn("lines_before", lines_before), "members", "members_before", cell)
+    return in_cells.join(starts, cell).select(
+        "line_id",
+        "source_file",
+        (F.col("lines_before") + F.col("line_no")).alias("line_no"),
+        F.when(~is_rejected, F.col("members_before") + F.col("member_id")).alias("member_id"),
+        "is_rejected",
+        *texts,
+    )
+
+
+def accepted_of(placed: DataFrame) -> DataFrame:
+    """The well-formed lines among those of ``place_lines``, with their fields."""
+    return with_fields(placed.where(~F.col("is_rejected")))
 
 
 def checked_line() -> Column:
@@ -83,21 +103,14 @@ def with_rejection_reason(malformed: DataFrame) -> DataFrame:
     return malformed.withColumn("_fields", split).withColumns(findings).drop("_fields")
 
 
-def rejected_lines(lines: DataFrame, blocks: Bucketizer | None = None) -> DataFrame:
-    """The lines that are not well formed, uncut, with their place in their file and the reason.
-
-    Every line has to be counted to find those places, but only the rejected ones carry their text
-    through the shuffle.
-    """
-    flagged = lines.withColumn("is_rejected", ~is_well_formed()).select(
-        "line_id",
-        "source_file",
-        "is_rejected",
-        F.when(F.col("is_rejected"), F.col("line_text")).alias("line_text"),
-        F.lit(1).alias("lines"),
-    )
-    blocked = (blocks or line_blocks(lines)).transform(flagged)
-    rejected = running_totals(blocked, ["lines"], ["source_file"], "line_id").where("is_rejected")
-    return with_rejection_reason(rejected.withColumnRenamed("lines_so_far", "line_no")).select(
+def rejects_of(placed: DataFrame) -> DataFrame:
+    """The malformed lines among those of ``place_lines``, uncut, with their place in their file and the reason."""
+    rejects = placed.where("is_rejected").withColumn("line_text", F.col("rejected_text"))
+    return with_rejection_reason(rejects).select(
         "line_id", "source_file", "line_no", "reason", "field_count", "bad_field", "line_text"
     )
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The rejects alone. Every line has to be counted to find their places, but only they carry a text along."""
+    return rejects_of(place_lines(lines, keep_accepted_text=False))

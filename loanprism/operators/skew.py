@@ -9,8 +9,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Together these bound a sample at about a million values. They do not limit the rows in a block.
-MAX_BLOCKS = 16_384
+# Together these bound a sample at about 512 numbers per shuffle partition, however many rows there are.
+_BLOCKS_PER_PARTITION = 8
 _DRAWS_PER_BLOCK = 64
 
 # One task is done with this many rows sooner than they could be shared out.
@@ -23,7 +23,7 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def block_count(spark: SparkSession) -> int:
     """Several blocks per shuffle partition, so that hashing them fills the partitions evenly."""
-    return min(8 * shuffle_partitions(spark), MAX_BLOCKS)
+    return _BLOCKS_PER_PARTITION * shuffle_partitions(spark)
 
 
 def sample_values(frame: DataFrame, value: Column, rows: int) -> np.ndarray:
@@ -36,7 +36,7 @@ def sample_values(frame: DataFrame, value: Column, rows: int) -> np.ndarray:
 
 
 def hot_size(spark: SparkSession, rows: int) -> float:
-    """A key is hot if it holds more than this many of ``rows``, which fewer than ``MAX_BLOCKS / 2`` keys can."""
+    """A key is hot if it holds more than this many of ``rows``, which fewer than four keys per partition can."""
     return max(2 * rows / block_count(spark), ONE_TASK_ROWS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loanprism.book import LoanBook
 from loanprism.operators.decoding import DECODED_FIELDS, conform_loans, decode
 from loanprism.operators.ordering import number_by_id, value_blocks
-from loanprism.operators.parsing import line_blocks, parse_in_file_order, rejected_lines
+from loanprism.operators.parsing import accepted_of, place_lines, rejected_lines, rejects_of
 from loanprism.operators.profiling import missing_counts, profile_figures, verify_load
 from loanprism.sources.store import Change, TableStore
 
@@ -20,10 +20,13 @@ log = logging.getLogger(__name__)
 
 QUARANTINE = "rejected_lines"
 
-# Marks in the loan book: the name of the last full load, and whether it has been scored since.
+# Marks in the loan book: the name of the last full load and whether it has been scored since, whether all loans
+# came from the stream, and the batches and refreshes that have been applied since that load.
 LOAD_MARK = "load"
 SCORED_MARK = "load_is_scored"
+STREAMED_MARK = "loans_are_streamed"
 _APPENDED_MARK = "appended_batches"
+REFRESHES_MARK = "refresh_stages"
 
 
 class LoadError(RuntimeError):
@@ -67,24 +70,25 @@ def _replace_loans(change: Change, decoded: DataFrame, id_column: str, delivered
 def full_load(book: LoanBook, name: str | None) -> Iterator[Change]:
     """A change that replaces all loans, and with them the book's record of what was loaded and scored."""
     with book.change() as change:
-        change.marks |= {LOAD_MARK: name, SCORED_MARK: False, _APPENDED_MARK: []}
+        change.marks |= {LOAD_MARK: name, SCORED_MARK: False, STREAMED_MARK: False}
+        change.marks |= {_APPENDED_MARK: [], REFRESHES_MARK: {}}
         yield change
 
 
-def ingest_lines(book: LoanBook, lines: DataFrame, code_book: DataFrame, load_name: str | None = None) -> LoadReport:
+def ingest_lines(
+    book: LoanBook, lines: DataFrame, code_book: DataFrame, load_name: str | None = None, allow_empty: bool = False
+) -> LoadReport:
     """Reload the book from raw applicant lines, setting the malformed ones aside.
 
-    A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order. A
-    delivery without any such line is taken for a mistake rather than allowed to empty a filled book.
+    A line's id becomes its ``loan_id``, and ``member_id`` counts the accepted lines in file order. A delivery
+    without any such line is taken for a mistake, and empties a filled book only with ``allow_empty``.
     """
-    blocks = line_blocks(lines)
+    placed = place_lines(lines)
     with full_load(book, load_name) as change:
-        rejected = change.replace(QUARANTINE, rejected_lines(lines, blocks))
-        delivered, set_aside = lines.count(), rejected.count()
-        if delivered == set_aside and not book.loans.isEmpty():
+        delivered, set_aside = lines.count(), change.replace(QUARANTINE, rejects_of(placed)).count()
+        if delivered == set_aside and not allow_empty and not book.loans.isEmpty():
             raise LoadError(f"none of the {delivered} lines can be loaded, so the book is left as it is")
-        decoded = decode(parse_in_file_order(lines, rejected, blocks), code_book)
-        return _replace_loans(change, decoded, "line_id", delivered, set_aside)
+        return _replace_loans(change, decode(accepted_of(placed), code_book), "line_id", delivered, set_aside)
 
 
 def quarantine_lines(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -118,14 +122,20 @@ def append_applicants(
         log.info("batch %s is already in the book", batch_name)
         return book.loans.limit(0)
 
-    loans_before, highest_id = book.loans.agg(F.count("*"), F.max("loan_id")).first()
-    loans = conform_loans(_decode_in_id_order(applicants, code_book), F.col("member_id") + (highest_id or 0))
     with book.change() as change:
-        appended = change.append("loans", loans)
-        growth, batch_rows = change.read("loans").count() - loans_before, applicants.count()
-        if growth != batch_rows:
-            raise LoadError(f"{batch_rows} applicants grew the loans table by {growth} rows")
         if batch_name is not None:
             change.marks[_APPENDED_MARK] = [*appended_batches, batch_name]
-    log.info("appended %d loans to %d", growth, loans_before)
+        return add_loans(change, applicants, code_book)
+
+
+def add_loans(change: Change, applicants: DataFrame, code_book: DataFrame) -> DataFrame:
+    """The work of ``append_applicants``, as part of a larger change."""
+    loans_before, highest_id = change.read("loans").agg(F.count("*"), F.max("loan_id")).first()
+    loans = conform_loans(_decode_in_id_order(applicants, code_book), F.col("member_id") + (highest_id or 0))
+    appended = change.append("loans", loans)
+    growth, batch_rows = change.read("loans").count() - loans_before, applicants.count()
+    if growth != batch_rows:
+        raise LoadError(f"{batch_rows} applicants grew the loans table by {growth} rows")
+    change.marks[STREAMED_MARK] = False
+    log.info("appending %d loans to %d", growth, loans_before)
     return appended

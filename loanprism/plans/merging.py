@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from loanprism import scratch
 from loanprism.book import LoanBook
 from loanprism.operators import feeds
+from loanprism.sources.store import Change
 
 ORPHAN_SCORES = "orphan_scores"
 REJECTED_UPDATES = "rejected_updates"
@@ -15,8 +17,15 @@ def upsert_scores(book: LoanBook, feed: DataFrame) -> DataFrame:
     Scores of unknown loans are set aside.
     """
     with book.change() as change:
-        change.replace(ORPHAN_SCORES, feeds.orphan_scores(book.risk_scores, feed, book.loans))
-        return change.replace("risk_scores", feeds.latest_scores(book.risk_scores, feed, book.loans), ["change"])
+        return apply_scores(change, feed)
+
+
+def apply_scores(change: Change, feed: DataFrame) -> DataFrame:
+    """The work of ``upsert_scores``. Scores and loan ids are shuffled once, for both the winners and the orphans."""
+    stored = change.read("risk_scores")
+    standings = scratch.stage(feeds.score_standings(stored, feed, change.read("loans")))
+    change.replace(ORPHAN_SCORES, feeds.orphan_scores(stored, feed, standings))
+    return change.replace("risk_scores", feeds.latest_scores(standings), ["change"])
 
 
 def merge_status_updates(book: LoanBook, updates: DataFrame) -> DataFrame:
@@ -25,6 +34,12 @@ def merge_status_updates(book: LoanBook, updates: DataFrame) -> DataFrame:
     Scores and all other columns are kept. Invalid updates and those for unknown loans are set aside.
     """
     with book.change() as change:
-        change.replace(REJECTED_UPDATES, feeds.rejected_updates(book.loans, updates))
-        merged = change.replace("loans", feeds.apply_status_updates(book.loans, updates), feeds.STATUS_AUDIT_COLUMNS)
-        return merged.select("loan_id", "loan_status", *feeds.STATUS_AUDIT_COLUMNS)
+        return apply_outcomes(change, updates)
+
+
+def apply_outcomes(change: Change, updates: DataFrame) -> DataFrame:
+    """The work of ``merge_status_updates``, as part of a larger change."""
+    loans = change.read("loans")
+    change.replace(REJECTED_UPDATES, feeds.rejected_updates(loans, updates))
+    merged = change.replace("loans", feeds.apply_status_updates(loans, updates), feeds.STATUS_AUDIT_COLUMNS)
+    return merged.select("loan_id", "loan_status", *feeds.STATUS_AUDIT_COLUMNS)

@@ -44,7 +44,7 @@ def _unscorable(loans: DataFrame) -> DataFrame:
     return loans.where(~LOAN_FEATURES.is_complete()).select("loan_id", *LOAN_FEATURES.numeric)
 
 
-def _replace_scores(change: Change, scores: DataFrame, audit: Sequence[str] = ()) -> ScoringReport:
+def replace_scores(change: Change, scores: DataFrame, audit: Sequence[str] = ()) -> ScoringReport:
     """Replace all scores, and fail before anyone sees them unless each loan is scored once or set aside."""
     loans = change.read("loans")
     stored = change.replace("risk_scores", scores, audit)
@@ -78,22 +78,28 @@ def train_and_score(
     scores = build_scores(training.predictions(), scored_at, keep=["is_test"])
     with book.change() as change:
         change.append("holdout_predictions", training.held_out.withColumn("run_id", F.lit(change.version)))
-        return training, _replace_scores(change, scores, audit=["is_test"])
+        return training, replace_scores(change, scores, audit=["is_test"])
 
 
 def rescore(book: LoanBook, scorecard: DataFrame, scored_at: datetime | None = None) -> ScoringReport:
     """Replace all scores with those of an approved scorecard, without training."""
     predictions = apply_scorecard(book.loans.where(LOAN_FEATURES.is_complete()), scorecard)
     with book.change() as change:
-        return _replace_scores(change, build_scores(predictions, scored_at))
+        return replace_scores(change, build_scores(predictions, scored_at))
 
 
 def score_unscored(book: LoanBook, scorecard: DataFrame, scored_at: datetime | None = None) -> tuple[DataFrame, int]:
     """Score only the loans without any score row. Return their scores and the number still unscored."""
-    unscored = scratch.stage(unscored_loans(book.loans, book.risk_scores).select("loan_id", *LOAN_FEATURES.names))
-    predictions = apply_scorecard(unscored.where(LOAN_FEATURES.is_complete()), scorecard)
     with book.change() as change:
-        added = change.append("risk_scores", build_scores(predictions, scored_at))
+        return add_missing_scores(change, scorecard, scored_at)
+
+
+def add_missing_scores(change: Change, scorecard: DataFrame, scored_at: datetime | None) -> tuple[DataFrame, int]:
+    """The work of ``score_unscored``, as part of a larger change."""
+    without_score = unscored_loans(change.read("loans"), change.read("risk_scores"))
+    unscored = scratch.stage(without_score.select("loan_id", *LOAN_FEATURES.names))
+    predictions = apply_scorecard(unscored.where(LOAN_FEATURES.is_complete()), scorecard)
+    added = change.append("risk_scores", build_scores(predictions, scored_at))
     still_unscored = _unscorable(unscored).count()
     log.info("%d loans stay unscored because they lack a number", still_unscored)
     return added, still_unscored

@@ -2,6 +2,7 @@
 
 import math
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -61,6 +62,11 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def roughly(table_rows: list[tuple]) -> list[tuple]:
+    """The rows with doubles that compare equal to six digits."""
+    return [tuple(pytest.approx(value) if isinstance(value, float) else value for value in row) for row in table_rows]
+
+
 def _sorted_rows(result: pa.Table) -> list[tuple]:
     inexact = [pa.types.is_floating(field.type) for field in result.schema]
 
@@ -147,3 +153,27 @@ def final_plan(frame: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
+    """Once the block has ended, the list holds the rows read from files and the rows shuffled by each of its stages."""
+    context, done = spark._jsc.sc(), []
+    first = _next_stage(spark)
+    yield done
+    last = _next_stage(spark)
+    context.listenerBus().waitUntilEmpty()
+    for stage_id in range(first, last - 1):
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        done.append((stage.inputRecords(), stage.shuffleWriteRecords()))
+
+
+def _next_stage(spark: SparkSession) -> int:
+    """Stages are numbered in order, so one that is run for the purpose marks a point in time."""
+    tracker, group = spark.sparkContext.statusTracker(), uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    spark.range(1, numPartitions=1).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    (job,) = tracker.getJobIdsForGroup(group)
+    return max(tracker.getJobInfo(job).stageIds) + 1

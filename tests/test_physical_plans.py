@@ -12,7 +12,7 @@ from loanprism.queries import intake, portfolio, reports, risk_factors, trends,
 from loanprism.queries.workspace import unique_name
 from loanprism.schemas import LOANS
 from loanprism.sources.tables import read_table, read_tables
-from tests.support import assert_matches_sql, final_plan, reopened, rows, settings
+from tests.support import assert_matches_sql, final_plan, reopened, rows, settings, work_done
 
 
 @pytest.fixture(autouse=True)
@@ -92,7 +92,7 @@ def test_nothing_is_broadcast_crossed_or_gathered_in_one_task(spark, small_dir,
 @pytest.mark.parametrize("broadcast_bytes", [-1, 10 << 20])
 def test_a_feed_is_reduced_per_loan_before_it_is_shuffled(spark, small_dir, broadcast_bytes):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
-        plan = final_plan(feeds.latest_scores(*read_tables(spark, small_dir, "risk_scores", "score_feed", "loans")))
+        plan = final_plan(feeds.score_standings(*read_tables(spark, small_dir, "risk_scores", "score_feed", "loans")))
     between_scan_and_reduction = plan[plan.index("partial_max") : plan.index("score_feed.parquet")]
     assert "Exchange" not in between_scan_and_reduction
 
@@ -129,3 +129,19 @@ def test_the_detail_view_lets_a_loan_with_a_third_of_the_scores_be_split_over_ta
     with settings(spark, small_partitions):
         plan = final_plan(kpis.view("vw_applicant_detail", read_table(spark, small_dir, "loans"), scores))
     assert "skew=true" in plan
+
+
+def test_ingest_shuffles_the_lines_once(spark, book, small_dir):
+    lines, code_book = read_tables(spark, small_dir, "applicant_lines", "code_book")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 50_000}), work_done(spark) as stages:
+        ingest.ingest_lines(book, lines, code_book)
+    delivered = lines.count()
+    assert [shuffled for _, shuffled in stages if shuffled > delivered / 2] == [delivered]
+
+
+def test_an_upsert_shuffles_the_scored_loans_and_the_loan_ids_once_each(spark, book, small_dir):
+    book.adopt(loans=f"{small_dir}/loans.parquet", risk_scores=f"{small_dir}/risk_scores.parquet")
+    feed, loans = read_table(spark, small_dir, "score_feed"), book.loans.count()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 50_000}), work_done(spark) as stages:
+        merging.upsert_scores(book, feed)
+    assert len([shuffled for _, shuffled in stages if shuffled > loans / 2]) == 2
