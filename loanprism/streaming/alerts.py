@@ -3,6 +3,9 @@
 A score alerts when it is High and the loan's score just before it is Low or Medium. A late score takes
 its place in the order however late it is, so it can raise, change or withdraw an alert. The stored
 ``alerts`` table has a row for each such revision, and ``current_alerts`` reads the ones in force.
+
+Each loan's latest score is kept in Spark's keyed state, so a batch without late scores reads no history. Every row
+of the history also holds the score before it, so a late batch reads it only from its earliest score on.
 """
 
 from pyspark.sql import DataFrame
@@ -13,40 +16,61 @@ from loanprism import scratch
 from loanprism.functions.risk import HIGH
 from loanprism.operators.feeds import score_event, tiered_scores
 from loanprism.operators.ordering import previous_value
+from loanprism.operators.skew import join_one_to_many
 from loanprism.sources.store import Change, TableStore
+from loanprism.streaming.loan_state import loan_transitions
 from loanprism.streaming.sink import append_changes, append_rows, start_stream
 
 ALERTS = "alerts"
 SCORE_HISTORY = "score_history"
 
 
-def _affected_history(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The known scores that arrivals can affect: per loan, all from its earliest arrival on, and one before.
-
-    The earlier history of a loan collapses into that one row inside each task, so what is sorted follows
-    the size and lateness of a batch, not the length of the history.
+def _known_scores(batch: DataFrame, store: TableStore) -> DataFrame:
+    """The earlier scores that a batch can affect: per loan, all from its earliest arrival on, and one before."""
+    time, is_new = F.col("event.scored_at"), F.col("is_new")
+    latest = batch.where(~is_new).select("loan_id", "event")
+    if SCORE_HISTORY not in store:
+        return latest
+    spans = batch.groupBy("loan_id").agg(
+        F.min(F.when(is_new, time)).alias("since"), F.max(F.when(~is_new, time)).alias("known_until")
+    )
+    late = scratch.stage(spans.where(F.col("since") <= F.col("known_until")))
+    earliest = late.agg(F.min(F.unix_micros("since"))).first()[0]
+    if earliest is None:
+        return latest
+    recent = store.read(SCORE_HISTORY).where(F.col("scored_micros") >= earliest)
+    affected = join_one_to_many(late, recent, "loan_id").where(time >= F.col("since"))
+    scores = affected.select("loan_id", "since", F.explode(F.array("event", "previous")).alias("event")).dropna()
+    slot = F.when(time >= F.col("since"), F.col("event.score_id"))
+    history = scores.groupBy("loan_id", slot).agg(F.max("event").alias("event")).select("loan_id", "event")
+    return scratch.stage(history).union(latest)
+
+
+def _changed_steps(scores: DataFrame) -> DataFrame:
+    """Each score that is new, or whose predecessor is, with that ``previous`` score.
+
+    Copies of a score sort next to each other, a known one first. Only the first of them counts.
     """
-    since = scratch.stage(arrivals.groupBy("loan_id").agg(F.min("scored_at").alias("since")))
-    slot = F.when(F.col("scored_at") >= F.col("since"), F.col("score_id"))
-    latest = history.join(since, "loan_id").groupBy("loan_id", slot).agg(F.max(score_event()).alias("event"))
-    return scratch.stage(latest.select("loan_id", "event.*"))
-
+    steps = scores.select("*", "event.scored_at", "event.score_id", F.struct("event", "is_new").alias("step"))
+    sequence = previous_value(steps, "step", "before", ["loan_id"], ["scored_at", "score_id", "is_new"])
+    is_first_copy = ~F.col("before.event.score_id").eqNullSafe(F.col("score_id"))
+    return sequence.where(is_first_copy & (F.col("is_new") | F.col("before.is_new"))).select(
+        "loan_id",
+        F.unix_micros("scored_at").alias("scored_micros"),
+        "event",
+        F.col("before.event").alias("previous"),
+        "is_new",
+    )
 
-def _revisions(scores: DataFrame) -> DataFrame:
-    """A verdict on each High score that is new, or whose predecessor is.
 
-    Copies of a score sort next to each other, a known one first. Only the first of them is judged.
-    """
-    with_step = scores.withColumn("step", F.struct("score_id", "risk_tier", "default_probability", "is_new"))
-    sequence = previous_value(with_step, "step", "previous", ["loan_id"], ["scored_at", "score_id", "is_new"])
-    is_first_copy = F.col("previous.score_id") != F.col("score_id")
+def _revisions(steps: DataFrame) -> DataFrame:
+    """A verdict on each High score that raises an alert, or that may have raised one before."""
     is_raised = F.col("previous.risk_tier") != HIGH
-    is_revision = F.when(F.col("is_new"), is_raised).otherwise(F.col("previous.is_new"))
-    return sequence.where((F.col("risk_tier") == HIGH) & is_first_copy & is_revision).select(
-        "score_id",
+    return steps.where((F.col("event.risk_tier") == HIGH) & (is_raised | ~F.col("is_new"))).select(
+        "event.score_id",
         "loan_id",
-        "scored_at",
-        "default_probability",
+        "event.scored_at",
+        "event.default_probability",
         F.col("previous.risk_tier").alias("previous_tier"),
         F.col("previous.default_probability").alias("previous_probability"),
         is_raised.alias("is_raised"),
@@ -67,11 +91,12 @@ def track_high_risk_alerts(feed: DataFrame, store: TableStore, every: str | None
     """Keep the alerts of a score feed current."""
 
     def update(batch: DataFrame, change: Change) -> None:
-        arrivals = append_rows(change, SCORE_HISTORY, tiered_scores(batch))
-        scores = arrivals.withColumn("is_new", F.lit(True))
-        if SCORE_HISTORY in store:
-            known = _affected_history(store.read(SCORE_HISTORY), arrivals)
-            scores = scores.unionByName(known.withColumn("is_new", F.lit(False)))
-        append_changes(change, ALERTS, _revisions(scores).withColumn("revision", F.lit(change.version)), _in_force)
-
-    return start_stream(feed, store, ALERTS, update, every)
+        batch = scratch.stage(batch)
+        scores = batch.where("is_new").unionByName(_known_scores(batch, store).withColumn("is_new", F.lit(False)))
+        steps = append_rows(change, SCORE_HISTORY, _changed_steps(scores).sortWithinPartitions("scored_micros"))
+        append_changes(change, ALERTS, _revisions(steps).withColumn("revision", F.lit(change.version)), _in_force)
+
+    arrivals = tiered_scores(feed).select("loan_id", score_event().alias("event"))
+    latest_before = loan_transitions(arrivals).select("loan_id", "before.event").dropna()
+    together = arrivals.withColumn("is_new", F.lit(True)).union(latest_before.withColumn("is_new", F.lit(False)))
+    return start_stream(together, store, ALERTS, update, every, "update")

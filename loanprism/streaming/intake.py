@@ -11,6 +11,7 @@ from loanprism.models.scorecard import apply_scorecard
 from loanprism.operators.decoding import conform_loans, decode
 from loanprism.operators.parsing import is_well_formed, parse_lines, with_rejection_reason
 from loanprism.operators.profiling import daily_intake
+from loanprism.plans.ingest import STREAMED_MARK, LoadError
 from loanprism.sources.store import Change, TableStore
 from loanprism.streaming.sink import append_rows, start_stream
 
@@ -23,9 +24,14 @@ def load_lines(lines: DataFrame, code_book: DataFrame, book: LoanBook, every: st
     """Append a loan for every well-formed line as it arrives, and set the other lines aside.
 
     No row is shuffled. ``member_id`` stays null, because a gap-free number would depend on the batching.
+    A line's id becomes its ``loan_id``, which a loan from elsewhere might have too. So the stream fails, changing
+    nothing, if the book holds such loans, be it from the start or after a later reload or append.
     """
 
     def load(batch: DataFrame, change: Change) -> None:
+        if not change.marks.get(STREAMED_MARK) and not (book.loans.isEmpty() and book.risk_scores.isEmpty()):
+            raise LoadError(f"{book.root} holds loans or scores from another source; stream into an empty book")
+        change.marks[STREAMED_MARK] = True
         append_rows(change, "loans", conform_loans(decode(parse_lines(batch), code_book), F.col("line_id")))
         append_rows(change, STREAM_QUARANTINE, with_rejection_reason(batch.where(~is_well_formed())))
 

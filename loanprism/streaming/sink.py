@@ -1,17 +1,31 @@
 """The exactly-once sink that all streaming jobs write through."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from loanprism import scratch
+from loanprism.sources import filesystem
 from loanprism.sources.store import Change, TableStore
 
 # A table is tidied up whenever batches have added this many folders to it.
 FOLD_AFTER = 64
 
 
+class CheckpointMismatchError(RuntimeError):
+    """A stream's checkpoint is not the one that its stored tables were written with."""
+
+
+def _query_id(store: TableStore, checkpoint: str) -> str | None:
+    """The id that Spark gave the query when it created the checkpoint."""
+    metadata = f"{checkpoint}/metadata"
+    if not filesystem.exists(store.spark, metadata):
+        return None
+    return json.loads(filesystem.read_text(store.spark, metadata))["id"]
+
+
 def start_stream(
     stream: DataFrame,
     store: TableStore,
@@ -22,23 +36,33 @@ def start_stream(
 ) -> StreamingQuery:
     """Apply each micro-batch to ``store`` as one change, at the interval ``every`` (such as '1 minute').
 
-    Without an interval, the query works off what has arrived and stops. The batch number is saved with
-    the tables, so a batch that Spark replays after a stop is recognised and not applied twice.
+    Without an interval, the query works off what has arrived and stops. The query's id and the batch number
+    are saved with the tables, so a batch that Spark replays after a stop is recognised and not applied twice.
+    If the checkpoint is lost, or is older or newer than the tables, the stream fails rather than skip or
+    repeat rows.
     """
+    mark, checkpoint = f"stream:{name}", f"{store.root}/_streams/{name}"
+    mismatch = f"{checkpoint} does not match the stored tables; restore both together, or start a new store"
+    if mark in store.marks and store.marks[mark]["query"] != _query_id(store, checkpoint):
+        raise CheckpointMismatchError(mismatch)
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        if batch_id <= store.marks.get(f"stream:{name}", -1):
+        query_id = _query_id(store, checkpoint)
+        applied = store.marks.get(mark, {"query": query_id, "batch": -1})
+        if applied["query"] != query_id or batch_id - applied["batch"] not in (0, 1):
+            raise CheckpointMismatchError(mismatch)
+        if batch_id == applied["batch"]:
             # The batch still has to run, so that stateful operators save their state.
             batch.write.format("noop").save(mode="append")
             return
         with scratch.scope(), store.change() as change:
             apply_batch(batch, change)
-            change.marks[f"stream:{name}"] = batch_id
+            change.marks[mark] = {"query": query_id, "batch": batch_id}
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**trigger).start(checkpointLocation=f"{store.root}/_streams/{name}")
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def append_rows(change: Change, table: str, rows: DataFrame) -> DataFrame:
@@ -48,13 +72,11 @@ def append_rows(change: Change, table: str, rows: DataFrame) -> DataFrame:
     return change.append(table, rows)
 
 
-def append_changes(
-    change: Change, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame], audit: tuple[str, ...] = ()
-) -> DataFrame:
+def append_changes(change: Change, table: str, rows: DataFrame, fold: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Append to a table in which later rows supersede earlier ones, so that a batch writes only its news.
 
     Now and then ``fold`` reduces the table to the rows that still count, which keeps reading it cheap.
     """
     if table in change.tables and len(change.tables[table].folders) >= FOLD_AFTER:
         change.replace(table, fold(change.read(table)))
-    return change.append(table, rows, audit)
+    return change.append(table, rows)

@@ -1,9 +1,10 @@
 """Portfolio summaries that stay current as scores and outcomes arrive.
 
 A new event can take a loan out of one figure and into another, which a streaming aggregation cannot
-express. So each batch finds the loans whose latest event has changed, subtracts what they added to the
-stored totals before, and adds what they add now. A batch writes only those loans and the totals.
-The static ``loans`` must stay the same for the life of a stream.
+express. So each batch subtracts what its loans added to the stored totals before, and adds what they add now.
+
+The loans table is given as a second stream. It is thereby read once, into the keyed state, and no later batch scans
+or shuffles it. Its files must stay as they are for the life of the stream.
 """
 
 from collections.abc import Sequence
@@ -16,33 +17,20 @@ from loanprism.functions.measures import TOTALS, measure, measures, summed, with
 from loanprism.operators.feeds import is_valid_update, score_event, status_event, timed_scores
 from loanprism.operators.kpis import RISK_MEASURES
 from loanprism.sources.store import Change, TableStore
-from loanprism.streaming.sink import append_changes, start_stream
+from loanprism.streaming.loan_state import loan_transitions
+from loanprism.streaming.sink import start_stream
 
 TIER_SUMMARY = "tier_summary"
 PURPOSE_SUMMARY = "purpose_summary"
 
 
-def _latest_events(events: DataFrame) -> DataFrame:
-    return events.groupBy("loan_id").agg(F.max("event").alias("event"))
-
-
-def _advance(change: Change, table: str, rows: DataFrame, event: Column) -> DataFrame:
-    """Record each loan's latest event in ``table``, and return the difference that this makes.
-
-    The result has the fields of the new latest events with ``sign`` 1, and of those they supersede with
-    ``sign`` -1. Repeated and late rows are not later than what is known, so they change nothing.
-    """
-    arrivals = _latest_events(rows.select("loan_id", event.alias("event")))
-    known = change.read(table) if table in change.tables else arrivals.limit(0)
-    before = _latest_events(known.join(arrivals, "loan_id", "left_semi")).withColumnRenamed("event", "superseded")
-    is_news = F.isnull("superseded") | (F.col("event") > F.col("superseded"))
-    news = arrivals.join(before, "loan_id", "left").where(is_news)
-    return (
-        append_changes(change, table, news, _latest_events, audit=("superseded",))
-        .select("loan_id", F.stack(F.lit(2), F.lit(1), "event", F.lit(-1), "superseded").alias("sign", "event"))
-        .where(F.isnotnull("event"))
-        .select("loan_id", "sign", "event.*")
+def _moves(rows: DataFrame, event: Column, loans: DataFrame, loan_columns: Sequence[str]) -> DataFrame:
+    """Each booked loan that a batch names, twice: its earlier ``event`` has ``sign`` -1, and its latest 1."""
+    transitions = loan_transitions(
+        rows.select("loan_id", event.alias("event")), loans.select("loan_id", F.struct(*loan_columns).alias("loan"))
     )
+    signed = transitions.select(F.stack(F.lit(2), F.lit(-1), "before", F.lit(1), "after").alias("sign", "state"))
+    return signed.where(F.isnotnull("state.loan")).select("sign", "state.event", "state.loan.*")
 
 
 def _add_to_totals(change: Change, table: str, key: str, totals: Sequence[str], rows: DataFrame) -> DataFrame:
@@ -60,24 +48,16 @@ def track_tier_summary(
 
     def update(batch: DataFrame, change: Change) -> None:
         sign, probability = F.col("sign"), F.col("default_probability")
-        moves = _advance(change, "latest_scores", timed_scores(batch), score_event()).join(loans, "loan_id")
-        differences = with_loan_totals(moves, sign).withColumns(
+        scored = batch.where(F.isnotnull("event")).select("*", "event.*")
+        differences = with_loan_totals(scored, sign).withColumns(
             {"probability_rows": F.when(probability.isNotNull(), sign), "probability_sum": sign * probability}
         )
         totals = _add_to_totals(change, "tier_totals", "risk_tier", TOTALS, differences)
         figures = measures("total_loans", "total_exposure", *RISK_MEASURES)
         change.replace(TIER_SUMMARY, totals.groupBy("risk_tier").agg(*figures))
 
-    return start_stream(feed, store, TIER_SUMMARY, update, every)
-
-
-def _status_differences(moves: DataFrame, loans: DataFrame) -> DataFrame:
-    """The totals by which status ``moves`` change the book: an update counts in place of the booked status."""
-    sign = F.col("sign")
-    moved = moves.withColumnRenamed("loan_status", "reported").join(loans, "loan_id")
-    swap = F.stack(F.lit(2), "reported", sign, sign, "loan_status", -sign, F.lit(0))
-    swapped = moved.select("purpose", "loan_amount", swap.alias("loan_status", "times", "updated_loans"))
-    return with_loan_totals(swapped, F.col("times"))
+    moves = _moves(timed_scores(feed), score_event(), loans, ["loan_amount", "loan_status"])
+    return start_stream(moves, store, TIER_SUMMARY, update, every, "update")
 
 
 def track_default_by_purpose(
@@ -85,9 +65,16 @@ def track_default_by_purpose(
 ) -> StreamingQuery:
     """Keep the defaults per purpose of all loans, each under its latest valid update or else its own status."""
 
-    def add(differences: DataFrame, change: Change) -> None:
+    def update(batch: DataFrame, change: Change) -> None:
+        sign = F.col("sign")
+        current = batch.withColumns(
+            {
+                "loan_status": F.coalesce("event.loan_status", "loan_status"),
+                "updated_loans": F.when(F.isnotnull("event"), sign).otherwise(0),
+            }
+        )
         kept = ("loan_rows", "updated_loans", "default_rows", "defaulted_amount_sum")
-        totals = _add_to_totals(change, "purpose_totals", "purpose", kept, differences)
+        totals = _add_to_totals(change, "purpose_totals", "purpose", kept, with_loan_totals(current, sign))
         summary = totals.groupBy("purpose").agg(
             *measures("total_loans"),
             *summed("updated_loans"),
@@ -97,11 +84,5 @@ def track_default_by_purpose(
         )
         change.replace(PURPOSE_SUMMARY, summary)
 
-    def update(batch: DataFrame, change: Change) -> None:
-        moves = _advance(change, "latest_statuses", batch.where(is_valid_update()), status_event())
-        add(_status_differences(moves, loans), change)
-
-    if PURPOSE_SUMMARY not in store:
-        with store.change() as opening:
-            add(with_loan_totals(loans).withColumn("updated_loans", F.lit(0)), opening)
-    return start_stream(updates, store, PURPOSE_SUMMARY, update, every)
+    moves = _moves(updates.where(is_valid_update()), status_event(), loans, ["purpose", "loan_amount", "loan_status"])
+    return start_stream(moves, store, PURPOSE_SUMMARY, update, every, "update")

@@ -1,5 +1,6 @@
 """The streams must be right after every batch, whatever the order of arrival, and across stops."""
 
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -9,8 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from loanprism import scratch
+from loanprism.book import LoanBook
+from loanprism.plans import ingest
 from loanprism.queries import streams
 from loanprism.sources.store import TableStore
+from loanprism.sources.tables import read_tables
 from loanprism.streaming import alerts, intake, sink, summaries
 from loanprism.streaming.jobs import STREAMS
 from tests import odd_tables
@@ -23,6 +27,7 @@ from tests.support import (
     rows,
     stopped_after_publishing,
     stopped_before_publishing,
+    work_done,
     write_tables,
 )
 
@@ -137,3 +142,73 @@ def test_a_tier_that_loses_its_loans_or_their_amounts_shows_it(book, tmp_path):
     assert summary_after(1, {1: "Low", 2: "Low"}) == [("Low", 2, 100)]
     assert summary_after(2, {1: "High"}) == [("High", 1, 100), ("Low", 1, None)]
     assert summary_after(3, {2: "High"}) == [("High", 2, 100)]
+
+
+@pytest.mark.parametrize("other_load", [ingest.reload_applicants, ingest.append_applicants])
+@pytest.mark.parametrize("has_streamed", [False, True])
+def test_lines_are_not_streamed_among_loans_from_elsewhere(spark, book, tmp_path, odd_dir, other_load, has_streamed):
+    inbox = Inbox(tmp_path, "loans", book)
+    early, late = np.array_split(inbox.tables["applicant_lines"], 2)
+    if has_streamed:
+        inbox.deliver(early)
+        inbox.catch_up()
+    other_load(reopened(book), *read_tables(spark, odd_dir, "applicants", "code_book"))
+    version = reopened(book).version
+    inbox.deliver(late)
+    with pytest.raises(StreamingQueryException, match="from another source"):
+        inbox.catch_up()
+    assert reopened(book).version == version
+
+
+def test_a_store_and_a_checkpoint_that_do_not_belong_together_are_refused(spark, book, tmp_path):
+    inbox = Inbox(tmp_path, "loans", book)
+    first, second, third = np.array_split(inbox.tables["applicant_lines"], 3)
+    inbox.deliver(first)
+    inbox.catch_up()
+    backup = shutil.copytree(local_path(book.root), tmp_path / "backup", ignore=shutil.ignore_patterns("_streams"))
+    inbox.deliver(second)
+    inbox.catch_up()
+
+    inbox.deliver(third)
+    inbox.book = LoanBook(spark, str(backup))
+    with pytest.raises(sink.CheckpointMismatchError):
+        inbox.catch_up()
+    shutil.copytree(local_path(book.root) / "_streams", backup / "_streams")
+    with pytest.raises(StreamingQueryException, match="does not match the stored tables"):
+        inbox.catch_up()
+
+
+@pytest.mark.parametrize("name", ["tier-summary", "purpose-summary", "alerts"])
+def test_a_small_batch_costs_the_same_with_ten_times_the_state(spark, tmp_path, name):
+    def events(loan_ids: range, at: int) -> list[dict]:
+        if name == "purpose-summary":
+            paid = {"changed_at": day(at), "loan_status": "Fully Paid"}
+            return [{"update_id": 2 * one + at, "loan_id": one, **paid} for one in loan_ids]
+        low = {"scored_at": day(at), "risk_tier": "Low"}
+        return [{"score_id": 2 * one + at, "loan_id": one, **low} for one in loan_ids]
+
+    def rows_read_and_shuffled(loans: int) -> int:
+        (folder := tmp_path / str(loans)).mkdir()
+        inbox = Inbox(folder, name, LoanBook(spark, str(folder / "book")))
+        write_tables(folder, {"loans": [{"loan_id": loan_id} for loan_id in range(loans)]})
+        inbox.deliver(events(range(loans), at=0))
+        inbox.catch_up()
+        inbox.deliver(events(range(0, loans, loans // 10), at=1))
+        with work_done(spark) as stages:
+            result = inbox.catch_up()
+        assert_matches_sql(result, inbox.statement, inbox.folder)
+        return sum(map(sum, stages))
+
+    small, large = rows_read_and_shuffled(2_000), rows_read_and_shuffled(20_000)
+    assert 10 <= large <= 1.5 * small < 500
+
+
+def test_alerts_are_right_when_dense_histories_arrive_in_random_order(book, tmp_path):
+    draw, inbox = np.random.default_rng(4), Inbox(tmp_path, "alerts", book)
+    scores = [
+        {"score_id": at, "loan_id": at % 12, "scored_at": day(int(draw.integers(9))), "risk_tier": tier}
+        for at, tier in enumerate(draw.choice(["Low", "High"], 90))
+    ]
+    for records in np.array_split(draw.permutation(scores + scores[:15]), 7):
+        inbox.deliver(records)
+    assert_matches_sql(inbox.catch_up(), inbox.statement, inbox.folder)
