@@ -1,5 +1,7 @@
 """The loan book: the stored loans and risk scores that all jobs share, and the views over them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.operators.kpis import VIEWS
@@ -7,17 +9,21 @@ from loanprism.schemas import LOANS, TABLES
 from loanprism.sources.buckets import Buckets, quoted
 from loanprism.sources.store import Change, Table, TableStore
 
+log = logging.getLogger(__name__)
+
 _NAMESPACE_MARK = "view_namespace"
 
 
 class LoanBook(TableStore):
     """A store with the tables ``loans`` and ``risk_scores``, which a reader always sees as a matching pair.
 
-    ``holdout_predictions`` keeps what the candidate models of every training run predicted.
+    ``holdout_predictions`` keeps what the candidate models of every training run predicted, and ``saved_model``
+    the approved scorecard, if the book has been given one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        super().__init__(spark, root, {name: TABLES[name] for name in ("loans", "risk_scores", "holdout_predictions")})
+        declared = ("loans", "risk_scores", "holdout_predictions", "saved_model")
+        super().__init__(spark, root, {name: TABLES[name] for name in declared})
 
     @classmethod
     def existing(cls, spark: SparkSession, root: str) -> "LoanBook":
@@ -62,7 +68,10 @@ class LoanBook(TableStore):
         """Each view names the folders of both tables, so it moves from one matching pair to the next."""
         super()._publish(change)
         namespace = self.marks.get(_NAMESPACE_MARK)
-        if namespace is None or not self.spark.catalog.databaseExists(namespace):
+        if namespace is None:
+            return
+        if not self.spark.catalog.databaseExists(namespace):
+            log.warning("this catalog lacks %s, so its views still show the old book; publish them again", namespace)
             return
         loans, scores = (f"({self.tables[name].query(self.spark)})" for name in ("loans", "risk_scores"))
         for name, query in VIEWS.items():

@@ -246,3 +246,15 @@ def test_a_full_run_reports_the_accepted_lines_by_purpose(spark, small_dir):
     assert_matches_sql(report.drop("avg_default_prob_pct"), statement, small_dir)
     gap = "sum(total_loans * (avg_default_prob_pct - default_rate_pct)) / sum(total_loans)"
     assert abs(report.selectExpr(gap).first()[0]) < 2
+
+
+def test_an_empty_delivery_empties_the_book_when_that_is_allowed(filled_book, odd):
+    ingest.ingest_lines(filled_book, odd("applicant_lines").limit(0), odd("code_book"), allow_empty=True)
+    assert contents(filled_book) == ([], [])
+
+
+def test_a_writer_that_cannot_refresh_the_views_says_so(spark, filled_book, odd, caplog):
+    filled_book.publish_views(namespace := unique_name())
+    spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+    scoring.rescore(filled_book, odd("saved_model"))
+    assert "publish them again" in caplog.text
