@@ -53,13 +53,16 @@ _DETAIL_COLUMNS = f"""
     CAST(100 * default_probability AS DECIMAL(5, 2)) AS default_prob_pct, risk_tier, scored_at
 """
 
+# The summary views, each with the columns that it is grouped by and its measures.
+SUMMARIES = {
+    "vw_portfolio_overview": ([], OVERVIEW_MEASURES),
+    "vw_risk_tier_summary": (["risk_tier"], ["total_loans", "total_exposure", "avg_loan_amount", *RISK_MEASURES]),
+    "vw_default_by_purpose": (["purpose"], ["total_loans", "total_exposure", *RISK_MEASURES]),
+    "vw_default_by_employment": (["employment_length"], ["total_loans", *RISK_MEASURES]),
+}
+
 VIEWS = {
-    "vw_portfolio_overview": _summary_query([], OVERVIEW_MEASURES),
-    "vw_risk_tier_summary": _summary_query(
-        ["risk_tier"], ["total_loans", "total_exposure", "avg_loan_amount", *RISK_MEASURES]
-    ),
-    "vw_default_by_purpose": _summary_query(["purpose"], ["total_loans", "total_exposure", *RISK_MEASURES]),
-    "vw_default_by_employment": _summary_query(["employment_length"], ["total_loans", *RISK_MEASURES]),
+    **{name: _summary_query(*summary) for name, summary in SUMMARIES.items()},
     "vw_applicant_detail": f"SELECT {_DETAIL_COLUMNS} FROM {{loans}} JOIN {{scores}} USING (loan_id)",
 }
 

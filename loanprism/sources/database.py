@@ -1,9 +1,13 @@
 """A relational database reached over JDBC, in which report tools can find the loan book."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlsplit
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,6 +17,9 @@ from loanprism.sources.literals import literal_table
 BATCH_ROWS = 200
 URL_SETTING = "spark.loanprism.jdbc.url"
 
+# A range of keys that holds too many rows for one connection is cut into this many, until none does.
+_RANGE_CUTS = 8
+
 
 @dataclass(frozen=True)
 class Database:
@@ -48,36 +55,98 @@ class Database:
 
     def execute(self, *statements: str) -> None:
         """Run statements in order, in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def empty(self, table: str) -> None:
+        """Truncate a table. Where a foreign key or a missing privilege forbids that, delete its rows instead."""
+        try:
+            self.execute(f"TRUNCATE TABLE {table}")
+        except Py4JJavaError:
+            self.execute(f"DELETE FROM {table}")
+
+    def replace_view(self, name: str, query: str) -> None:
+        """Create a view, dropping one of that name in the same transaction."""
+        with self._transaction() as connection:
+            catalog = connection.getMetaData()
+            stored_name = name.upper() if catalog.storesUpperCaseIdentifiers() else name
+            exists = catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next()
+        self.execute(*[f"DROP VIEW {name}"] * exists, f"CREATE VIEW {name} AS {query}")
+
+    def columns(self, table: str) -> dict[str, str]:
+        """A table's columns by lower-case name, each quoted for use in SQL in the case that the database keeps."""
+        names = self._reader(dbtable=table).load().columns
+        return {name.lower(): self._dialect().quoteIdentifier(name) for name in names}
+
+    def read_query(self, query: str) -> DataFrame:
+        """Run a query inside the database and fetch its result, with the column names in lower case."""
+        result = self._reader(query=query).load()
+        return result.toDF(*[column.lower() for column in result.columns])
+
+    def read_table(self, name: str, key: str = "loan_id") -> DataFrame:
+        """Read a whole table over several connections, each taking about as many rows by the integer column ``key``."""
+        column = self.columns(name)[key]
+        limits = self._key_quantiles(name, column) or [0]
+        predicates = [
+            f"{column} < {limits[0]} OR {column} IS NULL",
+            *(f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(limits)),
+            f"{column} >= {limits[-1]}",
+        ]
+        properties = {"fetchsize": "10000", **self.options}
+        table = self.spark.read.jdbc(self.url, name, predicates=predicates, properties=properties)
+        return table.toDF(*[column.lower() for column in table.columns]).coalesce(self.connections)
+
+    def _key_quantiles(self, table: str, column: str) -> list[int]:
+        """Keys that cut a table into about equal parts, however its keys cluster. The rows of one key stay together.
+
+        Databases share no quantile function, so the rows are counted in ever finer ranges, each shrunk to its keys.
+        """
+        ranges = self._count_ranges(table, column)
+        total = sum(rows for *_, rows in ranges)
+        most = total / (4 * self.connections)
+        while crowded := [(low, high) for low, high, rows in ranges if low < high and rows > most]:
+            cuts = {high - (high - low) * part // _RANGE_CUTS for low, high in crowded for part in range(_RANGE_CUTS)}
+            finer = self._count_ranges(table, column, sorted(cuts | {low for low, _ in crowded}), crowded)
+            ranges = sorted([*(one for one in ranges if one[:2] not in crowded), *finer])
+        starts, before = {}, 0
+        for low, _, rows in ranges:
+            starts.setdefault(before * self.connections // total, low)
+            before += rows
+        return list(starts.values())[1:]
+
+    def _count_ranges(
+        self, table: str, column: str, cuts: Sequence[int] = (), within: Sequence[tuple[int, int]] = ()
+    ) -> list[tuple[int, int, int]]:
+        """The lowest key, highest key and number of rows between each two ``cuts``, counting only keys ``within``."""
+
+        def range_number(first: int, last: int) -> str:
+            if first == last:
+                return str(first)
+            middle = (first + last) // 2
+            lower, upper = range_number(first, middle), range_number(middle + 1, last)
+            return f"CASE WHEN {column} < {cuts[middle]} THEN {lower} ELSE {upper} END"
+
+        conditions = [f"{column} BETWEEN {low} AND {high}" for low, high in within]
+        wanted = " OR ".join(conditions) or f"{column} IS NOT NULL"
+        keys = f"SELECT {column} AS id, {range_number(0, len(cuts))} AS part FROM {table} WHERE {wanted}"
+        counts = f"SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS n FROM ({keys}) t GROUP BY part"
+        return [(int(low), int(high), rows) for low, high, rows in self.read_query(counts).collect()]
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
         connection = self._dialect().createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+            yield connection
             connection.commit()
         finally:
             connection.rollback()
             connection.close()
 
-    def column(self, table: str, name: str) -> str:
-        """A column's quoted name for use in SQL, in the case in which the database keeps it."""
-        stored = {column.lower(): column for column in self._reader(dbtable=table).load().columns}
-        return self._dialect().quoteIdentifier(stored[name.lower()])
-
-    def read_query(self, query: str) -> DataFrame:
-        """Run a query inside the database and fetch its result."""
-        return self._reader(query=query).load()
-
-    def read_table(self, name: str, key: str = "loan_id") -> DataFrame:
-        """Read a whole table over several connections, each taking a range of the integer column ``key``."""
-        column = self.column(name, key)
-        lowest, highest = self.read_query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {name}").first()
-        ranges = {"partitionColumn": key, "lowerBound": lowest or 0, "upperBound": highest or 0}
-        table = self._reader(dbtable=name, numPartitions=self.connections, fetchsize=10_000, **ranges).load()
-        return table.toDF(*[column.lower() for column in table.columns])
-
     def _dialect(self):
         return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 

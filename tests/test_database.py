@@ -4,12 +4,15 @@ from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from loanprism.functions.columns import conformed
+from loanprism.operators import kpis
 from loanprism.plans import export, scoring
 from loanprism.plans.ingest import LoadError
 from loanprism.sources.database import Database
 from loanprism.sources.tables import read_portfolio, read_table
-from tests.support import reopened, rows, table
+from tests.support import reopened, roughly, rows, table
 
 
 @pytest.fixture
@@ -92,3 +95,47 @@ def test_an_import_from_a_database_that_changes_meanwhile_stores_nothing(spark,
 def test_a_cluster_may_not_use_an_embedded_database():
     with pytest.raises(RuntimeError, match="JDBC URL"):
         Database.embedded(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))
+
+
+def assert_views_match(database: Database, loans, scores) -> None:
+    for name in kpis.VIEWS:
+        stored, expected = database.read_query(f"SELECT * FROM {name}"), kpis.view(name, loans, scores)
+        assert stored.columns == expected.columns
+        close = roughly(rows(expected))
+        assert rows(stored.select(conformed(stored.columns, expected.schema))) == close
+
+
+def test_the_views_in_the_database_equal_sparks_and_follow_its_tables(spark, odd_dir, database):
+    portfolio = read_portfolio(spark, odd_dir)
+    export.export_book(*portfolio, database)
+    assert rows(export.publish_views(database)) == rows(export.publish_views(database))
+    assert_views_match(database, *portfolio)
+
+    # One default in 32 and a mean of -0.125% both lie exactly between two roundings.
+    purposes = ["car"] * 32 + ["car ", "Car", "cár", "", " ", None]
+    loans = [
+        {"loan_id": at, "purpose": purpose, "loan_status": "Charged Off" + " " * at}
+        for at, purpose in enumerate(purposes)
+    ]
+    scores = [{"loan_id": at, "default_probability": -0.0012 if at % 2 else -0.0013} for at in range(len(loans))]
+    portfolio = table(spark, "loans", loans), table(spark, "risk_scores", scores)
+    export.export_book(*portfolio, database)
+    assert_views_match(database, *portfolio)
+
+
+def test_outlying_and_clustered_ids_are_still_read_over_all_connections(spark, database):
+    ids = [-(2**63), *range(300), *range(10**12, 10**12 + 1_000, 10), 2**63 - 1, None]
+    database.append("risk_scores", table(spark, "risk_scores", [{"loan_id": loan_id} for loan_id in ids]))
+    sizes = database.read_table("risk_scores").groupBy(F.spark_partition_id()).count()
+    per_connection = [size for (size,) in rows(sizes, "count")]
+    assert sum(per_connection) == len(ids) and len(per_connection) == database.connections and max(per_connection) < 130
+
+
+def test_a_table_that_may_not_be_truncated_is_emptied_all_the_same(database):
+    database.execute(
+        "CREATE TABLE parents (id INT PRIMARY KEY)",
+        "CREATE TABLE children (id INT REFERENCES parents)",
+        "INSERT INTO parents VALUES (1)",
+    )
+    database.empty("parents")
+    assert database.read_query("SELECT * FROM parents").isEmpty()
