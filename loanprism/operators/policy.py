@@ -5,24 +5,24 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanprism.functions.measures import summed
+from loanprism.functions.measures import summed, with_loan_totals
 from loanprism.functions.ratios import percent
-from loanprism.operators.kpis import scored_totals
 from loanprism.operators.ordering import running_totals, value_blocks
-from loanprism.operators.segments import usable_scores
+from loanprism.operators.segments import latest_usable_scores
 from loanprism.schemas import PROBABILITY
 
 
 def approval_curve(loans: DataFrame, scores: DataFrame, step: Decimal = Decimal("0.05")) -> DataFrame:
     """The book that would have been lent if only probabilities up to each multiple of ``step`` were approved.
 
-    The windows run over one row per limit, of which four-place probabilities allow at most 10,000.
+    A loan is lent once, on its latest usable score. The windows run over one row per limit, of which four-place
+    probabilities allow at most 10,000.
     """
     probability = F.col("default_probability")
     limit = F.least(F.greatest(F.ceil(probability / step), F.lit(1)) * step, F.lit(1)).cast(PROBABILITY)
     so_far = Window.orderBy("max_probability")
     return (
-        scored_totals(loans, usable_scores(scores), ["default_probability"])
+        with_loan_totals(loans.join(latest_usable_scores(scores), "loan_id"))
         .groupBy(limit.alias("max_probability"))
         .agg(*summed("loan_rows", "default_rows", "amount_sum", "defaulted_amount_sum"))
         .select(

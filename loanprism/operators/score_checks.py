@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanprism.functions.measures import measure, measures
+from loanprism.functions.measures import measure, measures, with_loan_totals
 from loanprism.functions.risk import HIGH, HIGH_FROM, LOW, MEDIUM, MEDIUM_FROM, TIERS, default_flag, is_probability
-from loanprism.operators.kpis import scored_totals, segment_kpis
-from loanprism.operators.segments import usable_scores
+from loanprism.operators.kpis import segment_kpis
+from loanprism.operators.segments import latest_usable_scores
 
 
 def _place_tiers(tiers: DataFrame, figure: str) -> DataFrame:
@@ -30,13 +30,14 @@ def verify_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
 def tier_surprise(loans: DataFrame, scores: DataFrame) -> DataFrame:
     """Per tier, by how many standard deviations the defaults exceed what the stored probabilities predict.
 
-    Defaults are taken to be independent. Beyond about 3, in either direction, chance is no explanation.
+    A loan has one outcome, so it counts once, under its latest usable score. Defaults are taken to be
+    independent. Beyond about 3, in either direction, chance is no explanation.
     """
     probability = F.col("default_probability").cast("double")
-    expected = F.sum(F.col("loan_rows") * probability)
-    deviation = F.sqrt(F.sum(F.col("loan_rows") * probability * (1 - probability)))
+    expected = F.sum(probability)
+    deviation = F.sqrt(F.sum(probability * (1 - probability)))
     return (
-        scored_totals(loans, usable_scores(scores), ["risk_tier", "default_probability"])
+        with_loan_totals(loans.join(latest_usable_scores(scores), "loan_id"))
         .groupBy("risk_tier")
         .agg(
             *measures("total_loans", "total_defaults"),

@@ -20,6 +20,12 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(is_probability(F.col("default_probability")))
 
 
+def latest_usable_scores(scores: DataFrame) -> DataFrame:
+    """One usable score per loan: the latest, then the highest, then that with the later tier. Nulls lose."""
+    score = F.struct("scored_at", "default_probability", "risk_tier")
+    return usable_scores(scores).groupBy("loan_id").agg(F.max(score).alias("score")).select("loan_id", "score.*")
+
+
 def _segment_rates(loans: DataFrame, scores: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """All dimensions from one join."""
     return (

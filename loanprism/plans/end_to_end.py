@@ -1,18 +1,15 @@
 """From raw applicant lines to published KPI views in one call."""
 
-import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, Row
 
 from loanprism.book import LoanBook
 from loanprism.models.training import Fit
-from loanprism.plans.ingest import LOAD_MARK, SCORED_MARK, LoadError, ingest_lines
-from loanprism.plans.reporting import publish_kpi_views
+from loanprism.plans.ingest import LOAD_MARK, SCORED_MARK, ingest_lines
+from loanprism.plans.reporting import publish_checked_views
 from loanprism.plans.scoring import train_and_score
 
-log = logging.getLogger(__name__)
-
 
 def ingest_score_and_publish(
     book: LoanBook,
@@ -32,9 +29,4 @@ def ingest_score_and_publish(
         ingest_lines(book, read_lines(), code_book, load_name)
     if not book.marks[SCORED_MARK]:
         train_and_score(book, candidates)
-    checks = publish_kpi_views(book, namespace).collect()
-    for check in checks:
-        log.info("view check: %s", check.asDict())
-    if len({(check.total_loans, check.total_defaults) for check in checks}) != 1:
-        raise LoadError(f"the published views disagree: {checks}")
-    return checks
+    return publish_checked_views(book, namespace)

@@ -1,17 +1,21 @@
 """Jobs that publish the loan book to its readers: catalog views and report datasets."""
 
+import logging
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanprism import scratch
 from loanprism.book import LoanBook
-from loanprism.operators import visuals
+from loanprism.operators import backfill, visuals
 from loanprism.operators.kpis import VIEWS, applicant_detail
+from loanprism.plans.ingest import LoadError
 from loanprism.sources.store import TableStore
 
+log = logging.getLogger(__name__)
+
 
 def _stacked(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -37,6 +41,16 @@ def publish_kpi_views(book: LoanBook, namespace: str) -> DataFrame:
     return _stacked(_check_view(name, book.view(name)) for name in VIEWS)
 
 
+def publish_checked_views(book: LoanBook, namespace: str) -> list[Row]:
+    """``publish_kpi_views``, failing if the views disagree."""
+    checks = publish_kpi_views(book, namespace).collect()
+    for check in checks:
+        log.info("view check: %s", check.asDict())
+    if len({(check.total_loans, check.total_defaults) for check in checks}) != 1:
+        raise LoadError(f"the published views disagree: {checks}")
+    return checks
+
+
 def refresh_overview_page(book: LoanBook, reports: TableStore) -> DataFrame:
     """Replace the four datasets of the overview page from one join, and return their rows together."""
     cells = scratch.stage(visuals.overview_cells(book.loans, book.risk_scores))
@@ -58,3 +72,10 @@ def refresh_deep_dive_page(book: LoanBook, reports: TableStore) -> DataFrame:
         chart = change.replace("credit_history_chart", visuals.credit_history_chart(detail))
         change.replace("slicer_values", visuals.slicer_values(chart))
     return chart
+
+
+def backfill_history(book: LoanBook, feed: DataFrame, updates: DataFrame, reports: TableStore) -> DataFrame:
+    """Replace the monthly history of the tier summary, and return it."""
+    history = backfill.month_end_history(book.loans, book.risk_scores, feed, updates)
+    with reports.change() as change:
+        return change.replace("month_end_history", history)

@@ -10,7 +10,7 @@ from loanprism.models import classifiers, experiments, features, scorecard, spli
 from loanprism.models.classifiers import BOOSTING, LOGISTIC, SingleClassError
 from loanprism.models.risk_model import RiskModel
 from loanprism.models.training import standard_candidates, train, training_rows
-from loanprism.plans import end_to_end, scoring
+from loanprism.plans import end_to_end, renewal, scoring
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, scratch_store, unique_name
 from loanprism.sources.literals import literal_table
@@ -84,6 +84,12 @@ def fit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.fit_scorecard(read_table(spark, data_dir, "loans"))
 
 
+def retrain_and_promote_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a refitted scorecard challenge the approved one on a copy of the book, and return both their predictions."""
+    book = scratch_book(spark, data_dir, "loans", "risk_scores", "saved_model")
+    return renewal.renew_scorecard(book, read_table(spark, data_dir, "status_updates"), name=data_dir)
+
+
 def boosting_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features in the order in which the boosting model relies on them."""
     return experiments.feature_importance(read_table(spark, data_dir, "loans"))

@@ -1,15 +1,31 @@
 """The KPI views of the scored portfolio, and comparisons between its segments."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loanprism.operators import kpis, policy, segments
+from loanprism.models import losses
+from loanprism.operators import headlines, kpis, policy, segments
 from loanprism.plans import reporting
 from loanprism.queries import sql_fragments as sql
 from loanprism.queries.workspace import scratch_book, unique_name
 from loanprism.sources.tables import read_portfolio, read_table
 
+# The headline figures known for the 1,000 applicants of the public Statlog credit data, with the places they are
+# quoted to.
+PUBLISHED_FIGURES = {
+    "total_loans": "1000",
+    "exposure_millions": "3.27",
+    "default_rate": "30",
+    "risk_tier=High": "54.8",
+    "risk_tier=Low": "13.7",
+    "purpose=education": "44",
+    "purpose=others": "42",
+    "employment_length=< 1 year": "40.7",
+    "employment_length=4-7 years": "22.4",
+    "high_to_low": "4",
+}
+
 
 def portfolio_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of the scored portfolio in one row."""
@@ -187,7 +203,7 @@ def approval_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 APPROVAL_CURVE_SQL = f"""
-    WITH usable AS (SELECT * FROM {sql.PAIRS} WHERE default_probability BETWEEN 0 AND 1),
+    WITH usable AS {sql.LATEST_USABLE_PAIRS},
     limits AS (SELECT CAST(step * 0.05 AS DECIMAL(5, 4)) AS max_probability FROM range(1, 21) steps(step))
     SELECT max_probability, count(*) AS approved_loans, count(*) / (SELECT count(*) FROM usable) AS approved_share,
            {sql.EXPOSURE} AS approved_exposure, {sql.DEFAULTS} AS approved_defaults,
@@ -219,3 +235,37 @@ EXPOSURE_CONCENTRATION_SQL = """
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and tail of loan amounts per tier, which a mean hides."""
     return segments.amount_quantiles(*read_portfolio(spark, data_dir))
+
+
+def check_published_figures(
+    spark: SparkSession, data_dir: str, published: Mapping[str, str] = PUBLISHED_FIGURES
+) -> DataFrame:
+    """Recompute published headline figures from the stored tables, and flag those that they do not bear out."""
+    return headlines.check_figures(*read_portfolio(spark, data_dir), published)
+
+
+CHECK_PUBLISHED_FIGURES_SQL = f"""
+    WITH pairs AS {sql.PAIRS},
+    rates AS (
+        SELECT dimension || '=' || segment AS figure, 100 * sum(is_default) / count(*) AS actual
+        FROM {sql.stacked("pairs", segments.DIMENSIONS, "dimension", "segment")} GROUP BY figure),
+    actuals AS (
+        SELECT * FROM rates
+        UNION ALL SELECT 'total_loans', count(*) FROM pairs
+        UNION ALL SELECT 'exposure_millions', sum(loan_amount) / 1e6 FROM pairs
+        UNION ALL SELECT 'default_rate', 100 * sum(is_default) / count(*) FROM pairs
+        UNION ALL
+        SELECT 'high_to_low', max(actual) FILTER (figure = 'risk_tier=High')
+                              / nullif(max(actual) FILTER (figure = 'risk_tier=Low'), 0)
+        FROM rates)
+    SELECT figure, CAST(written AS DOUBLE) AS published, actual,
+           round(actual, CAST(length(split_part(written, '.', 2)) AS INTEGER)) IS NOT DISTINCT FROM published
+               AS is_match
+    FROM (VALUES {", ".join(map(str, PUBLISHED_FIGURES.items()))}) figures(figure, written)
+    LEFT JOIN actuals USING (figure)
+"""
+
+
+def portfolio_loss_quantiles(spark: SparkSession, data_dir: str, correlation: float = 0.1) -> DataFrame:
+    """What the portfolio and each tier could lose in one bad period out of 10, 20 and 100."""
+    return losses.loss_quantiles(*read_portfolio(spark, data_dir), correlation)

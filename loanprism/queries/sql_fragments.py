@@ -94,6 +94,12 @@ MEAN_PROBABILITY = percent("sum(default_probability)", "count(default_probabilit
 
 PAIRS = f"(SELECT *, {IS_DEFAULT} AS is_default FROM loans JOIN risk_scores USING (loan_id))"
 
+LATEST_USABLE_PAIRS = f"""(
+    SELECT * FROM {PAIRS} WHERE default_probability BETWEEN 0 AND 1
+    QUALIFY row_number() OVER (
+        PARTITION BY loan_id
+        ORDER BY scored_at DESC NULLS LAST, default_probability DESC, risk_tier DESC NULLS LAST) = 1)"""
+
 TIERED_FEED = """(
     SELECT DISTINCT * FROM score_feed WHERE scored_at IS NOT NULL AND risk_tier IN ('Low', 'Medium', 'High'))"""
 

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.models.features import LOAN_FEATURES
-from loanprism.operators import drift, histories, monitoring
+from loanprism.operators import cohorts, drift, histories, monitoring
+from loanprism.plans import reporting
 from loanprism.queries import sql_fragments as sql
+from loanprism.queries.workspace import scratch_book, scratch_store
 from loanprism.sources.tables import read_table, read_tables
 
 
@@ -157,3 +159,67 @@ MONTHLY_OUTCOME_REVERSALS_SQL = f"""
 def approx_rescored_loans(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different loans were scored into each tier, per month and up to that month."""
     return monitoring.rescored_loans(read_table(spark, data_dir, "score_feed"))
+
+
+def month_end_portfolio_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the tier summary as it stood at each month end, with the scores and outcomes then in force."""
+    book = scratch_book(spark, data_dir, "loans", "risk_scores")
+    feed, updates = read_tables(spark, data_dir, "score_feed", "status_updates")
+    return reporting.backfill_history(book, feed, updates, scratch_store(spark))
+
+
+MONTH_END_PORTFOLIO_HISTORY_SQL = f"""
+    WITH scores AS (
+        SELECT *, {sql.utc("month", "scored_at")} AS since
+        FROM (SELECT * FROM score_feed UNION ALL BY NAME SELECT * FROM risk_scores) SEMI JOIN loans USING (loan_id)
+        WHERE scored_at IS NOT NULL),
+    updates AS (
+        SELECT *, {sql.utc("month", "changed_at")} AS since FROM {sql.VALID_UPDATES} SEMI JOIN loans USING (loan_id)),
+    months AS (SELECT since AS month FROM scores UNION SELECT since FROM updates),
+    held AS (
+        SELECT month, loan_id, risk_tier, default_probability FROM months JOIN scores ON since <= month
+        QUALIFY row_number() OVER (
+            PARTITION BY month, loan_id
+            ORDER BY scored_at DESC, score_id DESC NULLS LAST,
+                     default_probability DESC NULLS LAST, risk_tier DESC NULLS LAST) = 1),
+    reported AS (
+        SELECT month, loan_id, loan_status AS outcome FROM months JOIN updates ON since <= month
+        QUALIFY row_number() OVER (PARTITION BY month, loan_id ORDER BY changed_at DESC, update_id DESC) = 1),
+    standing AS (
+        SELECT *, CASE WHEN coalesce(outcome, loan_status) = 'Charged Off' THEN 1 ELSE 0 END AS is_default
+        FROM held JOIN loans USING (loan_id) LEFT JOIN reported USING (month, loan_id))
+    SELECT month, risk_tier, count(*) AS total_loans, {sql.EXPOSURE} AS total_exposure,
+           {sql.DEFAULTS} AS total_defaults, {sql.DEFAULT_RATE} AS default_rate_pct,
+           {sql.MEAN_PROBABILITY} AS avg_default_prob_pct
+    FROM standing GROUP BY month, risk_tier
+"""
+
+
+def default_curves_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How defaults build up in each monthly cohort of watched loans, allowing for the loans that are still open."""
+    return cohorts.default_curves(*read_tables(spark, data_dir, "score_feed", "status_updates"))
+
+
+DEFAULT_CURVES_BY_COHORT_SQL = f"""
+    WITH entries AS (
+        SELECT * FROM {sql.TIERED_FEED}
+        QUALIFY row_number() OVER (PARTITION BY loan_id ORDER BY scored_at, score_id DESC) = 1),
+    horizon AS (
+        SELECT max(scored_at)
+        FROM (SELECT scored_at FROM {sql.TIERED_FEED} UNION ALL SELECT changed_at FROM {sql.VALID_UPDATES})),
+    followed AS (
+        SELECT {sql.utc("month", "scored_at")} AS cohort_month, risk_tier, {sql.IS_DEFAULT} AS is_default,
+               CAST((epoch_us(coalesce(changed_at, (FROM horizon))) - epoch_us(scored_at)) // 86400000000 AS INTEGER)
+                   AS age_days
+        FROM entries e LEFT JOIN {sql.VALID_UPDATES} u ON u.loan_id = e.loan_id AND changed_at > scored_at
+        QUALIFY row_number() OVER (PARTITION BY e.loan_id ORDER BY changed_at, update_id DESC) = 1),
+    ages AS (
+        SELECT cohort_month, risk_tier, age_days,
+               CAST(sum(count(*)) OVER (PARTITION BY cohort_month, risk_tier ORDER BY age_days DESC) AS BIGINT)
+                   AS loans_at_risk,
+               {sql.DEFAULTS} AS total_defaults
+        FROM followed GROUP BY cohort_month, risk_tier, age_days)
+    SELECT *, 1 - product(1 - total_defaults / loans_at_risk)
+                      OVER (PARTITION BY cohort_month, risk_tier ORDER BY age_days) AS cumulative_default_rate
+    FROM ages
+"""

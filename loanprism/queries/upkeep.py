@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanprism.models import scorecard
 from loanprism.operators import score_checks
-from loanprism.plans import merging, scoring
+from loanprism.plans import merging, refresh, scoring
 from loanprism.queries import sql_fragments as sql
-from loanprism.queries.workspace import scratch_book
+from loanprism.queries.intake import APPEND_APPLICANTS_TO_LOANS_SQL
+from loanprism.queries.workspace import scratch_book, unique_name
 from loanprism.sources.tables import read_portfolio, read_table, read_tables
 
 # A fixed stamp for new scores, which makes the rescoring queries repeatable.
@@ -53,8 +54,7 @@ def tier_default_surprise(spark: SparkSession, data_dir: str) -> DataFrame:
 TIER_DEFAULT_SURPRISE_SQL = f"""
     SELECT risk_tier, count(*) AS total_loans, {sql.DEFAULTS} AS total_defaults, sum(p) AS expected_defaults,
            sum(is_default - p) / nullif(sqrt(sum(p * (1 - p))), 0) AS z_score
-    FROM (SELECT *, CAST(default_probability AS DOUBLE) AS p FROM {sql.PAIRS})
-    WHERE p BETWEEN 0 AND 1 GROUP BY risk_tier
+    FROM (SELECT *, CAST(default_probability AS DOUBLE) AS p FROM {sql.LATEST_USABLE_PAIRS}) GROUP BY risk_tier
 """
 
 
@@ -159,3 +159,30 @@ MERGE_STATUS_UPDATES_SQL = f"""
            coalesce(latest.loan_status, loans.loan_status) IS DISTINCT FROM loans.loan_status AS is_changed
     FROM loans LEFT JOIN latest USING (loan_id)
 """
+
+
+def refresh_book_incrementally(spark: SparkSession, data_dir: str, scored_at: datetime = RUN_TIME) -> DataFrame:
+    """Refresh a copy of the book with all outcomes, scores and applicants, and return every loan as it then stands."""
+    book = scratch_book(spark, data_dir, "loans", "risk_scores")
+    delivery = refresh.Delivery(data_dir, *read_tables(spark, data_dir, "status_updates", "score_feed", "applicants"))
+    code_book, saved_model = read_tables(spark, data_dir, "code_book", "saved_model")
+    refresh.refresh_book(book, delivery, code_book, saved_model, unique_name(), scored_at)
+    return refresh.refreshed_loans(book)
+
+
+REFRESH_BOOK_INCREMENTALLY_SQL = f"""
+    WITH book AS (
+        SELECT loans.* REPLACE (merged.loan_status AS loan_status), false AS is_new
+        FROM loans JOIN ({MERGE_STATUS_UPDATES_SQL}) merged USING (loan_id)
+        UNION ALL
+        SELECT *, true FROM ({APPEND_APPLICANTS_TO_LOANS_SQL})),
+    upserted AS ({UPSERT_LATEST_SCORES_SQL}),
+    scores AS (
+        SELECT * EXCLUDE (change), CASE WHEN change = 'kept' THEN 'stored' ELSE 'feed' END AS origin FROM upserted
+        UNION ALL
+        SELECT loan_id, {sql.rounded("p")}, {sql.tier("p")}, TIMESTAMPTZ '2025-07-01 00:00:00+00', 'model'
+        FROM {sql.scorecard_probabilities("book")} ANTI JOIN upserted USING (loan_id))
+    SELECT loan_id, is_new, loan_amount, purpose, loan_status, default_probability, risk_tier, scored_at,
+           coalesce(origin, 'none') AS score_source
+    FROM book LEFT JOIN scores USING (loan_id)
+"""
