@@ -85,8 +85,11 @@ def fit_grade_model(docs: DataFrame, ratings: DataFrame, training: Training = Tr
     """
     draw = F.xxhash64("doc_id")
     graded = ratings.select("doc_id", F.col("grade").cast("double")).dropna()
-    present = graded.groupBy("doc_id").agg(F.min("grade").alias("grade")).join(docs, "doc_id", "left_semi")
-    sample = Lookup.of(present.orderBy(draw).limit(training.max_examples))
+    lowest = graded.groupBy("doc_id").agg(F.min("grade").alias("grade"))
+    rated = scratch.stage(lowest.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Hashes are uniform, so the first ones lie below this limit and the others need not meet in one task.
+    share = min(1.0, (2 * training.max_examples + 100) / max(rated.count(), 1))
+    sample = Lookup.of(rated.where(draw <= (2 * share - 1) * 2.0**63).orderBy(draw).limit(training.max_examples))
 
     @F.arrow_udf("array<int>")
     def features_of(texts: pa.Array) -> pa.Array:
@@ -152,5 +155,6 @@ def _fit(examples: pa.Table, training: Training) -> GradeModel:
     used = is_common[features]
     lengths = np.add.reduceat(used, np.cumsum(lengths) - lengths, dtype=np.int64)
     renumbered = (np.cumsum(is_common) - 1)[features[used]]
-    weights[is_common], thresholds = fit_ordinal(renumbered, lengths, levels, training.l1, training.l2, training.max_steps)
+    fitted, thresholds = fit_ordinal(renumbered, lengths, levels, training.l1, training.l2, training.max_steps)
+    weights[is_common] = fitted
     return GradeModel(grades.tolist(), thresholds.tolist(), weights)
