@@ -38,7 +38,7 @@ def shingle_hashes(text: bytes, width: int) -> np.ndarray:
 
 
 def probe_ranks(bins: int) -> np.ndarray:
-    """At ``[i, j]``, how early bin ``i`` tries bin ``j``. Each tries itself, then the others in its own random order."""
+    """At ``[i, j]``, how early bin ``i`` tries bin ``j``: itself first, then the others in its own random order."""
     probing, probed = np.indices((bins, bins), np.uint64)
     draws = hash_columns([probing + np.uint64(1), probed]) | np.uint64(1)
     np.fill_diagonal(draws, 0)
@@ -55,7 +55,7 @@ def signature(hashes: np.ndarray, ranks: np.ndarray) -> np.ndarray:
 
 
 def sketch(docs: DataFrame, width: int, banding: Banding) -> DataFrame:
-    """For every row: ``doc_id``, ``n_shingles``, a ``set_digest`` and its ``buckets``, of which an empty set has none."""
+    """For every row: ``doc_id``, ``n_shingles``, a ``set_digest`` and its ``buckets``; an empty set has none."""
     schema = "doc_id long, n_shingles long, set_digest binary, buckets array<long>"
     return docs.select("doc_id", "text").mapInArrow(partial(_sketch_batches, width, banding), schema)
 

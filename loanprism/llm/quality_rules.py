@@ -43,7 +43,8 @@ def rate_documents(
     text, count = or_empty("text"), F.col("n_words")
     ratios, trusted_score = _log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets, prior_per_bucket * buckets)
     split = docs.select("doc_id", "text", words(text).alias("words"), ratios.scalar().alias("ratios"))
-    total = F.aggregate(_ngram_buckets(F.col("words"), buckets), F.lit(0.0), lambda sum_, at: sum_ + F.col("ratios")[at])
+    ngrams = _ngram_buckets(F.col("words"), buckets)
+    total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + F.col("ratios")[bucket])
     measured = split.select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
@@ -108,4 +109,4 @@ def _repeated_words(tokens: Column) -> Column:
     equal_pairs = sliding(ordered, 2, lambda one, other: F.when(one.words == other.words, F.array(one.at, other.at)))
     starts = F.sort_array(F.array_append(F.flatten(F.array_compact(equal_pairs)), -REPEAT_WINDOW))
     newly_covered = sliding(starts, 2, lambda before, start: F.least(start - before, F.lit(REPEAT_WINDOW)))
-    return F.when(all_differ, 0).otherwise(F.aggregate(newly_covered, F.lit(0), lambda sum_, more: sum_ + more))
+    return F.when(all_differ, 0).otherwise(F.aggregate(newly_covered, F.lit(0), lambda so_far, more: so_far + more))

@@ -41,7 +41,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grade the labelled documents as junk, well written but toxic, or clean. The grade is null if a label it needs is."""
+    """Grade the labelled documents as junk, well written but toxic, or clean; null if a needed label is."""
     is_good, toxic = F.col("quality") == 1, F.col("toxic")
     grade = F.when(~is_good, JUNK).when(is_good & (toxic == 1), TOXIC).when(is_good & (toxic == 0), CLEAN)
     return spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", grade.alias("grade"))

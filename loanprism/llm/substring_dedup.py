@@ -36,6 +36,7 @@ from loanprism.operators.skew import shuffle_partitions
 CHUNK_BYTES = 4 << 20
 WORDS_PER_BUCKET = 1 << 19
 
+_CHUNK_ROW = "chunk long, row long, doc_id long, n_words long, words binary"
 _MESSAGE = "chunk long, bucket long, records binary"
 _RESULT = "doc_id long, n_words long, n_removed long, repeats array<struct<start: long, end: long>>, text string"
 _REPEATS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
@@ -72,9 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, chunk_bytes: int = CHUNK_B
     """
     text = or_empty("text")
     sized = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.octet_length(text).alias("bytes"))
-    chunks = stage_chunks(
-        sized.mapInArrow(partial(_as_words, chunk_bytes), "chunk long, row long, doc_id long, n_words long, words binary")
-    )
+    chunks = stage_chunks(sized.mapInArrow(partial(_as_words, chunk_bytes), _CHUNK_ROW))
     total_words = chunks.agg(F.sum("n_words")).first()[0] or 0
     search = _Search(window, max(shuffle_partitions(docs.sparkSession), math.ceil(total_words / WORDS_PER_BUCKET)))
 
@@ -235,7 +234,8 @@ def _messages(docs: pa.Table, buckets: np.ndarray, records: np.ndarray) -> pa.Ta
     """One row from the chunk to each bucket, for records that are in bucket order."""
     firsts = run_starts(buckets)
     chunk = np.full(len(firsts), docs["chunk"][0].as_py())
-    return pa.table({"chunk": chunk, "bucket": buckets[firsts], "records": _slices(records, np.append(firsts, len(records)))})
+    packed = _slices(records, np.append(firsts, len(records)))
+    return pa.table({"chunk": chunk, "bucket": buckets[firsts], "records": packed})
 
 
 def _slices(records: np.ndarray, bounds: np.ndarray) -> pa.Array:

@@ -149,7 +149,8 @@ def _reachable_entries(archives: DataFrame, candidates: DataFrame, rounds: int)
         ahead = nodes.select("path", "offset", "target").toDF("path", "target", "further")
         marks = nodes.where("reached").select("path", "target", "reached").toDF("path", "offset", "marked")
         jumped = nodes.join(marks, ["path", "offset"], "left").join(ahead, ["path", "target"], "left")
-        nodes = jumped.select(*place, F.col("further").alias("target"), F.coalesce("marked", "reached").alias("reached"))
+        is_reached = F.coalesce("marked", "reached")
+        nodes = jumped.select(*place, F.col("further").alias("target"), is_reached.alias("reached"))
     return nodes.where("reached").select(place)
 
 

@@ -50,7 +50,8 @@ def write_archives(
     captures = unique.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
     revisits = Lookup.of(_revisits(captures, min_revisit_bytes))
     records = revisits.join(captures, "page_id", "left_anti").unionByName(revisits.table, allowMissingColumns=True)
-    return scratch.stage(records.mapInArrow(partial(_write_archive, folder, date, compressed), "path string, length long"))
+    write = partial(_write_archive, folder, date, compressed)
+    return scratch.stage(records.mapInArrow(write, "path string, length long"))
 
 
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
@@ -65,7 +66,9 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
         )
     )
     groups = digests.groupBy("sha256").agg(
-        F.max("page_id").alias("response_id"), F.max_by("url", "page_id").alias("response_url"), F.count("*").alias("pages")
+        F.max("page_id").alias("response_id"),
+        F.max_by("url", "page_id").alias("response_url"),
+        F.count("*").alias("pages"),
     )
     responses = Lookup.of(groups.where(F.col("pages") > 1).drop("pages"))
     paired = responses.join(digests, "sha256", spread_by="page_id")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 Document = tuple[int | None, str | None]
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("row", "bytes", "words", "chunk", "size", "kept", "group", "bucket", "range", "copies", "grade", "a.b")
+CLASHING_NAMES = "row bytes words chunk size kept group bucket range copies grade a.b".split()
 
 
 def prose(seed: int, length: int, vocabulary: int = 3_000) -> str:

@@ -31,7 +31,8 @@ def documents() -> list[tuple]:
 
 def test_every_source_comes_near_its_target(spark, documents, both_join_plans):
     plan = {row.doc_id: row for row in plan_mix(corpus(spark, documents), Recipe((5, 2, 1), 1.5, 2)).collect()}
-    sizes = {name: sum(len((text or "").split()) for _, source, text in documents if source == name) for name in SOURCES}
+    lengths = [(source, len((text or "").split())) for _, source, text in documents]
+    sizes = {name: sum(length for source, length in lengths if source == name) for name in SOURCES}
     targets = brute_force.source_targets(sizes, dict(zip(SOURCES, (5, 2, 1) * 3)), total_share=1.5, max_repeats=2)
     assert len(plan) == len(documents) and sum(targets.values()) == pytest.approx(1.5 * sum(sizes.values()))
     for name, target in targets.items():

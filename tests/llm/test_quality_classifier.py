@@ -74,7 +74,9 @@ def test_odd_rows_are_graded_and_kept_rows_are_unchanged(spark, both_join_plans)
     assert Counter(rows(kept, "doc_id")) == Counter((row.doc_id,) for row in result if row.kept)
 
 
-@pytest.mark.parametrize(("grades", "verdict"), [([], (None, 1, True)), ([(1, 2)], (2, 1, True)), ([(1, 0)], (0, 0, False))])
+@pytest.mark.parametrize(
+    ("grades", "verdict"), [([], (None, 1, True)), ([(1, 2)], (2, 1, True)), ([(1, 0)], (0, 0, False))]
+)
 def test_fewer_than_two_grades_give_a_constant_model(spark, grades, verdict):
     docs = frame(spark, [(1, "a text"), (2, None)])
     assert rows(grade_documents(docs, fit_grade_model(docs, rated(spark, grades)), 2)) == [(1, *verdict), (2, *verdict)]
@@ -83,7 +85,8 @@ def test_fewer_than_two_grades_give_a_constant_model(spark, grades, verdict):
 def test_the_sample_is_bounded_and_independent_of_the_layout(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "_fit", lambda examples, _: examples.to_pydict())
     documents, ratings = [(at, prose(at, 50)) for at in range(100)], rated(spark, [(at, at % 2) for at in range(100)])
-    few, same = (fit_grade_model(frame(spark, documents, parts), ratings, Training(max_examples=20)) for parts in (1, 4))
+    twenty = Training(max_examples=20)
+    few, same = (fit_grade_model(frame(spark, documents, parts), ratings, twenty) for parts in (1, 4))
     assert few == same and len(few["doc_id"]) == 20
     short = fit_grade_model(frame(spark, documents), ratings, Training(max_entries=500))
     assert 400 < sum(map(len, short["features"])) <= 500

@@ -36,7 +36,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark, both_join_pla
         raw_share = raw[ngram] / raw.total()
         return math.log((trusted[ngram] + prior * raw_share) / (trusted.total() + prior) / raw_share)
 
-    result = rate_documents(frame(spark, documents), trusting(spark, [1, 2, 2, 9, None]), prior_per_bucket=prior / 2**16)
+    trusted_ids = trusting(spark, [1, 2, 2, 9, None])
+    result = rate_documents(frame(spark, documents), trusted_ids, prior_per_bucket=prior / 2**16)
     expected = {doc_id: sum(map(log_ratio, own)) / len(own) for doc_id, own in ngrams.items()} | {4: 0}
     assert dict(rows(result, "doc_id", "log_ratio")) == pytest.approx(expected)
 

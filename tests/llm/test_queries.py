@@ -87,7 +87,7 @@ def test_quality_grades(spark, folder, documents):
 
 def test_exact_duplicate_groups(spark, folder, documents):
     largest, sizes = {text: doc_id for doc_id, text in documents}, Counter(text for _, text in documents)
-    expected = [(doc_id, largest[text], sizes[text], doc_id == largest[text], sha256(text)) for doc_id, text in documents]
+    expected = [(one, largest[text], sizes[text], one == largest[text], sha256(text)) for one, text in documents]
     assert rows(queries.exact_duplicate_groups(spark, folder)) == expected
 
 

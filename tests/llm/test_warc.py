@@ -18,7 +18,8 @@ from tests.support import rows
 
 
 def record(block: bytes) -> bytes:
-    return b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (len(block), block)
+    header = b"WARC/1.0\r\nWARC-Type: resource\r\nNote: two\r\n lines\r\ncontent-length: %d\r\n\r\n" % len(block)
+    return header + block + b"\r\n\r\n"
 
 
 def pages_of(spark, pages: list[tuple], partitions: int = 2):
@@ -38,7 +39,8 @@ def test_pages_survive_a_round_trip(spark, tmp_path, both_join_plans, compressed
     )
     captures = rows(page_captures(read_records(archives, range_bytes=5_000)))
     assert [capture[:-1] for capture in captures] == sorted(brute_force.page_captures(pages, min_revisit_bytes))
-    assert {url for *_, url in captures} == {"about:blank", "http://example.org/a%20b%0D%0AWARC-Type:%20forged", urls[3]}
+    escaped = "http://example.org/a%20b%0D%0AWARC-Type:%20forged"
+    assert {url for *_, url in captures} == {"about:blank", escaped, urls[3]}
 
 
 def test_a_record_has_the_standard_form(spark, tmp_path):
