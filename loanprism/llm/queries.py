@@ -125,3 +125,17 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document states, with where and how closely their wording matches."""
     return license_scan.scan_licenses(read_documents(spark, data_dir))
+
+
+QUERIES = (
+    rule_based_quality,
+    quality_grades,
+    stated_licenses,
+    exact_duplicate_groups,
+    near_duplicate_groups,
+    repeated_passages,
+    source_mix,
+    bpe_round_trip,
+    token_store_round_trip,
+    warc_round_trip,
+)

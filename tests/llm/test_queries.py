@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from loanprism.llm import queries
+from loanprism.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.corpora import ascii_words, sha256
 from tests.support import data_dir, rows
@@ -113,20 +114,15 @@ def empty_corpus(folder, tmp_path_factory) -> str:
     return str(empty)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.bpe_round_trip,
-        queries.rule_based_quality,
-        queries.near_duplicate_groups,
-        queries.token_store_round_trip,
-        queries.source_mix,
-        queries.warc_round_trip,
-        queries.repeated_passages,
-        queries.quality_grades,
-        queries.exact_duplicate_groups,
-        queries.stated_licenses,
-    ],
-)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_empty_tables_give_empty_results(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_writes_a_query_and_lists_them_all(spark, small_dir, tmp_path, capsys):
+    main(["exact_duplicate_groups", small_dir, output := str(tmp_path / "groups")])
+    assert rows(spark.read.parquet(output)) == rows(queries.exact_duplicate_groups(spark, small_dir))
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    printed = capsys.readouterr().out
+    assert all(query.__name__ in printed for query in queries.QUERIES)
