@@ -1,5 +1,6 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -8,6 +9,13 @@ import xxhash
 import zstandard
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker would otherwise keep its peak, even while it waits for a task."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def utf8_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
     """The texts one at a time, with null as empty."""
     return (text.as_py() or b"" for text in column.cast(pa.large_binary()))
@@ -75,3 +83,5 @@ def in_bursts(batches: Iterable[pa.RecordBatch], burst_bytes: int) -> Iterator[p
             yield from held
             held, size = [], 0
     yield from held
+    held.clear()
+    release_memory()

@@ -16,7 +16,7 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 from loanprism import scratch
 from loanprism.llm.arrays import in_bursts
 from loanprism.llm.corpus import words
-from loanprism.llm.word_table import CHUNK_BYTES, encode_by_words, load_tokenizer
+from loanprism.llm.word_table import CHUNK_BYTES, EncodedChunks, encode_by_words, load_tokenizer
 
 # A byte-level vocabulary spells these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -41,6 +41,11 @@ def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES)
     and a long one is encoded whole. Rows are independent, so repeated rows and null ids are returned as they came.
     Other columns are ignored, and an empty table gives an empty result.
     """
+    return encode_chunks(docs, tokenizer_path, chunk_bytes).documents()
+
+
+def encode_chunks(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> EncodedChunks:
+    """``encode``, for a caller that goes on to work on the ids in Python."""
     tokenizer = _load_byte_level(docs.sparkSession, tokenizer_path)
     added = {token.content.encode(): index for index, token in tokenizer.get_added_tokens_decoder().items()}
     split = partial(_split_words, added=[token.decode() for token in added])
@@ -73,7 +78,7 @@ def piece_table(spark: SparkSession, tokenizer: Tokenizer) -> DataFrame:
     """The bytes, as ``piece``, that each ``id`` stands for."""
     byte_of = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
     vocabulary = tokenizer.get_vocab(with_added_tokens=True)
-    pieces = [bytes(map(byte_of.get, token)) if byte_of.keys() >= set(token) else token.encode() for token in vocabulary]
+    pieces = [bytes(map(byte_of.get, one)) if byte_of.keys() >= set(one) else one.encode() for one in vocabulary]
     table = spark.createDataFrame(pa.table({"id": pa.array(vocabulary.values(), pa.int32()), "piece": pieces}))
     return scratch.stage(table.coalesce(1))
 

@@ -12,11 +12,14 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from loanprism import scratch
+from loanprism.llm.arrays import release_memory
 from loanprism.operators.skew import shuffle_partitions
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def cut_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[tuple[int, pa.Table]]:
     """Cut a task's rows, by their column ``bytes``, into chunks with ids that no other task uses.
@@ -31,6 +34,7 @@ def cut_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[
             if filled >= chunk_bytes:
                 yield chunk, pa.Table.from_batches([*pieces, batch[start:end]])
                 chunk, pieces, filled, start = chunk + 1, [], 0, end
+                release_memory()
         pieces.append(pa.concat_batches([batch[start:]]))
     if filled:
         yield chunk, pa.Table.from_batches(pieces)
@@ -51,8 +55,27 @@ def stage_chunks(rows: DataFrame) -> DataFrame:
     return staged
 
 
+def stage_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage the rows that ``build`` gives, and free at once the tables and shuffle files that led to them."""
+    path, setting = f"{scratch.new_folder(spark, 'stage')}/rows", spark.conf.get(_SHUFFLE_CLEANUP)
+    with scratch.scope():
+        rows = build()
+        spark.conf.set(_SHUFFLE_CLEANUP, True)
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, setting)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_answers(
     chunks: DataFrame, answers: DataFrame, combine: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """``combine`` the rows of each chunk with the answers addressed to it, of which there may be none."""
-    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(combine, schema)
+
+    def combine_and_release(rows: pa.Table, own: pa.Table) -> pa.Table:
+        combined = combine(rows, own)
+        release_memory()
+        return combined
+
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(combine_and_release, schema)

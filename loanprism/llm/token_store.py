@@ -32,10 +32,9 @@ from tokenizers import Tokenizer
 from loanprism import scratch
 from loanprism.llm import bpe
 from loanprism.llm.arrays import offsets_of
-from loanprism.llm.chunks import cut_chunks
+from loanprism.llm.chunks import cut_chunks, stage_alone
 from loanprism.llm.files import claim_folder, reading, writing
-from loanprism.llm.word_table import encode_by_words, load_tokenizer
-from loanprism.operators.ordering import BLOCK, value_blocks
+from loanprism.llm.word_table import EncodedChunks, encode_by_words, load_tokenizer
 from loanprism.operators.skew import shuffle_partitions
 from loanprism.sources import filesystem
 
@@ -45,6 +44,7 @@ MAGIC = b"TOKZST01"
 SHORT_DOCUMENT = 4_000
 
 _READ_BYTES = 4 << 20
+_FRAME = "doc_id long, n_tokens long, frame binary"
 _INDEX = "doc_id long, shard int, offset long, length long, n_tokens long, start long"
 
 
@@ -72,10 +72,9 @@ def write_token_store(
     ]
     dictionary = _train_dictionary(samples, dictionary_bytes)
 
-    frames = _encode(docs, tokenizer, tokenizer_path).mapInArrow(
-        partial(_compress, dictionary, level, end_id, id_type), "doc_id long, n_tokens long, frame binary"
-    )
-    in_order = _in_id_ranges(frames, docs).sortWithinPartitions("doc_id", "frame")
+    compress = partial(_compress, dictionary, level, end_id, id_type)
+    frames = stage_alone(spark, lambda: _encode(docs, tokenizer, tokenizer_path).map(compress, _FRAME))
+    in_order = frames.repartitionByRange(shuffle_partitions(spark), "doc_id").sortWithinPartitions("doc_id", "frame")
     entries = scratch.stage(in_order.mapInArrow(partial(_write_shard, folder, _shard_header(dictionary)), _INDEX))
     totals = dict(entries.groupBy("shard").sum("n_tokens").collect())
     before = list(accumulate((totals.get(shard, 0) for shard in range(max(totals, default=0))), initial=0))
@@ -104,13 +103,13 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
     return wanted.mapInArrow(read, "doc_id long, start long, ids array<int>")
 
 
-def _encode(docs: DataFrame, tokenizer: Tokenizer, path: str) -> DataFrame:
+def _encode(docs: DataFrame, tokenizer: Tokenizer, path: str) -> EncodedChunks:
     """A tokenizer that drops white space is given each distinct word once. Any other must be byte-level BPE."""
     probe = "It's  a\ttest,\n12 (three)\r\n.\x0bx\x0cy "
     by_word = [token for word in probe.encode().split() for token in _encode_word(tokenizer, word)]
     if by_word == tokenizer.encode(probe, add_special_tokens=False).ids:
         return encode_by_words(docs, tokenizer, _encode_word)
-    return bpe.encode(docs, path)
+    return bpe.encode_chunks(docs, path)
 
 
 def _encode_word(tokenizer: Tokenizer, word: bytes) -> list[int]:
@@ -137,23 +136,14 @@ def _train_dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(samples)[:size]
 
 
-def _compress(
-    dictionary: bytes, level: int, end_id: int, id_type: str, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _compress(dictionary: bytes, level: int, end_id: int, id_type: str, documents: pa.Table) -> pa.Table:
     compressor = zstandard.ZstdCompressor(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    for batch in batches:
-        frames = [compressor.compress(_serialize(ids.values.to_numpy(), end_id, id_type)) for ids in batch["ids"]]
-        counts = batch["ids"].value_lengths().to_numpy().astype(np.int64) + 1
-        yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts, "frame": pa.array(frames, pa.binary())})
-
-
-def _in_id_ranges(frames: DataFrame, docs: DataFrame) -> DataFrame:
-    """Partition by ranges found from the ids alone. Spark's own range sampling would encode every text twice."""
-    blocks, shards = value_blocks(docs, "doc_id"), shuffle_partitions(docs.sparkSession)
-    shard = F.coalesce(F.col(BLOCK), F.lit(0)) * shards / (len(blocks.getSplits()) - 1)
-    return blocks.transform(frames).repartitionById(shards, shard.cast("int")).drop(BLOCK)
+    lists = documents["ids"].combine_chunks()
+    frames = [compressor.compress(_serialize(ids.values.to_numpy(), end_id, id_type)) for ids in lists]
+    counts = lists.value_lengths().to_numpy().astype(np.int64) + 1
+    return pa.table({"doc_id": documents["doc_id"], "n_tokens": counts, "frame": frames})
 
 
 def _shard_path(folder: str, shard: int) -> str:

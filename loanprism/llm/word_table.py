@@ -2,6 +2,7 @@
 
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
 from itertools import filterfalse
 
@@ -13,7 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from loanprism.llm.arrays import expand_ranges, hash_all, offsets_of, pack_numbers, run_starts, unpack_numbers
+from loanprism.llm.arrays import (
+    expand_ranges,
+    hash_all,
+    offsets_of,
+    pack_numbers,
+    release_memory,
+    run_starts,
+    unpack_numbers,
+)
 from loanprism.llm.chunks import cut_chunks, stage_chunks, with_answers
 from loanprism.llm.corpus import or_empty
 from loanprism.operators.skew import shuffle_partitions
@@ -46,6 +55,22 @@ _LAYOUT_DDL = (
 WordEncoder = Callable[[Tokenizer, bytes], list[int]]
 
 
+@dataclass(frozen=True)
+class EncodedChunks:
+    """The word positions of every chunk, and the ids that the word table gave for its words."""
+
+    layouts: DataFrame
+    answers: DataFrame
+
+    def documents(self) -> DataFrame:
+        """Each row's ``doc_id`` and ``ids``."""
+        return self.map(lambda documents: documents, "doc_id long, ids array<int>")
+
+    def map(self, convert: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        """``convert`` the ``documents`` of each chunk in the task that puts them together, sparing a second worker."""
+        return with_answers(self.layouts, self.answers, lambda layout, own: convert(_place_ids(layout, own)), schema)
+
+
 def load_tokenizer(spark: SparkSession, path: str) -> Tokenizer:
     """Read a ``tokenizers`` JSON file, and switch off any truncation or padding that it asks for."""
     tokenizer = Tokenizer.from_str(filesystem.read_text(spark, path))
@@ -62,8 +87,8 @@ def encode_by_words(
     encode_word: WordEncoder,
     split: Callable[[Column], Column] | None = None,
     chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """Give each row's ``doc_id`` with the ``ids`` of its words, which by default are cut at ASCII white space.
+) -> EncodedChunks:
+    """Encode the words of every row's text, which by default are cut at ASCII white space.
 
     A chunk keeps, for each word position, the slot of that word among its distinct words. These go to the word
     table, which is partitioned by word, and the ids that come back are put in place by position.
@@ -77,17 +102,16 @@ def encode_by_words(
             lambda batches: (_lay_out(*chunk, buckets) for chunk in cut_chunks(batches, chunk_bytes)), _LAYOUT_DDL
         )
     )
-    answers = (
-        layouts.select("chunk", F.inline("requests"))
-        .repartitionById(buckets, "bucket")
-        .mapInArrow(partial(_answer, lambda word: encode_word(shared.value, word)), "chunk long, bucket int, ids binary")
-    )
-    return with_answers(layouts.drop("requests"), answers, _place_ids, "doc_id long, ids array<int>")
+    requests = layouts.select("chunk", F.inline("requests")).repartitionById(buckets, "bucket")
+    answer = partial(_answer, lambda word: encode_word(shared.value, word))
+    answers = requests.mapInArrow(answer, "chunk long, bucket int, ids binary")
+    return EncodedChunks(layouts.drop("requests"), answers)
 
 
 def _lay_out(chunk: int, docs: pa.Table, bucket_count: int) -> pa.RecordBatch:
     # Arrow splits at white space far faster than a pattern does. It leaves an empty word at a blank end of a text.
-    words = (docs["words"] if "words" in docs.column_names else pc.ascii_split_whitespace(docs["text"])).combine_chunks()
+    split = docs["words"] if "words" in docs.column_names else pc.ascii_split_whitespace(docs["text"])
+    words = split.combine_chunks()
     coded = words.flatten().dictionary_encode()
     slots = coded.indices.to_numpy()
     # Frequent words get the low slots, which compress best.
@@ -122,6 +146,8 @@ def _answer(encode: Callable[[bytes], list[int]], requests: Iterable[pa.RecordBa
                 table[word] = array("I", [token + 1 for token in encode(word)] + [0]).tobytes()
             answers.append(zstandard.compress(b"".join(map(table.get, words))))
         yield batch.drop_columns("words").append_column("ids", pa.array(answers, pa.binary()))
+    table.clear()
+    release_memory()
 
 
 def _place_ids(layout: pa.Table, answers: pa.Table) -> pa.Table:

@@ -26,12 +26,14 @@ def test_odd_rows_are_encoded_and_decoded_whole(spark, byte_tokenizer_path, toke
     documents = [*odd_documents(), (None, "no id"), (None, None), (77, "twice"), (77, "twice"), (77, "same id")]
     encoded = bpe.encode(frame(spark, documents), byte_tokenizer_path, chunk_bytes)
     expected = [(doc_id, ids_of(tokenizer, text), text or "") for doc_id, text in documents]
-    assert sorted(rows(bpe.decode(encoded, byte_tokenizer_path, encoded.columns)), key=repr) == sorted(expected, key=repr)
+    decoded = rows(bpe.decode(encoded, byte_tokenizer_path, encoded.columns))
+    assert sorted(decoded, key=repr) == sorted(expected, key=repr)
 
 
 def test_every_code_point_is_split_as_the_library_splits_it(spark, tokenizer):
     characters = [chr(point) for point in [*range(0xD800), *range(0xE000, 0x33500), *range(0xE0000, 0xE0200)]]
-    texts = ["".join(f"a{one}1{one}.{one} " for one in characters[at : at + 2_000]) for at in range(0, len(characters), 2_000)]
+    probes = [f"a{one}1{one}.{one} " for one in characters]
+    texts = ["".join(probes[at : at + 2_000]) for at in range(0, len(probes), 2_000)]
     lengths = F.transform(bpe._split_words(F.col("text"), []), F.length)
     expected = [[end - start for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)] for text in texts]
     assert rows(frame(spark, list(enumerate(texts))).select("doc_id", lengths)) == list(enumerate(expected))
@@ -57,7 +59,8 @@ def test_each_distinct_word_is_encoded_once_however_many_chunks_hold_it(spark, t
         return [len(word)]
 
     encoded = word_table.encode_by_words(frame(spark, documents), tokenizer, length_as_id, chunk_bytes=2_000)
-    assert rows(encoded) == [(doc_id, [len(one.encode()) for one in ascii_words(text)]) for doc_id, text in documents]
+    expected = [(doc_id, [len(one.encode()) for one in ascii_words(text)]) for doc_id, text in documents]
+    assert rows(encoded.documents()) == expected
     assert calls.value == len({one for _, text in documents for one in ascii_words(text)})
 
 
