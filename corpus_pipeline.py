@@ -4,11 +4,13 @@ Each stage takes ``(spark, docs, sf_dir)``. All but the last return documents wi
 How a stage treats nulls, repeated rows and other odd input is stated by the operator that it calls.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanprism import scratch
 from loanprism.llm import bpe, exact_dedup, mixing, near_dedup, quality_classifier, queries
+from loanprism.llm.chunks import stage_alone
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_tokens``, byte-level BPE ``ids``, and a digest of the text that they decode to."""
+    """Give each row's ``doc_id``, ``n_tokens``, byte-level BPE ``ids``, and a digest of what they decode to."""
     path = queries.tokenizer_path(queries.BYTE_TOKENIZER)
     return bpe.decode(bpe.encode(docs, path), path, keep=["doc_id", "ids"]).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", F.sha2("text", 256).alias("decoded_sha256")
@@ -56,9 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     repeats no finished stage. A stage's own intermediate tables are removed as soon as it is done.
     """
     docs = queries.read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        path = f"{scratch.new_folder(spark, name)}/rows"
-        with scratch.scope():
-            stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    for _, stage in STAGES:
+        docs = stage_alone(spark, partial(stage, spark, docs, sf_dir))
     return docs
