@@ -3,11 +3,14 @@
 ``data_dir`` holds ``documents.parquet``, ``labels.parquet`` (``doc_id``, and ``quality`` and ``toxic`` as 0 or 1) and
 ``pages.parquet``. Tokenizer files are read from the folder that ``TOKENIZER_DIR`` names, unless another is given.
 Texts and ids are reported as digests, so that two runs are cheap to compare.
+
+A constant named ``*_SQL`` states the result of the query above it in plain DuckDB SQL.
 """
 
 import os
 import zlib
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +30,7 @@ from loanprism.llm import (
     warc_reader,
     warc_writer,
 )
+from loanprism.llm.corpus import WORD
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -75,6 +79,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(read_documents(spark, data_dir), near_dedup.Similarity(shingle_words=4))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE split AS (
+        SELECT doc_id,
+               regexp_extract_all(translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{WORD}') AS words
+        FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id,
+               unnest([array_to_string(words[i : i + 3], ' ') FOR i IN range(1, greatest(len(words) - 2, 2))])
+                   AS shingle
+        FROM split WHERE len(words) > 0),
+    sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+    reached(doc_id, other) AS (
+        SELECT doc_id, doc_id FROM documents
+        UNION
+        SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+    SELECT doc_id, (SELECT count(*) FROM shingles WHERE shingles.doc_id = reached.doc_id) AS n_shingles,
+           min(other) AS component_id, doc_id = min(other) AS kept
+    FROM reached GROUP BY doc_id
+"""
+
+
 def token_store_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write every document's ids, ended by id 2, to a compressed token store, and report what is read back."""
     folder, path = scratch.new_folder(spark, "tokens"), tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
@@ -110,6 +138,21 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
+REPEATED_PASSAGES_SQL = f"""
+    WITH split AS (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{WORD}') AS words FROM documents),
+    placed AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word,
+               unnest([words[i : i + 12] FOR i IN range(1, len(words) + 1)]) AS run
+        FROM split),
+    started AS (SELECT *, len(run) = 13 AND doc_id > min(doc_id) OVER (PARTITION BY run) AS repeats FROM placed),
+    covered AS (
+        SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS gone FROM started)
+    SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+    FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn grades from the labelled documents, and keep every document that is more likely clean than not."""
     docs = read_documents(spark, data_dir)
@@ -122,6 +165,13 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_copies(read_documents(spark, data_dir), keep="largest")
 
 
+EXACT_DUPLICATE_GROUPS_SQL = """
+    SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size, doc_id = keep_id AS kept,
+           sha256(coalesce(text, '')) AS text_sha256
+    FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def stated_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the licenses that each document states, with where and how closely their wording matches."""
     return license_scan.scan_licenses(read_documents(spark, data_dir))

@@ -3,6 +3,8 @@
 import re
 from collections import Counter
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -10,7 +12,7 @@ from tokenizers import Tokenizer
 from loanprism.llm import queries
 from loanprism.llm.__main__ import main
 from tests.llm import brute_force
-from tests.llm.corpora import ascii_words, sha256
+from tests.llm.corpora import ascii_words, odd_documents, sha256
 from tests.support import data_dir, rows
 
 
@@ -126,3 +128,15 @@ def test_the_command_line_writes_a_query_and_lists_them_all(spark, small_dir, tm
         main(["--help"])
     printed = capsys.readouterr().out
     assert all(query.__name__ in printed for query in queries.QUERIES)
+
+
+@pytest.mark.parametrize("name", ["near_duplicate_groups", "repeated_passages", "exact_duplicate_groups"])
+def test_query_matches_its_statement(spark, small_dir, tmp_path, name):
+    sample = pq.read_table(f"{small_dir}/documents.parquet")
+    odd = [{"doc_id": -1 - at, "text": text} for at, (_, text) in enumerate(odd_documents()[:-3])]
+    documents = pa.concat_tables([sample, pa.Table.from_pylist(odd, sample.schema)])
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    with duckdb.connect() as connection:
+        stated = connection.register("documents", documents).sql(getattr(queries, f"{name.upper()}_SQL"))
+        result = getattr(queries, name)(spark, str(tmp_path))
+        assert (result.columns, rows(result)) == (stated.columns, sorted(stated.fetchall()))
