@@ -99,13 +99,16 @@ def read_token_store(spark: SparkSession, folder: str, where: Column | None = No
         raise ValueError(f"the dictionary in {folder} is not the one that its manifest names")
     index = spark.read.schema(_INDEX).parquet(f"{folder}/index")
     wanted = (index if where is None else index.where(where)).withColumn("bytes", 4 * F.col("n_tokens"))
+    # The index is so much smaller than the shards that Spark would pack the rows of many into one task.
+    by_shard = wanted.repartitionById(shuffle_partitions(spark), "shard").sortWithinPartitions("shard", "offset")
     read = partial(_read_frames, folder, dictionary, manifest["id_type"])
-    return wanted.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    return by_shard.mapInArrow(read, "doc_id long, start long, ids array<int>")
 
 
 def _encode(docs: DataFrame, tokenizer: Tokenizer, path: str) -> EncodedChunks:
     """A tokenizer that drops white space is given each distinct word once. Any other must be byte-level BPE."""
-    probe = "It's  a\ttest,\n12 (three)\r\n.\x0bx\x0cy "
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join(["It's  a\ttest,\n12 (three)\r\n.\x0bx\x0cy ", *added])
     by_word = [token for word in probe.encode().split() for token in _encode_word(tokenizer, word)]
     if by_word == tokenizer.encode(probe, add_special_tokens=False).ids:
         return encode_by_words(docs, tokenizer, _encode_word)
