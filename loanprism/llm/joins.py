@@ -1,12 +1,14 @@
 """Looking rows up in a table that grows with the corpus, under keys that may be hot."""
 
+import math
+from collections import Counter
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loanprism import scratch
-from loanprism.operators.skew import hot_keys, shuffle_partitions
+from loanprism.operators.skew import block_count, hot_size, sample_values
 
 BROADCAST_BYTES = 8 << 20
 _SALT = "_lookup_salt"
@@ -22,27 +24,51 @@ class Lookup:
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Stage and measure a table whose first column is its key."""
-        staged = scratch.stage(table)
-        return cls(staged, staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+        written, size = Observation(), F.sum(F.octet_length(F.to_json(F.struct(*table.columns))))
+        staged = scratch.stage(table.observe(written, size.alias("size")))
+        # Spark observes nothing of a table that it has found to be empty. A repeated task can only add to the size.
+        return cls(staged, written.get.get("size") or staged.agg(size).first()[0] or 0)
 
-    def join(self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None) -> DataFrame:
+    def join(
+        self, rows: DataFrame, key: str, how: str = "inner", spread_by: str | None = None, uses: DataFrame | None = None
+    ) -> DataFrame:
         """Join ``rows``, on the left, by their column ``key``.
 
         The table is broadcast up to ``BROADCAST_BYTES`` and shuffled beyond that. If many rows may share a key, name
-        a column ``spread_by`` that varies among them: hot keys are then salted over all partitions.
+        a column ``spread_by`` that varies among them: hot keys are then salted by their share. They are found
+        from a sample of ``rows``, unless ``uses`` already has each ``key`` with its ``count``.
         """
         table = self.table.withColumnRenamed(self.table.columns[0], key)
         if self.size <= BROADCAST_BYTES:
             return rows.join(F.broadcast(table), key, how)
-        hot = hot_keys(rows, F.xxhash64(key)) if spread_by else []
+        hot = spread_by and (_sampled_shares(rows, key) if uses is None else _counted_shares(uses, key))
         if not hot:
             return rows.join(table, key, how)
-        salts = F.when(F.xxhash64(key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+        blocks = [math.ceil(share * block_count(rows.sparkSession)) for share in hot.values()]
+        hashed, hot_hashes = F.xxhash64(key), F.lit(list(hot)).cast("array<long>")
+        salts = F.when(hashed.isin(*hot), F.map_from_arrays(hot_hashes, F.lit(blocks))[hashed]).otherwise(1)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [key, _SALT], how).drop(_SALT)
 
 
+def _sampled_shares(rows: DataFrame, key: str) -> dict[int, float]:
+    """By the hash of each hot key, its share of the rows."""
+    total = rows.count()
+    limit = hot_size(rows.sparkSession, total)
+    if total <= limit:
+        return {}
+    draws = Counter(sample_values(rows, F.xxhash64(key), total).tolist())
+    drawn = draws.total()
+    return {hashed: count / drawn for hashed, count in draws.items() if count / drawn * total > limit}
+
+
+def _counted_shares(uses: DataFrame, key: str) -> dict[int, float]:
+    total = uses.agg(F.sum("count")).first()[0] or 0
+    hot = uses.where(F.col("count") > hot_size(uses.sparkSession, total))
+    return {hashed: count / total for hashed, count in hot.select(F.xxhash64(key), "count").collect()}
+
+
 def having_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns in order, whose ``doc_id`` is among those of ``ids``."""
     packed = docs.select("doc_id", F.struct("*").alias("row"))

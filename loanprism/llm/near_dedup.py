@@ -95,8 +95,9 @@ def _star_edges(sketches: DataFrame) -> DataFrame:
     entries = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = Lookup.of(entries.groupBy("bucket").count().where(F.col("count") > 1))
     own_buckets = Window.partitionBy("doc_id")
-    centrality = F.struct(F.count("*").over(own_buckets), F.sum("count").over(own_buckets), -F.col("n_shingles"), "doc_id")
-    members = scratch.stage(shared.join(entries, "bucket", spread_by="doc_id").withColumn("centrality", centrality))
+    reach = F.count("*").over(own_buckets), F.sum("count").over(own_buckets)
+    in_shared = shared.join(entries, "bucket", spread_by="doc_id", uses=shared.table)
+    members = scratch.stage(in_shared.withColumn("centrality", F.struct(*reach, -F.col("n_shingles"), "doc_id")))
     centres = members.groupBy("bucket").agg(
         F.max_by("doc_id", "centrality").alias("other_id"), F.max_by("n_shingles", "centrality").alias("other_shingles")
     )
@@ -108,8 +109,9 @@ def _confirmed(pairs: DataFrame, texts: Lookup, similarity: Similarity) -> DataF
     """The pairs of ``doc_id`` and ``other_id`` whose full shingle sets, compared word for word, are alike enough."""
     pairs = scratch.stage(pairs)
     one_text = texts.join(pairs, "doc_id", spread_by="other_id").withColumnRenamed("text", "own_text")
-    both_texts = texts.join(one_text, "other_id", spread_by="doc_id").select(*pairs.columns, "own_text", "text")
-    return both_texts.mapInArrow(partial(_keep_alike, similarity), pairs.schema)
+    both_texts = texts.join(one_text, "other_id", spread_by="doc_id", uses=pairs.groupBy("other_id").count())
+    to_compare = both_texts.select(*pairs.columns, "own_text", "text")
+    return to_compare.mapInArrow(partial(_keep_alike, similarity), pairs.schema)
 
 
 def _keep_alike(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,8 +126,14 @@ def _keep_alike(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> It
 def _unsettled(spokes: DataFrame, groups: Lookup) -> DataFrame:
     """The ``doc_id`` and ``group`` of the spokes that share a bucket with a spoke of another group."""
     placed = _regroup(spokes.select("bucket", "doc_id", F.col("doc_id").alias("group")), groups)
-    mixed = placed.groupBy("bucket").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed")
-    return Lookup.of(mixed).join(placed, "bucket", spread_by="doc_id").select("doc_id", "group").distinct()
+    mixed = Lookup.of(_in_several_groups(placed, "bucket"))
+    return mixed.join(placed, "bucket", spread_by="doc_id", uses=mixed.table).select("doc_id", "group").distinct()
+
+
+def _in_several_groups(rows: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` that occurs in more than one group, with the ``count`` of its rows."""
+    spans = rows.groupBy(key).agg(F.count("*").alias("count"), (F.min("group") != F.max("group")).alias("mixed"))
+    return spans.where("mixed").drop("mixed")
 
 
 def _possible_bridges(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -135,16 +143,17 @@ def _possible_bridges(docs: DataFrame, similarity: Similarity) -> DataFrame:
     at most by the shingles that either has ``left`` from their first shared one on. So only a few rare shingles of a
     document can lead to a partner, and a passage that many documents share is not among them.
     """
-    hashed = docs.mapInArrow(partial(_with_hashes, similarity.shingle_words), "doc_id long, group long, set array<long>")
+    add_sets = partial(_with_hashes, similarity.shingle_words)
+    hashed = docs.mapInArrow(add_sets, "doc_id long, group long, set array<long>")
     entries = scratch.stage(hashed).select(
         "doc_id", "group", F.size("set").cast("long").alias("size"), F.explode("set").alias("shingle")
     )
-    spread = entries.groupBy("shingle").agg(F.count("*").alias("uses"), (F.min("group") != F.max("group")).alias("mixed"))
-    shared = Lookup.of(spread.where("mixed").drop("mixed")).join(entries, "shingle", spread_by="doc_id")
-    common_first = Window.partitionBy("doc_id").orderBy(F.desc("uses"), "shingle")
+    uses = Lookup.of(_in_several_groups(entries, "shingle"))
+    shared = uses.join(entries, "shingle", spread_by="doc_id", uses=uses.table)
+    common_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "shingle")
     left, size, other_size = F.col("left"), F.col("size"), F.col("other_size")
     ranked = shared.withColumn("left", F.row_number().over(common_first).cast("long"))
-    probes = scratch.stage(ranked.where(similarity.reached(left, size, left)).drop("uses"))
+    probes = scratch.stage(ranked.where(similarity.reached(left, size, left)).drop("count"))
 
     # As the smaller of a pair, a document must reach the similarity even with one of its own size.
     smaller = probes.where(similarity.reached(left, size, size)).select("shingle", "doc_id", "group", "size", "left")
