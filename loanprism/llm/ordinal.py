@@ -9,24 +9,58 @@ from collections.abc import Callable
 
 import numpy as np
 
-from loanprism.llm.arrays import offsets_of
-
 _REMEMBERED_STEPS = 8
 _TOLERANCE = 1e-6
+_NEW_FEATURES = 300
+_STEPS_PER_ROUND = 50
 
 
 def fit_ordinal(
-    features: np.ndarray, lengths: np.ndarray, levels: np.ndarray, l1: float, l2: float, max_steps: int
+    rows: np.ndarray, features: np.ndarray, levels: np.ndarray, l1: float, l2: float, max_rounds: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Return the weights and thresholds that maximise the penalised likelihood.
 
-    Example ``i`` has the next ``lengths[i]`` feature numbers of ``features``, at least one, and the level
-    ``levels[i]``. Every level from 0 up to the highest, which is at least 1, must occur.
+    Example ``rows[i]`` has the feature ``features[i]``. Every one of the examples' ``levels``, from 0 up to the
+    highest, which is at least 1, must occur.
+
+    The L1 penalty holds nearly all weights at zero. So each round fits only the others, and those features at which
+    the data pull hardest, until they pull at none more strongly than the penalty.
     """
-    cuts, size, starts = levels.max(), features.max() + 1, offsets_of(lengths)[:-1]
+    uses = np.bincount(features)
+    weights, thresholds = np.zeros(len(uses)), np.arange(levels.max(), dtype=float)
+    for _ in range(max_rounds):
+        scores = np.bincount(rows, weights[features], len(levels))
+        by_score = negative_log_likelihood(scores, thresholds, levels)[1]
+        pull = np.abs(np.bincount(features, (by_score - by_score.mean())[rows]))
+        excess = (pull - l1) * _step_sizes(uses, len(levels))
+        pulled = np.flatnonzero((weights == 0) & (excess > 0))
+        is_fitted = weights != 0
+        is_fitted[pulled[np.argsort(-excess[pulled])[:_NEW_FEATURES]]] = True
+        used = is_fitted[features]
+        examples = rows[used], (np.cumsum(is_fitted) - 1)[features[used]], levels
+        weights[is_fitted], thresholds = _refit(*examples, weights[is_fitted], thresholds, l1, l2)
+        if not len(pulled):
+            break
+    return weights, thresholds
+
+
+def _step_sizes(uses: np.ndarray, examples: int) -> np.ndarray:
+    return (uses * (1 - uses / examples) + 10) ** -0.5
+
+
+def _refit(
+    rows: np.ndarray,
+    features: np.ndarray,
+    levels: np.ndarray,
+    first_weights: np.ndarray,
+    first_thresholds: np.ndarray,
+    l1: float,
+    l2: float,
+) -> tuple[np.ndarray, np.ndarray]:
+    cuts, size = len(first_thresholds), len(first_weights)
     # Centring and scaling the features changes no optimum, but lets the search take far longer steps.
-    share = np.bincount(features) / len(levels)
-    scale = np.append(np.full(cuts, len(levels) ** -0.5), (len(levels) * share * (1 - share) + 10) ** -0.5)
+    uses = np.bincount(features, minlength=size)
+    share, scale = uses / len(levels), np.append(np.full(cuts, len(levels) ** -0.5), _step_sizes(uses, len(levels)))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The thresholds are the first one and positive gaps, so they are always in order."""
@@ -36,15 +70,15 @@ def fit_ordinal(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds, gaps = unpack(point)
-        loss, by_score, by_threshold = negative_log_likelihood(
-            np.add.reduceat(weights[features], starts), thresholds, levels
-        )
+        scores = np.bincount(rows, weights[features], len(levels))
+        loss, by_score, by_threshold = negative_log_likelihood(scores, thresholds, levels)
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps)
-        by_weight = np.bincount(features, np.repeat(by_score, lengths)) + by_cut[0] * share + l2 * weights
+        by_weight = np.bincount(features, by_score[rows], size) + by_cut[0] * share + l2 * weights
         return loss + l2 * weights @ weights / 2, np.append(by_cut, by_weight) * scale
 
+    start = [first_thresholds[0] - share @ first_weights, *np.log(np.diff(first_thresholds)), *first_weights] / scale
     penalties = np.append(np.zeros(cuts), np.full(size, l1)) * scale
-    return unpack(_minimise(objective, penalties, max_steps))[:2]
+    return unpack(_minimise(objective, penalties, start))[:2]
 
 
 def negative_log_likelihood(
@@ -63,12 +97,12 @@ def negative_log_likelihood(
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], penalties: np.ndarray, max_steps: int
+    objective: Callable[[np.ndarray], tuple[float, np.ndarray]], penalties: np.ndarray, point: np.ndarray
 ) -> np.ndarray:
-    """Minimise ``objective(x) + penalties @ abs(x)`` by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
-    point, history = np.zeros(len(penalties)), deque(maxlen=_REMEMBERED_STEPS)
-    value, gradient = objective(point)
-    for _ in range(max_steps):
+    """Lower ``objective(x) + penalties @ abs(x)`` from ``point``, by orthant-wise L-BFGS (Andrew and Gao, 2007)."""
+    smooth, gradient = objective(point)
+    value, history = smooth + penalties @ np.abs(point), deque(maxlen=_REMEMBERED_STEPS)
+    for _ in range(_STEPS_PER_ROUND):
         at_zero = np.sign(gradient) * np.maximum(np.abs(gradient) - penalties, 0)
         slope = np.where(point == 0, at_zero, gradient + penalties * np.sign(point))
         orthant = np.where(point == 0, -np.sign(slope), np.sign(point))

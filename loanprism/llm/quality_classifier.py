@@ -39,7 +39,7 @@ class Training:
     max_entries: int = 5_000_000
     l1: float = 1.0
     l2: float = 0.01
-    max_steps: int = 300
+    max_rounds: int = 12
 
 
 @dataclass(frozen=True)
@@ -149,12 +149,7 @@ def _fit(examples: pa.Table, training: Training) -> GradeModel:
     if len(grades) < 2:
         return GradeModel(grades.tolist(), [], weights)
     lists = examples["features"].combine_chunks()
-    features, lengths = lists.flatten().to_numpy(), lists.value_lengths().to_numpy()
-    # An example pulls at a weight by less than 1, so the L1 penalty holds the weights of rarer features at zero.
-    is_common = np.bincount(features, minlength=training.buckets) > min(training.l1, len(levels) - 1)
-    used = is_common[features]
-    lengths = np.add.reduceat(used, np.cumsum(lengths) - lengths, dtype=np.int64)
-    renumbered = (np.cumsum(is_common) - 1)[features[used]]
-    fitted, thresholds = fit_ordinal(renumbered, lengths, levels, training.l1, training.l2, training.max_steps)
-    weights[is_common] = fitted
+    rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.int64)
+    fitted, thresholds = fit_ordinal(rows, features, levels, training.l1, training.l2, training.max_rounds)
+    weights[: len(fitted)] = fitted
     return GradeModel(grades.tolist(), thresholds.tolist(), weights)

@@ -26,14 +26,14 @@ def drawn_examples() -> tuple[np.ndarray, np.ndarray]:
 
 def test_the_fit_recovers_the_weights_and_thresholds_that_drew_the_grades(drawn_examples):
     flags, levels = drawn_examples
-    weights, thresholds = fit_ordinal(np.nonzero(flags)[1], flags.sum(axis=1), levels, l1=0.1, l2=0, max_steps=200)
+    weights, thresholds = fit_ordinal(*np.nonzero(flags), levels, l1=0.1, l2=0, max_rounds=5)
     assert weights == pytest.approx([0, 2, -1, 0.5, 0], abs=0.1)
     assert thresholds == pytest.approx([-1, 0.5, 2], abs=0.1)
 
 
 def test_no_small_step_improves_the_penalised_likelihood(drawn_examples):
     flags, levels = drawn_examples
-    best = np.concatenate(fit_ordinal(np.nonzero(flags)[1], flags.sum(axis=1), levels, l1=150, l2=20, max_steps=200))
+    best = np.concatenate(fit_ordinal(*np.nonzero(flags), levels, l1=150, l2=20, max_rounds=5))
 
     def plain_loss(point: np.ndarray) -> float:
         above = 1 / (1 + np.exp(np.array([-np.inf, *point[5:], np.inf]) - (flags @ point[:5])[:, None]))
