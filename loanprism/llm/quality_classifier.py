@@ -30,7 +30,7 @@ class Training:
     """The size of the model and the bounds of the sample that it is fitted on.
 
     The sample is the first ``max_examples`` rated documents by a hash of their id, cut short once they hold
-    ``max_entries`` features in all. It is all that reaches the driver, at about 30 bytes per entry during the fit.
+    ``max_entries`` features in all. It is all that is collected, at about 30 bytes per entry during the fit.
     The L1 penalty lets a few telling words stand out among very many harmless ones.
     """
 
