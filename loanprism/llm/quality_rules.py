@@ -5,6 +5,7 @@ multinomials, and a document's score is the mean log-ratio of the two over its o
 Selection for Language Models via Importance Resampling", 2023). Scoring shuffles nothing.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -43,15 +44,16 @@ def rate_documents(
     text, count = or_empty("text"), F.col("n_words")
     ratios, trusted_score = _log_ratios(docs.select("doc_id", "text"), trusted_ids, buckets, prior_per_bucket * buckets)
     split = docs.select("doc_id", "text", words(text).alias("words"), ratios.scalar().alias("ratios"))
-    ngrams = _ngram_buckets(F.col("words"), buckets)
-    total = F.aggregate(ngrams, F.lit(0.0), lambda so_far, bucket: so_far + F.col("ratios")[bucket])
-    measured = split.select(
+    total = F.aggregate(
+        _ngrams(F.col("hashes")), F.lit(0.0), lambda so_far, ngram: so_far + F.col("ratios")[F.pmod(ngram, buckets)]
+    )
+    measured = split.withColumn("hashes", _hashed(F.col("words"))).select(
         "doc_id",
         F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
         _duplicate_lines(text).cast("long").alias("n_dup_lines"),
-        let(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
+        let(F.col("words"), partial(_repeated_words, F.col("hashes"))).cast("long").alias("n_repeat_words"),
         (total / F.greatest(2 * F.size("words") - 1, F.lit(1))).alias("log_ratio"),
     )
     failed = (count < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * count)
@@ -59,11 +61,13 @@ def rate_documents(
     return measured.select(*measured.columns[:-1], failed.alias("base_failed"), kept.alias("kept"), "log_ratio")
 
 
-def _ngram_buckets(tokens: Column, buckets: int) -> Column:
-    def bucket(*ngram: Column) -> Column:
-        return F.pmod(F.hash(*ngram), F.lit(buckets))
+def _hashed(tokens: Column) -> Column:
+    return F.transform(tokens, lambda word: F.hash(word))
+
 
-    return let(tokens, lambda bound: F.concat(F.transform(bound, lambda word: bucket(word)), sliding(bound, 2, bucket)))
+def _ngrams(hashes: Column) -> Column:
+    """The hashes of the words, followed by those of their pairs."""
+    return let(hashes, lambda bound: F.concat(bound, sliding(bound, 2, F.hash)))
 
 
 def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, max_prior: float) -> tuple[DataFrame, float]:
@@ -74,8 +78,8 @@ def _log_ratios(docs: DataFrame, trusted_ids: DataFrame, buckets: int, max_prior
     trusted = Lookup.of(trusted_ids.select("doc_id").distinct().withColumn("is_trusted", F.lit(True)))
     counts = scratch.stage(
         trusted.join(docs, "doc_id", "left")
-        .select("is_trusted", F.explode(_ngram_buckets(words(or_empty("text")), buckets)).alias("bucket"))
-        .groupBy("bucket")
+        .select("is_trusted", F.explode(_ngrams(_hashed(words(or_empty("text"))))).alias("ngram"))
+        .groupBy(F.pmod("ngram", buckets).alias("bucket"))
         .agg(F.count("*").alias("raw"), F.count("is_trusted").alias("trusted"))
     )
     all_raw, all_trusted = (total or 0 for total in counts.agg(F.sum("raw"), F.sum("trusted")).first())
@@ -99,14 +103,31 @@ def _duplicate_lines(text: Column) -> Column:
     return F.size(F.array_remove(sliding(F.sort_array(lines), 2, lambda line, after: line == after), False))
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Windows whose hashes all differ cannot repeat, which spares most texts the comparison of their words."""
-    hashes = sliding(tokens, REPEAT_WINDOW, F.xxhash64)
-    all_differ = let(hashes, lambda bound: F.size(F.array_distinct(bound)) == F.size(bound))
+def _repeated_words(hashes: Column, tokens: Column) -> Column:
+    """Only windows whose hashes are equal can repeat, so only their words are compared."""
+
+    def covered(windows: Column) -> Column:
+        # One bigint holds a window's hash above its position, which sorts far faster than a struct.
+        keys = F.transform(windows, lambda window, at: F.shiftleft(window.cast("long"), 32) + at)
+        suspects = _having_equals(keys, lambda key: F.shiftright(key, 32), lambda key: key.bitwiseAND(2**32 - 1))
+        spelt = F.transform(
+            suspects, lambda at: F.struct(F.slice(tokens, at + 1, REPEAT_WINDOW).alias("words"), at.alias("at"))
+        )
+        starts = _having_equals(spelt, lambda window: window["words"], lambda window: window["at"])
+        in_order = F.sort_array(F.array_append(starts, -REPEAT_WINDOW))
+        gains = sliding(in_order, 2, lambda before, start: F.least(start - before, F.lit(REPEAT_WINDOW)))
+        return F.aggregate(gains, F.lit(0), lambda so_far, gain: so_far + gain)
+
+    def all_differ(windows: Column) -> Column:
+        return F.size(F.array_distinct(windows)) == F.size(windows)
+
+    return let(sliding(hashes, REPEAT_WINDOW, F.hash), lambda own: F.when(all_differ(own), 0).otherwise(covered(own)))
+
+
+def _having_equals(items: Column, value: Callable[[Column], Column], position: Callable[[Column], Column]) -> Column:
+    """The distinct positions of the items whose ``value`` another item has too."""
+
+    def if_equal(one: Column, other: Column) -> Column:
+        return F.when(value(one) == value(other), F.array(position(one), position(other)).cast("array<int>"))
 
-    windows = sliding(tokens, REPEAT_WINDOW, partial(F.concat_ws, " "))
-    ordered = F.sort_array(F.transform(windows, lambda window, at: F.struct(window.alias("words"), at.alias("at"))))
-    equal_pairs = sliding(ordered, 2, lambda one, other: F.when(one.words == other.words, F.array(one.at, other.at)))
-    starts = F.sort_array(F.array_append(F.flatten(F.array_compact(equal_pairs)), -REPEAT_WINDOW))
-    newly_covered = sliding(starts, 2, lambda before, start: F.least(start - before, F.lit(REPEAT_WINDOW)))
-    return F.when(all_differ, 0).otherwise(F.aggregate(newly_covered, F.lit(0), lambda so_far, more: so_far + more))
+    return F.array_distinct(F.flatten(F.array_compact(sliding(F.sort_array(items), 2, if_equal))))
