@@ -1,7 +1,7 @@
 """Finding license notices in documents, in Spark SQL alone.
 
 A text's shingles are its pairs of adjacent words, ignoring case and punctuation. Documents are cut into overlapping
-windows, and templates into pieces so short that any copy of one lies whole in some window. MinHash bands of every
+windows, and templates into pieces so short that any copy of one lies whole in some window. The MinHash bands of a
 window retrieve the pieces that resemble it. Each retrieved template is then verified on the words themselves: the
 stretch of the document where it would lie must contain enough of its shingles.
 """
@@ -29,6 +29,7 @@ BAND_ROWS = 2
 MAX_INDEX_ENTRIES = 5_000_000
 
 _HASH_MASK = (1 << 31) - 1
+_BITMAP_BITS = 1 << 16
 
 
 def scan_licenses(
@@ -92,11 +93,25 @@ def _retrieve(texts: DataFrame, catalogue: DataFrame, miss_probability: float) -
         raise ValueError(f"the templates need more than {MAX_INDEX_ENTRIES} index entries; scan for them in parts")
 
     index = _with_buckets(pieces, PIECE, banding).select("bucket", "template", F.col("at").alias("piece_at"))
-    windows = _with_buckets(_stretches(texts, "doc_id", _shingles(or_empty("text")), WINDOW, STRIDE), WINDOW, banding)
-    collisions = windows.join(F.broadcast(index), "bucket")
+    windows = _stretches(texts, "doc_id", _shingles(or_empty("text")), WINDOW, STRIDE)
+    collisions = _with_buckets(windows.where(_can_collide(pieces)), WINDOW, banding).join(F.broadcast(index), "bucket")
     return collisions.select("doc_id", "template", (F.col("at") - F.col("piece_at")).alias("start")).distinct()
 
 
+def _can_collide(pieces: DataFrame) -> Column:
+    """Equal minima come from a shared shingle. So the bands of a window without any need not be worked out.
+
+    The pieces' shingles are marked in a bitmap of fixed size, which can only err towards working them out.
+    """
+    marked = pieces.select(F.explode(F.array([F.col(member) % _BITMAP_BITS for member in _members(PIECE)]))).distinct()
+    flags = np.zeros(_BITMAP_BITS, bool)
+    flags[[bit for (bit,) in marked.collect()]] = True
+    longs = np.packbits(flags, bitorder="little").view("<i8")
+    bitmap = F.split(F.lit(",".join(map(str, longs))), ",").cast("array<long>")
+    bits = [F.col(member) % _BITMAP_BITS for member in _members(WINDOW)]
+    return F.greatest(*[F.getbit(bitmap[F.shiftright(bit, 6)], (bit % 64).cast("int")) for bit in bits]) == 1
+
+
 def _members(width: int) -> list[str]:
     return [f"member_{place}" for place in range(width)]
 
@@ -109,7 +124,8 @@ def _stretches(rows: DataFrame, key: str, shingles: Column, width: int, stride:
     hashed = rows.select(key, F.transform(shingles, lambda one: F.xxhash64(one).bitwiseAND(_HASH_MASK)).alias("hashes"))
     size = F.size("hashes")
     last = F.greatest(size - width, F.lit(0))
-    placed = hashed.withColumn("step", F.explode(F.when(size > 0, F.sequence(F.lit(0), last + stride - 1, F.lit(stride)))))
+    steps = F.when(size > 0, F.sequence(F.lit(0), last + stride - 1, F.lit(stride)))
+    placed = hashed.withColumn("step", F.explode(steps))
     at = F.least("step", last)
     members = [F.col("hashes")[F.least(at + place, size - 1)].alias(name) for place, name in enumerate(_members(width))]
     return placed.select(key, at.alias("at"), *members)
