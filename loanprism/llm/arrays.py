@@ -1,6 +1,7 @@
 """NumPy and Arrow helpers for the work inside tasks."""
 
 import ctypes
+from collections import deque
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -74,14 +75,21 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
 
 
 def in_bursts(batches: Iterable[pa.RecordBatch], burst_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same batches, each held back until ``burst_bytes`` have gathered or no more are coming."""
-    held, size = [], 0
+    """The same batches, held back in compressed form until ``burst_bytes`` have gathered or no more are coming."""
+    held, size = deque(), 0
+
+    def hand_over() -> Iterator[pa.RecordBatch]:
+        while held:
+            schema, packed = held.popleft()
+            yield pa.ipc.read_record_batch(zstandard.decompress(packed), schema)
+        release_memory()
+
     for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
+        # The copy drops the unused room that the compressor leaves behind its result.
+        packed = bytearray(zstandard.compress(batch.serialize(), 1))
+        held.append((batch.schema, packed))
+        size += len(packed)
         if size >= burst_bytes:
-            yield from held
-            held, size = [], 0
-    yield from held
-    held.clear()
-    release_memory()
+            yield from hand_over()
+            size = 0
+    yield from hand_over()

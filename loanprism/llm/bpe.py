@@ -30,8 +30,9 @@ _SPACES = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202
 # Ids are joined to their pieces in rows of this many, because a row costs far more than a lookup.
 _IDS_PER_ROW = 8
 
-# Decoded texts go back to Spark in bursts of this size, so that the two do not keep writing to each other at once.
-_BURST_BYTES = 32 << 20
+# A task's texts go back to Spark only once it has read all its input, or this many compressed bytes wait. If both
+# sides keep writing at once, they fill their socket in both directions, which some kernels never recover from.
+_BURST_BYTES = 96 << 20
 
 
 def encode(docs: DataFrame, tokenizer_path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
