@@ -2,6 +2,7 @@
 
 import math
 import string
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,6 +25,9 @@ _CHARACTER_KINDS = {
     b"capitals": string.ascii_uppercase.encode(),
 }
 
+_STEM_BYTES = (4, 6)
+_STEM_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class Training:
@@ -37,7 +41,7 @@ class Training:
     buckets: int = 1 << 20
     max_examples: int = 20_000
     max_entries: int = 5_000_000
-    l1: float = 1.0
+    l1: float = 0.3
     l2: float = 0.01
     max_rounds: int = 12
 
@@ -126,13 +130,25 @@ def drop_low_grades(docs: DataFrame, model: GradeModel, min_grade: float, min_pr
 
 
 def text_features(text: bytes, buckets: int) -> np.ndarray:
-    """The distinct buckets of a text's words, its runs of punctuation, and the steps that its measures reach."""
-    tokens = {*text.lower().translate(_WORDS_ONLY).split(), *text.translate(_MARKS_ONLY).split()}
+    """The distinct buckets of a text's words, stems and runs of punctuation, and the steps that its measures reach."""
+    vocabulary = set(text.lower().translate(_WORDS_ONLY).split())
+    tokens = {*vocabulary, *_common_stems(vocabulary), *text.translate(_MARKS_ONLY).split()}
     steps = [b"%s %d" % (name, step) for name, reached in _measures(text).items() for step in range(int(reached) + 1)]
     hashed = np.sort((hash_all([*tokens, *steps]) % np.uint64(buckets)).astype(np.int32))
     return hashed[np.append(True, hashed[1:] != hashed[:-1])]
 
 
+def _common_stems(vocabulary: set[bytes]) -> list[bytes]:
+    """The beginnings shared by at least two of a text's distinct words, and by ``_STEM_SHARE`` of them.
+
+    They carry what was learnt of a word over to its unseen relatives. Asking for a share keeps a long text from
+    having every stem by chance.
+    """
+    uses = Counter(word[:length] for length in _STEM_BYTES for word in vocabulary if len(word) > length)
+    least = max(2, _STEM_SHARE * len(vocabulary))
+    return [stem + b"-" for stem, count in uses.items() if count >= least]
+
+
 def _measures(text: bytes) -> dict[bytes, float]:
     """What a set of words cannot show: length on a scale of doublings, and shares in tenths."""
     words, lines = text.split(), text.splitlines()

@@ -55,10 +55,18 @@ def test_held_out_documents_are_graded_well(spark):
     graded = grade_documents(docs.join(held_out, "doc_id"), model, queries.CLEAN).join(held_out, "doc_id").collect()
     verdicts = Counter((row.grade, row.kept) for row in graded)
     kept_share = [verdicts[grade, True] / (verdicts[grade, True] + verdicts[grade, False]) for grade in range(3)]
-    assert kept_share[queries.CLEAN] > 0.99 and kept_share[queries.JUNK] < 0.02 and kept_share[queries.TOXIC] < 0.4
+    assert kept_share[queries.CLEAN] > 0.99 and kept_share[queries.JUNK] < 0.02 and kept_share[queries.TOXIC] < 0.1
     assert np.mean([abs(row.expected_grade - row.grade) for row in graded]) < 0.1
 
 
+def test_unseen_words_are_judged_by_the_stem_that_they_share(spark):
+    stems = ["grumbl", "marvel"]
+    documents = [(at, f"{prose(at, 30)} {stems[at % 2]}a{at} {stems[at % 2]}b{at}") for at in range(200)]
+    docs = frame(spark, documents)
+    model = fit_grade_model(docs, rated(spark, [(at, at % 2) for at in range(100)]))
+    assert rows(grade_documents(docs, model, min_grade=1), "doc_id", "kept") == [(at, at % 2 == 1) for at in range(200)]
+
+
 def test_odd_rows_are_graded_and_kept_rows_are_unchanged(spark, both_join_plans):
     draw, marks = random.Random(1), {1: "spam", 3: "plain", 7: "superb"}
     grades = [(at, draw.choice(list(marks))) for at in range(100, 400)]
