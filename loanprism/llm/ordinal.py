@@ -5,7 +5,7 @@ All grades share one weight vector, and ordered thresholds cut its score:
 """
 
 from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -14,6 +14,9 @@ _TOLERANCE = 1e-6
 _NEW_FEATURES = 300
 _STEPS_PER_ROUND = 50
 
+# Entries are visited this many at a time, so that no 64-bit copy of all of them is ever made.
+_BLOCK_ENTRIES = 1 << 16
+
 
 def fit_ordinal(
     rows: np.ndarray, features: np.ndarray, levels: np.ndarray, l1: float, l2: float, max_rounds: int
@@ -26,24 +29,40 @@ def fit_ordinal(
     The L1 penalty holds nearly all weights at zero. So each round fits only the others, and those features at which
     the data pull hardest, until they pull at none more strongly than the penalty.
     """
-    uses = np.bincount(features)
+    uses = _uses(features, int(features.max()) + 1)
     weights, thresholds = np.zeros(len(uses)), np.arange(levels.max(), dtype=float)
     for _ in range(max_rounds):
-        scores = np.bincount(rows, weights[features], len(levels))
+        scores = _sum_by(rows, len(levels), weights, features)
         by_score = negative_log_likelihood(scores, thresholds, levels)[1]
-        pull = np.abs(np.bincount(features, (by_score - by_score.mean())[rows]))
+        pull = np.abs(_sum_by(features, len(uses), by_score - by_score.mean(), rows))
         excess = (pull - l1) * _step_sizes(uses, len(levels))
         pulled = np.flatnonzero((weights == 0) & (excess > 0))
         is_fitted = weights != 0
         is_fitted[pulled[np.argsort(-excess[pulled])[:_NEW_FEATURES]]] = True
         used = is_fitted[features]
-        examples = rows[used], (np.cumsum(is_fitted) - 1)[features[used]], levels
+        examples = rows[used], (np.cumsum(is_fitted, dtype=np.int32) - 1)[features[used]], levels
         weights[is_fitted], thresholds = _refit(*examples, weights[is_fitted], thresholds, l1, l2)
         if not len(pulled):
             break
     return weights, thresholds
 
 
+def _blocks(entries: np.ndarray) -> Iterator[np.ndarray]:
+    return (entries[at : at + _BLOCK_ENTRIES].astype(np.intp) for at in range(0, len(entries), _BLOCK_ENTRIES))
+
+
+def _sum_by(keys: np.ndarray, size: int, values: np.ndarray, picks: np.ndarray) -> np.ndarray:
+    """For each key below ``size``, the sum of ``values[picks[i]]`` over the entries ``i`` that have it."""
+    sums = np.zeros(size)
+    for some_keys, some_picks in zip(_blocks(keys), _blocks(picks)):
+        np.add.at(sums, some_keys, values[some_picks])
+    return sums
+
+
+def _uses(features: np.ndarray, size: int) -> np.ndarray:
+    return _sum_by(features, size, np.ones(size), features)
+
+
 def _step_sizes(uses: np.ndarray, examples: int) -> np.ndarray:
     return (uses * (1 - uses / examples) + 10) ** -0.5
 
@@ -59,7 +78,7 @@ def _refit(
 ) -> tuple[np.ndarray, np.ndarray]:
     cuts, size = len(first_thresholds), len(first_weights)
     # Centring and scaling the features changes no optimum, but lets the search take far longer steps.
-    uses = np.bincount(features, minlength=size)
+    uses = _uses(features, size)
     share, scale = uses / len(levels), np.append(np.full(cuts, len(levels) ** -0.5), _step_sizes(uses, len(levels)))
 
     def unpack(point: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,10 +89,10 @@ def _refit(
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, thresholds, gaps = unpack(point)
-        scores = np.bincount(rows, weights[features], len(levels))
+        scores = _sum_by(rows, len(levels), weights, features)
         loss, by_score, by_threshold = negative_log_likelihood(scores, thresholds, levels)
         by_cut = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps)
-        by_weight = np.bincount(features, by_score[rows], size) + by_cut[0] * share + l2 * weights
+        by_weight = _sum_by(features, size, by_score, rows) + by_cut[0] * share + l2 * weights
         return loss + l2 * weights @ weights / 2, np.append(by_cut, by_weight) * scale
 
     start = [first_thresholds[0] - share @ first_weights, *np.log(np.diff(first_thresholds)), *first_weights] / scale

@@ -8,11 +8,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanprism import scratch
-from loanprism.llm.arrays import hash_all, utf8_texts
+from loanprism.llm.arrays import hash_all, release_memory, utf8_texts
 from loanprism.llm.joins import Lookup
 from loanprism.llm.ordinal import fit_ordinal
 
@@ -34,7 +35,7 @@ class Training:
     """The size of the model and the bounds of the sample that it is fitted on.
 
     The sample is the first ``max_examples`` rated documents by a hash of their id, cut short once they hold
-    ``max_entries`` features in all. It is all that is collected, at about 30 bytes per entry during the fit.
+    ``max_entries`` features in all. It is all that is collected, at about 20 bytes per entry during the fit.
     The L1 penalty lets a few telling words stand out among very many harmless ones.
     """
 
@@ -103,7 +104,9 @@ def fit_grade_model(docs: DataFrame, ratings: DataFrame, training: Training = Tr
     examples = scratch.stage(featured.groupBy("doc_id", "grade").agg(F.max("features").alias("features")))
     entries = examples.select("doc_id", F.sum(F.size("features")).over(Window.orderBy(draw)).alias("entries"))
     last_draw = entries.where(F.col("entries") <= training.max_entries).agg(F.max(draw)).first()[0]
-    return _fit(examples.where(draw <= F.lit(last_draw)).toArrow().sort_by("doc_id"), training)
+    model = _fit(examples.where(draw <= F.lit(last_draw)).toArrow().sort_by("doc_id"), training)
+    release_memory()
+    return model
 
 
 def grade_documents(docs: DataFrame, model: GradeModel, min_grade: float, min_probability: float = 0.5) -> DataFrame:
@@ -164,8 +167,21 @@ def _fit(examples: pa.Table, training: Training) -> GradeModel:
     weights = np.zeros(training.buckets, np.float32)
     if len(grades) < 2:
         return GradeModel(grades.tolist(), [], weights)
-    lists = examples["features"].combine_chunks()
-    rows, features = lists.value_parent_indices().to_numpy(), lists.flatten().to_numpy().astype(np.int64)
-    fitted, thresholds = fit_ordinal(rows, features, levels, training.l1, training.l2, training.max_rounds)
-    weights[: len(fitted)] = fitted
+    rows, features, is_used = _entries(examples["features"], training.buckets)
+    del examples
+    release_memory()
+    weights[is_used], thresholds = fit_ordinal(rows, features, levels, training.l1, training.l2, training.max_rounds)
     return GradeModel(grades.tolist(), thresholds.tolist(), weights)
+
+
+def _entries(lists: pa.ChunkedArray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each entry's example and its place among the used buckets, in narrow integers, and which buckets those are."""
+    release_memory()
+    parts = [chunk.flatten().to_numpy() for chunk in lists.chunks]
+    is_used = np.zeros(buckets, bool)
+    for part in parts:
+        is_used[part] = True
+    places = np.cumsum(is_used, dtype=np.int32) - 1
+    examples = np.arange(len(lists), dtype=np.min_scalar_type(len(lists)))
+    features = np.concatenate([places[part] for part in parts])
+    return np.repeat(examples, pc.list_value_length(lists).to_numpy()), features, is_used

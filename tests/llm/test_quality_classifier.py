@@ -1,6 +1,7 @@
 """The ordinal model is held to known parameters, to its optimality conditions and to held-out documents."""
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -47,6 +48,17 @@ def test_no_small_step_improves_the_penalised_likelihood(drawn_examples):
     assert best[4] == 0
 
 
+def test_the_fit_makes_no_wide_copy_of_its_entries():
+    draw = np.random.default_rng(0)
+    examples = np.repeat(np.arange(10_000, dtype=np.uint16), 200)
+    features, levels = draw.integers(50_000, size=len(examples), dtype=np.int32), draw.integers(3, size=10_000)
+    tracemalloc.start()
+    fit_ordinal(examples, features, levels, l1=1, l2=0.01, max_rounds=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6 * len(examples)
+
+
 def test_held_out_documents_are_graded_well(spark):
     folder = data_dir("sf0.1")
     docs, ratings = queries.read_documents(spark, folder), queries.read_ratings(spark, folder)
