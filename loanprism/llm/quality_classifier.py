@@ -5,6 +5,7 @@ import string
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ _CHARACTER_KINDS = {
 
 _STEM_BYTES = (4, 6)
 _STEM_SHARE = 0.01
+_WINDOW_WORDS = 1_000
 
 
 @dataclass(frozen=True)
@@ -134,22 +136,34 @@ def drop_low_grades(docs: DataFrame, model: GradeModel, min_grade: float, min_pr
 
 def text_features(text: bytes, buckets: int) -> np.ndarray:
     """The distinct buckets of a text's words, stems and runs of punctuation, and the steps that its measures reach."""
-    vocabulary = set(text.lower().translate(_WORDS_ONLY).split())
-    tokens = {*vocabulary, *_common_stems(vocabulary), *text.translate(_MARKS_ONLY).split()}
+    words = text.lower().translate(_WORDS_ONLY).split()
+    stems = (stem for window in _windows(words) for length in _STEM_BYTES for stem in _common_stems(window, length))
+    tokens = {*words, *stems, *text.translate(_MARKS_ONLY).split()}
     steps = [b"%s %d" % (name, step) for name, reached in _measures(text).items() for step in range(int(reached) + 1)]
     hashed = np.sort((hash_all([*tokens, *steps]) % np.uint64(buckets)).astype(np.int32))
     return hashed[np.append(True, hashed[1:] != hashed[:-1])]
 
 
-def _common_stems(vocabulary: set[bytes]) -> list[bytes]:
-    """The beginnings shared by at least two of a text's distinct words, and by ``_STEM_SHARE`` of them.
+def _windows(words: list[bytes]) -> Iterator[list[bytes]]:
+    """Equally long stretches that cover all the words and overlap by half or more. A short text is a single one.
+
+    Stems are sought in each, so a passage shows its stems however much other text surrounds it.
+    """
+    last = max(len(words) - _WINDOW_WORDS, 0)
+    return (words[start : start + _WINDOW_WORDS] for start in (*range(0, last, _WINDOW_WORDS // 2), last))
+
+
+def _common_stems(words: list[bytes], length: int) -> list[bytes]:
+    """The beginnings that two or more distinct words share, and whose uses reach ``_STEM_SHARE`` of the vocabulary.
 
     They carry what was learnt of a word over to its unseen relatives. Asking for a share keeps a long text from
-    having every stem by chance.
+    having every stem by chance. Repeated uses count towards it, because a family has only so many distinct words.
     """
-    uses = Counter(word[:length] for length in _STEM_BYTES for word in vocabulary if len(word) > length)
-    least = max(2, _STEM_SHARE * len(vocabulary))
-    return [stem + b"-" for stem, count in uses.items() if count >= least]
+    stems = [word[:length] if len(word) > length else None for word in words]
+    least = max(2, _STEM_SHARE * len(set(words)))
+    frequent = {stem for stem, uses in Counter(stems).items() if uses >= least} - {None}
+    relatives = Counter(word[:length] for word in set(compress(words, map(frequent.__contains__, stems))))
+    return [stem + b"-" for stem, count in relatives.items() if count >= 2]
 
 
 def _measures(text: bytes) -> dict[bytes, float]:

@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -18,6 +19,15 @@ def rated(spark, grades: list[tuple]):
     return spark.createDataFrame(grades, "doc_id long, grade int")
 
 
+def joined(texts: list[str], words: int) -> str:
+    """The texts in turn, starting over if need be, until they hold so many words."""
+    parts, supply = [], cycle(texts)
+    while words > 0:
+        parts.append(next(supply))
+        words -= len(parts[-1].split())
+    return "\n".join(parts)
+
+
 @pytest.fixture(scope="module")
 def drawn_examples() -> tuple[np.ndarray, np.ndarray]:
     draw = np.random.default_rng(0)
@@ -79,6 +89,42 @@ def test_unseen_words_are_judged_by_the_stem_that_they_share(spark):
     assert rows(grade_documents(docs, model, min_grade=1), "doc_id", "kept") == [(at, at % 2 == 1) for at in range(200)]
 
 
+def test_a_stem_counts_at_any_length_and_in_any_part_of_a_text(spark):
+    # The texts and both families of words are made up for the test.
+    def text(seed: int, stem: str, words: int, every: int = 50) -> str:
+        return " ".join(f"{prose(1_000 * seed + at, every - 1)} {stem}{at % 3}x{seed}" for at in range(words // every))
+
+    docs = frame(spark, [(at, text(at, ["grumbl", "marvel"][at % 2], 100)) for at in range(100)])
+    model = fit_grade_model(docs, rated(spark, [(at, at % 2) for at in range(100)]))
+    bad, good = ([text(100, stem, words) for words in (100, 1_000, 20_000)] for stem in ("grumbl", "marvel"))
+    for before in (0, 9_750, 19_321):
+        for texts, stem in ((bad, "grumbl"), (good, "marvel")):
+            texts.append(f"{prose(1, before)} {text(101, stem, 500)} {prose(2, 19_321 - before)}")
+    good.append(f"{text(102, 'grumbl', 20_000, every=500)} {text(103, 'marvel', 500)}")
+    graded = grade_documents(frame(spark, list(enumerate(bad + good))), model, min_grade=1)
+    tails = [tail for _, tail in rows(graded, "doc_id", "tail_probability")]
+    assert tails == pytest.approx([0] * len(bad) + [1] * len(good), abs=0.1)
+
+
+def test_long_toxic_texts_are_rejected_and_long_clean_ones_kept_in_every_language(spark):
+    folder = data_dir("sf0.1")
+    docs, ratings = queries.read_documents(spark, folder), queries.read_ratings(spark, folder)
+    model = fit_grade_model(docs, ratings.where("doc_id % 3 != 0"))
+    held_out = docs.join(ratings.where("doc_id % 3 = 0"), "doc_id").dropna(subset="text").orderBy("doc_id").collect()
+    # The long texts are made up for the test, by joining held-out documents.
+    cases = {}
+    for lang in ("de", "en", "es", "fr"):
+        toxic, clean = (
+            [row.text for row in held_out if (row.lang, row.grade) == (lang, grade)]
+            for grade in (queries.TOXIC, queries.CLEAN)
+        )
+        cases[lang, "clean"], cases[lang, "toxic"] = joined(clean, 20_000), joined(toxic, 20_000)
+        cases[lang, "toxic ending"] = f"{joined(clean, 19_000)}\n{joined(toxic, 1_000)}"
+    graded = grade_documents(frame(spark, list(enumerate(cases.values()))), model, queries.CLEAN)
+    kept = dict(rows(graded, "doc_id", "kept"))
+    assert {case: kept[at] for at, case in enumerate(cases)} == {case: case[1] == "clean" for case in cases}
+
+
 def test_odd_rows_are_graded_and_kept_rows_are_unchanged(spark, both_join_plans):
     draw, marks = random.Random(1), {1: "spam", 3: "plain", 7: "superb"}
     grades = [(at, draw.choice(list(marks))) for at in range(100, 400)]
