@@ -5,6 +5,9 @@ Stored values count as they are, text compares exactly, and null is a segment li
 
 Each view is one SQL text with ``{loans}`` and ``{scores}`` left open. The functions here fill them with
 DataFrames, and the loan book fills them with its stored tables to create catalog views.
+
+Loans meet their scores in a merge join. Left to itself, Spark takes a few columns of a well-compressed table
+for a small table, and gathers millions of rows in one process to broadcast them.
 """
 
 from collections.abc import Sequence
@@ -33,12 +36,16 @@ def _select_list(keys: Sequence[str], expressions: dict[str, str]) -> str:
     return ", ".join([*keys, *(f"{expression} AS {name}" for name, expression in expressions.items())])
 
 
+def _pairs_query(columns: str, loans: str, scores: str) -> str:
+    return f"SELECT /*+ MERGE(booked) */ {columns} FROM {loans} AS booked JOIN {scores} USING (loan_id)"
+
+
 def _totals_query(keys: Sequence[str]) -> str:
     per_loan = ["loan_id", *(key for key in keys if key in RISK_SCORES.names)]
     scores = f"SELECT {_select_list(per_loan, SCORE_TOTALS)} FROM {{scores}} GROUP BY ALL"
     # The flag is set before the join, so that the status text is not shuffled.
     loans = f"SELECT *, {IS_DEFAULT_SQL} AS is_default FROM {{loans}}"
-    return f"SELECT {_select_list(['*'], LOAN_TOTALS)} FROM ({loans}) JOIN ({scores}) USING (loan_id)"
+    return _pairs_query(_select_list(["*"], LOAN_TOTALS), f"({loans})", f"({scores})")
 
 
 def _summary_query(keys: Sequence[str], names: Sequence[str]) -> str:
@@ -63,7 +70,7 @@ SUMMARIES = {
 
 VIEWS = {
     **{name: _summary_query(*summary) for name, summary in SUMMARIES.items()},
-    "vw_applicant_detail": f"SELECT {_DETAIL_COLUMNS} FROM {{loans}} JOIN {{scores}} USING (loan_id)",
+    "vw_applicant_detail": _pairs_query(_DETAIL_COLUMNS, "{loans}", "{scores}"),
 }
 
 
