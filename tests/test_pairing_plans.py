@@ -2,7 +2,9 @@
 
 import pytest
 
-from loanprism.queries import portfolio
+from loanprism.operators.score_checks import verify_scores
+from loanprism.plans import scoring
+from loanprism.queries import portfolio, upkeep
 from tests.support import final_plan, settings
 
 
@@ -12,6 +14,19 @@ def as_if_underestimated(spark):
         yield
 
 
+@pytest.fixture
+def tier_checks(monkeypatch) -> list:
+    """The checks of predicted against actual defaults that scoring jobs run during a test."""
+    checks = []
+
+    def recorded(loans, scores):
+        checks.append(verify_scores(loans, scores))
+        return checks[-1]
+
+    monkeypatch.setattr(scoring, "verify_scores", recorded)
+    return checks
+
+
 def assert_merged(frame):
     plan = final_plan(frame)
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
@@ -19,3 +34,9 @@ def assert_merged(frame):
 
 def test_published_views_broadcast_nothing(spark, odd_dir):
     assert_merged(portfolio.publish_kpi_views(spark, odd_dir))
+
+
+def test_rescoring_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_checks):
+    upkeep.rescore_with_saved_model(spark, odd_dir)
+    (check,) = tier_checks
+    assert_merged(check)
