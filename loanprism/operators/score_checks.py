@@ -37,7 +37,7 @@ def tier_surprise(loans: DataFrame, scores: DataFrame) -> DataFrame:
     expected = F.sum(probability)
     deviation = F.sqrt(F.sum(probability * (1 - probability)))
     return (
-        with_loan_totals(loans.join(latest_usable_scores(scores), "loan_id"))
+        with_loan_totals(loans.hint("merge").join(latest_usable_scores(scores), "loan_id"))
         .groupBy("risk_tier")
         .agg(
             *measures("total_loans", "total_defaults"),

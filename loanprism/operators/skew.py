@@ -53,10 +53,11 @@ def join_one_to_many(one: DataFrame, many: DataFrame, key: str, how: Literal["in
     """Join on an integer ``key`` that is unique in ``one`` and may be hot in ``many``.
 
     The rows of hot keys stay where they are. Their partners, one row per hot key, are broadcast to them.
+    All other rows meet in a merge join, as both sides can be far larger than their compressed files suggest.
     """
     hot = hot_keys(many, F.col(key))
     if not hot:
-        return one.join(many, key, how)
+        return one.hint("merge").join(many, key, how)
     is_hot = F.col(key).isin(hot)
     in_place = F.broadcast(one.where(is_hot)).join(many.where(is_hot), key, how)
-    return one.join(many.where(~is_hot | F.isnull(key)), key, how).unionByName(in_place)
+    return one.hint("merge").join(many.where(~is_hot | F.isnull(key)), key, how).unionByName(in_place)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanprism.operators import kpis
 from loanprism.operators.score_checks import verify_scores
 from loanprism.plans import scoring
 from loanprism.queries import portfolio, upkeep
@@ -40,3 +41,15 @@ def test_rescoring_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_ch
     upkeep.rescore_with_saved_model(spark, odd_dir)
     (check,) = tier_checks
     assert_merged(check)
+
+
+@pytest.mark.parametrize("query", [upkeep.verify_scores, upkeep.tier_default_surprise])
+def test_score_checks_broadcast_nothing(spark, odd_dir, query):
+    assert_merged(query(spark, odd_dir))
+
+
+@pytest.mark.parametrize(("loan_id", "broadcasts"), [("id", 0), ("IF(id % 3 = 0, 7, id)", 1)])
+def test_pairing_broadcasts_only_hot_loans(spark, loan_id, broadcasts):
+    loans, scores = (spark.range(3_000).selectExpr(f"{key} AS loan_id") for key in ("id", loan_id))
+    plan = final_plan(kpis.scored_loans(loans, scores))
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, broadcasts)
