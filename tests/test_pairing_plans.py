@@ -5,7 +5,7 @@ import pytest
 from loanprism.operators import kpis
 from loanprism.operators.score_checks import verify_scores
 from loanprism.plans import scoring
-from loanprism.queries import portfolio, upkeep
+from loanprism.queries import modelling, portfolio, upkeep
 from tests.support import final_plan, settings
 
 
@@ -53,3 +53,9 @@ def test_pairing_broadcasts_only_hot_loans(spark, loan_id, broadcasts):
     loans, scores = (spark.range(3_000).selectExpr(f"{key} AS loan_id") for key in ("id", loan_id))
     plan = final_plan(kpis.scored_loans(loans, scores))
     assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (1, broadcasts)
+
+
+def test_a_renewal_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_checks):
+    modelling.retrain_and_promote_scorecard(spark, odd_dir)
+    (check,) = tier_checks
+    assert_merged(check)
