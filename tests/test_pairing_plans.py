@@ -59,3 +59,7 @@ def test_a_renewal_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_ch
     modelling.retrain_and_promote_scorecard(spark, odd_dir)
     (check,) = tier_checks
     assert_merged(check)
+
+
+def test_decile_gains_broadcast_nothing(spark, odd_dir):
+    assert_merged(portfolio.risk_decile_gains(spark, odd_dir))
