@@ -2,6 +2,7 @@
 
 import pytest
 
+from loanprism.models.classifiers import LOGISTIC, fit_logistic
 from loanprism.operators import kpis
 from loanprism.operators.score_checks import verify_scores
 from loanprism.plans import scoring
@@ -63,3 +64,9 @@ def test_a_renewal_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_ch
 
 def test_decile_gains_broadcast_nothing(spark, odd_dir):
     assert_merged(portfolio.risk_decile_gains(spark, odd_dir))
+
+
+def test_training_checks_its_scores_without_a_broadcast(filled_book, tier_checks):
+    scoring.train_and_score(filled_book, {LOGISTIC: fit_logistic})
+    (check,) = tier_checks
+    assert_merged(check)
