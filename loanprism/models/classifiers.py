@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from loanprism import scratch
 from loanprism.functions.risk import from_log_odds
 from loanprism.models.binning import fit_bins
+from loanprism.models.block_boosting import fit_in_blocks
 from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES, FeatureSet
 from loanprism.models.splitting import SEED
 
@@ -33,6 +34,9 @@ BOOSTING = "boosting"
 _MIN_TASK_ROWS = 20_000
 _MAX_TASK_ROWS = 1_000_000
 
+# From this many distinct rows on, boosting over arrays saves more than its Python tasks cost to start.
+BLOCK_BOOSTING_ROWS = 500_000
+
 Key = TypeVar("Key", bound=Hashable)
 
 
@@ -125,7 +129,7 @@ def fit_boosting(
 
     MLlib splits a number between any two of its values if it has at most ``bins`` of them, and otherwise at
     that many quantiles. Binning by this rule beforehand lets the loans of a bin share a weighted row. With
-    one pass per tree level, merging always pays.
+    one pass per tree level, merging always pays. Where many rows remain, the same trees are fitted in blocks.
     """
     binning = fit_bins(train, features.numeric, settings.bins)
     columns = [*features.categorical, *binning.getOutputCols()]
@@ -140,7 +144,10 @@ def fit_boosting(
         seed=settings.seed,
     )
     assembler = _assembler(columns)
-    return PipelineModel([binning, assembler, estimator.fit(assembler.transform(profiles))])
+    vectors = assembler.transform(profiles)
+    is_large = profiles.count() >= BLOCK_BOOSTING_ROWS
+    ensemble = fit_in_blocks(estimator, vectors, columns) if is_large else estimator.fit(vectors)
+    return PipelineModel([binning, assembler, ensemble])
 
 
 def merge_alike(boosting: PipelineModel, rows: DataFrame, *keep: str) -> DataFrame:
