@@ -6,9 +6,10 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 
-from loanprism.models import block_boosting, classifiers
+from loanprism.models import block_boosting, classifiers, experiments
 from loanprism.models.classifiers import BoostingSettings
 from loanprism.models.features import FeatureSet
+from loanprism.sources.tables import read_table
 from tests.support import rows
 
 FEATURES = FeatureSet(categorical=("few", "many", "constant"), numeric=("amount",))
@@ -50,3 +51,13 @@ def test_a_large_fit_equals_mllibs_and_can_be_saved(spark, train, as_if_large, s
     classifiers.fit_boosting(train, FEATURES, settings).save(str(tmp_path / "model"))
     assert probabilities(PipelineModel.load(str(tmp_path / "model")), train) == pytest.approx(expected, abs=1e-12)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_tuning_a_large_book_reaches_mllibs_losses(spark, odd_dir, store, as_if_large):
+    def losses():
+        tuned = experiments.tune_boosting(read_table(spark, odd_dir, "loans"), store, tree_counts=(1, 3))
+        return {(row.depth, row.trees): row.train_log_loss for row in tuned.collect()}
+
+    expected = losses()
+    as_if_large()
+    assert len(expected) == 4 and losses() == pytest.approx(expected, abs=1e-12)
