@@ -9,7 +9,7 @@ from pyspark.ml.classification import GBTClassifier
 from loanprism.models import block_boosting, classifiers, experiments
 from loanprism.models.classifiers import BoostingSettings
 from loanprism.models.features import FeatureSet
-from loanprism.sources.tables import read_table
+from loanprism.sources.tables import read_table, read_tables
 from tests.support import rows
 
 FEATURES = FeatureSet(categorical=("few", "many", "constant"), numeric=("amount",))
@@ -61,3 +61,14 @@ def test_tuning_a_large_book_reaches_mllibs_losses(spark, odd_dir, store, as_if_
     expected = losses()
     as_if_large()
     assert len(expected) == 4 and losses() == pytest.approx(expected, abs=1e-12)
+
+
+def test_both_feature_sets_of_many_applicants_are_fitted_as_by_mllib(spark, odd_dir, as_if_large):
+    def fitted():
+        tables = read_tables(spark, odd_dir, "applicants", "code_book")
+        compared = experiments.compare_feature_sets(*tables, BoostingSettings(trees=3, depth=2)).where("NOT is_test")
+        return compared.orderBy("applicant_id").select("probability_narrow", "probability_wide").toPandas().to_numpy()
+
+    expected = fitted()
+    as_if_large()
+    assert len(expected) and fitted() == pytest.approx(expected, abs=1e-12)
