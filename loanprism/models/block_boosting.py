@@ -1,15 +1,18 @@
 """Gradient-boosted trees for training sets with millions of distinct rows.
 
 ``GBTClassifier`` builds and caches several objects per row and tree. Here Spark caches the rows as arrays, with a byte
-per feature, and a job per tree level adds up their residuals by node and bin. Only those sums are collected. The
-candidate splits, loss, gains and tree weights are MLlib's, so the trees are too, except where two splits tie.
+per feature, and a job adds up their residuals by node and pair of bins, which settles two levels of a tree at once.
+Only those sums are collected. The candidate splits, loss, gains and tree weights are MLlib's, so the trees are too,
+except where two splits tie.
 """
 
+import gc
 import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -20,9 +23,18 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from loanprism import scratch
 
-# The arrays of a block, and the joint sums of a group of features, fit a processor's cache.
+# The arrays of a block, and the joint sums of two groups of features, fit a processor's cache. A cell fits a byte.
 _BLOCK_ROWS = 65_536
-_GROUP_CELLS = 4_096
+_GROUP_CELLS = 256
+
+# What a task may hand back for two levels. With more nodes or bins than that allows, a job settles only one.
+_MAX_PAIR_SUMS = 1 << 16
+
+# The sums of more tasks than this are added up on the executors first.
+_MERGED_TASKS = 64
+
+# Blocks are bytes already. Any other level would compress them, only to unpack them again in every pass.
+_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 # Applying the latest trees in every pass costs less than caching new margins, until there are this many of them.
 _PENDING_TREES = 7
@@ -71,22 +83,62 @@ class _Block(NamedTuple):
         return 4 * self.signs / (1 + np.exp(2 * self.signs * self.margins))
 
 
+class _Layout:
+    """Features with ``sizes`` bins, in groups. A cell of a group is one combination of its features' bins.
+
+    Sums run over the bins of all features in turn. They are complex, so that one addition serves both parts: the real
+    part is a weight and the imaginary part a weighted residual.
+    """
+
+    def __init__(self, sizes: Sequence[int]):
+        self.sizes = list(sizes)
+        self.starts = np.cumsum([0, *sizes])
+        self.groups = _feature_groups(sizes)
+        self.cells = [math.prod(sizes[feature] for feature in group) for group in self.groups]
+
+    def cells_of(self, bins: np.ndarray) -> np.ndarray:
+        """The cell of each row, with a line per group."""
+        cells = bins[[first for first, *_ in self.groups]]
+        for of_group, (_, *others) in zip(cells, self.groups):
+            for feature in others:
+                of_group *= self.sizes[feature]
+                of_group += bins[feature]
+        return cells
+
+    def members(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Per group, the positions of its bins among all, and for each of these bins a flag per cell that has it."""
+        for group in self.groups:
+            shape = [self.sizes[feature] for feature in group]
+            positions = np.concatenate([np.arange(*self.starts[feature : feature + 2]) for feature in group])
+            flags = [np.arange(size)[:, None] == bins.ravel() for size, bins in zip(shape, np.indices(shape))]
+            yield positions, np.concatenate(flags, dtype=np.float64)
+
+    def pairs(self) -> np.ndarray:
+        """Flags the pairs of bins that a row can have, each pair once. A bin paired with itself stands for that bin."""
+        features = np.repeat(range(len(self.sizes)), self.sizes)
+        return (features[:, None] < features) | np.eye(len(features), dtype=bool)
+
+    def has_room_for_pairs(self, nodes: int) -> bool:
+        sums = nodes * sum(map(math.prod, combinations(self.sizes, 2)))
+        return 0 < sums <= _MAX_PAIR_SUMS and max(self.sizes) <= _GROUP_CELLS
+
+
 def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[str]) -> GBTClassificationModel:
     """``estimator.fit(rows)`` for weighted rows, without subsampling. ``columns`` make up their ordered features."""
     thresholds = _candidate_splits(estimator, rows)
-    sizes = [len(cuts) + 1 for cuts in thresholds]
+    layout = _Layout([len(cuts) + 1 for cuts in thresholds])
     rates = [1.0, *[estimator.getStepSize()] * (estimator.getMaxIter() - 1)]
     ensemble: _Ensemble = []
     pending: _Ensemble = []
     numbers = rows.select(estimator.getLabelCol(), estimator.getWeightCol(), *columns)
-    start = previous = blocks = _blocks(numbers, thresholds).persist(StorageLevel.MEMORY_AND_DISK)
+    start = previous = blocks = _blocks(numbers, thresholds).persist(_STORAGE)
     try:
         for rate in rates:
             if len(pending) == _PENDING_TREES:
                 source, added = (blocks, pending) if len(ensemble) % _CHAINED_TREES else (start, ensemble[:])
                 previous, pending = blocks, []
-                blocks = source.mapPartitions(partial(_add_trees, added)).persist(StorageLevel.MEMORY_AND_DISK)
-            pending.append((_grow(blocks, pending, sizes, estimator.getMaxDepth()), rate))
+                blocks = source.mapPartitions(partial(_add_trees, added)).persist(_STORAGE)
+            pending.append((_grow(blocks, pending, layout, estimator.getMaxDepth()), rate))
             ensemble.append(pending[-1])
             if previous is not start and previous.is_cached:
                 previous.unpersist()
@@ -136,13 +188,17 @@ def _blocks(numbers: DataFrame, thresholds: Sequence[Sequence[float]]) -> RDD:
     return as_bytes.rdd.mapPartitions(lambda rows: [unpacked(row) for row in rows])
 
 
-def _leaves(tree: _Tree, bins: np.ndarray) -> np.ndarray:
-    """The position in ``tree`` of each row's leaf."""
-    at = np.zeros(bins.shape[1], np.min_scalar_type(len(tree)))
-    for position, node in enumerate(tree):
-        if node.left > 0:
-            at += (at == position) * (at.dtype.type(node.left - position) + (bins[node.feature] > node.last_bin))
-    return at
+def _leaves(tree: _Tree, bins: np.ndarray, position: int = 0) -> np.ndarray:
+    """The position in ``tree`` of the leaf that each row reaches from ``position``."""
+    node = tree[position]
+    if node.left < 0:
+        return np.full(bins.shape[1], position, np.min_scalar_type(len(tree)))
+    left, right = _leaves(tree, bins, node.left), _leaves(tree, bins, node.left + 1)
+    # This picks a side as np.where would, but without a branch per row.
+    right ^= left
+    right *= (bins[node.feature] > node.last_bin).view(np.uint8)
+    left ^= right
+    return left
 
 
 def _with_trees(ensemble: _Ensemble, block: _Block) -> _Block:
@@ -158,73 +214,128 @@ def _add_trees(ensemble: _Ensemble, blocks: Iterable[_Block]) -> list[_Block]:
     return [_with_trees(ensemble, block) for block in blocks]
 
 
-def _feature_groups(sizes: Sequence[int]) -> list[slice]:
-    """Runs of features with so few combinations of bins that one count serves them all."""
-    starts = [0]
-    for feature in range(1, len(sizes)):
-        if math.prod(sizes[starts[-1] : feature + 1]) > _GROUP_CELLS:
-            starts.append(feature)
-    return [slice(start, end) for start, end in zip(starts, [*starts[1:], len(sizes)])]
+def _feature_groups(sizes: Sequence[int]) -> list[list[int]]:
+    """Few and even groups of features, each with so few combinations of bins that one count serves them all."""
+
+    def cells(group: Sequence[int]) -> int:
+        return math.prod(sizes[feature] for feature in group)
+
+    for count in range(2, len(sizes)):
+        groups = [[] for _ in range(count)]
+        for feature in sorted(range(len(sizes)), key=lambda feature: -sizes[feature]):
+            min(groups, key=lambda group: (cells(group), len(group))).append(feature)
+        if all(len(group) == 1 or cells(group) <= _GROUP_CELLS for group in groups):
+            return groups
+    return [[feature] for feature in range(len(sizes))]
+
+
+@cache
+def _freeze_imports() -> None:
+    """A worker collects garbage after every task. Searching its imported modules takes as long as a short task."""
+    gc.freeze()
+
+
+def _by_node(
+    pending: _Ensemble, tree: _Tree, nodes: range, block: _Block, codes: np.ndarray
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each of the ``nodes``, the ``codes`` of the block's rows in it and what these rows add to its sums."""
+    amounts = block.weights.astype(np.complex128)
+    np.multiply(block.weights, _with_trees(pending, block).residuals(), out=amounts.imag)
+    if len(tree) == 1:
+        return [(codes, amounts)]
+    leaves = _leaves(tree, block.bins)
+    members = (np.flatnonzero(leaves == position) for position in nodes)
+    return [(codes.take(rows, axis=1), amounts.take(rows)) for rows in members]
 
 
-def _bin_sums(pending: _Ensemble, tree: _Tree, sizes: Sequence[int], blocks: Iterable[_Block]) -> Iterator[np.ndarray]:
-    """One array of a partition's weights and weighted residuals, by node and by the bins of all features in turn."""
-    groups = _feature_groups(sizes)
-    joint = [np.zeros((2, len(tree) * math.prod(sizes[group]))) for group in groups]
+def _bin_sums(
+    pending: _Ensemble, tree: _Tree, nodes: range, layout: _Layout, blocks: Iterable[_Block]
+) -> Iterator[np.ndarray]:
+    """One array of a partition's sums, by node and bin."""
+    sums = np.zeros((len(nodes), layout.starts[-1]), np.complex128)
     for block in blocks:
-        leaves = _leaves(tree, block.bins)
-        amounts = block.weights, block.weights * _with_trees(pending, block).residuals()
-        for group, sums in zip(groups, joint):
-            cells = leaves.astype(np.min_scalar_type(sums.shape[1]))
-            for size, bins in zip(sizes[group], block.bins[group]):
-                cells *= size
-                cells += bins
-            cells = cells.astype(np.intp)
-            for total, amount in zip(sums, amounts):
-                total += np.bincount(cells, amount, len(total))
-
-    per_feature = []
-    for group, sums in zip(groups, joint):
-        for size in sizes[group]:
-            by_bin = sums.reshape(2, len(tree), size, -1)
-            per_feature.append(by_bin.sum(axis=3))
-            sums = by_bin.sum(axis=2)
-    yield np.concatenate(per_feature, axis=2)
-
-
-def _grow(blocks: RDD, pending: _Ensemble, sizes: Sequence[int], depth: int) -> _Tree:
-    """Fit one regression tree to the residuals that the ``pending`` trees leave, with a job per level."""
-    tree, first = [_Node(0.0, 0.0)], 0
-    for level in range(max(depth, 1)):
-        newest, first = range(first, len(tree)), len(tree)
-        if not newest:
-            break
-        sums = blocks.mapPartitions(partial(_bin_sums, pending, tree, sizes)).reduce(np.add)
-        running = [part.cumsum(axis=2) for part in np.split(sums, np.cumsum(sizes)[:-1], axis=2)]
+        for of_node, (bins, amounts) in zip(sums, _by_node(pending, tree, nodes, block, block.bins)):
+            for start, of_feature in zip(layout.starts, bins):
+                np.add.at(of_node[start:], of_feature.astype(np.intp), amounts)
+    yield sums
+
+
+def _pair_sums(
+    pending: _Ensemble, tree: _Tree, nodes: range, layout: _Layout, blocks: Iterable[_Block]
+) -> Iterator[np.ndarray]:
+    """One array of a partition's sums, by node and pair of bins. A row is added once for every two groups."""
+    _freeze_imports()
+    positions, flags = zip(*layout.members())
+    sums = np.zeros((len(nodes), layout.starts[-1], layout.starts[-1]), np.complex128)
+    by_block = [_by_node(pending, tree, nodes, block, layout.cells_of(block.bins)) for block in blocks]
+    for of_node, parts in zip(sums, zip(*by_block)):
+        by_cell = {}
+        for one, other in combinations(range(len(layout.groups)), 2):
+            table = np.zeros((layout.cells[one], layout.cells[other]), np.complex128)
+            for cells, amounts in parts:
+                both = cells[one].astype(np.uint16) * layout.cells[other] + cells[other]
+                np.add.at(table.ravel(), both.astype(np.intp), amounts)
+            rows, columns = np.ix_(positions[one], positions[other])
+            of_node[rows, columns] = of_node[columns, rows] = flags[one] @ (table @ flags[other].T)
+            by_cell[one], by_cell[other] = table.sum(axis=1), table.sum(axis=0)
+        for group, (own, has_bin) in enumerate(zip(positions, flags)):
+            of_node[np.ix_(own, own)] = (has_bin * by_cell[group]) @ has_bin.T
+    yield sums[:, layout.pairs()]
+
+
+def _grow(blocks: RDD, pending: _Ensemble, layout: _Layout, depth: int) -> _Tree:
+    """Fit one regression tree to the residuals that the ``pending`` trees leave, as a rule two levels a job."""
+    merges = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _MERGED_TASKS))
+    tree, nodes, level = [_Node(0.0, 0.0)], range(1), 0
+    while nodes and level < max(depth, 1):
+        is_paired = depth - level > 1 and layout.has_room_for_pairs(len(nodes))
+        add_up = partial(_pair_sums if is_paired else _bin_sums, pending, tree, nodes, layout)
+        sums = blocks.mapPartitions(add_up).treeReduce(np.add, merges)
+        if is_paired:
+            joint = np.zeros((len(nodes), layout.starts[-1], layout.starts[-1]), np.complex128)
+            joint[:, layout.pairs()] = joint.swapaxes(1, 2)[:, layout.pairs()] = sums
+            sums = joint.diagonal(axis1=1, axis2=2)
         if level == 0:
-            weight, residual = running[0][:, 0, -1].tolist()
-            tree[0] = _Node(weight, residual / weight)
+            total = complex(sums[0, : layout.sizes[0]].sum())
+            tree[0] = _Node(total.real, total.imag / total.real)
         if level < depth:
-            for position in newest:
-                _split(tree, tree[position], [feature[:, position] for feature in running])
+            parents, nodes = nodes, _split_each(tree, nodes, layout, sums)
+        if is_paired:
+            sides = [side for parent, pairs in zip(parents, joint) for side in _sides(tree[parent], layout, pairs)]
+            nodes = _split_each(tree, nodes, layout, sides)
+        level += 2 if is_paired else 1
     return tree
 
 
-def _split(tree: _Tree, node: _Node, running: Sequence[np.ndarray]) -> None:
-    """Split ``node`` where that lowers the variance most, given each feature's running weights and residuals."""
-    children = []
-    for feature, sums in enumerate(running):
-        (left_weight, left_sum), (right_weight, right_sum) = sums, sums[:, -1:] - sums
-        with np.errstate(divide="ignore", invalid="ignore"):
-            left, right = left_sum / left_weight, right_sum / right_weight
-            balance = left_weight * right_weight / node.weight**2
-            gains = np.where(balance > 0, balance * (left - right) ** 2, 0.0)
-        best = int(gains.argmax())
-        if gains[best] > max(node.gain, 0.0):
-            node.gain, node.feature, node.last_bin, node.left = float(gains[best]), feature, best, len(tree)
-            sides = (left_weight, left), (right_weight, right)
-            children = [_Node(float(weights[best]), float(means[best])) for weights, means in sides]
-    tree.extend(children)
+def _sides(node: _Node, layout: _Layout, pairs: np.ndarray) -> list[np.ndarray]:
+    """The sums by bin of a node's children, if it has any, given its own sums by pair of bins."""
+    if node.left < 0:
+        return []
+    of_feature = pairs[layout.starts[node.feature] : layout.starts[node.feature + 1]]
+    return [side.sum(axis=0) for side in np.split(of_feature, [node.last_bin + 1])]
+
+
+def _split_each(tree: _Tree, nodes: range, layout: _Layout, sums: Iterable[np.ndarray]) -> range:
+    """Split the ``nodes``, given the sums by bin of each, and return the positions of their children."""
+    first = len(tree)
+    for position, of_node in zip(nodes, sums, strict=True):
+        _split(tree, tree[position], layout, of_node)
+    return range(first, len(tree))
+
+
+def _split(tree: _Tree, node: _Node, layout: _Layout, sums: np.ndarray) -> None:
+    """Split ``node`` where that lowers the variance most. The first feature and bin win a tie."""
+    left = np.concatenate([of_feature.cumsum() for of_feature in np.split(sums, layout.starts[1:-1])])
+    sides = np.array([left, left[layout.starts[1:] - 1].repeat(layout.sizes) - left])
+    with np.errstate(divide="ignore", invalid="ignore"):
+        weights, means = sides.real, sides.imag / sides.real
+        balance = weights[0] * weights[1] / node.weight**2
+        gains = np.where(balance > 0, balance * (means[0] - means[1]) ** 2, 0.0)
+    best = int(gains.argmax())
+    if gains[best] > 0:
+        node.feature = int(np.searchsorted(layout.starts, best, "right")) - 1
+        node.gain, node.last_bin, node.left = float(gains[best]), best - int(layout.starts[node.feature]), len(tree)
+        tree.extend(map(_Node, weights[:, best].tolist(), means[:, best].tolist()))
 
 
 def _as_model(

@@ -1,5 +1,6 @@
 """Boosting in blocks must give the model that MLlib gives."""
 
+import uuid
 from unittest import mock
 
 import pytest
@@ -72,3 +73,30 @@ def test_both_feature_sets_of_many_applicants_are_fitted_as_by_mllib(spark, odd_
     expected = fitted()
     as_if_large()
     assert len(expected) and fitted() == pytest.approx(expected, abs=1e-12)
+
+
+def jobs_of(spark, action) -> int:
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
+@pytest.mark.parametrize(("depth", "passes"), [(2, 1), (3, 2), (4, 2)])
+def test_one_pass_settles_two_levels_of_mllibs_trees(spark, train, as_if_large, monkeypatch, depth, passes):
+    settings, grow, trees, jobs = BoostingSettings(trees=3, depth=depth), block_boosting._grow, [], []
+
+    def counted(*arguments):
+        jobs.append(jobs_of(spark, lambda: trees.append(grow(*arguments))))
+        return trees[-1]
+
+    expected = probabilities(classifiers.fit_boosting(train, FEATURES, settings), train)
+    as_if_large()
+    monkeypatch.setattr(block_boosting, "_grow", counted)
+    fitted = classifiers.fit_boosting(train, FEATURES, settings)
+    assert probabilities(fitted, train) == pytest.approx(expected, abs=1e-12)
+    assert jobs == [passes] * settings.trees
