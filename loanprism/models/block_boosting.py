@@ -13,15 +13,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import combinations
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from loanprism import scratch
+from loanprism.functions.risk import from_log_odds
 
 # The arrays of a block, and the joint sums of two groups of features, fit a processor's cache. A cell fits a byte.
 _BLOCK_ROWS = 65_536
@@ -123,7 +125,32 @@ class _Layout:
         return 0 < sums <= _MAX_PAIR_SUMS and max(self.sizes) <= _GROUP_CELLS
 
 
-def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[str]) -> GBTClassificationModel:
+class BlockModel(GBTClassificationModel):
+    """MLlib's model with its trees at hand, so that they can be applied to arrays. It is saved as a plain one."""
+
+    ensemble: _Ensemble
+    cuts: Sequence[Sequence[float]]
+
+    @classmethod
+    def of(cls, model: GBTClassificationModel, ensemble: _Ensemble, cuts: Sequence[Sequence[float]]) -> Self:
+        # A model releases its Java object when it is dropped, so two cannot share one.
+        both = cls(model._java_obj.copy(model._empty_java_param_map()))
+        both.ensemble, both.cuts = ensemble, cuts
+        return model._copyValues(both)
+
+    def probability(self, columns: Sequence[str]) -> Column:
+        """The probability of default that ``transform`` gives for a vector of the ``columns``. A null is an error."""
+        ensemble, thresholds = self.ensemble, self.cuts
+
+        @F.arrow_udf("double")
+        def margin(*features: pa.Array) -> pa.Array:
+            bins = _binned(thresholds, [column.to_numpy() for column in features])
+            return pa.array(_margins(ensemble, bins))
+
+        return from_log_odds(2 * margin(*[F.col(name).cast("double") for name in columns]))
+
+
+def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[str]) -> BlockModel:
     """``estimator.fit(rows)`` for weighted rows, without subsampling. ``columns`` make up their ordered features."""
     thresholds = _candidate_splits(estimator, rows)
     layout = _Layout([len(cuts) + 1 for cuts in thresholds])
@@ -145,7 +172,7 @@ def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[s
     finally:
         for cached in (start, previous, blocks):
             cached.unpersist()
-    return _as_model(rows.sparkSession, estimator, ensemble, thresholds)
+    return BlockModel.of(_as_model(rows.sparkSession, estimator, ensemble, thresholds), ensemble, thresholds)
 
 
 def _candidate_splits(estimator: GBTClassifier, rows: DataFrame) -> list[list[float]]:
@@ -163,15 +190,24 @@ def _candidate_splits(estimator: GBTClassifier, rows: DataFrame) -> list[list[fl
     return [[split.threshold() for split in of_feature] for of_feature in splits]
 
 
+def _bin_type(thresholds: Sequence[Sequence[float]]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, thresholds)))
+
+
+def _binned(thresholds: Sequence[Sequence[float]], features: Sequence[np.ndarray]) -> np.ndarray:
+    bins = [np.searchsorted(cuts, values) for cuts, values in zip(thresholds, features, strict=True)]
+    return np.array(bins, _bin_type(thresholds))
+
+
 def _blocks(numbers: DataFrame, thresholds: Sequence[Sequence[float]]) -> RDD:
     """Turn rows of a label, a weight and the features into blocks. No row moves."""
-    bin_type = np.min_scalar_type(max(map(len, thresholds)))
+    bin_type = _bin_type(thresholds)
 
     def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
         for batch in batches:
             labels, weights, *features = (column.to_numpy() for column in batch.columns)
-            bins = np.array([np.searchsorted(cuts, values) for cuts, values in zip(thresholds, features)], bin_type)
+            bins = _binned(thresholds, features)
             parts.append((bins, (2 * labels - 1).astype(np.int8), weights.astype(np.float64)))
         if not parts:
             return
@@ -201,12 +237,15 @@ def _leaves(tree: _Tree, bins: np.ndarray, position: int = 0) -> np.ndarray:
     return left
 
 
-def _with_trees(ensemble: _Ensemble, block: _Block) -> _Block:
-    margins = block.margins
+def _margins(ensemble: _Ensemble, bins: np.ndarray, margins: np.ndarray | None = None) -> np.ndarray | None:
     for tree, rate in ensemble:
-        steps = np.array([rate * node.value for node in tree]).take(_leaves(tree, block.bins))
+        steps = np.array([rate * node.value for node in tree]).take(_leaves(tree, bins))
         margins = steps if margins is None else margins + steps
-    return block._replace(margins=margins)
+    return margins
+
+
+def _with_trees(ensemble: _Ensemble, block: _Block) -> _Block:
+    return block._replace(margins=_margins(ensemble, block.bins, block.margins))
 
 
 def _add_trees(ensemble: _Ensemble, blocks: Iterable[_Block]) -> list[_Block]:

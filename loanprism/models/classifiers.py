@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from loanprism import scratch
 from loanprism.functions.risk import from_log_odds
 from loanprism.models.binning import fit_bins
-from loanprism.models.block_boosting import fit_in_blocks
+from loanprism.models.block_boosting import BlockModel, fit_in_blocks
 from loanprism.models.features import INTERCEPT, LABEL, LOAN_FEATURES, FeatureSet
 from loanprism.models.splitting import SEED
 
@@ -163,8 +163,10 @@ def first_trees(spark: SparkSession, boosting: PipelineModel, trees: int) -> Pip
     *preparation, ensemble = boosting.stages
     fitted = ensemble._java_obj
     construct = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    shorter = construct(ensemble.uid, fitted.trees()[:trees], fitted.treeWeights()[:trees])
-    return PipelineModel([*preparation, GBTClassificationModel(shorter)])
+    shorter = GBTClassificationModel(construct(ensemble.uid, fitted.trees()[:trees], fitted.treeWeights()[:trees]))
+    if isinstance(ensemble, BlockModel):
+        shorter = BlockModel.of(shorter, ensemble.ensemble[:trees], ensemble.cuts)
+    return PipelineModel([*preparation, shorter])
 
 
 def fit_side_by_side(spark: SparkSession, fits: Mapping[Key, Callable[[], PipelineModel]]) -> dict[Key, PipelineModel]:
@@ -177,13 +179,18 @@ def fit_side_by_side(spark: SparkSession, fits: Mapping[Key, Callable[[], Pipeli
 def predict(model: PipelineModel, frame: DataFrame, name: str = "probability") -> DataFrame:
     """Add the probability of default to complete, encoded rows. No row moves.
 
-    A logistic model is applied as plain arithmetic, which saves building a vector for every row.
+    A logistic model is applied as plain arithmetic, which saves building a vector for every row. Trees that were
+    fitted in blocks are applied to a batch of rows at a time.
     """
     if isinstance(model.stages[-1], LogisticRegressionModel):
         weights = logistic_weights(model)
         intercept = F.lit(weights.pop(INTERCEPT))
         terms = (F.col(feature).cast("double") * weight for feature, weight in weights.items())
         return frame.withColumn(name, from_log_odds(sum(terms, intercept)))
+    if isinstance(model.stages[-1], BlockModel):
+        binning, assembler, ensemble = model.stages
+        probability = ensemble.probability(assembler.getInputCols())
+        return binning.transform(frame).select(*frame.columns, probability.alias(name))
     return model.transform(frame).select(*frame.columns, vector_to_array("probability")[1].alias(name))
 
 

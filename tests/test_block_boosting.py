@@ -5,7 +5,7 @@ from unittest import mock
 
 import pytest
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
 from loanprism.models import block_boosting, classifiers, experiments
 from loanprism.models.classifiers import BoostingSettings
@@ -100,3 +100,16 @@ def test_one_pass_settles_two_levels_of_mllibs_trees(spark, train, as_if_large,
     fitted = classifiers.fit_boosting(train, FEATURES, settings)
     assert probabilities(fitted, train) == pytest.approx(expected, abs=1e-12)
     assert jobs == [passes] * settings.trees
+
+
+def test_a_large_fit_predicts_in_batches_what_mllib_predicts_row_by_row(spark, train, as_if_large, monkeypatch):
+    as_if_large()
+    whole = classifiers.fit_boosting(train, FEATURES, BoostingSettings(trees=5))
+    models = whole, classifiers.first_trees(spark, whole, 2)
+    # Values on the thresholds, between them and beyond the training range.
+    unseen = train.selectExpr("id", "id % 14 / 2 - 1 AS few", "id % 900 / 2 AS many", "id AS constant", "amount")
+    expected = [{row.id: row.probability[1] for row in model.transform(unseen).collect()} for model in models]
+    monkeypatch.setattr(GBTClassificationModel, "transform", mock.Mock(side_effect=AssertionError("row by row")))
+    assert expected[0] != expected[1]
+    for model, of_model in zip(models, expected):
+        assert probabilities(model, unseen) == pytest.approx(of_model, abs=1e-12)
