@@ -14,6 +14,9 @@ from loanprism.schemas import RISK_SCORES
 
 STATUS_AUDIT_COLUMNS = ("previous_status", "changed_at", "is_changed")
 
+# An update takes a few bytes in a compressed file but about a hundred in a broadcast, so its limit is in rows.
+_BROADCAST_UPDATES = 100_000
+
 
 def score_event() -> Column:
     """A feed row as a struct that sorts by time, then by arrival."""
@@ -89,9 +92,13 @@ def orphan_scores(scores: DataFrame, feed: DataFrame, standings: DataFrame) -> D
 def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
     """All loans with the status of their latest valid update, followed by ``STATUS_AUDIT_COLUMNS``.
 
-    The latest updates are staged so that Spark knows their size: while they are few, no loan is shuffled.
+    The latest updates are staged so that their size is known: while they are few, no loan is shuffled. Many
+    updates meet the loans in a merge join, however well they compress.
     """
     latest = updates.where(is_valid_update()).groupBy("loan_id").agg(F.max(status_event()).alias("update"))
+    staged = scratch.stage(latest)
+    if staged.count() > _BROADCAST_UPDATES:
+        staged = staged.hint("merge")
     status = F.coalesce("update.loan_status", "loan_status")
     outcome = {
         "loan_status": status,
@@ -99,7 +106,7 @@ def apply_status_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:
         "changed_at": F.col("update.changed_at"),
         "is_changed": ~status.eqNullSafe(F.col("loan_status")),
     }
-    return loans.join(scratch.stage(latest), "loan_id", "left").withColumns(outcome).drop("update")
+    return loans.join(staged, "loan_id", "left").withColumns(outcome).drop("update")
 
 
 def rejected_updates(loans: DataFrame, updates: DataFrame) -> DataFrame:

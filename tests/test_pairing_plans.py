@@ -3,7 +3,7 @@
 import pytest
 
 from loanprism.models.classifiers import LOGISTIC, fit_logistic
-from loanprism.operators import kpis
+from loanprism.operators import feeds, kpis
 from loanprism.operators.score_checks import verify_scores
 from loanprism.plans import scoring
 from loanprism.queries import modelling, portfolio, upkeep
@@ -62,6 +62,16 @@ def test_a_renewal_checks_its_scores_without_a_broadcast(spark, odd_dir, tier_ch
     assert_merged(check)
 
 
+def test_corrected_outcomes_of_many_loans_are_not_broadcast(spark):
+    loans = spark.range(0, 200_000, 100).selectExpr("id AS loan_id", "'Fully Paid' AS loan_status")
+    updates = spark.range(150_000).selectExpr(
+        "id AS update_id", "id AS loan_id", "'Charged Off' AS loan_status", "now() AS changed_at"
+    )
+    corrected = feeds.apply_status_updates(loans, updates)
+    assert_merged(corrected)
+    assert dict(corrected.groupBy("loan_status").count().collect()) == {"Charged Off": 1_500, "Fully Paid": 500}
+
+
 def test_decile_gains_broadcast_nothing(spark, odd_dir):
     assert_merged(portfolio.risk_decile_gains(spark, odd_dir))
 
