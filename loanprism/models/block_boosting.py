@@ -9,7 +9,7 @@ except where two splits tie.
 import gc
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 from itertools import combinations
@@ -70,6 +70,13 @@ _Tree = list[_Node]
 _Ensemble = list[tuple[_Tree, float]]
 
 
+@dataclass
+class _Root:
+    """The latest sums of all rows by pair of bins. Their weights are the same for every tree."""
+
+    sums: np.ndarray | None = None
+
+
 class _Block(NamedTuple):
     """``bins`` has a line per feature. A sign is 1 for a default and else -1, and a margin is half the log-odds."""
 
@@ -157,6 +164,7 @@ def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[s
     rates = [1.0, *[estimator.getStepSize()] * (estimator.getMaxIter() - 1)]
     ensemble: _Ensemble = []
     pending: _Ensemble = []
+    root = _Root()
     numbers = rows.select(estimator.getLabelCol(), estimator.getWeightCol(), *columns)
     start = previous = blocks = _blocks(numbers, thresholds).persist(_STORAGE)
     try:
@@ -165,7 +173,7 @@ def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[s
                 source, added = (blocks, pending) if len(ensemble) % _CHAINED_TREES else (start, ensemble[:])
                 previous, pending = blocks, []
                 blocks = source.mapPartitions(partial(_add_trees, added)).persist(_STORAGE)
-            pending.append((_grow(blocks, pending, layout, estimator.getMaxDepth()), rate))
+            pending.append((_grow(blocks, pending, layout, estimator.getMaxDepth(), root), rate))
             ensemble.append(pending[-1])
             if previous is not start and previous.is_cached:
                 previous.unpersist()
@@ -226,13 +234,16 @@ def _blocks(numbers: DataFrame, thresholds: Sequence[Sequence[float]]) -> RDD:
 
 def _leaves(tree: _Tree, bins: np.ndarray, position: int = 0) -> np.ndarray:
     """The position in ``tree`` of the leaf that each row reaches from ``position``."""
-    node = tree[position]
+    node, position_type = tree[position], np.min_scalar_type(len(tree))
     if node.left < 0:
-        return np.full(bins.shape[1], position, np.min_scalar_type(len(tree)))
+        return np.full(bins.shape[1], position, position_type)
+    goes_right = (bins[node.feature] > node.last_bin).view(np.uint8)
+    if tree[node.left].left < 0 and tree[node.left + 1].left < 0:
+        return np.add(goes_right, position_type.type(node.left), dtype=position_type)
     left, right = _leaves(tree, bins, node.left), _leaves(tree, bins, node.left + 1)
     # This picks a side as np.where would, but without a branch per row.
     right ^= left
-    right *= (bins[node.feature] > node.last_bin).view(np.uint8)
+    right *= goes_right
     left ^= right
     return left
 
@@ -275,11 +286,16 @@ def _freeze_imports() -> None:
 
 
 def _by_node(
-    pending: _Ensemble, tree: _Tree, nodes: range, block: _Block, codes: np.ndarray
+    pending: _Ensemble, tree: _Tree, nodes: Sequence[int], block: _Block, codes: np.ndarray, with_weights: bool = True
 ) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each of the ``nodes``, the ``codes`` of the block's rows in it and what these rows add to its sums."""
-    amounts = block.weights.astype(np.complex128)
-    np.multiply(block.weights, _with_trees(pending, block).residuals(), out=amounts.imag)
+    residuals = _with_trees(pending, block).residuals()
+    if with_weights:
+        amounts = block.weights.astype(np.complex128)
+        np.multiply(block.weights, residuals, out=amounts.imag)
+    else:
+        # A plain product would inherit the block's unpickled dtype, with which np.add.at is many times slower.
+        amounts = np.multiply(block.weights, residuals, out=np.empty(len(residuals)))
     if len(tree) == 1:
         return [(codes, amounts)]
     leaves = _leaves(tree, block.bins)
@@ -300,40 +316,62 @@ def _bin_sums(
 
 
 def _pair_sums(
-    pending: _Ensemble, tree: _Tree, nodes: range, layout: _Layout, blocks: Iterable[_Block]
+    pending: _Ensemble, tree: _Tree, nodes: Sequence[int], layout: _Layout, with_weights: bool, blocks: Iterable[_Block]
 ) -> Iterator[np.ndarray]:
-    """One array of a partition's sums, by node and pair of bins. A row is added once for every two groups."""
+    """One array of a partition's sums, by node and pair of bins. A row is added once for every two groups.
+
+    Without their weights the sums are real, and hold the weighted residuals alone.
+    """
     _freeze_imports()
     positions, flags = zip(*layout.members())
-    sums = np.zeros((len(nodes), layout.starts[-1], layout.starts[-1]), np.complex128)
-    by_block = [_by_node(pending, tree, nodes, block, layout.cells_of(block.bins)) for block in blocks]
+    sums = np.zeros((len(nodes), layout.starts[-1], layout.starts[-1]), np.complex128 if with_weights else np.float64)
+    by_block = [_by_node(pending, tree, nodes, block, layout.cells_of(block.bins), with_weights) for block in blocks]
     for of_node, parts in zip(sums, zip(*by_block)):
         by_cell = {}
-        for one, other in combinations(range(len(layout.groups)), 2):
-            table = np.zeros((layout.cells[one], layout.cells[other]), np.complex128)
+        for other, one in combinations(range(len(layout.groups)), 2):
+            table = np.zeros((layout.cells[one], layout.cells[other]), sums.dtype)
             for cells, amounts in parts:
                 both = cells[one].astype(np.uint16) * layout.cells[other] + cells[other]
                 np.add.at(table.ravel(), both.astype(np.intp), amounts)
             rows, columns = np.ix_(positions[one], positions[other])
-            of_node[rows, columns] = of_node[columns, rows] = flags[one] @ (table @ flags[other].T)
+            # Taken as pairs of real numbers, complex sums need half the multiplications.
+            by_bin = (flags[one] @ table.view(np.float64)).view(sums.dtype)
+            of_node[rows, columns] = of_node[columns, rows] = by_bin @ flags[other].T
             by_cell[one], by_cell[other] = table.sum(axis=1), table.sum(axis=0)
         for group, (own, has_bin) in enumerate(zip(positions, flags)):
             of_node[np.ix_(own, own)] = (has_bin * by_cell[group]) @ has_bin.T
     yield sums[:, layout.pairs()]
 
 
-def _grow(blocks: RDD, pending: _Ensemble, layout: _Layout, depth: int) -> _Tree:
-    """Fit one regression tree to the residuals that the ``pending`` trees leave, as a rule two levels a job."""
+def _total(blocks: RDD, add_up: Callable[[Iterable[_Block]], Iterator[np.ndarray]]) -> np.ndarray:
     merges = math.ceil(math.log(max(blocks.getNumPartitions(), 2), _MERGED_TASKS))
+    return blocks.mapPartitions(add_up).treeReduce(np.add, merges)
+
+
+def _by_pair(blocks: RDD, pending: _Ensemble, tree: _Tree, nodes: range, layout: _Layout, root: _Root) -> np.ndarray:
+    """The sums by node and pair of bins, from one job. It adds up only what does not follow from the ``root``."""
+
+    def added(positions: Sequence[int], with_weights: bool = True) -> np.ndarray:
+        return _total(blocks, partial(_pair_sums, pending, tree, positions, layout, with_weights))
+
+    if len(tree) == 1:
+        root.sums = added(nodes) if root.sums is None else root.sums.real + 1j * added(nodes, with_weights=False)
+        return root.sums
+    return added(nodes)
+
+
+def _grow(blocks: RDD, pending: _Ensemble, layout: _Layout, depth: int, root: _Root) -> _Tree:
+    """Fit one regression tree to the residuals that the ``pending`` trees leave, as a rule two levels a job."""
     tree, nodes, level = [_Node(0.0, 0.0)], range(1), 0
     while nodes and level < max(depth, 1):
         is_paired = depth - level > 1 and layout.has_room_for_pairs(len(nodes))
-        add_up = partial(_pair_sums if is_paired else _bin_sums, pending, tree, nodes, layout)
-        sums = blocks.mapPartitions(add_up).treeReduce(np.add, merges)
         if is_paired:
+            sums = _by_pair(blocks, pending, tree, nodes, layout, root)
             joint = np.zeros((len(nodes), layout.starts[-1], layout.starts[-1]), np.complex128)
             joint[:, layout.pairs()] = joint.swapaxes(1, 2)[:, layout.pairs()] = sums
             sums = joint.diagonal(axis1=1, axis2=2)
+        else:
+            sums = _total(blocks, partial(_bin_sums, pending, tree, nodes, layout))
         if level == 0:
             total = complex(sums[0, : layout.sizes[0]].sum())
             tree[0] = _Node(total.real, total.imag / total.real)

@@ -1,9 +1,12 @@
 """Boosting in blocks must give the model that MLlib gives."""
 
+import pickle
 import uuid
 from unittest import mock
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 
@@ -113,3 +116,29 @@ def test_a_large_fit_predicts_in_batches_what_mllib_predicts_row_by_row(spark, t
     assert expected[0] != expected[1]
     for model, of_model in zip(models, expected):
         assert probabilities(model, unseen) == pytest.approx(of_model, abs=1e-12)
+
+
+@pytest.fixture
+def collected(monkeypatch) -> list[np.ndarray]:
+    """The sums that each pass over the blocks hands back during a test."""
+    sums, add_up = [], RDD.treeReduce
+
+    def recorded(*arguments):
+        sums.append(add_up(*arguments))
+        return sums[-1]
+
+    monkeypatch.setattr(RDD, "treeReduce", recorded)
+    return sums
+
+
+def test_the_weights_of_all_rows_are_added_up_for_the_first_tree_only(train, as_if_large, collected):
+    as_if_large()
+    classifiers.fit_boosting(train, FEATURES, BoostingSettings(trees=3, depth=2))
+    assert [np.iscomplexobj(sums) for sums in collected] == [True, False, False]
+
+
+def test_the_residuals_of_a_cached_block_have_the_dtype_that_numpy_adds_up_quickly():
+    block = block_boosting._Block(np.zeros((2, 4), np.uint8), np.ones(4, np.int8), np.ones(4), np.zeros(4))
+    cached, tree = pickle.loads(pickle.dumps(block, 5)), [block_boosting._Node(4.0, 0.0)]
+    ((_, amounts),) = block_boosting._by_node([], tree, [0], cached, cached.bins, with_weights=False)
+    assert amounts.dtype is np.dtype(np.float64) and amounts.tolist() == [2.0] * 4
