@@ -158,7 +158,7 @@ class BlockModel(GBTClassificationModel):
 
 
 def fit_in_blocks(estimator: GBTClassifier, rows: DataFrame, columns: Sequence[str]) -> BlockModel:
-    """``estimator.fit(rows)`` for weighted rows, without subsampling. ``columns`` make up their ordered features."""
+    """``estimator.fit(rows)`` for whole weights, without subsampling. ``columns`` make up the ordered features."""
     thresholds = _candidate_splits(estimator, rows)
     layout = _Layout([len(cuts) + 1 for cuts in thresholds])
     rates = [1.0, *[estimator.getStepSize()] * (estimator.getMaxIter() - 1)]
@@ -357,7 +357,14 @@ def _by_pair(blocks: RDD, pending: _Ensemble, tree: _Tree, nodes: range, layout:
     if len(tree) == 1:
         root.sums = added(nodes) if root.sums is None else root.sums.real + 1j * added(nodes, with_weights=False)
         return root.sums
-    return added(nodes)
+    weights = [tree[position].weight for position in nodes]
+    if sum(weights) < tree[0].weight:
+        return added(nodes)
+    # No branch has ended early, so the largest node has what the others leave. Rounding must not fill its empty bins.
+    largest = int(np.argmax(weights))
+    others = added([*nodes[:largest], *nodes[largest + 1 :]])
+    rest = root.sums[0] - others.sum(axis=0)
+    return np.insert(others, largest, np.where(rest.real > 0, rest, 0), axis=0)
 
 
 def _grow(blocks: RDD, pending: _Ensemble, layout: _Layout, depth: int, root: _Root) -> _Tree:

@@ -142,3 +142,22 @@ def test_the_residuals_of_a_cached_block_have_the_dtype_that_numpy_adds_up_quick
     cached, tree = pickle.loads(pickle.dumps(block, 5)), [block_boosting._Node(4.0, 0.0)]
     ((_, amounts),) = block_boosting._by_node([], tree, [0], cached, cached.bins, with_weights=False)
     assert amounts.dtype is np.dtype(np.float64) and amounts.tolist() == [2.0] * 4
+
+
+def test_the_rows_of_the_largest_node_are_not_added_up_again(train, as_if_large, collected):
+    as_if_large()
+    fitted = classifiers.fit_boosting(train, FEATURES, BoostingSettings(trees=1, depth=4))
+    ((tree, _),), (of_root, of_nodes) = fitted.stages[-1].ensemble, collected
+    shares = sorted(node.weight / tree[0].weight for node in tree[3:7])
+    assert sorted(of_nodes.real.sum(axis=1) / of_root.real.sum()) == pytest.approx(shares[:3], abs=1e-12)
+
+
+def test_a_tree_with_a_branch_that_ends_early_equals_mllibs(train, as_if_large):
+    lopsided = train.selectExpr("id", *FEATURES.names, "IF(few < 3, 1, is_default) AS is_default")
+    settings = BoostingSettings(trees=2, depth=4)
+    expected = probabilities(classifiers.fit_boosting(lopsided, FEATURES, settings), lopsided)
+    as_if_large()
+    fitted = classifiers.fit_boosting(lopsided, FEATURES, settings)
+    first_tree, _ = fitted.stages[-1].ensemble[0]
+    assert first_tree[1].left < 0
+    assert probabilities(fitted, lopsided) == pytest.approx(expected, abs=1e-12)
