@@ -10,13 +10,17 @@ from loanprism import scratch
 # Literal maps are searched entry by entry, so beyond this size a join is the faster way.
 INLINE_ENTRIES = 512
 
+# What the entries of one column may take in a broadcast, which holds each key twice beside pointers and padding.
+BROADCAST_BYTES = 10 << 20
+_ENTRY_OVERHEAD = 80
+
 
 def translate(frame: DataFrame, entries: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Set ``<column><suffix>`` to the entry for each column's value, or null where there is none.
 
     ``entries`` has three columns: the column an entry is for, its key and its value. Keys match
     exactly and are unique per column. A short table becomes part of the plan, so that no row moves;
-    a longer one is joined once per column. ``frame`` may be a stream.
+    a longer one is joined once per column, by broadcast up to ``BROADCAST_BYTES``. ``frame`` may be a stream.
     """
     entries = entries.toDF("column", "key", "value")
     head = entries.take(INLINE_ENTRIES + 1)
@@ -24,15 +28,22 @@ def translate(frame: DataFrame, entries: DataFrame, columns: Sequence[str], suff
         value_type = entries.schema["value"].dataType
         return frame.withColumns({name + suffix: _inline_lookup(head, name).cast(value_type) for name in columns})
 
-    # Once Spark knows their true size, it broadcasts the entries for as long as they are small enough.
     entries = scratch.stage(entries)
+    large = _large_columns(entries, columns)
     for name in columns:
         own = entries.where(F.col("column") == name).select("key", "value").toDF("_key", "_value")
-        matched = frame.join(own, F.col(name) == F.col("_key"), "left")
+        matched = frame.join(own.hint("merge" if name in large else "broadcast"), F.col(name) == F.col("_key"), "left")
         frame = matched.withColumn(name + suffix, F.col("_value")).drop("_key", "_value")
     return frame
 
 
+def _large_columns(entries: DataFrame, columns: Sequence[str]) -> set[str]:
+    """The columns whose entries are too large to broadcast. Spark would go by their file, which can be far smaller."""
+    size = 2 * F.octet_length("key") + F.zeroifnull(F.octet_length(F.col("value").cast("string"))) + _ENTRY_OVERHEAD
+    sizes = entries.where(F.col("column").isin(list(columns))).groupBy("column").agg(F.sum(size).alias("bytes"))
+    return {name for name, _ in sizes.where(F.col("bytes") > BROADCAST_BYTES).collect()}
+
+
 def _inline_lookup(entries: Sequence[Row], name: str) -> Column:
     pairs = [F.lit(item) for column, key, value in entries if column == name for item in (key, value)]
     return F.try_element_at(F.create_map(pairs), F.col(name)) if pairs else F.lit(None)

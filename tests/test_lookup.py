@@ -1,5 +1,9 @@
+import math
+
 import pytest
+from pyspark.sql import functions as F
 
+from loanprism.models.scorecard import apply_scorecard
 from loanprism.operators import lookup
 from loanprism.queries import intake, modelling, streams
 from tests.support import assert_matches_sql, final_plan, rows
@@ -26,3 +30,27 @@ def test_a_table_is_inlined_only_while_it_is_short(spark, entry_count, is_joined
 def test_joined_lookups_give_the_same_results(spark, odd_dir, monkeypatch, query, statement):
     monkeypatch.setattr(lookup, "INLINE_ENTRIES", 2)
     assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
+
+
+@pytest.fixture
+def remarked_loans(spark):
+    """A quarter of these loans each have a long remark of their own as purpose, made up for the test."""
+    return spark.range(24_000, numPartitions=8).selectExpr(
+        "id AS loan_id",
+        "IF(id % 4 = 0, format_string('%s%05d', repeat('see form, ', 100), id), IF(id % 24 = 1, NULL, 'car')) purpose",
+        *[f"'a' AS {name}" for name in ("grade", "sub_grade", "employment_length", "home_ownership")],
+        *[f"1 AS {name}" for name in ("installment", "open_accounts", "loan_amount")],
+        "'Fully Paid' AS loan_status",
+    )
+
+
+def test_a_scorecard_that_is_small_only_when_compressed_is_not_broadcast(spark, remarked_loans):
+    remarks = remarked_loans.where("loan_id % 4 = 0").select(F.lit("purpose"), "purpose", F.col("loan_id") / 24_000)
+    others = spark.sql("VALUES ('purpose', 'car', -2D), ('grade', 'a', 0.5D) AS t(feature, category, weight)")
+    scored = apply_scorecard(remarked_loans, others.union(remarks)).select("loan_id", "probability")
+    plan = final_plan(scored)
+    assert plan.count("SortMergeJoin") == 1 and "SortMergeJoin [purpose" in plan
+
+    weights = [loan / 24_000 if loan % 4 == 0 else 0 if loan % 24 == 1 else -2 for loan in range(24_000)]
+    expected = {loan: 1 / (1 + math.exp(-0.5 - weight)) for loan, weight in enumerate(weights)}
+    assert dict(scored.collect()) == pytest.approx(expected)
