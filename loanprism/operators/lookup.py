@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from loanprism import scratch
+from loanprism.operators.skew import hot_keys
 
 # Literal maps are searched entry by entry, so beyond this size a join is the faster way.
 INLINE_ENTRIES = 512
@@ -18,7 +19,7 @@ _ENTRY_OVERHEAD = 80
 def translate(frame: DataFrame, entries: DataFrame, columns: Sequence[str], suffix: str = "") -> DataFrame:
     """Set ``<column><suffix>`` to the entry for each column's value, or null where there is none.
 
-    ``entries`` has three columns: the column an entry is for, its key and its value. Keys match
+    ``entries`` has three columns: the column an entry is for, its key and its value. Keys are text, match
     exactly and are unique per column. A short table becomes part of the plan, so that no row moves;
     a longer one is joined once per column, by broadcast up to ``BROADCAST_BYTES``. ``frame`` may be a stream.
     """
@@ -30,13 +31,28 @@ def translate(frame: DataFrame, entries: DataFrame, columns: Sequence[str], suff
 
     entries = scratch.stage(entries)
     large = _large_columns(entries, columns)
+    # A stream cannot be sampled, and its batches bound what one task gets.
+    hot = {name: [] if frame.isStreaming else hot_keys(frame, F.xxhash64(name)) for name in large}
     for name in columns:
         own = entries.where(F.col("column") == name).select("key", "value").toDF("_key", "_value")
-        matched = frame.join(own.hint("merge" if name in large else "broadcast"), F.col(name) == F.col("_key"), "left")
-        frame = matched.withColumn(name + suffix, F.col("_value")).drop("_key", "_value")
+        matched = _by_merge(frame, own, name, hot[name]) if name in large else _by_broadcast(frame, own, name)
+        frame = matched.withColumn(name + suffix, F.col("_value")).drop("_value")
     return frame
 
 
+def _by_broadcast(frame: DataFrame, own: DataFrame, name: str) -> DataFrame:
+    return frame.join(F.broadcast(own), F.col(name) == F.col("_key"), "left").drop("_key")
+
+
+def _by_merge(frame: DataFrame, own: DataFrame, name: str, hot: list[int]) -> DataFrame:
+    """Rows whose key has a ``hot`` hash get their value first, and pass the join unmatched, spread over the tasks."""
+    known = _by_broadcast(frame, own.where(F.xxhash64("_key").isin(hot)), name).withColumnRenamed("_value", "_known")
+    lane = F.when(F.xxhash64(name).isin(hot), F.spark_partition_id()).otherwise(F.xxhash64(name))
+    matches = (F.col(name) == F.col("_key")) & (F.col("_lane") == F.xxhash64("_key"))
+    matched = known.withColumn("_lane", lane).join(own.hint("merge"), matches, "left")
+    return matched.withColumn("_value", F.coalesce("_known", "_value")).drop("_key", "_known", "_lane")
+
+
 def _large_columns(entries: DataFrame, columns: Sequence[str]) -> set[str]:
     """The columns whose entries are too large to broadcast. Spark would go by their file, which can be far smaller."""
     size = 2 * F.octet_length("key") + F.zeroifnull(F.octet_length(F.col("value").cast("string"))) + _ENTRY_OVERHEAD

@@ -1,11 +1,13 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from loanprism.models.features import assemble_features, fit_encoders
 from loanprism.models.scorecard import apply_scorecard
 from loanprism.operators import lookup
-from loanprism.queries import intake, modelling, streams
+from loanprism.queries import intake, modelling, streams, upkeep
 from tests.support import assert_matches_sql, final_plan, rows
 
 
@@ -54,3 +56,28 @@ def test_a_scorecard_that_is_small_only_when_compressed_is_not_broadcast(spark,
     weights = [loan / 24_000 if loan % 4 == 0 else 0 if loan % 24 == 1 else -2 for loan in range(24_000)]
     expected = {loan: 1 / (1 + math.exp(-0.5 - weight)) for loan, weight in enumerate(weights)}
     assert dict(scored.collect()) == pytest.approx(expected)
+
+
+def test_large_encoders_are_not_broadcast_and_no_task_gets_a_whole_common_label(remarked_loans):
+    encoded = assemble_features(remarked_loans, fit_encoders(remarked_loans))
+    assert final_plan(encoded).count("SortMergeJoin") == 1
+
+    placed = encoded.select("loan_id", "purpose", F.spark_partition_id()).collect()
+    codes = {loan: 2 + loan // 4 if loan % 4 == 0 else 0 if loan % 24 == 1 else 1 for loan in range(24_000)}
+    assert sorted((loan, code) for loan, code, _ in placed) == list(codes.items())
+    assert max(Counter(task for *_, task in placed).values()) < len(placed) / 2
+
+
+@pytest.mark.parametrize(
+    ("query", "statement"),
+    [
+        (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
+        (upkeep.rescore_with_saved_model, upkeep.RESCORE_WITH_SAVED_MODEL_SQL),
+        (streams.stream_score_applicants, streams.STREAM_SCORE_APPLICANTS_SQL),
+    ],
+    ids=["encoders", "scorecard", "code book and scorecard on a stream"],
+)
+def test_merged_lookups_give_the_same_results(spark, odd_dir, monkeypatch, query, statement):
+    monkeypatch.setattr(lookup, "INLINE_ENTRIES", 2)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    assert_matches_sql(query(spark, odd_dir), statement, odd_dir)
