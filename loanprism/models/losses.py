@@ -24,7 +24,7 @@ from loanprism import scratch
 from loanprism.functions.measures import summed
 from loanprism.models.splitting import SEED
 from loanprism.operators.ordering import total_before
-from loanprism.operators.segments import latest_usable_scores
+from loanprism.operators.segments import with_latest_score
 from loanprism.operators.skew import join_one_to_many
 
 LOSS_PERCENTS = (90, 95, 99)
@@ -53,7 +53,7 @@ def loss_quantiles(
     """
     if not 0 <= correlation < 1:
         raise ValueError("the correlation must be at least 0 and below 1")
-    lent = loans.where(F.col("loan_amount") > 0).join(latest_usable_scores(scores), "loan_id")
+    lent = with_latest_score(loans.where(F.col("loan_amount") > 0), scores)
     narrow = scratch.stage(lent.select("loan_id", "risk_tier", "default_probability", "loan_amount"))
     units = scratch.stage(_units(narrow))
 

@@ -65,7 +65,8 @@ def top_risk_per_purpose(loans: DataFrame, scores: DataFrame, places: int = 10)
     highest = usable_scores(scores).groupBy("loan_id").agg(F.max("default_probability").alias("default_probability"))
     by_risk = Window.partitionBy("purpose").orderBy(F.desc("default_probability"), "loan_id")
     return (
-        loans.join(highest, "loan_id")
+        loans.hint("merge")
+        .join(highest, "loan_id")
         .withColumn("place", F.row_number().over(by_risk))
         .where(F.col("place") <= places)
         .select("purpose", "place", "loan_id", "default_probability", "loan_amount", "loan_status")

@@ -97,7 +97,7 @@ def loans_and_scores(loans: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def unscored_loans(loans: DataFrame, scores: DataFrame) -> DataFrame:
-    return loans.join(scores.select("loan_id").distinct(), "loan_id", "left_anti")
+    return loans.hint("merge").join(scores.select("loan_id").distinct(), "loan_id", "left_anti")
 
 
 def scored_totals(loans: DataFrame, scores: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loanprism.functions.measures import summed, with_loan_totals
 from loanprism.functions.ratios import percent
 from loanprism.operators.ordering import running_totals, value_blocks
-from loanprism.operators.segments import latest_usable_scores
+from loanprism.operators.segments import with_latest_score
 from loanprism.schemas import PROBABILITY
 
 
@@ -22,7 +22,7 @@ def approval_curve(loans: DataFrame, scores: DataFrame, step: Decimal = Decimal(
     limit = F.least(F.greatest(F.ceil(probability / step), F.lit(1)) * step, F.lit(1)).cast(PROBABILITY)
     so_far = Window.orderBy("max_probability")
     return (
-        with_loan_totals(loans.join(latest_usable_scores(scores), "loan_id"))
+        with_loan_totals(with_latest_score(loans, scores))
         .groupBy(limit.alias("max_probability"))
         .agg(*summed("loan_rows", "default_rows", "amount_sum", "defaulted_amount_sum"))
         .select(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from loanprism.functions.measures import measure, measures, with_loan_totals
 from loanprism.functions.risk import HIGH, HIGH_FROM, LOW, MEDIUM, MEDIUM_FROM, TIERS, default_flag, is_probability
 from loanprism.operators.kpis import segment_kpis
-from loanprism.operators.segments import latest_usable_scores
+from loanprism.operators.segments import with_latest_score
 
 
 def _place_tiers(tiers: DataFrame, figure: str) -> DataFrame:
@@ -37,7 +37,7 @@ def tier_surprise(loans: DataFrame, scores: DataFrame) -> DataFrame:
     expected = F.sum(probability)
     deviation = F.sqrt(F.sum(probability * (1 - probability)))
     return (
-        with_loan_totals(loans.hint("merge").join(latest_usable_scores(scores), "loan_id"))
+        with_loan_totals(with_latest_score(loans, scores))
         .groupBy("risk_tier")
         .agg(
             *measures("total_loans", "total_defaults"),

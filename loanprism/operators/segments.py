@@ -26,6 +26,11 @@ def latest_usable_scores(scores: DataFrame) -> DataFrame:
     return usable_scores(scores).groupBy("loan_id").agg(F.max(score).alias("score")).select("loan_id", "score.*")
 
 
+def with_latest_score(loans: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each loan that has a usable score, with the latest. Both sides grow with the book, so neither is broadcast."""
+    return loans.hint("merge").join(latest_usable_scores(scores), "loan_id")
+
+
 def _segment_rates(loans: DataFrame, scores: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """All dimensions from one join."""
     return (

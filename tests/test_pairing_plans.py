@@ -2,11 +2,13 @@
 
 import pytest
 
+from loanprism import scratch
 from loanprism.models.classifiers import LOGISTIC, fit_logistic
 from loanprism.operators import feeds, kpis
 from loanprism.operators.score_checks import verify_scores
 from loanprism.plans import scoring
-from loanprism.queries import modelling, portfolio, upkeep
+from loanprism.queries import modelling, portfolio, reports, upkeep
+from loanprism.sources.tables import read_portfolio
 from tests.support import final_plan, settings
 
 
@@ -76,6 +78,27 @@ def test_decile_gains_broadcast_nothing(spark, odd_dir):
     assert_merged(portfolio.risk_decile_gains(spark, odd_dir))
 
 
+@pytest.mark.parametrize("query", [portfolio.approval_curve, reports.top_risk_per_purpose])
+def test_one_score_per_loan_is_paired_without_a_broadcast(spark, odd_dir, query):
+    assert_merged(query(spark, odd_dir))
+
+
+def test_loss_quantiles_pair_their_loans_without_a_broadcast(spark, odd_dir, monkeypatch):
+    staged, stage = [], scratch.stage
+
+    def recorded(frame):
+        staged.append(frame)
+        return stage(frame)
+
+    monkeypatch.setattr(scratch, "stage", recorded)
+    portfolio.portfolio_loss_quantiles(spark, odd_dir)
+    assert_merged(staged[0])
+
+
+def test_unscored_loans_are_found_without_a_broadcast(spark, odd_dir):
+    assert_merged(kpis.unscored_loans(*read_portfolio(spark, odd_dir)))
+
+
 def test_training_checks_its_scores_without_a_broadcast(filled_book, tier_checks):
     scoring.train_and_score(filled_book, {LOGISTIC: fit_logistic})
     (check,) = tier_checks
