@@ -14,6 +14,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType
@@ -164,8 +165,15 @@ def work_done(spark: SparkSession) -> Iterator[list[tuple[int, int]]]:
     last = _next_stage(spark)
     context.listenerBus().waitUntilEmpty()
     for stage_id in range(first, last - 1):
-        stage = context.statusStore().lastStageAttempt(stage_id)
-        done.append((stage.inputRecords(), stage.shuffleWriteRecords()))
+        try:
+            stage = context.statusStore().lastStageAttempt(stage_id)
+            done.append((stage.inputRecords(), stage.shuffleWriteRecords()))
+        except Py4JJavaError as error:
+            if "No stage with id" not in str(error):
+                raise
+            done.append((0, 0))
+    # Spark forgets skipped stages first, then the oldest. While it knows an earlier one, none that ran is missing.
+    assert spark.sparkContext.statusTracker().getStageInfo(first - 1)
 
 
 def _next_stage(spark: SparkSession) -> int:

@@ -139,3 +139,48 @@ def test_a_table_that_may_not_be_truncated_is_emptied_all_the_same(database):
     )
     database.empty("parents")
     assert database.read_query("SELECT * FROM parents").isEmpty()
+
+
+def indexed_tables(database: Database) -> list[str]:
+    """The name of a table for each index on it."""
+    indexes = """
+        SELECT tablename FROM sys.systables JOIN sys.sysconglomerates USING (tableid) WHERE isindex AND tabletype = 'T'
+    """
+    return [name for (name,) in rows(database.read_query(indexes))]
+
+
+def test_a_view_does_not_scan_a_large_table_once_per_loan(spark, database):
+    export.publish_views(database)
+    # Too many rows for the database to pair in memory. Ids may repeat or be missing.
+    records = [{"loan_id": loan_id} for loan_id in [*range(30_000), 0, None]]
+    export.export_book(table(spark, "loans", records), table(spark, "risk_scores", records), database)
+
+    with database._transaction() as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        detail = statement.executeQuery("SELECT * FROM vw_applicant_detail")
+        assert detail.next()
+        detail.close()
+        plan = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+        assert plan.next() and "Index Scan" in plan.getString(1)
+    assert rows(database.read_query("SELECT total_loans FROM vw_portfolio_overview")) == [(30_003,)]
+
+
+def test_publishing_adds_only_the_indexes_that_are_missing(database):
+    database.execute(
+        'CREATE INDEX own_loans ON loans ("loan_id", "member_id")',
+        'CREATE INDEX own_scores ON risk_scores ("scored_at", "loan_id")',
+    )
+    for _ in range(2):
+        export.publish_views(database)
+        assert indexed_tables(database) == ["LOANS", "RISK_SCORES", "RISK_SCORES"]
+
+
+def test_views_are_published_with_a_warning_where_an_index_is_refused(spark, odd_dir, database, caplog):
+    portfolio = read_portfolio(spark, odd_dir)
+    export.export_book(*portfolio, database)
+    database.execute("RENAME TABLE loans TO all_loans", "CREATE VIEW loans AS SELECT * FROM all_loans")
+    export.publish_views(database)
+    assert "could not index loans" in caplog.text
+    assert indexed_tables(database) == ["RISK_SCORES"]
+    assert_views_match(database, *portfolio)
